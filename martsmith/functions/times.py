@@ -85,11 +85,20 @@ def hour_of(wall_clock: Column) -> Column:
     return at_second(day_of(wall_clock), F.hour(wall_clock) * SECONDS_PER_HOUR)
 
 
+def midnight_seconds(day: Column) -> Column:
+    """The seconds that the wall clock has run from 1970-01-01 until ``day`` begins."""
+    return F.unix_date(day).cast("long") * SECONDS_PER_DAY
+
+
+def wall_clock_at(seconds: Column) -> Column:
+    """The time that the wall clock shows ``seconds`` after 1970-01-01 began."""
+    return at_second(F.date_from_unix_date(F.lit(0)), seconds)
+
+
 def wall_clock_period(wall_clock: Column, period: timedelta) -> Column:
     """How many whole periods, of whole seconds each, the wall clock has run since 1970-01-01."""
-    days = F.unix_date(day_of(wall_clock)).cast("long")
     time_of_day = F.hour(wall_clock) * SECONDS_PER_HOUR + F.minute(wall_clock) * 60 + F.second(wall_clock)
-    return floor_div(days * SECONDS_PER_DAY + time_of_day, int(period.total_seconds()))
+    return floor_div(midnight_seconds(day_of(wall_clock)) + time_of_day, int(period.total_seconds()))
 
 
 def is_clock_time(text: Column) -> Column:

@@ -20,6 +20,11 @@ def _settings(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return _settings(rows).numShufflePartitions()
+
+
 def lookup(facts: DataFrame, dimension: DataFrame, key: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``facts`` with a dimension that has one row, or a few, for each key.
 
@@ -33,13 +38,12 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str | Sequence[str], how
     if any(facts.schema[name].dataType != dimension.schema[name].dataType for name in key):
         raise TypeError(f"The key {key} has other types in the facts than in the dimension")
 
-    settings = _settings(facts)
-    limit = settings.autoBroadcastJoinThreshold()
+    limit = _settings(facts).autoBroadcastJoinThreshold()
     if estimated_bytes(dimension) <= limit:
         return facts.join(F.broadcast(dimension), key, how)
     if facts.isStreaming or estimated_bytes(facts) <= limit:
         return facts.join(dimension, key, how)
-    salts = max(_MIN_SALTS, settings.numShufflePartitions())
+    salts = max(_MIN_SALTS, shuffle_partitions(facts))
     return _salted_join(facts, dimension, key, how, _hot_key_hashes(facts, key, salts), salts)
 
 

@@ -47,3 +47,9 @@ def upsert(
         *(F.min(name).alias(name) for name in least),
     )
     return merged.select(*(F.col(f"_winner.{name}") if name in overwritten else name for name in columns))
+
+
+def add_up(stored: DataFrame, added: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored totals of each key plus those ``added``. A total stays null until a value arrives."""
+    totals = [F.sum(name).alias(name) for name in stored.columns if name not in key]
+    return stored.unionByName(added).groupBy(*key).agg(*totals)

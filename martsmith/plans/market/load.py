@@ -18,7 +18,7 @@ from martsmith.plans.market.records import feed_records, rejects, staged_records
 from martsmith.plans.market.tables import KEY, MarketTables, between
 from martsmith.session import persisted
 from martsmith.sources.feeds import RECORD_ORDER
-from martsmith.sources.tables import Table
+from martsmith.sources.tables import Batch, Table
 
 # The value of the fact's source column for rows that come from the feed.
 FEED_SOURCE = "coingecko"
@@ -48,12 +48,12 @@ def stage_records(records: DataFrame, staging: Table) -> None:
     staging.merge(updates, partial(upsert, key=KEY, order_by=RECORD_ORDER, least=["inserted_at"]))
 
 
-def upsert_rates(rates: DataFrame, fact: Table, run_time: datetime) -> None:
+def upsert_rates(rates: DataFrame, fact: Table, run_time: datetime, batch: Batch | None = None) -> None:
     """Let the newest valid rate of each coin and minute replace all but ``source`` and ``inserted_at``."""
     newest_wins = partial(
         upsert, key=KEY, order_by=["fetched_at", "response_id"], insert_only=["source", "inserted_at"]
     )
-    fact.merge(_with_defaults(rates, run_time), newest_wins)
+    fact.merge(_with_defaults(rates, run_time), newest_wins, batch)
 
 
 def quarantine_records(records: DataFrame, quarantine: Table) -> None:

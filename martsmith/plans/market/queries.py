@@ -9,24 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.plans.market import capitalization, history, load, performance, statistics
-from martsmith.plans.market.records import NUMBER_FIELDS, feed_records
-from martsmith.plans.market.tables import (
-    KEY,
-    RATE_COLUMNS,
-    MarketTables,
-    between,
-    day_summary,
-    import_rates,
-    latest_snapshot,
-)
+from martsmith.plans.market.records import VALUE_COLUMNS, feed_records
+from martsmith.plans.market.tables import RATE_COLUMNS, MarketTables, between, day_summary, import_rates, latest_snapshot
 from martsmith.session import scratch_folder
 from martsmith.sources.inputs import read_input
 
 # Fixed, so that these results can be reproduced. A scheduled load passes the current time instead.
 RUN_TIME = datetime(2025, 7, 8, tzinfo=UTC)
 
-VALUE_COLUMNS = (*KEY, "symbol", "name", *NUMBER_FIELDS)
-
 
 def _rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "coin_rates")

@@ -23,6 +23,7 @@ NUMBER_FIELDS = {
     "price_change_24h": "price_change_24h",
     "price_change_pct_24h": "price_change_percentage_24h",
 }
+VALUE_COLUMNS = ("coin_id", "snapshot_ts", "symbol", "name", *NUMBER_FIELDS)
 
 
 def feed_records(responses: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martsmith.plans.orders import checks, incremental, marts, reports, staging
 from martsmith.plans.orders.export import export_orders
 from martsmith.session import materialize, scratch_folder
-from martsmith.sources.database import Database
+from martsmith.sources.database import Database, in_process_database
 from martsmith.sources.inputs import read_input, read_inputs
 from martsmith.sources.views import publish_view
 
@@ -90,6 +90,6 @@ def order_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.revenue_rollup(fact, *read_inputs(spark, data_dir, "customer", "nation", "region"))
 
 
-def orders_database_exchange(spark: SparkSession, data_dir: str, database: Database) -> DataFrame:
-    """Write the staged orders to the caller's database and read them back in parallel."""
-    return export_orders(read_input(spark, data_dir, "orders"), database).read()
+def orders_database_exchange(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Write the staged orders to the caller's database, or to a scratch one, and read them back in parallel."""
+    return export_orders(read_input(spark, data_dir, "orders"), database or in_process_database(spark)).read()

@@ -241,3 +241,8 @@ class Table:
 
     def _store(self, commit: _Commit) -> None:
         files.publish_text(self.spark, f"{self.path}/commits/{commit.version:012d}.json", json.dumps(asdict(commit)))
+
+
+def save_table(rows: DataFrame, path: str) -> Table:
+    """Make ``rows``, under their own schema, the table at ``path``."""
+    return Table(rows.sparkSession, path, rows.schema.toNullable()).replace(rows)
