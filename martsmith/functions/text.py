@@ -17,7 +17,7 @@ _PLAIN_LETTERS = {
 
 def folded(text: Column | str) -> Column:
     """Text in lower case and without accents, be they part of a letter or combining marks."""
-    unmarked = F.regexp_replace(F.lower(text), r"[̀-ͯ]", "")
+    unmarked = F.regexp_replace(F.lower(text), r"\p{InCombiningDiacriticalMarks}", "")
     return F.translate(unmarked, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
 
 

@@ -47,9 +47,8 @@ def overlapping_pairs(intervals: DataFrame, key: Sequence[str], typical_length:
     earlier = covers.where(~F.col("is_own") | (F.col("starting") > 1)).select(
         *key, "instant", "id", "end", "is_own", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
     )
-    later = covers.where("is_own").select(
-        *key, "instant", F.col("id").alias("later_id"), end.alias("later_end"), F.pmod(F.xxhash64("id"), tiles).alias("tile")
-    )
+    tile = F.pmod(F.xxhash64("id"), tiles).alias("tile")
+    later = covers.where("is_own").select(*key, "instant", F.col("id").alias("later_id"), end.alias("later_end"), tile)
     meeting = [*key, "instant", "tile"]
     # The pairs can far outnumber the intervals, so the tasks must not be merged by the size of their input.
     tasks = shuffle_partitions(intervals)

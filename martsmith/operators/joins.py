@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _MIN_SALTS = 64
-_PROBE_BYTES = 64 * 1024 * 1024
+# A key that is just hot still has some thousand rows in a sample of this many bytes for each salt.
+_SAMPLE_BYTES_PER_SALT = 16 * 1024
+_MIN_SAMPLE_FRACTION = 0.001
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -53,7 +55,8 @@ def _hot_key_hashes(facts: DataFrame, key: list[str], salts: int) -> list[int]:
     They are found on a sample. That only steers the layout: the join is exact for any choice.
     """
     hashes = facts.select(F.xxhash64(*key).alias("hash"))
-    fraction = min(1.0, max(0.001, _PROBE_BYTES / max(1, estimated_bytes(hashes))))
+    wanted = salts * _SAMPLE_BYTES_PER_SALT / max(1, estimated_bytes(hashes))
+    fraction = min(1.0, max(_MIN_SAMPLE_FRACTION, wanted))
     counts = hashes.sample(fraction, seed=0).groupBy("hash").count()
     hot = counts.where(F.col("count") * salts > counts.agg(F.sum("count")).scalar())
     return [row.hash for row in hot.collect()]

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martsmith.functions.times import micros, period_number
+from martsmith.session import materialize
 
 # 0.5 to this power is below the smallest double, so older values weigh exactly nothing.
 _HALF_LIVES_TO_ZERO = 1100
@@ -90,6 +91,7 @@ def versions(rows: DataFrame, key: Sequence[str], time: str, block: Column, attr
         .groupBy(*key, "_block", "_run", "_state")
         .agg(F.min(time).alias(time), F.count("*").alias("row_count"))
     )
+    runs = materialize(runs.withColumn("_next_run", F.lead(time).over(in_block)), "runs")
     in_series = Window.partitionBy(*key).orderBy("_block")
     continues = F.col("_first").eqNullSafe(F.lag("_last").over(in_series))
     blocks = (
@@ -109,8 +111,7 @@ def versions(rows: DataFrame, key: Sequence[str], time: str, block: Column, attr
         )
     )
     return (
-        runs.withColumn("_next_run", F.lead(time).over(in_block))
-        .join(blocks, [*key, "_block"])
+        runs.join(blocks, [*key, "_block"])
         .groupBy(*key, (F.col("_first_version") + F.col("_run")).cast("int").alias("version_no"), "_state")
         .agg(
             F.min(time).alias("valid_from"),

@@ -1,5 +1,6 @@
 """The loads and reports, one package per subject.
 
-In each package the modules work on DataFrames and tables, ``queries`` runs them over a folder of
-input tables, and ``sql`` states the expected results in plain SQL for the tests.
+In each package the modules work on DataFrames and tables. ``jobs`` holds the entry points that keep a
+warehouse, ``queries`` runs the same code from a folder of input tables to one result, and ``sql``
+states those results in plain SQL for the tests.
 """

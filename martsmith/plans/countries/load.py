@@ -40,8 +40,8 @@ class CountryTables:
         )
 
 
-def append_countries(responses: DataFrame, loads: Table) -> None:
-    """Append the records of every response that has not been loaded, all in one commit.
+def append_countries(responses: DataFrame, loads: Table) -> DataFrame:
+    """Append the records of every response that has not been loaded, all in one commit, and return them.
 
     The table has no key, so a country is repeated with every response. It does remember each row's
     response, which is how a retry or a response that lands again is recognized.
@@ -49,7 +49,9 @@ def append_countries(responses: DataFrame, loads: Table) -> None:
     answered = feeds.answered(responses)
     loaded = loads.create_if_missing().read_alongside(answered).where(F.col("record_no") == 1)
     fresh = feeds.without_copies(answered).join(loaded.select("response_id"), "response_id", "left_anti")
-    loads.append(country_records(fresh))
+    added = loads.append(country_records(spread(fresh)))
+    loads.compact()
+    return added
 
 
 def upsert_countries(responses: DataFrame, tables: CountryTables) -> None:

@@ -23,11 +23,12 @@ def country_records(responses: DataFrame) -> DataFrame:
     a response repeat their rows.
     """
     is_loadable = F.forall("countries", lambda country: country["name"]["common"].isNotNull())
+    each_country = F.posexplode(F.when(is_loadable, F.col("countries"))).alias("place", "country")
     population = F.col("country.population")
     return (
         feeds.with_elements(feeds.answered(responses))
         .withColumn("countries", F.transform("elements", lambda element: element.try_cast(RECORD_SCHEMA)))
-        .select("fetched_at", "response_id", F.posexplode(F.when(is_loadable, F.col("countries"))).alias("place", "country"))
+        .select("fetched_at", "response_id", each_country)
         .select(
             "fetched_at",
             "response_id",

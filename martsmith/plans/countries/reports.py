@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martsmith.functions.decimals import ratio
 from martsmith.functions.times import DAY, period_number
 from martsmith.operators.series import versions
+from martsmith.operators.subtotals import rollup_level, with_grand_total
 from martsmith.operators.upsert import latest_per_key
 from martsmith.plans.countries.records import ATTRIBUTES
 from martsmith.sources.feeds import RECORD_ORDER
@@ -23,16 +24,13 @@ def change_history(records: DataFrame) -> DataFrame:
 def population_rollup(records: DataFrame) -> DataFrame:
     """Countries and people by region and subregion, each code counted once by its latest record."""
     coded = records.where(F.col("cca3").isNotNull()).select("cca3", "region", "subregion", "population", *RECORD_ORDER)
+    dimensions = ["region", "subregion"]
+    figures = F.count("*").alias("country_count"), F.sum("population").alias("population")
+    totals = latest_per_key(coded, ["cca3"], RECORD_ORDER).rollup(*dimensions).agg(rollup_level(dimensions), *figures)
     # Every level adds up to the world, and has no more rows than there are subregions.
     world = F.sum("population").over(Window.partitionBy("level"))
     return (
-        latest_per_key(coded, ["cca3"], RECORD_ORDER)
-        .rollup("region", "subregion")
-        .agg(
-            (2 - F.bit_count(F.grouping_id())).alias("level"),
-            F.count("*").alias("country_count"),
-            F.sum("population").alias("population"),
-        )
+        with_grand_total(totals, ["level", *dimensions], {"level": 0, "country_count": 0})
         .withColumn("world_share", ratio(F.col("population"), world))
-        .select("level", "region", "subregion", "country_count", "population", "world_share")
+        .select("level", *dimensions, "country_count", "population", "world_share")
     )

@@ -12,8 +12,8 @@ from martsmith.session import materialize
 
 def households(lines: DataFrame, addresses: DataFrame) -> DataFrame:
     """Every customer with the least id, the size and the number of addresses of their household."""
-    lines = lines.where(F.col("cust_id").isNotNull())
-    ties = materialize(lines.select("cust_id", F.when(F.col("delivery"), F.col("add_id")).alias("add_id")).distinct(), "ties")
+    delivered_to = F.when(F.col("delivery"), F.col("add_id")).alias("add_id")
+    ties = materialize(lines.where(F.col("cust_id").isNotNull()).select("cust_id", delivered_to).distinct(), "ties")
     delivered = ties.where(F.col("add_id").isNotNull())
     # Linking the customers of an address to its first one connects them without pairing them all.
     hosts = delivered.groupBy("add_id").agg(F.min("cust_id").alias("host")).join(addresses, "add_id", "left_semi")

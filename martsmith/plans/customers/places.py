@@ -54,7 +54,8 @@ def match_addresses(addresses: DataFrame) -> DataFrame:
 def place_report(addresses: DataFrame, lines: DataFrame) -> DataFrame:
     """Each address row with its place, the place's spelling, and the place's address rows and orders."""
     matches = materialize(match_addresses(addresses), "address-matches")
-    orders = lookup(lines.select("add_id", "order_id"), matches, "add_id", "inner").groupBy("place_id").agg(order_count())
+    placed_lines = lookup(lines.select("add_id", "order_id"), matches, "add_id", "inner")
+    orders = placed_lines.groupBy("place_id").agg(order_count())
     places = (
         matches.groupBy("place_id")
         .agg(F.count("*").alias("place_addresses"))
@@ -75,7 +76,11 @@ def _parsed(addresses: DataFrame) -> DataFrame:
         F.regexp_extract_all("street_line", F.lit(r"(?<![\p{L}\d])\p{L}+(?![\p{L}\d])"), 0),
         lambda word: F.coalesce(F.try_element_at(spelled_out, word), word),
     )
-    flats = [F.regexp_extract(*source, 1) for source in ((second_line, _FLAT), (second_line, _BARE_FLAT), (first_line, _FLAT))]
+    flats = [
+        F.regexp_extract(second_line, _FLAT, 1),
+        F.regexp_extract(second_line, _BARE_FLAT, 1),
+        F.regexp_extract(first_line, _FLAT, 1),
+    ]
     name_letters = F.length(F.array_join("words", "")) - F.length(F.try_element_at("words", F.lit(-1)))
     return (
         addresses.withColumns({"first_line": folded("delivery_address1"), "second_line": folded("delivery_address2")})
@@ -99,7 +104,9 @@ def _squeezed(text: Column) -> Column:
 def _streets(parsed: DataFrame) -> DataFrame:
     """Each spelling in a postal code with its number of rows and the ``street_id`` it shares with its typos."""
     spellings = parsed.groupBy("zipcode", "street").agg(
-        F.min("add_id").alias("node"), F.count("*").alias("spelling_rows"), F.bool_or("may_be_typo").alias("may_be_typo")
+        F.min("add_id").alias("node"),
+        F.count("*").alias("spelling_rows"),
+        F.bool_or("may_be_typo").alias("may_be_typo"),
     )
     spellings = materialize(spellings, "street-spellings")
     # The spellings that share a pattern differ in one character, so the alphabet bounds this window.

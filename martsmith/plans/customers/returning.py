@@ -35,15 +35,11 @@ def backtest_returns(lines: DataFrame, days: int) -> DataFrame:
 def _habits(lines: DataFrame, cutoffs: dict[str, int], days: int) -> DataFrame:
     """Per customer, a struct for each cutoff in days before the end: their habits until then and what followed."""
     age = F.date_diff(last_trading_day(lines), day_of(F.col("created_at")))
-    orders = (
-        lines.where(F.col("cust_id").isNotNull())
-        .groupBy("cust_id", "order_id")
-        .agg(
-            F.max(age).alias("first_age"),
-            *(F.min(F.when(age >= cutoff, age - cutoff)).alias(f"{name}_recency") for name, cutoff in cutoffs.items()),
-            *(F.bool_or(age.between(cutoff - days, cutoff - 1)).alias(f"{name}_returned") for name, cutoff in cutoffs.items()),
-        )
-    )
+    per_order = [F.max(age).alias("first_age")]
+    for name, cutoff in cutoffs.items():
+        per_order.append(F.min(F.when(age >= cutoff, age - cutoff)).alias(f"{name}_recency"))
+        per_order.append(F.bool_or(age.between(cutoff - days, cutoff - 1)).alias(f"{name}_returned"))
+    orders = lines.where(F.col("cust_id").isNotNull()).groupBy("cust_id", "order_id").agg(*per_order)
 
     def as_of(name: str, cutoff: int) -> Column:
         return F.struct(
@@ -69,9 +65,9 @@ def _fit(examples: DataFrame) -> Column:
     if len(outcomes) < 2:
         # With one outcome or none there is nothing to tell apart, only a smoothed rate.
         return F.lit((outcomes.get(True, 0) + 1) / (sum(outcomes.values()) + 2))
-    training = examples.select(
-        array_to_vector(F.array(*_features())).alias("features"), F.col("returned").cast("double").alias("label"), "count"
-    )
+    features = array_to_vector(F.array(*_features())).alias("features")
+    training = examples.select(features, F.col("returned").cast("double").alias("label"), "count")
     model = LogisticRegression(weightCol="count", regParam=_REGULARIZATION).fit(training)
-    intercept, *slopes = (round(float(value), _COEFFICIENT_DECIMALS) for value in (model.intercept, *model.coefficients))
+    intercept = round(model.intercept, _COEFFICIENT_DECIMALS)
+    slopes = [round(float(slope), _COEFFICIENT_DECIMALS) for slope in model.coefficients]
     return 1 / (1 + F.exp(-intercept - sum(slope * feature for slope, feature in zip(slopes, _features()))))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -68,6 +70,7 @@ def _centres(cells: DataFrame, segments: int) -> list[list[float]]:
     if len(centres) > segments:
         vectors = cells.select(array_to_vector(F.col("point")).alias("features"), "weight")
         means = KMeans(k=segments, weightCol="weight", initSteps=3, maxIter=100, tol=0.003)
-        models = side_by_side(cells.sparkSession, lambda seed: means.fit(vectors, {means.seed: seed}), range(_STARTS))
-        centres = [list(centre) for centre in min(models, key=lambda model: model.summary.trainingCost).clusterCenters()]
+        fits = [partial(means.fit, vectors, {means.seed: seed}) for seed in range(_STARTS)]
+        best = min(side_by_side(cells.sparkSession, fits), key=lambda model: model.summary.trainingCost)
+        centres = [list(centre) for centre in best.clusterCenters()]
     return sorted(centres, key=lambda centre: centre[::-1], reverse=True)

@@ -1,5 +1,6 @@
 WITH RECURSIVE ties AS MATERIALIZED (
-    SELECT DISTINCT cust_id, add_id FROM order_lines SEMI JOIN addresses USING (add_id) WHERE delivery AND cust_id IS NOT NULL
+    SELECT DISTINCT cust_id, add_id
+    FROM order_lines SEMI JOIN addresses USING (add_id) WHERE delivery AND cust_id IS NOT NULL
 ),
 reached (cust_id, origin) AS (
     SELECT DISTINCT cust_id, cust_id FROM order_lines WHERE cust_id IS NOT NULL

@@ -49,10 +49,11 @@ def _learn(customers: DataFrame, items: int) -> np.ndarray:
     """One row per taste: the probability of each item, and last the share of customers with that taste."""
     taste = F.pmod(F.xxhash64("cust_id"), F.lit(TASTES))
     dealt_at_random = customers.select(taste.alias("taste"), F.explode(F.array_append("items", items)).alias("item"))
-    tallies = dealt_at_random.select((F.col("taste") * (items + 1) + F.col("item")).alias("cell"), F.lit(1.0).alias("tally"))
-    model = _estimate(tallies, items)
+    cell = F.col("taste") * (items + 1) + F.col("item")
+    model = _estimate(dealt_at_random.select(cell.alias("cell"), F.lit(1.0).alias("tally")), items)
     for _ in range(PASSES):
-        model = _estimate(customers.mapInArrow(partial(_expected_tallies, model=model), "cell bigint, tally double"), items)
+        tallies = customers.mapInArrow(partial(_expected_tallies, model=model), "cell bigint, tally double")
+        model = _estimate(tallies, items)
     return model
 
 
@@ -94,6 +95,7 @@ def _best_untried(
         everyone = np.arange(len(batch))
         for rank in range(1, n + 1):
             best = scores.argmax(axis=1)
-            suggestions = {"cust_id": batch["cust_id"], "rec_rank": np.full(len(batch), rank, np.int32), "item_id": names.take(best)}
+            ranks = np.full(len(batch), rank, np.int32)
+            suggestions = {"cust_id": batch["cust_id"], "rec_rank": ranks, "item_id": names.take(best)}
             yield pa.record_batch(suggestions).filter(scores[everyone, best] >= 0)
             scores[everyone, best] = -1

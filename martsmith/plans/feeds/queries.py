@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martsmith.operators.joins import spread
 from martsmith.plans.countries.records import NAME_PATH
+from martsmith.plans.feeds.monitoring import audit, daily_health, field_profile
 from martsmith.plans.market.records import ID_PATH
-from martsmith.sources.feeds import audit, field_profile
 from martsmith.sources.inputs import read_input
 
 
@@ -16,11 +15,16 @@ def feed_response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed response of both feeds: whether it can be loaded, and if not, why."""
 
     def audited(feed: str, table: str, required_path: str) -> DataFrame:
-        return audit(spread(read_input(spark, data_dir, table)), required_path).select(F.lit(feed).alias("feed"), "*")
+        return audit(read_input(spark, data_dir, table), required_path).select(F.lit(feed).alias("feed"), "*")
 
     return audited("market", "market_responses", ID_PATH).union(audited("countries", "country_responses", NAME_PATH))
 
 
+def feed_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How reliable each feed was on each day: failures, malformed answers, redeliveries and records."""
+    return daily_health(feed_response_audit(spark, data_dir))
+
+
 def market_payload_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift in the market feed: which fields its records carry each day, and with which JSON types."""
     return field_profile(read_input(spark, data_dir, "market_responses"))

@@ -1,6 +1,7 @@
 -- include: _responses.sql
 , records AS (
-    SELECT feed, fetched_at::date AS fetch_date, element, count(*) OVER (PARTITION BY feed, fetched_at::date) AS of_the_day
+    SELECT feed, fetched_at::date AS fetch_date, element,
+           count(*) OVER (PARTITION BY feed, fetched_at::date) AS of_the_day
     FROM elements
     WHERE json_type(element) = 'OBJECT'
 ),

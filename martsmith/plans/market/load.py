@@ -7,6 +7,7 @@ a step again, or running batches out of order, gives the same tables.
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 from datetime import datetime
 from functools import partial
 
@@ -16,9 +17,9 @@ from pyspark.sql import functions as F
 from martsmith.operators.upsert import upsert
 from martsmith.plans.market.records import feed_records, rejects, staged_records, valid_rates
 from martsmith.plans.market.tables import KEY, MarketTables, between
-from martsmith.session import persisted
+from martsmith.session import materialize, persisted, side_by_side
 from martsmith.sources.feeds import RECORD_ORDER
-from martsmith.sources.tables import Batch, Table
+from martsmith.sources.tables import Table
 
 # The value of the fact's source column for rows that come from the feed.
 FEED_SOURCE = "coingecko"
@@ -34,31 +35,33 @@ def load_market(responses: DataFrame, tables: MarketTables, run_time: datetime)
     """
     for table in (tables.staging, tables.fact, tables.quarantine):
         table.create_if_missing()
-    with persisted(feed_records(responses)) as records:
-        stage_records(records, tables.staging)
-        upserted = _promote(records, tables.fact, run_time)
-        quarantine_records(records, tables.quarantine)
+    records = materialize(feed_records(responses), "market-records")
+    days = tables.staging.partitions_of(records)
+    stage_records(records, tables.staging, days)
+    promote = partial(_promote, records, tables.fact, run_time)
+    quarantine = partial(quarantine_records, records, tables.quarantine, days)
+    upserted, _ = side_by_side(responses.sparkSession, [promote, quarantine])
     log.info("Upserted %d rates into %s", upserted, tables.fact.path)
     return upserted
 
 
-def stage_records(records: DataFrame, staging: Table) -> None:
+def stage_records(records: DataFrame, staging: Table, days: Collection[str] | None = None) -> None:
     """Keep the last record of each coin and minute, valid or not, and the time it was first fetched."""
     updates = records.withColumn("inserted_at", F.col("fetched_at")).select(*staging.schema.names)
-    staging.merge(updates, partial(upsert, key=KEY, order_by=RECORD_ORDER, least=["inserted_at"]))
+    staging.merge(updates, partial(upsert, key=KEY, order_by=RECORD_ORDER, least=["inserted_at"]), days)
 
 
-def upsert_rates(rates: DataFrame, fact: Table, run_time: datetime, batch: Batch | None = None) -> None:
+def upsert_rates(rates: DataFrame, fact: Table, run_time: datetime, days: Collection[str] | None = None) -> None:
     """Let the newest valid rate of each coin and minute replace all but ``source`` and ``inserted_at``."""
     newest_wins = partial(
         upsert, key=KEY, order_by=["fetched_at", "response_id"], insert_only=["source", "inserted_at"]
     )
-    fact.merge(_with_defaults(rates, run_time), newest_wins, batch)
+    fact.merge(_with_defaults(rates, run_time), newest_wins, days)
 
 
-def quarantine_records(records: DataFrame, quarantine: Table) -> None:
+def quarantine_records(records: DataFrame, quarantine: Table, days: Collection[str] | None = None) -> None:
     """Keep each invalid record once, with the rule it broke."""
-    quarantine.merge(rejects(records), partial(upsert, key=["response_id", "record_no"]))
+    quarantine.merge(rejects(records), partial(upsert, key=["response_id", "record_no"]), days)
 
 
 def replay_snapshot(tables: MarketTables, snapshot: Column, run_time: datetime) -> int:
@@ -78,10 +81,11 @@ def catch_up(tables: MarketTables, run_time: datetime) -> DataFrame:
 
 def _promote(records: DataFrame, fact: Table, run_time: datetime) -> int:
     rates = valid_rates(records)
-    upserted = rates.select(*KEY).distinct().count()
-    if upserted:
-        upsert_rates(rates, fact, run_time)
-    return upserted
+    day = fact.partitioning.date.cast("string")
+    keys_per_day = dict(rates.select(*KEY).distinct().groupBy(day).count().collect())
+    if keys_per_day:
+        upsert_rates(rates, fact, run_time, keys_per_day.keys())
+    return sum(keys_per_day.values())
 
 
 def _with_defaults(rates: DataFrame, run_time: datetime) -> DataFrame:

@@ -4,14 +4,22 @@ from __future__ import annotations
 
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martsmith.plans.market import capitalization, history, load, performance, statistics
+from martsmith.plans.market import capitalization, checks, history, load, performance, statistics
 from martsmith.plans.market.records import VALUE_COLUMNS, feed_records
-from martsmith.plans.market.tables import RATE_COLUMNS, MarketTables, between, day_summary, import_rates, latest_snapshot
-from martsmith.session import scratch_folder
+from martsmith.plans.market.tables import (
+    RATE_COLUMNS,
+    MarketTables,
+    between,
+    day_summary,
+    import_rates,
+    latest_snapshot,
+)
+from martsmith.session import scratch_folder, side_by_side
 from martsmith.sources.inputs import read_input
 
 # Fixed, so that these results can be reproduced. A scheduled load passes the current time instead.
@@ -30,6 +38,12 @@ def _new_tables(spark: SparkSession) -> MarketTables:
     return MarketTables.at(spark, scratch_folder(spark, "market"))
 
 
+def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    staging = _new_tables(spark).staging.create_if_missing()
+    load.stage_records(feed_records(_responses(spark, data_dir)), staging)
+    return staging.read()
+
+
 def _tables_with_rates(spark: SparkSession, data_dir: str) -> MarketTables:
     tables = _new_tables(spark)
     import_rates(tables.fact, _rates(spark, data_dir))
@@ -37,8 +51,10 @@ def _tables_with_rates(spark: SparkSession, data_dir: str) -> MarketTables:
 
 
 def _tables_stopped_after_staging(spark: SparkSession, data_dir: str) -> MarketTables:
-    tables = _tables_with_rates(spark, data_dir)
-    load.stage_records(feed_records(_responses(spark, data_dir)), tables.staging)
+    tables = _new_tables(spark)
+    copy_fact = partial(import_rates, tables.fact, _rates(spark, data_dir))
+    stage = partial(load.stage_records, feed_records(_responses(spark, data_dir)), tables.staging)
+    side_by_side(spark, [copy_fact, stage])
     return tables
 
 
@@ -51,9 +67,7 @@ def market_rates_etl(spark: SparkSession, data_dir: str, run_time: datetime = RU
 
 def market_staging_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw staging table: the last whole record of each coin and minute, valid or not."""
-    staging = _new_tables(spark).staging.create_if_missing()
-    load.stage_records(feed_records(_responses(spark, data_dir)), staging)
-    return staging.read().drop("fetched_at", "snapshot_date")
+    return _staged(spark, data_dir).drop("fetched_at", "snapshot_date")
 
 
 def market_record_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +97,16 @@ def market_fact_date_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return day_summary(_tables_with_rates(spark, data_dir).fact.read())
 
 
+def market_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rate fact checked against its key, its required columns and the rules of the load."""
+    return checks.constraint_report(_rates(spark, data_dir))
+
+
+def market_staging_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, the staged records that the fact lacks or holds with other values, before any repair."""
+    return checks.staging_against_fact(_staged(spark, data_dir), _rates(spark, data_dir))
+
+
 def market_stats_24h(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """The serving view: each coin's last 24 hours as of ``now``, by default the latest snapshot."""
     rates = _rates(spark, data_dir)

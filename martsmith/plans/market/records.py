@@ -61,7 +61,8 @@ def feed_records(responses: DataFrame) -> DataFrame:
 def staged_records(staged: DataFrame) -> DataFrame:
     """Rows of the staging table, interpreted afresh from their raw JSON."""
     kept = staged.select("snapshot_ts", *feeds.RECORD_ORDER, F.lit(False).alias("is_superseded"), "raw")
-    return _interpreted(kept.withColumn("record", F.parse_json("raw")))
+    # Spark would repeat a plain column's parsing in every condition of a later filter, but not a generator's.
+    return _interpreted(kept.withColumn("record", F.explode(F.array(F.parse_json("raw")))))
 
 
 def valid_rates(records: DataFrame) -> DataFrame:
@@ -73,9 +74,9 @@ def valid_rates(records: DataFrame) -> DataFrame:
 
 
 def rejects(records: DataFrame) -> DataFrame:
-    """The records that validation keeps out of the fact, each once and with the rule it broke."""
+    """The records that validation keeps out of the fact, each with the rule it broke."""
     invalid = records.where(~F.col("is_superseded") & F.col("reject_reason").isNotNull())
-    return invalid.select("response_id", "record_no", "coin_id", "snapshot_ts", "reject_reason", "raw").distinct()
+    return invalid.select("response_id", "record_no", "coin_id", "snapshot_ts", "reject_reason", "raw")
 
 
 def _places_by_id(ids: Column) -> Column:
@@ -90,15 +91,14 @@ def _superseded_places(places_by_id: Column) -> Column:
 
 def _interpreted(records: DataFrame) -> DataFrame:
     """Replace ``record`` by ``coin_id``, ``symbol``, ``name``, the numbers and ``reject_reason``."""
-    as_text = ", ".join(f"{name} string" for name in ("id", "symbol", "name", *NUMBER_FIELDS.values()))
-    fields = F.col("fields")
+    fields = {"coin_id": "id", "symbol": "symbol", "name": "name"} | NUMBER_FIELDS
     types = COIN_RATES.stored_schema
-    numbers = {name: parse_decimal(fields[field], types[name].dataType) for name, field in NUMBER_FIELDS.items()}
+    numbers = {name: parse_decimal(F.col(name), types[name].dataType) for name in NUMBER_FIELDS}
     return (
-        records.withColumn("fields", F.col("record").try_cast(f"struct<{as_text}>"))
-        .withColumns({"coin_id": fields["id"], "symbol": fields["symbol"], "name": fields["name"]} | numbers)
-        .withColumn("reject_reason", _reject_reason(fields[NUMBER_FIELDS["price"]]))
-        .drop("record", "fields")
+        records.withColumns({name: feeds.text_at("record", f"$.{field}") for name, field in fields.items()})
+        .withColumns({"price_text": F.col("price")} | numbers)
+        .withColumn("reject_reason", _reject_reason(F.col("price_text")))
+        .drop("record", "price_text")
     )
 
 

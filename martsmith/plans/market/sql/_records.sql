@@ -13,7 +13,8 @@
 records AS (
     SELECT *, try_cast(numbers[1] AS decimal(20, 8)) AS price, try_cast(numbers[2] AS decimal(28, 2)) AS market_cap,
            try_cast(numbers[3] AS decimal(28, 2)) AS total_volume, try_cast(numbers[4] AS decimal(20, 8)) AS high_24h,
-           try_cast(numbers[5] AS decimal(20, 8)) AS low_24h, try_cast(numbers[6] AS decimal(20, 8)) AS price_change_24h,
+           try_cast(numbers[5] AS decimal(20, 8)) AS low_24h,
+           try_cast(numbers[6] AS decimal(20, 8)) AS price_change_24h,
            try_cast(numbers[7] AS decimal(10, 4)) AS price_change_pct_24h,
            CASE WHEN price_text IS NULL THEN 'price_missing'
                 WHEN numbers[1] IS NULL THEN 'price_not_numeric'

@@ -7,7 +7,8 @@ WITH
     WHERE price > 0
 ),
 days AS (
-    SELECT coin_id, snapshot_date, arg_max(price, snapshot_ts) AS close_price, arg_max(units, snapshot_ts)::hugeint AS units,
+    SELECT coin_id, snapshot_date, arg_max(price, snapshot_ts) AS close_price,
+           arg_max(units, snapshot_ts)::hugeint AS units,
            sqrt(sum(step * step)) AS volatility
     FROM steps
     GROUP BY ALL

@@ -44,7 +44,7 @@ class MarketTables:
         fact_schema = COIN_RATES.stored_schema.add("fetched_at", TimestampType()).add("response_id", LongType())
         return cls(
             staging=Table(spark, f"{folder}/rate_staging", _STAGING_COLUMNS, by_day, by_time),
-            fact=Table(spark, f"{folder}/rate_fact", fact_schema, by_day, by_time),
+            fact=Table(spark, f"{folder}/{COIN_RATES.name}", fact_schema, by_day, by_time),
             quarantine=Table(spark, f"{folder}/rate_quarantine", _QUARANTINE_COLUMNS, by_day),
         )
 

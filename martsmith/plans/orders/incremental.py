@@ -5,41 +5,45 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martsmith.functions.times import month_of
+from martsmith.functions.times import day_of
 from martsmith.plans.orders.marts import AMOUNT_COLUMNS, ORDER_COLUMNS, order_fact_from_sources
-from martsmith.sources.tables import Batch, Partitioning, Table
+from martsmith.sources.commits import Batch
+from martsmith.sources.tables import Partitioning, Table
 
 _WRITER = "line_items"
-_ORDER_ATTRIBUTES = ("customer_key", "status_code", "total_price", "order_date")
+_AMOUNTS = ("gross_item_sales_amount", "item_discount_amount")
 
 
-def running_fact_table(spark: SparkSession, path: str) -> Table:
-    """The order fact with each order's ``last_batch``, divided by the month of the order."""
-    by_month = Partitioning("order_month", month_of(F.col("order_date")))
-    return Table(spark, path, f"{ORDER_COLUMNS}, {AMOUNT_COLUMNS}, last_batch int", by_month)
+def running_fact_table(spark: SparkSession, folder: str, period: str = "month") -> Table:
+    """The order fact with each order's ``last_batch``, divided by the 'week', 'month' or 'year' of the order.
+
+    The period should be about as long as the span of orders that a batch touches, and stays with the table.
+    """
+    by_period = Partitioning(f"order_{period}", F.trunc(day_of(F.col("order_date")), period))
+    return Table(spark, f"{folder}/running_order_fact", f"{ORDER_COLUMNS}, {AMOUNT_COLUMNS}, last_batch int", by_period)
 
 
 def apply_line_batch(fact: Table, orders: DataFrame, new_lines: DataFrame, number: int) -> None:
-    """Add a batch of source lines to their orders. Only the months of those orders are rewritten.
+    """Add a batch of source lines to their orders. Only the periods of those orders are rewritten.
 
     Batches come in ascending order. The number is committed with the rows, so a batch that is
     applied again changes nothing.
     """
     touched = order_fact_from_sources(orders, new_lines).withColumn("last_batch", F.lit(number))
-    fact.merge(touched, _add_amounts, Batch(_WRITER, number))
+    fact.merge(touched, _add_amounts, batch=Batch(_WRITER, number))
 
 
 def _add_amounts(stored: DataFrame, touched: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(touched)
-        .groupBy("order_key")
-        .agg(
-            *(F.max_by(name, "last_batch").alias(name) for name in _ORDER_ATTRIBUTES),
-            F.sum("gross_item_sales_amount").alias("gross_item_sales_amount"),
-            F.sum("item_discount_amount").alias("item_discount_amount"),
-            F.max("last_batch").alias("last_batch"),
-        )
-    )
+    """Amounts add up, skipping nulls; all else comes from the batch. Both sides have one row per order."""
+
+    def merged(name: str) -> Column:
+        old, new = F.col(f"old.{name}"), F.col(f"new.{name}")
+        if name in _AMOUNTS:
+            return F.coalesce(old + new, old, new)
+        return F.when(F.col("new.order_key").isNull(), old).otherwise(new)
+
+    pairs = stored.alias("old").join(touched.alias("new"), F.col("old.order_key") == F.col("new.order_key"), "full")
+    return pairs.select(*(merged(name).alias(name) for name in stored.columns))
 
 
 def refresh_by_ship_year(fact: Table, orders: DataFrame, lineitem: DataFrame, first_year: int) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martsmith.plans.orders import checks, incremental, marts, reports, staging
 from martsmith.plans.orders.export import export_orders
 from martsmith.session import materialize, scratch_folder
-from martsmith.sources.database import Database, in_process_database
+from martsmith.sources.database import Database, configured_database, in_process_database
 from martsmith.sources.inputs import read_input, read_inputs
 from martsmith.sources.views import publish_view
 
@@ -74,7 +74,7 @@ def order_fact_incremental_refresh(
     spark: SparkSession, data_dir: str, first_year: int = FIRST_INCREMENTAL_YEAR
 ) -> DataFrame:
     """The order fact after merging its lines year by year as they shipped; equal to a rebuild."""
-    fact = incremental.running_fact_table(spark, scratch_folder(spark, "running-order-fact"))
+    fact = incremental.running_fact_table(spark, scratch_folder(spark, "running-order-fact"), "year")
     incremental.refresh_by_ship_year(fact, *_sources(spark, data_dir), first_year)
     return fact.read().select(*fact.schema.names)
 
@@ -91,5 +91,9 @@ def order_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_database_exchange(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
-    """Write the staged orders to the caller's database, or to a scratch one, and read them back in parallel."""
-    return export_orders(read_input(spark, data_dir, "orders"), database or in_process_database(spark)).read()
+    """Write the staged orders to a database table and read them back in parallel.
+
+    The database is the argument or the one in the session's settings. A local trial may do without either.
+    """
+    database = database or configured_database(spark) or in_process_database(spark)
+    return export_orders(read_input(spark, data_dir, "orders"), database).read()

@@ -7,7 +7,8 @@ WITH
     FROM staged_lines
     GROUP BY order_key
 )
-SELECT coalesce(o.order_key, l.order_key) AS order_key, coalesce(l.line_count, 0) AS line_count, total_price, line_total,
+SELECT coalesce(o.order_key, l.order_key) AS order_key, coalesce(l.line_count, 0) AS line_count, total_price,
+       line_total,
        (total_price - line_total)::decimal(27, 2) AS difference,
        CASE WHEN o.order_key IS NULL THEN 'no_order'
             WHEN l.order_key IS NULL THEN 'no_lines'

@@ -10,6 +10,7 @@ GROUP BY order_key
 UNION ALL
 SELECT 'fact_status_accepted', order_key, 1 FROM fact WHERE status_code NOT IN ('P', 'O', 'F')
 UNION ALL
-SELECT 'fact_date_valid', order_key, 1 FROM fact WHERE order_date::date NOT BETWEEN DATE '1990-01-01' AND DATE '2001-06-30'
+SELECT 'fact_date_valid', order_key, 1
+FROM fact WHERE order_date::date NOT BETWEEN DATE '1990-01-01' AND DATE '2001-06-30'
 UNION ALL
 SELECT 'fact_discount_not_positive', order_key, 1 FROM fact WHERE item_discount_amount > 0

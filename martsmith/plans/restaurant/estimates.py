@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.functions.times import day_of, month_of
+from martsmith.operators.subtotals import with_grand_total
 from martsmith.plans.restaurant.sales import total_sales, with_prices
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -57,9 +58,10 @@ def order_value_quantiles(lines: DataFrame, menu: DataFrame) -> DataFrame:
         .where(F.col("total_sales").isNotNull())
     )
     quantiles = F.percentile_approx("total_sales", list(QUANTILES.values()), _RANK_ACCURACY)
-    return orders.rollup("order_month").agg(
+    months = orders.rollup("order_month").agg(
         F.count("*").alias("order_count"), *(quantiles[place].alias(name) for place, name in enumerate(QUANTILES))
     )
+    return with_grand_total(months, ["order_month"], {"order_count": 0})
 
 
 def busiest_addresses(lines: DataFrame, min_share: float) -> DataFrame:
@@ -70,11 +72,14 @@ def busiest_addresses(lines: DataFrame, min_share: float) -> DataFrame:
     """
     tracked = math.ceil(_FREQUENCY_ERROR / (min_share / 2))
     reported = math.ceil(1 / (min_share / 2))
+    # Spark fails on merging no sketches at all, which an aggregation without groups would ask of it.
+    one_group = F.lit(True).alias("all")
     return (
         lines.where(F.col("add_id").isNotNull())
         .withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
         .groupBy("merger")
         .agg(F.expr(f"approx_top_k_accumulate(add_id, {tracked})").alias("sketch"), F.count("*").alias("lines"))
+        .groupBy(one_group)
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("lines").alias("total_lines"))
         .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")), "total_lines")
         .toDF("add_id", "approx_lines", "total_lines")

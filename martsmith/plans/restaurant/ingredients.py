@@ -24,7 +24,7 @@ class Kitchen(NamedTuple):
 
     def recipe_rows(self) -> DataFrame:
         """``sku``, ``ing_id`` and ``recipe_quantity`` of every recipe row."""
-        return self.recipes.select(F.col("recipe_id").alias("sku"), "ing_id", F.col("quantity").alias("recipe_quantity"))
+        return self.recipes.select("recipe_id", "ing_id", "quantity").toDF("sku", "ing_id", "recipe_quantity")
 
     def portions(self) -> DataFrame:
         """The ``portion`` of each ingredient in one unit of each item. Repeated recipe rows add up."""

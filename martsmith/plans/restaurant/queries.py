@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martsmith.plans.restaurant import baskets, estimates, ingredients, inspection, load, sales, staff, stock, trading
+from martsmith.plans.restaurant.cube import dashboard_cube
 from martsmith.plans.restaurant.demand import backtest_forecast, forecast_ahead, purchase_plan
 from martsmith.plans.restaurant.inputs import EXPORTED_TABLES, read_exports, read_kitchen, read_sales, read_workforce
+from martsmith.plans.restaurant.tables import RestaurantTables, reload_orders_and_recipes
 from martsmith.session import scratch_folder
 from martsmith.sources.inputs import read_input, read_inputs
 from martsmith.sources.tables import save_table
@@ -23,16 +25,23 @@ def _rota(spark: SparkSession, data_dir: str) -> tuple[DataFrame, staff.Workforc
 def restaurant_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the tables as CSV and load them under their constraints; one row of counts per table."""
     folder = scratch_folder(spark, "restaurant")
-    stored = load.RestaurantTables(spark, f"{folder}/tables")
+    stored = RestaurantTables(spark, f"{folder}/tables")
     load.export_csv(spark, read_exports(spark, data_dir), f"{folder}/csv")
     load.load_csv(f"{folder}/csv", EXPORTED_TABLES, stored)
     return load.load_summary(EXPORTED_TABLES, stored)
 
 
+def restaurant_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the tables under their constraints, and count the quarantined rows by the rule they broke."""
+    stored = RestaurantTables(spark, scratch_folder(spark, "restaurant"))
+    load.load_tables(read_exports(spark, data_dir), stored)
+    return load.reject_summary(EXPORTED_TABLES, stored)
+
+
 def restaurant_table_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empty and refill a copy of the order table, and drop and rebuild a copy of the recipes."""
-    copies = load.RestaurantTables(spark, scratch_folder(spark, "restaurant"), strict=False)
-    return load.reload_orders_and_recipes(*read_inputs(spark, data_dir, "order_lines", "recipes"), copies)
+    copies = RestaurantTables(spark, scratch_folder(spark, "restaurant"), strict=False)
+    return reload_orders_and_recipes(*read_inputs(spark, data_dir, "order_lines", "recipes"), copies)
 
 
 def restaurant_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +96,7 @@ def orders_by_delivery_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored figures for every dashboard filter on month, category, city and delivery mode."""
-    cube = sales.dashboard_cube(*read_sales(spark, data_dir), read_input(spark, data_dir, "addresses"))
+    cube = dashboard_cube(*read_sales(spark, data_dir), read_input(spark, data_dir, "addresses"))
     return save_table(cube, scratch_folder(spark, "sales-cube")).read()
 
 

@@ -10,13 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martsmith.functions.decimals import ratio
-from martsmith.functions.times import day_of, month_of
+from martsmith.functions.times import day_of
 from martsmith.operators.joins import lookup
 from martsmith.operators.ranking import top_n
 
 MONEY = "decimal(28,2)"
 ADDRESS_COLUMNS = ("delivery_address1", "delivery_address2", "delivery_city", "delivery_zipcode")
-CUBE_DIMENSIONS = ("sales_month", "item_cat", "delivery_city", "delivery")
 
 
 def with_prices(lines: DataFrame, menu: DataFrame, *details: str) -> DataFrame:
@@ -52,8 +51,9 @@ def units_per_item(lines: DataFrame, *groups: Column | str) -> DataFrame:
 def order_report(lines: DataFrame, menu: DataFrame, addresses: DataFrame) -> DataFrame:
     """Every line with its menu item and address. An unknown one leaves nulls and keeps the line."""
     located = lookup(lines.drop("cust_id"), addresses, "add_id")
-    return with_prices(located, menu, "item_cat", "item_name").select(
-        "row_id", "order_id", "item_price", "quantity", "item_cat", "item_name", "created_at", *ADDRESS_COLUMNS, "delivery"
+    dish = ("item_cat", "item_name")
+    return with_prices(located, menu, *dish).select(
+        "row_id", "order_id", "item_price", "quantity", *dish, "created_at", *ADDRESS_COLUMNS, "delivery"
     )
 
 
@@ -105,42 +105,6 @@ def by_delivery_mode(lines: DataFrame, menu: DataFrame) -> DataFrame:
     return with_prices(lines, menu).groupBy("delivery").agg(order_count(), total_sales(), average)
 
 
-def dashboard_cube(lines: DataFrame, menu: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Exact orders, sales and items for every subset of the dimensions; ``rolled_up`` masks the others.
-
-    A cube of distinct counts would shuffle each order sixteen times. But nearly every order is
-    uniform: it has one month, city and mode, so that it can simply be added up along those. Only
-    the ids of the other orders go through the cube.
-    """
-    cities = addresses.select("add_id", "delivery_city")
-    cells = (
-        with_prices(lookup(lines.drop("row_id", "cust_id"), cities, "add_id"), menu, "item_cat")
-        .withColumn("sales_month", month_of(F.col("created_at")))
-        .groupBy("order_id", *CUBE_DIMENSIONS)
-        .agg(total_sales(), total_items())
-    )
-    # However many lines an order has, it has no more cells than the cube.
-    setting = F.struct("sales_month", "delivery_city", "delivery")
-    in_order = Window.partitionBy("order_id").orderBy("sales_month", "delivery_city", "delivery", "item_cat")
-    whole_order = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    is_uniform = F.col("is_uniform")
-    sums = [F.sum("total_sales").cast(MONEY).alias("total_sales"), F.sum("total_items").alias("total_items")]
-    uniform_orders = F.when(F.grouping("item_cat") == 1, F.sum("first_cells")).otherwise(F.sum("cells"))
-    return (
-        cells.withColumns(
-            {
-                "is_uniform": F.first(setting).over(whole_order) == F.last(setting).over(whole_order),
-                "is_first": F.row_number().over(in_order) == 1,
-            }
-        )
-        .groupBy(*CUBE_DIMENSIONS, F.when(~is_uniform, F.col("order_id")).alias("order_id"))
-        .agg(F.count_if(is_uniform).alias("cells"), F.count_if(is_uniform & F.col("is_first")).alias("first_cells"), *sums)
-        .cube(*CUBE_DIMENSIONS)
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), (uniform_orders + order_count()).alias("order_count"), *sums)
-        .select("rolled_up", *CUBE_DIMENSIONS, "order_count", "total_sales", "total_items")
-    )
-
-
 def lines_rung_twice(lines: DataFrame, menu: DataFrame) -> DataFrame:
     """Each group of lines that are equal but for their ``row_id``, and the sales that the repeats add."""
     repeats = (

@@ -1,5 +1,6 @@
 all_rows AS (
-    SELECT 'order_lines' AS table_name, row_id AS number_key, NULL::varchar AS text_key, to_json(t) AS content FROM order_lines t
+    SELECT 'order_lines' AS table_name, row_id AS number_key, NULL::varchar AS text_key, to_json(t) AS content
+    FROM order_lines t
     UNION ALL SELECT 'menu_items', NULL, item_id, to_json(t) FROM menu_items t
     UNION ALL SELECT 'addresses', add_id, NULL, to_json(t) FROM addresses t
     UNION ALL SELECT 'ingredients', NULL, ing_id, to_json(t) FROM ingredients t

@@ -9,7 +9,8 @@ usage AS (
 ),
 levels AS (
     SELECT ing_id,
-           (ing_weight * (SELECT coalesce(sum(quantity), 0) FROM inventory WHERE item_id = i.ing_id))::bigint AS opening_weight,
+           (ing_weight * (SELECT coalesce(sum(quantity), 0) FROM inventory WHERE item_id = i.ing_id))::bigint
+               AS opening_weight,
            (SELECT coalesce(sum(weight), 0) FROM usage WHERE usage.ing_id = i.ing_id)::bigint AS used_weight
     FROM ingredients i
 )

@@ -1,5 +1,6 @@
 WITH costs AS (
-    SELECT recipe_id, quantity * (ing_price / nullif(ing_weight, 0)) AS cost FROM recipes LEFT JOIN ingredients USING (ing_id)
+    SELECT recipe_id, quantity * (ing_price / nullif(ing_weight, 0)) AS cost
+    FROM recipes LEFT JOIN ingredients USING (ing_id)
 ),
 items AS (
     SELECT item_id, item_name, item_price, (SELECT sum(cost) FROM costs WHERE recipe_id = sku) AS item_cost,

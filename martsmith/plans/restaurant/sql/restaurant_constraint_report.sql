@@ -4,7 +4,8 @@ WITH
     SELECT characters, unnest(names) AS column_name
     FROM (VALUES
         (10, ['order_id', 'item_id', 'item_size', 'ing_id', 'day_of_week']),
-        (20, ['sku', 'delivery_zipcode', 'ing_meas', 'recipe_id', 'staff_id', 'first_name', 'last_name', 'shift_id', 'rota_id']),
+        (20, ['sku', 'delivery_zipcode', 'ing_meas', 'recipe_id', 'staff_id', 'first_name', 'last_name',
+              'shift_id', 'rota_id']),
         (50, ['delivery_city']),
         (100, ['item_name', 'item_cat', 'job_title']),
         (200, ['delivery_address1', 'delivery_address2', 'ing_name'])
@@ -12,7 +13,12 @@ WITH
 ),
 results AS (
     SELECT table_name, column_name, 'unique' AS check_name, count(*) FILTER (copies > 1) AS failures
-    FROM (SELECT table_name, column_name, value, count(*) AS copies FROM cells WHERE place = 1 OR column_name = 'sku' GROUP BY ALL)
+    FROM (
+        SELECT table_name, column_name, value, count(*) AS copies
+        FROM cells
+        WHERE place = 1 OR column_name = 'sku'
+        GROUP BY ALL
+    )
     GROUP BY ALL
     UNION ALL
     SELECT table_name, column_name, 'not_null', count(*) - count(value)
@@ -26,12 +32,14 @@ results AS (
     UNION ALL
     SELECT c.table_name, c.column_name, 'reference', count(c.value) - count(p.value)
     FROM cells c
-    JOIN (FROM enforced_references UNION ALL VALUES ('inventory', 'item_id', 'menu_items', 'item_id')) USING (table_name, column_name)
+    JOIN (FROM enforced_references UNION ALL VALUES ('inventory', 'item_id', 'menu_items', 'item_id'))
+        USING (table_name, column_name)
     LEFT JOIN (SELECT DISTINCT table_name, column_name, value FROM cells) p
         ON p.table_name = parent AND p.column_name = parent_column AND p.value = c.value
     GROUP BY ALL
 )
 SELECT table_name, column_name, check_name,
-       CASE WHEN table_name = 'inventory' AND check_name = 'reference' THEN 'warn' ELSE 'error' END AS severity, failures,
+       CASE WHEN table_name = 'inventory' AND check_name = 'reference' THEN 'warn' ELSE 'error' END AS severity,
+       failures,
        CASE WHEN failures = 0 THEN 'pass' WHEN severity = 'warn' THEN 'warn' ELSE 'fail' END AS status
 FROM results

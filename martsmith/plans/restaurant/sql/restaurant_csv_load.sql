@@ -50,8 +50,8 @@ loaded AS (
 ),
 -- include: _rows.sql
 , names AS (
-    SELECT unnest(['order_lines', 'menu_items', 'addresses', 'ingredients', 'recipes', 'inventory', 'staff', 'shifts', 'rota'])
-        AS table_name
+    SELECT unnest(['order_lines', 'menu_items', 'addresses', 'ingredients', 'recipes', 'inventory', 'staff',
+                   'shifts', 'rota']) AS table_name
 )
 SELECT table_name, rows_read, rows_loaded, rows_read - rows_loaded AS rows_rejected, text_chars
 FROM (SELECT table_name, count(content) AS rows_read FROM names LEFT JOIN all_rows USING (table_name) GROUP BY ALL)

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import logging
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.functions.keys import random_letters
-from martsmith.sources.tables import Batch, Table
+from martsmith.sources.database import Database, DatabaseTable
+from martsmith.sources.tables import Table
 
+TABLE_NAME = "app_users"
 USER_COLUMNS = "uid bigint not null, login string not null, name string not null"
 PREVIEW_ROWS = 5
 
@@ -18,27 +21,37 @@ log = logging.getLogger(__name__)
 
 def user_table(spark: SparkSession, folder: str) -> Table:
     """The user table in a warehouse folder."""
-    return Table(spark, f"{folder}/app_users", USER_COLUMNS)
+    return Table(spark, f"{folder}/{TABLE_NAME}", USER_COLUMNS)
 
 
-def made_up_users(spark: SparkSession, count: int, seed: int) -> DataFrame:
-    """Users 1 to ``count``, with logins like ``k_17_wqzbe`` and names like ``Tmocra``."""
+def made_up_users(spark: SparkSession, first_uid: int, last_uid: int, seed: int) -> DataFrame:
+    """The users in a range of ids, with logins like ``k_17_wqzbe`` and names like ``Tmocra``."""
     uid = F.col("id")
     initial, surname = random_letters(uid, 1, seed, "initial"), random_letters(uid, 5, seed, "surname")
-    return spark.range(1, count + 1).select(
+    capital = random_letters(uid, 1, seed, "capital", string.ascii_uppercase)
+    return spark.range(first_uid, last_uid + 1).select(
         uid.alias("uid"),
         F.concat_ws("_", initial, uid, surname).alias("login"),
-        F.initcap(random_letters(uid, 6, seed, "name")).alias("name"),
+        F.concat(capital, random_letters(uid, 5, seed, "name")).alias("name"),
     )
 
 
-def preview(users: DataFrame) -> DataFrame:
-    """The first few users."""
-    return users.orderBy("uid").limit(PREVIEW_ROWS)
+def seed_users(table: Table, count: int, seed: int) -> None:
+    """Fill the table up to ``count`` users in one commit, and log a preview. The same call again adds nothing."""
+    last_uid = table.create_if_missing().read().agg(F.max("uid")).first()[0] or 0
+    if last_uid < count:
+        table.append(made_up_users(table.spark, last_uid + 1, count, seed))
+    _log_preview(table.read())
 
 
-def seed_users(table: Table, count: int, seed: int) -> None:
-    """Append made-up users in one commit and log a preview. The same call again adds nothing."""
-    table.create_if_missing().append(made_up_users(table.spark, count, seed), Batch(f"seed {seed} of {count}", 0))
-    for user in preview(table.read()).collect():
+def seed_database_users(spark: SparkSession, database: Database, count: int, seed: int) -> DatabaseTable:
+    """Do what ``seed_users`` does, to a table of the dashboard's own database."""
+    table = DatabaseTable(spark, database, TABLE_NAME, USER_COLUMNS, key="uid").create_if_missing()
+    table.append_missing(made_up_users(spark, 1, count, seed))
+    _log_preview(table.read())
+    return table
+
+
+def _log_preview(users: DataFrame) -> None:
+    for user in users.orderBy("uid").limit(PREVIEW_ROWS).collect():
         log.info("Stored user %d: %s, %s", user.uid, user.login, user.name)

@@ -12,10 +12,11 @@ from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martsmith.sources import files
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SETTINGS = {
@@ -23,6 +24,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Every batch of a load runs the same plans, and more of them than the default keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Unlike the default INT96, these carry the min/max statistics that time filters skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -52,7 +55,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not is_single_process(spark):
+    if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="martsmith-"))
     return context.getCheckpointDir()
@@ -83,10 +86,15 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A DataFrame that Spark knows to be empty, so that it leaves unions and joins with it out of the plan."""
+    return spark.createDataFrame([], schema).where(F.lit(False))
+
+
+def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark jobs at once, so that a small one need not wait for a large one."""
     with ThreadPoolExecutor() as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in started]
 
 

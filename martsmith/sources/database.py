@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
-from martsmith.session import is_single_process, scratch_folder
+from martsmith.session import is_single_process, no_rows, scratch_folder
+
+SETTINGS_PREFIX = "spark.martsmith.database"
 
 _ROWS_PER_STATEMENT = 10_000
 _WRITE_ATTEMPTS = 3
@@ -31,16 +33,38 @@ class Database:
     max_connections: int = 8
 
 
+def configured_database(spark: SparkSession) -> Database | None:
+    """The database named by the session's ``spark.martsmith.database.*`` settings, or None without a ``url``.
+
+    The other settings are ``user``, ``password``, ``driver`` and ``connections``.
+    """
+
+    def setting(name: str) -> str | None:
+        return spark.conf.get(f"{SETTINGS_PREFIX}.{name}", None)
+
+    if not setting("url"):
+        return None
+    properties = {name: value for name in ("user", "password", "driver") if (value := setting(name))}
+    return Database(setting("url"), properties, int(setting("connections") or Database.max_connections))
+
+
+def required_database(spark: SparkSession) -> Database:
+    """The database named by the session's settings; there is no default."""
+    if database := configured_database(spark):
+        return database
+    raise RuntimeError(f"Set {SETTINGS_PREFIX}.url to the JDBC address of the database.")
+
+
 def in_process_database(spark: SparkSession) -> Database:
     """A new, empty Derby database in scratch space, for trying an export where there is no real one.
 
     It runs inside Spark's own process and opens no port, so the executors of a cluster cannot see it.
     """
     if not is_single_process(spark):
-        raise RuntimeError("On a cluster, pass a database that all executors can reach.")
+        raise RuntimeError(f"On a cluster, set {SETTINGS_PREFIX}.url to a database that all executors can reach.")
     folder = urlparse(scratch_folder(spark, "database")).path
     spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
-    return Database(f"jdbc:derby:{folder}/tables;create=true")
+    return Database(f"jdbc:derby:{folder}/tables;create=true", max_connections=4)
 
 
 class DatabaseTable:
@@ -62,9 +86,9 @@ class DatabaseTable:
 
     def create_if_missing(self) -> DatabaseTable:
         """Create the table with its primary key, unless it is there."""
-        no_rows = self.spark.createDataFrame([], self._stored_schema).limit(0)
+        writer = no_rows(self.spark, self._stored_schema).write
         try:
-            no_rows.write.jdbc(self.database.url, self.name, "errorifexists", self._properties)
+            writer.jdbc(self.database.url, self.name, "errorifexists", self._properties)
         except AnalysisException as error:
             if error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":
                 raise
@@ -75,12 +99,14 @@ class DatabaseTable:
     def append_missing(self, rows: DataFrame) -> None:
         """Add the rows whose key the table lacks, so that a second run adds nothing twice.
 
-        Each task commits on its own. If an executor is lost just after a commit, the primary key
-        refuses the repeated task, and the next attempt sends only what is still missing.
+        Each task sends one range of keys in order, which an index takes fastest, and commits on its own.
+        If an executor is lost just after a commit, the primary key refuses the repeated task, and the
+        next attempt sends only what is still missing.
         """
         for attempt in range(1, _WRITE_ATTEMPTS + 1):
             missing = rows.join(self.read().select(self.key), self.key, "left_anti")
-            writer = _cast_to(missing, self._stored_schema).repartition(self.database.max_connections, self.key).write
+            ranges = missing.repartitionByRange(self.database.max_connections, self.key).sortWithinPartitions(self.key)
+            writer = _cast_to(ranges, self._stored_schema).write
             try:
                 writer.jdbc(self.database.url, self.name, "append", self._properties)
                 return
@@ -95,7 +121,7 @@ class DatabaseTable:
         extremes = f"(SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {self.name}) extremes"
         lowest, highest = self.spark.read.jdbc(self.database.url, extremes, properties=self._properties).first()
         if lowest is None:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return no_rows(self.spark, self.schema)
         rows = self.spark.read.jdbc(
             self.database.url,
             self.name,

@@ -5,6 +5,7 @@ Files enforce none of these, so loads and checks read them from here.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql.types import DataType, StringType, StructField, StructType, VarcharType
@@ -65,6 +66,10 @@ class Declaration:
         """The schema of rows as they arrive, when any value may be missing."""
         return self.stored_schema.toNullable()
 
+    def enforced_keys(self, parents: Collection[str]) -> list[ForeignKey]:
+        """The foreign keys into any of the named tables that a load must uphold."""
+        return [key for key in self.foreign_keys if key.enforced and key.parent in parents]
+
 
 def _plain(data_type: DataType) -> DataType:
     return StringType() if isinstance(data_type, VarcharType) else data_type

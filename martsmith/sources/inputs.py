@@ -1,15 +1,35 @@
-"""Input tables by name. A data folder holds one ``<name>.parquet`` file or folder for each."""
+"""Input tables by name.
+
+A data folder holds a ``<name>.parquet`` file or folder for each. A warehouse folder will do as well,
+so every report also runs over the tables that the loads have stored.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martsmith.sources.commits import latest_commit
+from martsmith.sources.feeds import read_json_files
 from martsmith.sources.schemas import DECLARATIONS
+from martsmith.sources.tables import read_table
+
+
+def read_landing(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Parquet files at ``path`` under the declared schema of the table ``name``; none is opened to infer it."""
+    return spark.read.schema(DECLARATIONS[name].input_schema).parquet(path)
+
+
+def read_responses(spark: SparkSession, path: str, name: str, json_files: bool) -> DataFrame:
+    """The landed responses of a feed: rows of the table ``name``, or else saved bodies, one to a file."""
+    return read_json_files(spark, path) if json_files else read_landing(spark, path, name)
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table under its declared schema, so that no file is opened to infer it."""
-    return spark.read.schema(DECLARATIONS[name].input_schema).parquet(f"{data_dir}/{name}.parquet")
+    """One input table: the stored table of that name if the folder has one, or else its Parquet files."""
+    path = f"{data_dir}/{name}"
+    if latest_commit(spark, path).exists:
+        return read_table(spark, path)
+    return read_landing(spark, f"{path}.parquet", name)
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

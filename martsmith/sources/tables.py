@@ -13,18 +13,18 @@ retention job what it may remove. A table has one writer at a time.
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from martsmith.session import persisted
+from martsmith.session import no_rows, persisted
 from martsmith.sources import files
+from martsmith.sources.commits import Batch, Commit, latest_commit, publish_commit
 
 # Spark's folder name for a null partition value. It sorts after every date.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -40,27 +40,12 @@ class Partitioning(NamedTuple):
     date: Column
 
 
-class Batch(NamedTuple):
-    """One of the ascending batches of a writer. A table takes each batch only once."""
-
-    writer: str
-    number: int
-
-
-@dataclass(frozen=True)
-class _Commit:
-    version: int = 0
-    exists: bool = False
-    folders: list[str] = field(default_factory=list)
-    last_batches: dict[str, int] = field(default_factory=dict)
-
-    def includes(self, batch: Batch | None) -> bool:
-        last = self.last_batches.get(batch.writer) if batch else None
-        return last is not None and batch.number <= last
-
-
 class Table:
-    """A typed table in a folder. Columns declared ``not null`` are enforced on every write."""
+    """A typed table in a folder. Columns declared ``not null`` are enforced on every write.
+
+    Each write is stored in ranges of ``order_by``. ``derived`` columns are computed from the others
+    only then, which keeps them out of every shuffle on the way.
+    """
 
     def __init__(
         self,
@@ -69,12 +54,16 @@ class Table:
         schema: StructType | str,
         partitioning: Partitioning | None = None,
         order_by: Sequence[str] = (),
+        derived: Mapping[str, Column] | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partitioning = partitioning
-        self.order_by = list(order_by)
+        self._order_by = list(order_by)
+        self._derived = dict(derived or {})
+        self._divided_by = [partitioning.column] if partitioning else []
+        self._read_schema = StructType([*self.schema, *(StructField(name, DateType()) for name in self._divided_by)])
 
     def exists(self) -> bool:
         """Whether the table has been created and not dropped since."""
@@ -89,44 +78,42 @@ class Table:
 
     def truncate(self) -> None:
         """Empty the table and forget the batches it has taken."""
-        self._publish(_Commit(self._latest().version), [])
+        self._publish(self._blank(), [])
 
     def drop(self) -> None:
         """Drop the table, if it is there."""
         commit = self._latest()
         if commit.exists:
-            self._store(_Commit(commit.version + 1))
+            publish_commit(self.spark, self.path, Commit(commit.version + 1))
 
     def read(self) -> DataFrame:
         """The current rows. The partition column comes last, and filters on it skip folders."""
-        commit = self._latest()
-        if not commit.exists:
-            raise FileNotFoundError(f"There is no table at {self.path}")
-        return self._scan(commit.folders)
+        return self._scan(_existing_commit(self.spark, self.path).folders)
+
+    def read_alongside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` belong in."""
+        folders = self._latest().folders
+        return self._scan(_split(folders, self.partitions_of(rows))[0] if folders else [])
 
     def partitions(self) -> list[str]:
         """The stored partitions, as ISO dates."""
-        return sorted({self._partition_of(folder) for folder in self._latest().folders})
+        return sorted(_partitions_in(self._latest().folders))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong in; there is at most one for each calendar day."""
-        date = F.coalesce(self.partitioning.date.cast("string"), F.lit(NULL_PARTITION))
-        return {row[0] for row in rows.select(date).distinct().collect()}
-
-    def has_taken(self, batch: Batch) -> bool:
-        """Whether ``batch`` is already part of the table."""
-        return self._latest().includes(batch)
+        dates = rows.select(self.partitioning.date.alias("date")).distinct()
+        return {row[0] or NULL_PARTITION for row in dates.select(F.col("date").cast("string")).collect()}
 
     def replace(self, rows: DataFrame) -> Table:
         """Make ``rows`` the whole table."""
-        self._publish(self._latest(), self._write(rows))
+        self._publish(self._blank(), self._write(rows))
         return self
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` belong in and leave the others alone."""
         commit = self._latest()
         written = self._write(rows)
-        _, others = self._split(commit.folders, {self._partition_of(folder) for folder in written})
+        _, others = _split(commit.folders, _partitions_in(written))
         self._publish(commit, others + written)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
@@ -138,26 +125,27 @@ class Table:
         self._publish(commit, commit.folders + written, batch)
         return self._scan(written)
 
-    def read_alongside(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` belong in."""
-        folders = self._latest().folders
-        return self._scan(self._split(folders, self.partitions_of(rows))[0] if folders else [])
-
     def merge(
         self,
         updates: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
+        partitions: Collection[str] | None = None,
         batch: Batch | None = None,
     ) -> None:
-        """Store ``combine(stored, updates)``, reading and writing only the partitions of ``updates``."""
+        """Store ``combine(stored, updates)``, reading and writing only the partitions of ``updates``.
+
+        Unless the caller names those ``partitions``, the updates are cached in order to find them.
+        """
+
+        def combined(stored: DataFrame) -> DataFrame:
+            return combine(stored, updates)
+
         commit = self._latest()
-        if commit.includes(batch):
-            return
-        if not commit.folders or not self.partitioning:
-            self.rewrite(lambda stored: combine(stored, updates), batch=batch)
-            return
-        with persisted(updates):
-            self.rewrite(lambda stored: combine(stored, updates), self.partitions_of(updates), batch)
+        if partitions is None and self.partitioning and commit.folders and not commit.includes(batch):
+            with persisted(updates):
+                self.rewrite(combined, self.partitions_of(updates), batch)
+        else:
+            self.rewrite(combined, partitions, batch)
 
     def rewrite(
         self,
@@ -169,80 +157,112 @@ class Table:
         commit = self._latest()
         if commit.includes(batch):
             return
-        chosen, others = self._split(commit.folders, partitions)
-        stored = self._scan(chosen).select(*self.schema.names)
-        self._publish(commit, others + self._write(change(stored)), batch)
-
-    def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and of stopped jobs. Ask only while no job is writing."""
-        on_disk = [
-            folder
-            for write in files.matching_names(self.spark, f"{self.path}/data/write_id=*")
-            for folder in self._folders_of(write)
-        ]
-        return [f"{self.path}/data/{folder}" for folder in sorted(set(on_disk) - set(self._latest().folders))]
-
-    @staticmethod
-    def _partition_of(folder: str) -> str:
-        return folder.rpartition("=")[2]
-
-    def _split(self, folders: list[str], partitions: Collection[str] | None) -> tuple[list[str], list[str]]:
-        if partitions is None:
-            return folders, []
-        chosen = [folder for folder in folders if self._partition_of(folder) in partitions]
-        return chosen, [folder for folder in folders if self._partition_of(folder) not in partitions]
+        chosen, others = (commit.folders, []) if partitions is None else _split(commit.folders, partitions)
+        written = self._write(change(self._scan(chosen).select(*self.schema.names)))
+        if unread := _partitions_in(written) & _partitions_in(others):
+            raise ValueError(f"The change has rows for partitions of {self.path} that it did not read: {unread}")
+        self._publish(commit, others + written, batch)
+
+    def compact(self, max_folders: int = 64) -> None:
+        """Write anew each partition that appends have scattered over more than ``max_folders``."""
+        folders = Counter(map(_partition_of, self._latest().folders))
+        if scattered := [partition for partition, count in folders.items() if count > max_folders]:
+            self.rewrite(lambda stored: stored, scattered)
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        schema = StructType(list(self.schema))
-        if self.partitioning:
-            schema.add(self.partitioning.column, DateType())
-        if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in schema)).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders)).drop("write_id")
+        return _scan(self.spark, self.path, self._read_schema, folders)
 
     def _write(self, rows: DataFrame) -> list[str]:
-        rows = rows.select(*(self._conformed(column) for column in self.schema))
-        divided_by = []
+        rows = rows.select(*(self._conformed(column) for column in self.schema if column.name not in self._derived))
         if self.partitioning:
-            divided_by = [self.partitioning.column]
-            rows = rows.withColumn(self.partitioning.column, self.partitioning.date)
-        if self.order_by:
+            rows = rows.withColumn(*self.partitioning)
+        if self._order_by:
             # The source task breaks ties, so that a flood of equal rows is cut into several ranges.
-            order = divided_by + self.order_by
+            order = self._divided_by + self._order_by
             rows = rows.repartitionByRange(*order, F.spark_partition_id()).sortWithinPartitions(*order)
-        elif divided_by:
-            rows = rows.hint("rebalance", *divided_by)
+        elif self.partitioning:
+            rows = rows.hint("rebalance", *self._divided_by)
+        rows = rows.withColumns(self._derived).select(*self._read_schema.names)
+
         write = f"write_id=w{uuid.uuid4().hex}"
-        rows.write.partitionBy(*divided_by).parquet(f"{self.path}/data/{write}")
-        return self._folders_of(write)
+        rows.write.partitionBy(*self._divided_by).parquet(f"{self.path}/data/{write}")
+        return _partition_folders(self.spark, self.path, write) if self.partitioning else [write]
 
     def _conformed(self, column: StructField) -> Column:
         value = F.col(column.name).cast(column.dataType)
         if not column.nullable:
-            value = F.coalesce(value, F.raise_error(f"Column {column.name} of {self.path} requires a value"))
+            value = F.coalesce(value, F.raise_error(f"The table requires a value in column {column.name}"))
         return value.alias(column.name)
 
-    def _folders_of(self, write: str) -> list[str]:
-        if not self.partitioning:
-            return [write]
-        pattern = f"{self.path}/data/{write}/{self.partitioning.column}=*"
-        return [f"{write}/{name}" for name in files.matching_names(self.spark, pattern)]
-
-    def _latest(self) -> _Commit:
-        name = files.last_matching_name(self.spark, f"{self.path}/commits/*.json")
-        if name is None:
-            return _Commit()
-        return _Commit(**json.loads(files.read_text(self.spark, f"{self.path}/commits/{name}")))
+    def _latest(self) -> Commit:
+        commit = latest_commit(self.spark, self.path)
+        if commit.folders and (lost := set(StructType.fromJson(commit.schema).names) - set(self._read_schema.names)):
+            raise ValueError(f"The table at {self.path} has columns that this declaration lacks: {sorted(lost)}")
+        return commit
 
-    def _publish(self, base: _Commit, folders: list[str], batch: Batch | None = None) -> None:
-        last_batches = base.last_batches | ({batch.writer: batch.number} if batch else {})
-        self._store(_Commit(base.version + 1, True, folders, last_batches))
+    def _blank(self) -> Commit:
+        """The current version without its rows and batches, and whatever its columns."""
+        return Commit(latest_commit(self.spark, self.path).version)
 
-    def _store(self, commit: _Commit) -> None:
-        files.publish_text(self.spark, f"{self.path}/commits/{commit.version:012d}.json", json.dumps(asdict(commit)))
+    def _publish(self, base: Commit, folders: list[str], batch: Batch | None = None) -> None:
+        commit = Commit(base.version + 1, self._read_schema.jsonValue(), folders, batch or base.last_batch)
+        publish_commit(self.spark, self.path, commit)
 
 
 def save_table(rows: DataFrame, path: str) -> Table:
     """Make ``rows``, under their own schema, the table at ``path``."""
     return Table(rows.sparkSession, path, rows.schema.toNullable()).replace(rows)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any stored table, under the schema that it was written with."""
+    commit = _existing_commit(spark, path)
+    return _scan(spark, path, StructType.fromJson(commit.schema), commit.folders)
+
+
+def table_names(spark: SparkSession, warehouse: str) -> list[str]:
+    """The stored tables in a warehouse folder."""
+    names = files.matching_names(spark, f"{warehouse}/*")
+    return [name for name in names if latest_commit(spark, f"{warehouse}/{name}").exists]
+
+
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """A table's folders from earlier versions and from stopped jobs. Ask only while no job is writing."""
+    in_use = set(latest_commit(spark, path).folders)
+    writes_in_use = {folder.partition("/")[0] for folder in in_use}
+    unused = []
+    for write in files.matching_names(spark, f"{path}/data/write_id=*"):
+        unused += set(_partition_folders(spark, path, write)) - in_use if write in writes_in_use else [write]
+    return [f"{path}/data/{folder}" for folder in sorted(unused)]
+
+
+def _existing_commit(spark: SparkSession, path: str) -> Commit:
+    commit = latest_commit(spark, path)
+    if not commit.exists:
+        raise FileNotFoundError(f"There is no table at {path}")
+    return commit
+
+
+def _scan(spark: SparkSession, path: str, schema: StructType, folders: list[str]) -> DataFrame:
+    if not folders:
+        return no_rows(spark, schema)
+    reader = spark.read.schema(schema).option("basePath", f"{path}/data")
+    return reader.parquet(*(f"{path}/data/{folder}" for folder in folders)).drop("write_id")
+
+
+def _partition_folders(spark: SparkSession, path: str, write: str) -> list[str]:
+    return [f"{write}/{name}" for name in files.matching_names(spark, f"{path}/data/{write}/*=*")]
+
+
+def _partition_of(folder: str) -> str:
+    """The date in a folder's name. An undivided table has one partition, named by empty text."""
+    return folder.partition("/")[2].partition("=")[2]
+
+
+def _partitions_in(folders: list[str]) -> set[str]:
+    return set(map(_partition_of, folders))
+
+
+def _split(folders: list[str], partitions: Collection[str]) -> tuple[list[str], list[str]]:
+    inside = [folder for folder in folders if _partition_of(folder) in partitions]
+    return inside, [folder for folder in folders if _partition_of(folder) not in partitions]

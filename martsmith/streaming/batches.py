@@ -8,7 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from martsmith.sources.tables import Batch
+from martsmith.sources.commits import Batch
+from martsmith.sources.tables import Table
 
 
 class Progress(NamedTuple):
@@ -20,16 +21,27 @@ class Progress(NamedTuple):
     folder: str
     interval: str | None = None
 
+    @classmethod
+    def beside(cls, table: Table, interval: str | None = None) -> Progress:
+        """Progress in the folder of the table that the stream fills, so that the two stay together."""
+        return cls(f"{table.path}/progress", interval)
+
 
 def for_each_batch(rows: DataFrame, apply: Callable[[DataFrame, Batch], None], progress: Progress) -> StreamingQuery:
     """Start a stream that calls ``apply`` with each micro-batch and its identity.
 
     After a stop Spark repeats the last batch under the same identity. A table commits the identity
-    with the rows and skips the repeat, so every row counts exactly once.
+    with the rows and skips the repeat, so every row counts exactly once. A stream that has lost its
+    progress gets a new identity, which such a table refuses rather than count all rows again.
     """
+
+    def apply_with_identity(batch_rows: DataFrame, number: int) -> None:
+        stream_id = batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        apply(batch_rows, Batch(f"stream {stream_id or progress.folder}", number))
+
     trigger = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}
     return (
-        rows.writeStream.foreachBatch(lambda batch_rows, number: apply(batch_rows, Batch(progress.folder, number)))
+        rows.writeStream.foreachBatch(apply_with_identity)
         .option("checkpointLocation", progress.folder)
         .trigger(**trigger)
         .start()

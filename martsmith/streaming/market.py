@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martsmith.functions.decimals import ratio
-from martsmith.functions.times import HOUR, floor_instant, period_number, period_start, utc_date
+from martsmith.functions.times import DAY, HOUR, floor_instant, month_of, period_number, period_start, utc_date
 from martsmith.operators.anchors import anchor_moves
 from martsmith.operators.upsert import upsert
 from martsmith.plans.market.load import upsert_rates
 from martsmith.plans.market.records import feed_records, valid_rates
 from martsmith.session import persisted
-from martsmith.sources.tables import Batch, Partitioning, Table
+from martsmith.sources.commits import Batch
+from martsmith.sources.tables import Partitioning, Table
 from martsmith.streaming.batches import Progress, for_each_batch
 
 WINDOW_HOURS = 24
+ALERT_THRESHOLD_PCT = Decimal(5)
 
 _WINDOW_COLUMNS = """
     coin_id string, window_start timestamp, snapshots bigint, avg_price double, min_price decimal(20,8),
@@ -33,10 +35,10 @@ _ANCHOR_COLUMNS = "coin_id string, snapshot_ts timestamp, price decimal(20,8), a
 
 
 def follow_rates(responses: DataFrame, fact: Table, progress: Progress) -> StreamingQuery:
-    """Upsert the valid records of arriving responses into the rate fact, in whatever order they come."""
+    """Upsert the valid records of arriving responses into the rate fact. Order and repeats do not matter."""
 
-    def upsert_batch(landed: DataFrame, batch: Batch) -> None:
-        upsert_rates(valid_rates(feed_records(landed)), fact, datetime.now(UTC), batch)
+    def upsert_batch(landed: DataFrame, _: Batch) -> None:
+        upsert_rates(valid_rates(feed_records(landed)), fact, datetime.now(UTC))
 
     fact.create_if_missing()
     return for_each_batch(responses, upsert_batch, progress)
@@ -60,20 +62,25 @@ def follow_sliding_stats(rates: DataFrame, windows: Table, progress: Progress) -
             time.alias("last_ts"),
             *(price.alias(name) for name in ("min_price", "max_price", "last_price", "price_sum")),
         )
-        # An hour is summed once and then copied to its 24 windows, rather than each of its rows.
+        # An hour is summed once and then copied to its 24 windows, rather than each of its rows. With a
+        # coin's week in one task, most of the copies are added up again before the next shuffle.
         hour = period_number(F.col("window_start"), HOUR)
         in_windows = (
             _window_totals(single_rows)
+            .repartition("coin_id", period_number(F.col("window_start"), 7 * DAY))
             .withColumn("first_hour", F.explode(F.sequence(hour - (WINDOW_HOURS - 1), hour)))
             .withColumn("window_start", period_start(F.col("first_hour"), HOUR))
-            .drop("first_hour")
         )
-        windows.merge(in_windows, lambda stored, added: _window_totals(stored.unionByName(added)), batch)
+        windows.merge(_window_totals(in_windows), _add_windows, batch=batch)
 
     windows.create_if_missing()
     return for_each_batch(rates.select("coin_id", "snapshot_ts", "price"), add_batch, progress)
 
 
+def _add_windows(stored: DataFrame, added: DataFrame) -> DataFrame:
+    return _window_totals(stored.unionByName(added))
+
+
 def _window_totals(parts: DataFrame) -> DataFrame:
     return parts.groupBy("coin_id", "window_start").agg(
         F.sum("snapshots").alias("snapshots"),
@@ -95,10 +102,16 @@ class AlertTables(NamedTuple):
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> AlertTables:
         """The tables in a warehouse folder, whether or not they have been created."""
-        return cls(Table(spark, f"{folder}/price_alerts", _ALERT_COLUMNS), Table(spark, f"{folder}/price_anchors", _ANCHOR_COLUMNS))
+        by_month = Partitioning("alert_month", month_of(utc_date(F.col("snapshot_ts"))))
+        return cls(
+            alerts=Table(spark, f"{folder}/price_alerts", _ALERT_COLUMNS, by_month),
+            anchors=Table(spark, f"{folder}/price_anchors", _ANCHOR_COLUMNS),
+        )
 
 
-def follow_price_alerts(rates: DataFrame, tables: AlertTables, threshold_pct: Decimal, progress: Progress) -> StreamingQuery:
+def follow_price_alerts(
+    rates: DataFrame, tables: AlertTables, progress: Progress, threshold_pct: Decimal = ALERT_THRESHOLD_PCT
+) -> StreamingQuery:
     """Append an alert whenever a coin has moved by the threshold since its last alert or first price.
 
     Batches must follow the order of the snapshots; within a batch, rows may come in any order.
@@ -118,8 +131,10 @@ def follow_price_alerts(rates: DataFrame, tables: AlertTables, threshold_pct: De
         # The anchors move last, so that a batch repeated after a stop starts from the same ones.
         with persisted(moves):
             tables.alerts.append(moves.where(F.col("anchor_ts").isNotNull()), batch)
-            tables.anchors.merge(moves, partial(upsert, key=["coin_id"], order_by=["alert_no"]), batch)
+            tables.anchors.merge(moves, partial(upsert, key=["coin_id"], order_by=["alert_no"]), batch=batch)
+        tables.alerts.compact()
 
     for table in tables:
         table.create_if_missing()
-    return for_each_batch(rates.where(F.col("price") > 0).select("coin_id", "snapshot_ts", "price"), alert_batch, progress)
+    prices = rates.where(F.col("price") > 0).select("coin_id", "snapshot_ts", "price")
+    return for_each_batch(prices, alert_batch, progress)

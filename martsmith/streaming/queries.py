@@ -21,76 +21,69 @@ from martsmith.streaming.batches import Progress
 from martsmith.streaming.countries import follow_countries
 
 
-def _workspace(spark: SparkSession) -> tuple[str, Progress]:
-    folder = scratch_folder(spark, "stream")
-    return folder, Progress(f"{folder}/progress")
-
-
 def stream_market_rates_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate fact after the market responses have been validated and upserted as they arrived."""
-    folder, progress = _workspace(spark)
-    fact = MarketTables.at(spark, folder).fact
-    market.follow_rates(stream_input(spark, data_dir, "market_responses"), fact, progress).awaitTermination()
+    fact = MarketTables.at(spark, scratch_folder(spark, "stream")).fact
+    responses = stream_input(spark, data_dir, "market_responses")
+    market.follow_rates(responses, fact, Progress.beside(fact)).awaitTermination()
     return fact.read().select(*VALUE_COLUMNS, "response_id")
 
 
 def stream_market_sliding_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every coin's price statistics over the 24 hours from each full hour."""
-    folder, progress = _workspace(spark)
-    windows = market.window_table(spark, folder)
-    market.follow_sliding_stats(stream_input(spark, data_dir, "coin_rates"), windows, progress).awaitTermination()
+    windows = market.window_table(spark, scratch_folder(spark, "stream"))
+    rates = stream_input(spark, data_dir, "coin_rates")
+    market.follow_sliding_stats(rates, windows, Progress.beside(windows)).awaitTermination()
     return windows.read().drop("price_sum", "last_ts", "window_date")
 
 
-def stream_market_price_alerts(spark: SparkSession, data_dir: str, threshold_pct: Decimal = Decimal(5)) -> DataFrame:
+def stream_market_price_alerts(
+    spark: SparkSession, data_dir: str, threshold_pct: Decimal = market.ALERT_THRESHOLD_PCT
+) -> DataFrame:
     """The alerts raised whenever a coin had moved by the threshold since its previous alert."""
-    folder, progress = _workspace(spark)
-    tables = market.AlertTables.at(spark, folder)
+    tables = market.AlertTables.at(spark, scratch_folder(spark, "stream"))
     rates = stream_input(spark, data_dir, "coin_rates")
-    market.follow_price_alerts(rates, tables, threshold_pct, progress).awaitTermination()
-    return tables.alerts.read()
+    market.follow_price_alerts(rates, tables, Progress.beside(tables.alerts), threshold_pct).awaitTermination()
+    return tables.alerts.read().drop("alert_month")
 
 
 def stream_countries_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat country table after every response has been appended once as it landed."""
-    folder, progress = _workspace(spark)
-    loads = CountryTables.at(spark, folder).loads
-    follow_countries(stream_input(spark, data_dir, "country_responses"), loads, progress).awaitTermination()
+    loads = CountryTables.at(spark, scratch_folder(spark, "stream")).loads
+    responses = stream_input(spark, data_dir, "country_responses")
+    follow_countries(responses, loads, Progress.beside(loads)).awaitTermination()
     load_date = utc_date(F.col("fetched_at")).alias("load_date")
     return loads.read().select("response_id", "record_no", load_date, *COUNTRY_COLUMNS)
 
 
 def stream_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per clock hour and menu category, late lines included."""
-    folder, progress = _workspace(spark)
-    totals = restaurant.hourly_sales_table(spark, folder)
+    totals = restaurant.hourly_sales_table(spark, scratch_folder(spark, "stream"))
     lines, menu = stream_input(spark, data_dir, "order_lines"), read_input(spark, data_dir, "menu_items")
-    restaurant.follow_hourly_sales(lines, menu, totals, progress).awaitTermination()
+    restaurant.follow_hourly_sales(lines, menu, totals, Progress.beside(totals)).awaitTermination()
     return totals.read()
 
 
-def stream_stock_levels(spark: SparkSession, data_dir: str, low_pct: Decimal = Decimal(20)) -> DataFrame:
+def stream_stock_levels(spark: SparkSession, data_dir: str, low_pct: Decimal = restaurant.LOW_STOCK_PCT) -> DataFrame:
     """Each ingredient's remaining stock after all orders, with a flag on what is running low."""
-    folder, progress = _workspace(spark)
-    levels = restaurant.stock_table(spark, folder)
+    levels = restaurant.stock_table(spark, scratch_folder(spark, "stream"))
     lines, inventory = stream_input(spark, data_dir, "order_lines"), read_input(spark, data_dir, "inventory")
-    restaurant.follow_stock(lines, read_kitchen(spark, data_dir), inventory, levels, low_pct, progress).awaitTermination()
+    kitchen = read_kitchen(spark, data_dir)
+    restaurant.follow_stock(lines, kitchen, inventory, levels, Progress.beside(levels), low_pct).awaitTermination()
     return levels.read()
 
 
-def stream_customer_visits(spark: SparkSession, data_dir: str, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
+def stream_customer_visits(spark: SparkSession, data_dir: str, gap: timedelta = restaurant.VISIT_GAP) -> DataFrame:
     """Each customer's order lines grouped into visits, with add-on orders and late lines in the right one."""
-    folder, progress = _workspace(spark)
-    visits = restaurant.visit_table(spark, folder)
+    visits = restaurant.visit_table(spark, scratch_folder(spark, "stream"))
     lines, menu = stream_input(spark, data_dir, "order_lines"), read_input(spark, data_dir, "menu_items")
-    restaurant.follow_visits(lines, menu, visits, gap, progress).awaitTermination()
+    restaurant.follow_visits(lines, menu, visits, Progress.beside(visits), gap).awaitTermination()
     return visits.read().drop("end_week")
 
 
 def stream_daily_staff_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily staff hours and cost from a rota feed that sends rows again."""
-    folder, progress = _workspace(spark)
-    tables = restaurant.WageTables.at(spark, folder)
-    rota = stream_input(spark, data_dir, "rota")
-    restaurant.follow_staff_cost(rota, read_workforce(spark, data_dir), tables, progress).awaitTermination()
+    tables = restaurant.WageTables.at(spark, scratch_folder(spark, "stream"))
+    rota, workforce = stream_input(spark, data_dir, "rota"), read_workforce(spark, data_dir)
+    restaurant.follow_staff_cost(rota, workforce, tables, Progress.beside(tables.days)).awaitTermination()
     return tables.report()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 from decimal import Decimal
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,10 +18,15 @@ from martsmith.plans.restaurant.sales import total_items, total_sales, with_pric
 from martsmith.plans.restaurant.staff import Workforce, daily_totals, entries, per_hour
 from martsmith.plans.restaurant.stock import stock_levels
 from martsmith.session import persisted
-from martsmith.sources.tables import Batch, Partitioning, Table
+from martsmith.sources.commits import Batch
+from martsmith.sources.tables import Partitioning, Table
 from martsmith.streaming.batches import Progress, for_each_batch
 
-_SALES_COLUMNS = "hour_start timestamp_ntz, item_cat string, line_count bigint, total_items bigint, total_sales decimal(28,2)"
+LOW_STOCK_PCT = Decimal(20)
+VISIT_GAP = timedelta(minutes=30)
+
+_SALES_COLUMNS = """
+    hour_start timestamp_ntz, item_cat string, line_count bigint, total_items bigint, total_sales decimal(28,2)"""
 _STOCK_COLUMNS = "ing_id string, opening_weight bigint, used_weight bigint, remaining_weight bigint, status string"
 _VISIT_COLUMNS = """
     cust_id bigint, visit_start timestamp_ntz, visit_end timestamp_ntz, line_count bigint, total_sales decimal(28,2)"""
@@ -34,10 +40,11 @@ def hourly_sales_table(spark: SparkSession, folder: str) -> Table:
 
 def follow_hourly_sales(lines: DataFrame, menu: DataFrame, totals: Table, progress: Progress) -> StreamingQuery:
     """Add arriving lines to the hour in which they were rung, however late they come."""
+    key = ["hour_start", "item_cat"]
 
     def add_batch(priced: DataFrame, batch: Batch) -> None:
-        added = priced.groupBy("hour_start", "item_cat").agg(F.count("*").alias("line_count"), total_items(), total_sales())
-        totals.merge(added, lambda stored, rows: add_up(stored, rows, ["hour_start", "item_cat"]), batch)
+        added = priced.groupBy(*key).agg(F.count("*").alias("line_count"), total_items(), total_sales())
+        totals.merge(added, partial(add_up, key=key), batch=batch)
 
     totals.create_if_missing()
     hour_start = hour_of(F.col("created_at")).alias("hour_start")
@@ -51,7 +58,12 @@ def stock_table(spark: SparkSession, folder: str) -> Table:
 
 
 def follow_stock(
-    lines: DataFrame, kitchen: Kitchen, inventory: DataFrame, levels: Table, low_pct: Decimal, progress: Progress
+    lines: DataFrame,
+    kitchen: Kitchen,
+    inventory: DataFrame,
+    levels: Table,
+    progress: Progress,
+    low_pct: Decimal = LOW_STOCK_PCT,
 ) -> StreamingQuery:
     """Deduct arriving lines from the stock. An ingredient is low below ``low_pct`` of its opening weight."""
     remaining = F.col("remaining_weight")
@@ -65,7 +77,8 @@ def follow_stock(
         return stored.select("ing_id", F.col("used_weight").alias("ordered_weight"))
 
     def deduct_batch(sold: DataFrame, batch: Batch) -> None:
-        levels.rewrite(lambda stored: after_using(used_so_far(stored).union(ordered_weights(sold, kitchen))), batch=batch)
+        used_now = ordered_weights(sold, kitchen)
+        levels.rewrite(lambda stored: after_using(used_so_far(stored).union(used_now)), batch=batch)
 
     if not levels.exists():
         levels.rewrite(lambda stored: after_using(used_so_far(stored)))
@@ -74,10 +87,13 @@ def follow_stock(
 
 def visit_table(spark: SparkSession, folder: str) -> Table:
     """The visits, divided by the week in which they end."""
-    return Table(spark, f"{folder}/customer_visits", _VISIT_COLUMNS, Partitioning("end_week", week_of(F.col("visit_end"))))
+    by_week = Partitioning("end_week", week_of(F.col("visit_end")))
+    return Table(spark, f"{folder}/customer_visits", _VISIT_COLUMNS, by_week)
 
 
-def follow_visits(lines: DataFrame, menu: DataFrame, visits: Table, gap: timedelta, progress: Progress) -> StreamingQuery:
+def follow_visits(
+    lines: DataFrame, menu: DataFrame, visits: Table, progress: Progress, gap: timedelta = VISIT_GAP
+) -> StreamingQuery:
     """Group each customer's lines into visits, which a pause longer than ``gap`` ends.
 
     A late line extends or joins the stored visits around it. It cannot reach a visit that ended more
@@ -149,8 +165,9 @@ def follow_staff_cost(rota: DataFrame, workforce: Workforce, tables: WageTables,
     def add_batch(rows: DataFrame, batch: Batch) -> None:
         # The rows are marked last, so that a batch repeated after a stop finds the same ones new.
         with persisted(entries(rows).join(tables.counted.read_alongside(rows), "row_id", "left_anti")) as new:
-            tables.days.merge(daily_totals(new, workforce), lambda stored, added: add_up(stored, added, ["work_date"]), batch)
+            tables.days.merge(daily_totals(new, workforce), partial(add_up, key=["work_date"]), batch=batch)
             tables.counted.append(new, batch)
+        tables.counted.compact()
 
     for table in tables:
         table.create_if_missing()

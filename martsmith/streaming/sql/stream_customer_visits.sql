@@ -1,7 +1,8 @@
 WITH
 -- include: ../../plans/restaurant/sql/_lines.sql
 , marked AS (
-    SELECT *, created_at > lag(created_at) OVER (PARTITION BY cust_id ORDER BY created_at) + INTERVAL 30 MINUTE AS is_new
+    SELECT *,
+           created_at > lag(created_at) OVER (PARTITION BY cust_id ORDER BY created_at) + INTERVAL 30 MINUTE AS is_new
     FROM lines
     WHERE cust_id IS NOT NULL
 )

@@ -9,7 +9,6 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 # Columns of JSON text, in which spacing, key order and the spelling of numbers do not matter.
 JSON_COLUMNS = {"raw", "row_text"}
@@ -25,12 +24,11 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Names, types and rows are equal, in any order of the rows. Only doubles may differ by rounding."""
-    actual = result.toArrow()
-    assert actual.column_names == expected.column_names
-    assert actual.schema.types == expected.schema.types
-    assert actual.num_rows == expected.num_rows
+    assert actual.column_names == expected.column_names, f"{actual.column_names} are not {expected.column_names}"
+    assert actual.schema.types == expected.schema.types, f"{actual.schema.types} are not {expected.schema.types}"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     actual, expected = _in_order(actual), _in_order(expected)
     for name in actual.column_names:
         if pa.types.is_floating(actual[name].type):
