@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-_DIGITS = r"([0-9]+\.?[0-9]*|\.[0-9]+)"
+_DIGITS = r"([0-9]+(\.[0-9]*)?|\.[0-9]+)"
 _NUMBER = rf"^ *[+-]?{_DIGITS}([eE][+-]?[0-9]+)? *\z"
-_ORDINARY_NUMBER = rf"^ *[+-]?{_DIGITS}([eE][+-]?[0-9]{{1,3}})? *\z"
+_ORDINARY_NUMBER = rf"^ *[+-]?{_DIGITS}([eE][+-]?0*[0-9]{{1,3}})? *\z"
 _POSITIVE_START = r"^ *\+?[0.]*[1-9]"
 
 
@@ -41,7 +41,7 @@ def parse_decimal(text: Column, decimal_type: DecimalType) -> Column:
     # Rounding by an exponent of millions would stall a task, and can only give zero or overflow.
     vanishes = is_number(text) & (text.try_cast("double") == 0)
     ordinary = F.when(text.rlike(_ORDINARY_NUMBER), text.try_cast(decimal_type))
-    return ordinary.when(vanishes, F.lit(0).cast(decimal_type))
+    return F.coalesce(ordinary, F.when(vanishes, F.lit(0).cast(decimal_type)))
 
 
 def percent_of(part: Column, whole: Column) -> Column:

@@ -41,7 +41,7 @@ def anchor_moves(ticks: DataFrame, anchors: DataFrame, share: Decimal, block_row
         rows = _in_seeded_blocks(rows, materialize(long_series, "long-series"), share, block_rows)
 
     in_block = Window.partitionBy("series", "block").orderBy("time")
-    numbered = _walk(rows, ["series", "block"], "value", share).withColumns(
+    numbered = _walk(rows, ["series", "block"], ("time", "value"), share).withColumns(
         {
             "move_no": F.zeroifnull(F.first("move_no").over(in_block)) + F.row_number().over(in_block) - 1,
             "from_time": F.lag("time").over(in_block),
@@ -73,11 +73,11 @@ def _in_seeded_blocks(rows: DataFrame, long_series: DataFrame, share: Decimal, b
     last_move = F.struct(
         F.col("last_time").alias("time"), F.col("last_value").alias("value"), last_move_no.cast("int").alias("move_no")
     )
-    taken = _walk(shortcuts, ["series"], "last_value", share).select("series", "block", last_move.alias("anchor"))
+    taken = _walk(shortcuts, ["series"], ("last_time", "last_value"), share)
     seeds = (
         hours.select("series", "block")
         .distinct()
-        .join(taken, ["series", "block"], "left")
+        .join(taken.select("series", "block", last_move.alias("anchor")), ["series", "block"], "left")
         .withColumn("anchor", F.last("anchor", True).over(so_far.rowsBetween(Window.unboundedPreceding, -1)))
         .where(F.col("block") > 0)
         .select("series", "block", "anchor.*")
@@ -85,8 +85,11 @@ def _in_seeded_blocks(rows: DataFrame, long_series: DataFrame, share: Decimal, b
     return blocked.fillna({"block": 0}).unionByName(seeds)
 
 
-def _walk(rows: DataFrame, group: list[str], next_anchor: str, share: Decimal) -> DataFrame:
-    """The first row of each group and those that leave the band, which then centres on their ``next_anchor``."""
+def _walk(rows: DataFrame, group: list[str], next_anchor: tuple[str, str], share: Decimal) -> DataFrame:
+    """The first row of each group, and the rows after the anchor that leave the band around it.
+
+    ``next_anchor`` names the columns with the time and value of the anchor that such a row sets.
+    """
     in_order = rows.repartition(*group).sortWithinPartitions(*group, "time")
     return in_order.mapInArrow(partial(_keep_moves, group=group, next_anchor=next_anchor, share=share), rows.schema)
 
@@ -96,17 +99,18 @@ def _band(anchor: Decimal, share: Decimal, exact: Context) -> tuple[Decimal, Dec
 
 
 def _keep_moves(
-    batches: Iterator[pa.RecordBatch], group: list[str], next_anchor: str, share: Decimal
+    batches: Iterator[pa.RecordBatch], group: list[str], next_anchor: tuple[str, str], share: Decimal
 ) -> Iterator[pa.RecordBatch]:
     exact = Context(prec=80)
-    current = low = high = None
+    current = since = low = high = None
     for batch in batches:
         groups = zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in group))
+        times, anchor_times = (batch[name].cast(pa.int64()).to_numpy() for name in ("time", next_anchor[0]))
         moves = []
         for place, (own_group, value) in enumerate(zip(groups, batch["value"].to_pylist())):
-            if own_group != current or not low < value < high:
-                current = own_group
-                low, high = _band(batch[next_anchor][place].as_py(), share, exact)
+            if own_group != current or (not low < value < high and times[place] > since):
+                current, since = own_group, anchor_times[place]
+                low, high = _band(batch[next_anchor[1]][place].as_py(), share, exact)
                 moves.append(place)
         yield batch.take(pa.array(moves, pa.int64()))
 
@@ -118,7 +122,9 @@ def _shortcuts(block: pa.Table, share: Decimal) -> pa.Table:
     stacks hold those rows as seen from the current one, and a bisection finds its next move.
     """
     exact = Context(prec=80)
-    block = block.sort_by("time")
+    # Spark hands instants over in the session's zone, but takes them back only in UTC.
+    in_utc = block["time"].cast(pa.timestamp("us", "UTC"))
+    block = block.set_column(block.column_names.index("time"), "time", in_utc).sort_by("time")
     values = block["value"].to_pylist()
     last, moves = list(range(len(values))), [1] * len(values)
     highs, lows = [], []

@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 from martsmith.functions.times import micros, period_number
 from martsmith.session import materialize
 
-# 0.5 to this power is below the smallest double, so older values weigh exactly nothing.
-_HALF_LIVES_TO_ZERO = 1100
-_HALF_LIVES_PER_BLOCK = 4
-
 
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -148,74 +144,3 @@ def with_trailing_stats(rows: DataFrame, key: Sequence[str], time: str, value: s
         "trailing_max": F.greatest(F.max(own).over(head), F.max(earlier).over(tail)),
     }
     return placed.withColumns(stats).where(F.col("_ahead") == 0).select(*key, time, value, *stats)
-
-
-def with_smoothed(rows: DataFrame, key: Sequence[str], time: str, value: str, half_life: timedelta) -> DataFrame:
-    """The key, time and value of each row with ``smoothed``, its time-weighted exponential average.
-
-    The average is ``w * previous + (1 - w) * value``, where ``w`` halves with every ``half_life``
-    since the previous row. Unrolled, it is a sum of terms that decay independently, so it can be had
-    from running sums: each term is scaled to the start of its block, and blocks hand on their totals.
-    """
-    block_length = half_life * _HALF_LIVES_PER_BLOCK
-    in_block = Window.partitionBy(*key, "_block").orderBy("_age")
-    in_series = Window.partitionBy(*key).orderBy("_block")
-    number, age = F.col("_number"), F.col("_age")
-
-    def term(number: Column, age: Column, elapsed: Column) -> Column:
-        return number * -F.expm1(-elapsed * F.log(F.lit(2.0))) * F.pow(2.0, age)
-
-    local = (
-        rows.select(
-            *key,
-            time,
-            value,
-            F.col(value).cast("double").alias("_number"),
-            period_number(F.col(time), block_length).alias("_block"),
-            (F.pmod(F.unix_micros(time), F.lit(micros(block_length))) / micros(half_life)).alias("_age"),
-        )
-        .withColumn("_term", F.coalesce(term(number, age, age - F.lag(age).over(in_block)), F.lit(0.0)))
-        .withColumns(
-            {
-                "_terms": F.sum("_term").over(_so_far(in_block)),
-                "_low": F.min(number).over(_so_far(in_block)),
-                "_high": F.max(number).over(_so_far(in_block)),
-            }
-        )
-    )
-
-    def half_lives_since(block: Column) -> Column:
-        return (F.col("_block") - block) * _HALF_LIVES_PER_BLOCK
-
-    pause = half_lives_since(F.lag("_block").over(in_series)) + F.col("_start") - F.lag("_end").over(in_series)
-    opening = term(F.col("_first"), F.col("_start"), F.coalesce(pause, F.lit(float("inf"))))
-    within_reach = in_series.rangeBetween(-_HALF_LIVES_TO_ZERO // _HALF_LIVES_PER_BLOCK, -1)
-    earlier = F.collect_list(F.struct("_block", (F.col("_opening") + F.col("_total")).alias("total")))
-    handed_on = F.aggregate(
-        earlier.over(within_reach),
-        F.lit(0.0),
-        lambda carried, block: carried + block["total"] * F.pow(0.5, half_lives_since(block["_block"])),
-    )
-    blocks = (
-        local.groupBy(*key, "_block")
-        .agg(
-            F.min_by(number, age).alias("_first"),
-            F.min(age).alias("_start"),
-            F.max(age).alias("_end"),
-            F.max_by("_terms", age).alias("_total"),
-            F.min(number).alias("_low"),
-            F.max(number).alias("_high"),
-        )
-        .withColumn("_opening", opening)
-        .select(
-            *key,
-            "_block",
-            (handed_on + F.col("_opening")).alias("_carried"),
-            F.min("_low").over(_before(in_series)).alias("_earlier_low"),
-            F.max("_high").over(_before(in_series)).alias("_earlier_high"),
-        )
-    )
-    average = (F.col("_carried") + F.col("_terms")) * F.pow(0.5, age)
-    # An average lies within the values so far; this keeps float error from pushing it outside.
-    bounded = F.least(F.greatest(average, F.least("_low", "_earlier_low")), F.greatest("_high", "_earlier_high"))
-    return local.join(blocks, [*key, "_block"]).select(*key, time, value, bounded.alias("smoothed"))

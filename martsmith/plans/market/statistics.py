@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from martsmith.functions.decimals import deviation_from_mean, ratio
 from martsmith.functions.times import DAY, shifted, whole_minutes
 from martsmith.operators.joins import lookup
-from martsmith.operators.series import with_smoothed, with_trailing_stats
+from martsmith.operators.series import with_trailing_stats
+from martsmith.operators.smoothing import with_smoothed
 from martsmith.plans.market.tables import since
 from martsmith.session import materialize
 from martsmith.sources.views import publish_view

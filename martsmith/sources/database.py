@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
@@ -84,15 +84,19 @@ class DatabaseTable:
         self._properties = {"batchsize": str(_ROWS_PER_STATEMENT), "fetchsize": str(_ROWS_PER_STATEMENT)}
         self._properties.update(database.properties)
 
+    def exists(self) -> bool:
+        """Whether the table can be opened. Databases share no error code for a missing one."""
+        try:
+            self.spark.read.jdbc(self.database.url, self.name, properties=self._properties)
+        except (Py4JJavaError, PySparkException):
+            return False
+        return True
+
     def create_if_missing(self) -> DatabaseTable:
         """Create the table with its primary key, unless it is there."""
-        writer = no_rows(self.spark, self._stored_schema).write
-        try:
+        if not self.exists():
+            writer = no_rows(self.spark, self._stored_schema).write
             writer.jdbc(self.database.url, self.name, "errorifexists", self._properties)
-        except AnalysisException as error:
-            if error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":
-                raise
-        else:
             self._execute(f"ALTER TABLE {self.name} ADD PRIMARY KEY ({self._quoted_key()})")
         return self
 

@@ -62,6 +62,7 @@ class Table:
         self.partitioning = partitioning
         self._order_by = list(order_by)
         self._derived = dict(derived or {})
+        self._given = [column for column in self.schema if column.name not in self._derived]
         self._divided_by = [partitioning.column] if partitioning else []
         self._read_schema = StructType([*self.schema, *(StructField(name, DateType()) for name in self._divided_by)])
 
@@ -158,7 +159,7 @@ class Table:
         if commit.includes(batch):
             return
         chosen, others = (commit.folders, []) if partitions is None else _split(commit.folders, partitions)
-        written = self._write(change(self._scan(chosen).select(*self.schema.names)))
+        written = self._write(change(self._scan(chosen).select(*(column.name for column in self._given))))
         if unread := _partitions_in(written) & _partitions_in(others):
             raise ValueError(f"The change has rows for partitions of {self.path} that it did not read: {unread}")
         self._publish(commit, others + written, batch)
@@ -173,7 +174,7 @@ class Table:
         return _scan(self.spark, self.path, self._read_schema, folders)
 
     def _write(self, rows: DataFrame) -> list[str]:
-        rows = rows.select(*(self._conformed(column) for column in self.schema if column.name not in self._derived))
+        rows = rows.select(*map(_conformed, self._given))
         if self.partitioning:
             rows = rows.withColumn(*self.partitioning)
         if self._order_by:
@@ -188,12 +189,6 @@ class Table:
         rows.write.partitionBy(*self._divided_by).parquet(f"{self.path}/data/{write}")
         return _partition_folders(self.spark, self.path, write) if self.partitioning else [write]
 
-    def _conformed(self, column: StructField) -> Column:
-        value = F.col(column.name).cast(column.dataType)
-        if not column.nullable:
-            value = F.coalesce(value, F.raise_error(f"The table requires a value in column {column.name}"))
-        return value.alias(column.name)
-
     def _latest(self) -> Commit:
         commit = latest_commit(self.spark, self.path)
         if commit.folders and (lost := set(StructType.fromJson(commit.schema).names) - set(self._read_schema.names)):
@@ -250,6 +245,13 @@ def _scan(spark: SparkSession, path: str, schema: StructType, folders: list[str]
     return reader.parquet(*(f"{path}/data/{folder}" for folder in folders)).drop("write_id")
 
 
+def _conformed(column: StructField) -> Column:
+    value = F.col(column.name).cast(column.dataType)
+    if not column.nullable:
+        value = F.coalesce(value, F.raise_error(f"The table requires a value in column {column.name}"))
+    return value.alias(column.name)
+
+
 def _partition_folders(spark: SparkSession, path: str, write: str) -> list[str]:
     return [f"{write}/{name}" for name in files.matching_names(spark, f"{path}/data/{write}/*=*")]
 

@@ -86,4 +86,4 @@ def stream_daily_staff_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = restaurant.WageTables.at(spark, scratch_folder(spark, "stream"))
     rota, workforce = stream_input(spark, data_dir, "rota"), read_workforce(spark, data_dir)
     restaurant.follow_staff_cost(rota, workforce, tables, Progress.beside(tables.days)).awaitTermination()
-    return tables.report()
+    return tables.days.read().drop("seconds", "rate_seconds")

@@ -30,7 +30,9 @@ _SALES_COLUMNS = """
 _STOCK_COLUMNS = "ing_id string, opening_weight bigint, used_weight bigint, remaining_weight bigint, status string"
 _VISIT_COLUMNS = """
     cust_id bigint, visit_start timestamp_ntz, visit_end timestamp_ntz, line_count bigint, total_sales decimal(28,2)"""
-_WAGE_COLUMNS = "work_date date, entries bigint, seconds bigint, rate_seconds decimal(38,2), uncosted_entries bigint"
+_WAGE_COLUMNS = """
+    work_date date, entries bigint, total_hours double, staff_cost double, uncosted_entries bigint,
+    seconds bigint, rate_seconds decimal(38,2)"""
 
 
 def hourly_sales_table(spark: SparkSession, folder: str) -> Table:
@@ -137,7 +139,7 @@ def _joined_up(pieces: DataFrame, gap: timedelta) -> DataFrame:
 
 
 class WageTables(NamedTuple):
-    """The exact daily totals of the rota, and the rota rows that they include."""
+    """Each day's hours and wages with the exact sums behind them, and the rota rows that they include."""
 
     days: Table
     counted: Table
@@ -146,18 +148,13 @@ class WageTables(NamedTuple):
     def at(cls, spark: SparkSession, folder: str) -> WageTables:
         """The tables in a warehouse folder, whether or not they have been created."""
         by_month = Partitioning("rota_month", month_of(F.col("rota_date")))
+        hours, cost = per_hour(F.zeroifnull("seconds")), per_hour(F.zeroifnull("rate_seconds"))
+        from_exact_sums = {"total_hours": hours, "staff_cost": cost}
         return cls(
-            days=Table(spark, f"{folder}/daily_staff_cost", _WAGE_COLUMNS),
+            days=Table(spark, f"{folder}/daily_staff_cost", _WAGE_COLUMNS, derived=from_exact_sums),
             counted=Table(spark, f"{folder}/counted_rota_rows", "row_id bigint, rota_date timestamp_ntz", by_month),
         )
 
-    def report(self) -> DataFrame:
-        """Each day's entries, hours and wages, and the entries that could not be costed."""
-        hours, cost = (per_hour(F.zeroifnull(name)) for name in ("seconds", "rate_seconds"))
-        return self.days.read().select(
-            "work_date", "entries", hours.alias("total_hours"), cost.alias("staff_cost"), "uncosted_entries"
-        )
-
 
 def follow_staff_cost(rota: DataFrame, workforce: Workforce, tables: WageTables, progress: Progress) -> StreamingQuery:
     """Add each arriving rota row to its day once. A copy has the same date, so only that month is searched."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -17,16 +17,17 @@ from tests.rows import write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A session that retries a failed task, in a zone with daylight saving and a half-hour offset."""
-    settings = {
+    for_tests = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.log.level": "OFF",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
-    return build_session("local[*,2]", settings)
+    return build_session("local[*,2]", for_tests)
 
 
 @pytest.fixture(scope="session")
@@ -48,8 +49,26 @@ def empty_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def without_broadcast(spark: SparkSession) -> Iterator[None]:
+def warehouse(tmp_path: Path) -> str:
+    """A folder for stored tables that does not exist yet."""
+    return str(tmp_path / "warehouse")
+
+
+@pytest.fixture
+def settings(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
+    """Changes a session setting from its default until the test ends."""
+    changed = []
+
+    def change(key: str, value: str) -> None:
+        changed.append(key)
+        spark.conf.set(key, value)
+
+    yield change
+    for key in changed:
+        spark.conf.unset(key)
+
+
+@pytest.fixture
+def without_broadcast(settings: Callable[[str, str], None]) -> None:
     """Treat every table as too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")

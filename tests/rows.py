@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import io
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,6 +21,19 @@ from martsmith.sources.schemas import DECLARATIONS
 Rows = Iterable[Sequence]
 
 
+class Line(NamedTuple):
+    """A row of the restaurant's order lines."""
+
+    row_id: int
+    order_id: str
+    created_at: datetime | None = None
+    item_id: str | None = None
+    quantity: int | None = None
+    cust_id: int | None = None
+    delivery: bool | None = None
+    add_id: int | None = None
+
+
 def utc(text: str) -> datetime:
     """An instant from ISO text."""
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
@@ -64,6 +80,19 @@ def in_order(rows: Rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
+def evaluated(spark: SparkSession, expression: Callable[..., Column], columns: str, rows: Rows) -> list:
+    """The value of an expression of all columns for each row, in the order of the rows."""
+    given = frame(spark, columns, rows)
+    return given.select(expression(*(given[name] for name in given.columns))).toArrow()[0].to_pylist()
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
 def coin(coin_id: object, price: object = 1, **fields: object) -> dict:
     """A record of the market feed."""
     return {"id": coin_id, "symbol": "sym", "name": "Name", "current_price": price, **fields}
