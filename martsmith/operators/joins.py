@@ -76,10 +76,10 @@ def _salted_join(
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal out an input that is too small to give every core a split, ahead of costly work per row.
+    """Deal out an input that would leave cores without a split, ahead of costly work per row.
 
-    An input large enough to fill the cluster is left where it is.
+    An input with enough files or bytes to fill the cluster is left where it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     is_small = estimated_bytes(rows) < cores * _settings(rows).filesMaxPartitionBytes()
-    return rows.repartition(cores) if is_small else rows
+    return rows.repartition(cores) if is_small and len(rows.inputFiles()) < cores else rows

@@ -33,27 +33,13 @@ def feed_records(responses: DataFrame) -> DataFrame:
     ``raw``, and ``is_superseded`` if its response names the same coin again later. Copies of a
     response are left in: the upserts absorb them, which spares a shuffle of the bodies.
     """
-    ids = F.transform("elements", lambda element: feeds.text_at(element, ID_PATH))
-    is_loadable = F.forall("ids", lambda coin_id: coin_id.isNotNull())
+    is_loadable = F.forall("by_id", lambda entry: entry["id"].isNotNull())
+    numbered = _numbered(F.col("elements"), F.col("by_id"))
     records = (
         feeds.with_elements(spread(feeds.answered(responses)))
-        .withColumn("ids", ids)
-        .withColumn("places_by_id", _places_by_id(F.col("ids")))
-        .select(
-            "response_id",
-            "fetched_at",
-            _superseded_places(F.col("places_by_id")).alias("superseded"),
-            F.posexplode(F.when(is_loadable, F.col("elements"))).alias("place", "record"),
-        )
-        .select(
-            floor_instant(F.col("fetched_at"), MINUTE).alias("snapshot_ts"),
-            "fetched_at",
-            "response_id",
-            (F.col("place") + 1).alias("record_no"),
-            F.array_contains("superseded", F.col("place")).alias("is_superseded"),
-            F.to_json("record").alias("raw"),
-            "record",
-        )
+        .withColumn("by_id", _places_by_id(F.col("elements")))
+        .select("fetched_at", "response_id", F.inline(F.when(is_loadable, numbered)))
+        .withColumns({"snapshot_ts": floor_instant(F.col("fetched_at"), MINUTE), "raw": F.to_json("record")})
     )
     return _interpreted(records)
 
@@ -79,14 +65,26 @@ def rejects(records: DataFrame) -> DataFrame:
     return invalid.select("response_id", "record_no", "coin_id", "snapshot_ts", "reject_reason", "raw")
 
 
-def _places_by_id(ids: Column) -> Column:
-    return F.sort_array(F.transform(ids, lambda coin_id, place: F.struct(coin_id.alias("id"), place.alias("place"))))
+def _places_by_id(elements: Column) -> Column:
+    """The ``id`` and ``place`` of each element, sorted, so that the repeats of an id are neighbours."""
+
+    def entry(element: Column, place: Column) -> Column:
+        return F.struct(feeds.text_at(element, ID_PATH).alias("id"), place.alias("place"))
+
+    return F.sort_array(F.transform(elements, entry))
 
 
-def _superseded_places(places_by_id: Column) -> Column:
-    following = F.slice(places_by_id, 2, F.array_size(places_by_id))
-    repeated = F.zip_with(places_by_id, following, lambda one, other: F.when(one["id"] == other["id"], one["place"]))
-    return F.array_compact(repeated)
+def _numbered(elements: Column, by_id: Column) -> Column:
+    """Each element as a ``record`` with its ``record_no``, and whether a later one has the same id."""
+
+    def record(entry: Column, following: Column) -> Column:
+        return F.struct(
+            (entry["place"] + 1).alias("record_no"),
+            entry["id"].eqNullSafe(following["id"]).alias("is_superseded"),
+            F.get(elements, entry["place"]).alias("record"),
+        )
+
+    return F.zip_with(by_id, F.slice(by_id, 2, F.array_size(by_id)), record)
 
 
 def _interpreted(records: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ from martsmith.plans.orders.staging import stage_line_items, stage_orders
 ORDER_STATUSES = ("P", "O", "F")
 EARLIEST_ORDER_DATE = date(1990, 1, 1)
 
+CHECKED_FACT_COLUMNS = ("order_key", "status_code", "order_date", "item_discount_amount")
+
 
 def _date_is_out_of_range(run_date: date) -> Column:
     return ~day_of(F.col("order_date")).between(EARLIEST_ORDER_DATE, run_date)

@@ -6,7 +6,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martsmith.operators.quality import DataCheckError
+from martsmith.operators.quality import DataCheckError, require_passing
 from martsmith.plans.orders import export, incremental, marts
 from martsmith.sources.database import required_database
 from martsmith.sources.inputs import read_input, read_inputs, read_landing
@@ -21,6 +21,12 @@ def build_order_marts(spark: SparkSession, data: str, warehouse: str, run_date:
     return tables.checks.read()
 
 
+def check_orders(spark: SparkSession, data: str, run_date: date | None = None) -> None:
+    """Run the checks of the order marts without replacing them. The run fails if an error-level check does."""
+    sources = read_inputs(spark, data, "orders", "lineitem")
+    require_passing(marts.check_without_building(*sources, run_date or datetime.now(UTC).date()))
+
+
 def refresh_order_fact(
     spark: SparkSession, data: str, landing: str, warehouse: str, batch: int, period: str = "month"
 ) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martsmith.plans.orders import checks, incremental, marts, reports, staging
 from martsmith.plans.orders.export import export_orders
-from martsmith.session import materialize, scratch_folder
+from martsmith.session import scratch_folder
 from martsmith.sources.database import Database, configured_database, in_process_database
 from martsmith.sources.inputs import read_input, read_inputs
 from martsmith.sources.views import publish_view
@@ -58,10 +58,11 @@ def order_marts_build(spark: SparkSession, data_dir: str, run_date: date = RUN_D
 
 
 def order_marts_test_report(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """The outcome of every check on the order sources and the fact; status 'fail' should stop a run."""
-    orders, lineitem = _sources(spark, data_dir)
-    fact = materialize(marts.order_fact_from_sources(orders, lineitem), "order-fact")
-    report = checks.order_check_report(orders, lineitem, fact, run_date)
+    """The outcome of every check on the order sources and the fact, with its severity.
+
+    Status 'fail' should stop a run and 'warn' should not; the job ``check_orders`` raises accordingly.
+    """
+    report = marts.check_without_building(*_sources(spark, data_dir), run_date)
     return report.select(F.col("check_name").alias("test_name"), "severity", "failures", "status")
 
 

@@ -174,7 +174,7 @@ class Table:
         return _scan(self.spark, self.path, self._read_schema, folders)
 
     def _write(self, rows: DataFrame) -> list[str]:
-        rows = rows.select(*map(_conformed, self._given))
+        rows = rows.selectExpr(*map(_conformed, self._given))
         if self.partitioning:
             rows = rows.withColumn(*self.partitioning)
         if self._order_by:
@@ -245,11 +245,11 @@ def _scan(spark: SparkSession, path: str, schema: StructType, folders: list[str]
     return reader.parquet(*(f"{path}/data/{folder}" for folder in folders)).drop("write_id")
 
 
-def _conformed(column: StructField) -> Column:
-    value = F.col(column.name).cast(column.dataType)
+def _conformed(column: StructField) -> str:
+    value = f"CAST(`{column.name}` AS {column.dataType.simpleString()})"
     if not column.nullable:
-        value = F.coalesce(value, F.raise_error(f"The table requires a value in column {column.name}"))
-    return value.alias(column.name)
+        value = f"coalesce({value}, raise_error('The table requires a value in column {column.name}'))"
+    return f"{value} AS `{column.name}`"
 
 
 def _partition_folders(spark: SparkSession, path: str, write: str) -> list[str]:

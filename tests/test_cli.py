@@ -56,5 +56,6 @@ def test_orders_are_built_refreshed_and_exported(spark, run, tmp_path, warehouse
     assert [spark.read.jdbc(url, table).count() for table in ("staged_orders", "app_users")] == [1, 3]
 
 
-def test_failed_checks_give_a_failing_exit_status(spark, odd_folder):
-    assert main(["check-restaurant", "--data", odd_folder], spark) == 1
+@pytest.mark.parametrize("command", ["check-orders", "check-market", "check-restaurant"])
+def test_failed_checks_give_a_failing_exit_status(spark, odd_folder, command):
+    assert main([command, "--data", odd_folder], spark) == 1
