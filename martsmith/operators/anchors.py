@@ -21,7 +21,7 @@ from martsmith.functions.times import HOUR, floor_div, period_number
 from martsmith.operators.joins import lookup
 from martsmith.session import materialize, ship_with_tasks
 
-ROWS_PER_BLOCK = 500_000
+ROWS_PER_BLOCK = 100_000
 
 ship_with_tasks(__name__)
 

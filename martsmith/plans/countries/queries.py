@@ -21,24 +21,40 @@ def _new_tables(spark: SparkSession) -> load.CountryTables:
 
 
 def countries_daily_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat country table after every landed response has been appended to it once."""
+    """The flat country table after every landed response has been appended to it once.
+
+    The table has no key, so each country is repeated with every response. A response loads only if it
+    is a JSON array in which every record has a common name; the other fields may be missing.
+    """
     loads = _new_tables(spark).loads
     load.append_countries(_responses(spark, data_dir), loads)
     return loads.read().select(*COUNTRY_COLUMNS)
 
 
 def countries_keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per country code, with the times it was first and last seen."""
+    """One current row per country code, with the times it was first and last seen.
+
+    Unlike the append, this can be summed without counting a country twice. The most recently fetched
+    record gives all values, and records without a code go to a quarantine.
+    """
     tables = _new_tables(spark)
     load.upsert_countries(_responses(spark, data_dir), tables)
     return tables.current.read().select("cca3", *ATTRIBUTES, "first_seen", F.col("fetched_at").alias("last_seen"))
 
 
 def countries_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repeated loads as a history of changes with validity periods."""
+    """The repeated loads as a history of changes with validity periods.
+
+    A code gets a new version whenever its name, two-letter code, region, subregion or population
+    differs from the record before. The current version has no ``valid_to``.
+    """
     return reports.change_history(country_records(spread(_responses(spark, data_dir))))
 
 
 def countries_population_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current countries and population by region and subregion, with each one's share of the world."""
+    """Current countries and population by region and subregion, with each one's share of the world.
+
+    Each code counts once, by its latest record. ``level`` is 0 for the world, 1 for a region and 2 for
+    a subregion.
+    """
     return reports.population_rollup(country_records(spread(_responses(spark, data_dir))))

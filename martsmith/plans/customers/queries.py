@@ -12,32 +12,54 @@ from martsmith.sources.inputs import read_input, read_inputs
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each week's new customers order again in later weeks, and what they spend."""
+    """How many of each week's new customers order again in later weeks, and what they spend.
+
+    A cohort is everyone whose first line falls in one week. Later weeks in which none of them orders
+    are absent.
+    """
     return cohorts.cohort_retention(*read_sales(spark, data_dir))
 
 
 def customer_households(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers grouped by the delivery addresses that link them, directly or through others."""
+    """Customers grouped by the delivery addresses that link them, directly or through others.
+
+    One row per customer, and the least customer id names the household. Pick-ups and unknown addresses
+    link nobody.
+    """
     return households.households(*read_inputs(spark, data_dir, "order_lines", "addresses"))
 
 
 def address_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each address row with the place that it describes, and that place's spelling and orders."""
+    """Each address row with the place that it describes, and that place's spelling and orders.
+
+    Case, accents, spacing, abbreviations and typos in the street or city are overlooked, but postal
+    code, house number and flat must agree. ``place_orders`` is repeated on all rows of a place.
+    """
     return places.place_report(*read_inputs(spark, data_dir, "addresses", "order_lines"))
 
 
 def customer_segments(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Customers clustered by how recently, how often and how much they order."""
+    """Customers clustered by how recently, how often and how much they order.
+
+    One row per customer. Segment 1 has the highest spenders.
+    """
     return segments.segment_customers(*read_sales(spark, data_dir), count)
 
 
 def customer_return_model(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
-    """Each customer's predicted chance of ordering in the last ``days``, beside whether they did."""
+    """Each customer's predicted chance of ordering in the last ``days``, beside whether they did.
+
+    One row per customer who had ordered before those days. The model sees nothing of them, so the two
+    columns show how well it would do on days still to come.
+    """
     return returning.backtest_returns(read_input(spark, data_dir, "order_lines"), days)
 
 
 def menu_recommendations(spark: SparkSession, data_dir: str, n: int = 5, held_out_days: int = 28) -> DataFrame:
-    """Untried items for each customer, learned without the last days so that these can judge them."""
+    """Untried items for each customer, learned without the last days so that these can judge them.
+
+    Everyone with an earlier purchase gets ``n`` items, best first, or as many as they have not tried.
+    """
     lines, menu = read_sales(spark, data_dir)
     held_out_from = F.date_sub(last_trading_day(lines), held_out_days - 1).cast("timestamp_ntz")
     return tastes.recommend(lines.where(F.col("created_at") < held_out_from), menu, n)

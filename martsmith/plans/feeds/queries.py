@@ -12,7 +12,11 @@ from martsmith.sources.inputs import read_input
 
 
 def feed_response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed response of both feeds: whether it can be loaded, and if not, why."""
+    """Every landed response of both feeds: whether it can be loaded, and if not, why.
+
+    One row per response with its number of ``copies``. The ``outcome`` is 'request_failed', 'not_json',
+    'not_a_list', 'empty', 'bad_record' if any record lacks its id or name, or 'ok'.
+    """
 
     def audited(feed: str, table: str, required_path: str) -> DataFrame:
         return audit(read_input(spark, data_dir, table), required_path).select(F.lit(feed).alias("feed"), "*")
@@ -26,7 +30,11 @@ def feed_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_payload_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drift in the market feed: which fields its records carry each day, and with which JSON types."""
+    """Drift in the market feed: which fields its records carry each day, and with which JSON types.
+
+    No list of fields is assumed, so a new field, a vanished one or a number sent in quotes shows up
+    here first. ``share`` is out of all records of that UTC day.
+    """
     return field_profile(read_input(spark, data_dir, "market_responses"))
 
 

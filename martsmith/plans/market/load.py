@@ -75,7 +75,8 @@ def catch_up(tables: MarketTables, run_time: datetime) -> DataFrame:
     """Insert every valid staged row whose key the fact lacks, and return those rows."""
     fact = tables.fact.create_if_missing()
     # Keys are compared first, so that only the few missing rows have their JSON parsed.
-    missing = tables.staging.read().join(fact.read(), ["snapshot_date", *KEY], "left_anti")
+    present = fact.read(tables.staging.partitions())
+    missing = tables.staging.read().join(present, list(KEY), "left_anti")
     return fact.append(_with_defaults(valid_rates(staged_records(missing)), run_time))
 
 

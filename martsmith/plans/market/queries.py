@@ -59,19 +59,34 @@ def _tables_stopped_after_staging(spark: SparkSession, data_dir: str) -> MarketT
 
 
 def market_rates_etl(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """The rate fact after the landed responses have been staged, validated and upserted into it."""
+    """The rate fact after the landed responses have been staged, validated and upserted into it.
+
+    Works on a copy of ``coin_rates``, which has one row per coin and minute. A failed or malformed
+    response is refused whole. The newest valid record of a key replaces its values, while ``source``
+    and ``inserted_at`` stay as first written; an invalid record goes to the quarantine and displaces
+    nothing.
+    """
     tables = _tables_with_rates(spark, data_dir)
     load.load_market(_responses(spark, data_dir), tables, run_time)
     return tables.fact.read().select(*RATE_COLUMNS)
 
 
 def market_staging_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw staging table: the last whole record of each coin and minute, valid or not."""
+    """The raw staging table: the last whole record of each coin and minute, valid or not.
+
+    The JSON is kept so that the fact can be repaired or extended without the feed. ``response_id`` and
+    ``record_no`` trace the record, and ``inserted_at`` is when its key was first fetched.
+    """
     return _staged(spark, data_dir).drop("fetched_at", "snapshot_date")
 
 
 def market_record_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine: the records that validation keeps out of the fact, with the rule they broke."""
+    """The quarantine: the records that validation keeps out of the fact, with the rule they broke.
+
+    A price must be present, numeric, positive and below 10^12, and id, symbol and name must not be
+    empty; the first rule broken is named. Of a coin that a response lists twice, only the later record
+    is judged.
+    """
     quarantine = _new_tables(spark).quarantine
     load.quarantine_records(feed_records(_responses(spark, data_dir)), quarantine)
     return quarantine.read().drop("snapshot_date")
@@ -80,7 +95,11 @@ def market_record_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_snapshot_replay(
     spark: SparkSession, data_dir: str, snapshot: datetime | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """One snapshot of the fact, by default its latest, after promoting it from staging again."""
+    """One snapshot of the fact, by default its latest, after promoting it from staging again.
+
+    This repairs a single minute without touching the rest. Coins with no valid staged record keep their
+    rows.
+    """
     tables = _tables_stopped_after_staging(spark, data_dir)
     chosen = F.lit(snapshot) if snapshot else latest_snapshot(_rates(spark, data_dir))
     load.replay_snapshot(tables, chosen, run_time)
@@ -88,96 +107,165 @@ def market_snapshot_replay(
 
 
 def market_fact_catch_up(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """The rows that the fact gains when it catches up with staging after a stopped load."""
+    """The rows that the fact gains when it catches up with staging after a stopped load.
+
+    Only valid staged records whose coin and minute the fact lacks are added; no existing row changes.
+    """
     return load.catch_up(_tables_stopped_after_staging(spark, data_dir), run_time).select(*VALUE_COLUMNS)
 
 
 def market_fact_date_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the rate fact by day and in order of time, and summarize each day as stored."""
+    """Store the rate fact by day and in order of time, and summarize each day as stored.
+
+    One row per UTC day, read back from the written table. ``late_rows`` were inserted more than an hour
+    after their snapshot.
+    """
     return day_summary(_tables_with_rates(spark, data_dir).fact.read())
 
 
 def market_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rate fact checked against its key, its required columns and the rules of the load."""
+    """The rate fact checked against its key, its required columns and the rules of the load.
+
+    One row per check, passing ones too, since files enforce no constraints of their own.
+    """
     return checks.constraint_report(_rates(spark, data_dir))
 
 
 def market_staging_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Day by day, the staged records that the fact lacks or holds with other values, before any repair."""
+    """Day by day, the staged records that the fact lacks or holds with other values, before any repair.
+
+    One row per UTC day and ``outcome``: 'invalid', 'missing', 'different' or 'equal'.
+    """
     return checks.staging_against_fact(_staged(spark, data_dir), _rates(spark, data_dir))
 
 
 def market_stats_24h(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
-    """The serving view: each coin's last 24 hours as of ``now``, by default the latest snapshot."""
+    """The serving view: each coin's last 24 hours as of ``now``, by default the latest snapshot.
+
+    One row per coin with a snapshot since exactly 24 hours before. Symbol, name and current price are
+    those of its latest row, and the deviation is in percent of the exact average, or null if that is 0.
+    """
     rates = _rates(spark, data_dir)
     return statistics.publish_stats_24h(rates, F.lit(now) if now else latest_snapshot(rates))
 
 
 def market_latest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest known row of every coin, and how stale it is."""
+    """The latest known row of every coin, and how stale it is.
+
+    Delisted coins are included. Staleness is in whole minutes behind the newest snapshot of any coin.
+    """
     return statistics.latest_rates(_rates(spark, data_dir))
 
 
 def market_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every price beside its coin's average, extremes and current price."""
+    """Every price beside its coin's average, extremes and current price.
+
+    The figures cover the coin's whole history, later rows too, and so are the same on all its rows.
+    """
     return statistics.with_history_stats(_rates(spark, data_dir))
 
 
 def market_rolling_24h(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 24-hour statistics as they stood at every snapshot."""
+    """The 24-hour statistics as they stood at every snapshot.
+
+    One row per rate, over the coin's rows from exactly a day earlier up to its own. This is the history
+    that the serving view would have shown.
+    """
     return statistics.rolling_24h(_rates(spark, data_dir))
 
 
 def market_smoothed_price(spark: SparkSession, data_dir: str, half_life: timedelta = timedelta(hours=6)) -> DataFrame:
-    """An exponentially smoothed price for every snapshot that allows for uneven polling."""
+    """An exponentially smoothed price for every snapshot that allows for uneven polling.
+
+    The weight of the past halves with every ``half_life`` that passes, not with every row, so a burst
+    of polls counts no more than the time it covers.
+    """
     return statistics.smoothed_prices(_rates(spark, data_dir), half_life)
 
 
 def market_top_coins(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """The largest coins by market capitalization at every snapshot."""
+    """The largest coins by market capitalization at every snapshot.
+
+    Only rows of the same snapshot compete. Coins without a market cap come last, and ties go by id.
+    """
     return capitalization.top_coins(_rates(spark, data_dir), n)
 
 
 def market_cap_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each coin's daily share of the market, and how concentrated the market is."""
+    """Each coin's daily share of the market, and how concentrated the market is.
+
+    A coin counts with its last positive market cap of the UTC day. ``cumulative_share`` adds up the
+    shares from the largest coin down to this one.
+    """
     return capitalization.cap_shares(_rates(spark, data_dir))
 
 
 def market_hourly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly open, high, low and close prices for charts."""
+    """Hourly open, high, low and close prices for charts.
+
+    One row per coin and UTC hour with a snapshot, along with the last volume that was reported in it.
+    """
     return history.hourly_candles(_rates(spark, data_dir))
 
 
 def market_hourly_filled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshots on a regular hourly grid, each price carried forward for up to a day."""
+    """The snapshots on a regular hourly grid, each price carried forward for up to a day.
+
+    A common grid lets coins be compared and charted. Nothing is interpolated, so hours without a recent
+    enough price are absent; ``is_carried`` marks a price observed before its hour.
+    """
     return history.hourly_grid(_rates(spark, data_dir))
 
 
 def market_polling_gaps(spark: SparkSession, data_dir: str, limit: timedelta = timedelta(hours=4)) -> DataFrame:
-    """The outages in each coin's series, and the coins that have stopped reporting."""
+    """The outages in each coin's series, and the coins that have stopped reporting.
+
+    One row per silence longer than ``limit``. A silence that still lasts has no ``gap_end`` and is
+    measured to the newest snapshot of any coin.
+    """
     return history.polling_gaps(_rates(spark, data_dir), limit)
 
 
 def market_price_spikes(spark: SparkSession, data_dir: str, threshold_pct: Decimal = Decimal(25)) -> DataFrame:
-    """Bad ticks that pass validation: prices far from those just before and after them."""
+    """Bad ticks that pass validation: prices far from those just before and after them.
+
+    A price is set against the median of itself and two neighbours on either side, so a lasting jump is
+    no spike and the first and last two rows of a coin are never judged.
+    """
     return history.price_spikes(_rates(spark, data_dir), threshold_pct)
 
 
 def market_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The symbols and names of each coin, with the periods in which they held."""
+    """The symbols and names of each coin, with the periods in which they held.
+
+    A version lasts from ``valid_from`` until the next begins, and the current one has no ``valid_to``.
+    A coin that returns to an old name gets a new version.
+    """
     return history.name_history(_rates(spark, data_dir))
 
 
 def market_daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily return, realized volatility and gainer rank of every coin."""
+    """Daily return, realized volatility and gainer rank of every coin.
+
+    Days are UTC and prices of 0 are ignored. A return needs a close on the day just before, and coins
+    with equal returns share a rank.
+    """
     return performance.daily_performance(_rates(spark, data_dir))
 
 
 def market_max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deepest fall of every coin from an earlier peak, and when the price recovered."""
+    """The deepest fall of every coin from an earlier peak, and when the price recovered.
+
+    Prices of 0 are ignored, and of equally deep falls the first counts. ``recovered_ts`` is null until
+    the price is back at the peak.
+    """
     return performance.max_drawdowns(_rates(spark, data_dir))
 
 
 def market_return_correlations(spark: SparkSession, data_dir: str, leaders: int = 10, min_hours: int = 6) -> DataFrame:
-    """How closely the hourly returns of every coin follow those of each of the largest coins."""
+    """How closely the hourly returns of every coin follow those of each of the largest coins.
+
+    The leaders are the coins with the highest market cap ever. A pair needs ``min_hours`` in which both
+    have a return, and its correlation is null if either return never varies.
+    """
     return performance.return_correlations(_rates(spark, data_dir), leaders, min_hours)

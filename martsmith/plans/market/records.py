@@ -36,7 +36,9 @@ def feed_records(responses: DataFrame) -> DataFrame:
     is_loadable = F.forall("by_id", lambda entry: entry["id"].isNotNull())
     numbered = _numbered(F.col("elements"), F.col("by_id"))
     records = (
-        feeds.with_elements(spread(feeds.answered(responses)))
+        spread(feeds.answered(responses))
+        .withColumn("body", feeds.large_numbers_spelled_out(F.col("body")))
+        .transform(feeds.with_elements)
         .withColumn("by_id", _places_by_id(F.col("elements")))
         .select("fetched_at", "response_id", F.inline(F.when(is_loadable, numbered)))
         .withColumns({"snapshot_ts": floor_instant(F.col("fetched_at"), MINUTE), "raw": F.to_json("record")})

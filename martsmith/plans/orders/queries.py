@@ -29,29 +29,48 @@ def _staged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def orders_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staging view of orders: business column names and an exact total."""
+    """The staging view of orders: business column names and an exact total.
+
+    One row per source order. A total that is not finite or does not fit decimal(12,2) becomes null.
+    """
     return publish_view(staging.stage_orders(read_input(spark, data_dir, "orders")), staging.ORDERS_VIEW)
 
 
 def line_items_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staging view of line items: business column names, exact decimals and a hashed key."""
+    """The staging view of line items: business column names, exact decimals and a hashed key.
+
+    Nothing is filtered, so repeated lines and lines of unknown orders are all here. Amounts are rounded
+    to cents, and are null if they are not finite or too large.
+    """
     return publish_view(staging.stage_line_items(read_input(spark, data_dir, "lineitem")), staging.LINE_ITEMS_VIEW)
 
 
 def order_items_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line item with its order's customer and date and its discount, stored by order date."""
+    """Each line item with its order's customer and date and its discount, stored by order date.
+
+    Lines of unknown orders are left out. The discount is a negative amount, rounded per line from the
+    exact product. Date order lets a report on one period skip most files.
+    """
     table = marts.OrderMarts.at(spark, scratch_folder(spark, "order-items")).items
     return table.replace(marts.order_items(*_staged(spark, data_dir))).read()
 
 
 def order_items_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gross sales and discounts of the items of each order."""
+    """Gross sales and discounts of the items of each order.
+
+    One row per known order that has lines. This is the step between the item mart and the order fact.
+    """
     orders, line_items = _staged(spark, data_dir)
     return marts.item_summary(marts.with_discount(line_items)).join(orders, "order_key", "left_semi")
 
 
 def order_marts_build(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Rebuild and check all order marts, and return the order fact whatever the checks find."""
+    """Rebuild and check all order marts, and return the order fact whatever the checks find.
+
+    The fact has one row for every order with at least one line: its staged columns, the sum of its line
+    prices and the sum of their discounts. Dashboards read it in place of the far larger line table.
+    Orders dated after ``run_date`` fail a check.
+    """
     tables = marts.OrderMarts.at(spark, scratch_folder(spark, "order-marts"))
     marts.build_order_marts(*_sources(spark, data_dir), tables, run_date)
     return tables.fact.read()
@@ -67,26 +86,42 @@ def order_marts_test_report(spark: SparkSession, data_dir: str, run_date: date =
 
 
 def order_test_failures(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """The orders that break a row-level check, so that they can be traced and repaired."""
+    """The orders that break a row-level check, so that they can be traced and repaired.
+
+    One row per check and order, with the number of rows at fault. Besides the checks of the build, it
+    names the orders whose lines share a line number.
+    """
     return checks.failing_orders(*_sources(spark, data_dir), run_date)
 
 
 def order_fact_incremental_refresh(
     spark: SparkSession, data_dir: str, first_year: int = FIRST_INCREMENTAL_YEAR
 ) -> DataFrame:
-    """The order fact after merging its lines year by year as they shipped; equal to a rebuild."""
+    """The order fact after merging its lines year by year as they shipped; equal to a rebuild.
+
+    Lines shipped before ``first_year``, or not yet, form batch 0, and each later year is a batch of
+    that number. ``last_batch`` is the latest batch that touched the order.
+    """
     fact = incremental.running_fact_table(spark, scratch_folder(spark, "running-order-fact"), "year")
     incremental.refresh_by_ship_year(fact, *_sources(spark, data_dir), first_year)
     return fact.read().select(*fact.schema.names)
 
 
 def order_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order totals against their lines, with the orders and lines that the fact leaves out."""
+    """Order totals against their lines, with the orders and lines that the fact leaves out.
+
+    One row per order key in either source. Its ``outcome`` is 'no_order', 'no_lines', 'unknown' where
+    an amount is missing, 'match' within a cent per line, or 'differs'.
+    """
     return reports.reconcile(*_staged(spark, data_dir))
 
 
 def order_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, customers, gross sales and discounts by region, nation and year, with subtotals."""
+    """Orders, customers, gross sales and discounts by region, nation and year, with subtotals.
+
+    ``level`` runs from 0, the grand total, to 3 with all three columns. It tells a subtotal's null from
+    that of an unknown customer or date.
+    """
     fact = marts.order_fact_from_sources(*_sources(spark, data_dir))
     return reports.revenue_rollup(fact, *read_inputs(spark, data_dir, "customer", "nation", "region"))
 

@@ -23,7 +23,11 @@ def _rota(spark: SparkSession, data_dir: str) -> tuple[DataFrame, staff.Workforc
 
 
 def restaurant_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the tables as CSV and load them under their constraints; one row of counts per table."""
+    """Export the tables as CSV and load them under their constraints; one row of counts per table.
+
+    A row is quarantined for a missing value, overlong text, an invalid shift time, a repeated key or a
+    reference to a row that did not load. ``text_chars`` shows that no text was altered on the way.
+    """
     folder = scratch_folder(spark, "restaurant")
     stored = RestaurantTables(spark, f"{folder}/tables")
     load.export_csv(spark, read_exports(spark, data_dir), f"{folder}/csv")
@@ -39,105 +43,182 @@ def restaurant_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restaurant_table_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Empty and refill a copy of the order table, and drop and rebuild a copy of the recipes."""
+    """Empty and refill a copy of the order table, and drop and rebuild a copy of the recipes.
+
+    One row per table and stage ('loaded', 'cleared', 'reloaded') with what was then stored, to show
+    that starting over loses nothing and doubles nothing.
+    """
     copies = RestaurantTables(spark, scratch_folder(spark, "restaurant"), strict=False)
     return reload_orders_and_recipes(*read_inputs(spark, data_dir, "order_lines", "recipes"), copies)
 
 
 def restaurant_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tables checked against every key, required column, length and reference of their schema."""
+    """The tables checked against every key, required column, length and reference of their schema.
+
+    One row per check, passing ones too. A uniqueness check counts repeated values and the others count
+    rows. Only the inventory's reference to the menu is a mere warning.
+    """
     return inspection.constraint_report(read_exports(spark, data_dir))
 
 
 def restaurant_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values that break a reference, with the number of rows behind each."""
+    """The values that break a reference, with the number of rows behind each.
+
+    ``first_row_id`` points to an example. The inventory is set against the ingredients here, as in the
+    stock reports.
+    """
     return inspection.orphan_keys(read_exports(spark, data_dir))
 
 
 def restaurant_table_previews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size and the first five rows of each table."""
+    """The size and the first five rows of each table.
+
+    Rows are taken in the order of the table's key and shown as JSON, for a first look at a fresh
+    export.
+    """
     return inspection.previews(read_exports(spark, data_dir))
 
 
 def restaurant_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order line with its menu item and delivery address."""
+    """Every order line with its menu item and delivery address.
+
+    This is the flat table behind the sales dashboard. No line is dropped or cleaned: an unknown item or
+    address only leaves its columns null.
+    """
     return sales.order_report(*read_sales(spark, data_dir), read_input(spark, data_dir, "addresses"))
 
 
 def restaurant_kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total orders, total sales, total items and the average order value."""
+    """Total orders, total sales, total items and the average order value.
+
+    One row. Refunds reduce the totals, and ``unpriced_lines`` says how many lines added nothing to the
+    sales for want of a quantity or a known item.
+    """
     return sales.headline_figures(*read_sales(spark, data_dir))
 
 
 def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales, items and orders per menu category, with each category's share of sales."""
+    """Sales, items and orders per menu category, with each category's share of sales.
+
+    An order counts in every category it touches. Lines with an unknown item form the row with a null
+    category.
+    """
     return sales.by_category(*read_sales(spark, data_dir))
 
 
 def top_selling_items(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """The dishes that sold the most units, all sizes together."""
+    """The dishes that sold the most units, all sizes together.
+
+    Refunds are deducted, and dishes with equal units are ranked by name.
+    """
     return sales.best_sellers(*read_sales(spark, data_dir), n)
 
 
 def orders_and_sales_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders and sales by hour of the day, over all days."""
+    """Orders and sales by hour of the day, over all days.
+
+    Each line goes by the wall-clock hour in which it was rung, so an order can count in two hours.
+    """
     return sales.by_hour_of_day(*read_sales(spark, data_dir))
 
 
 def orders_by_address(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders and sales per address, for a map."""
+    """Orders and sales per address, for a map.
+
+    Address rows with identical text are one address. ``address_matching`` also merges those spelled
+    differently.
+    """
     return sales.by_address(*read_sales(spark, data_dir), read_input(spark, data_dir, "addresses"))
 
 
 def orders_by_delivery_mode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, sales and average order value for delivery against pick-up."""
+    """Orders, sales and average order value for delivery against pick-up.
+
+    Each line goes by its own flag, and lines without one form a third row.
+    """
     return sales.by_delivery_mode(*read_sales(spark, data_dir))
 
 
 def sales_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored figures for every dashboard filter on month, category, city and delivery mode."""
+    """The stored figures for every dashboard filter on month, category, city and delivery mode.
+
+    Distinct orders cannot be added up, so all sixteen combinations are worked out in advance.
+    ``rolled_up`` adds 8, 4, 2 and 1 for the month, category, city and mode that a row does not filter
+    by.
+    """
     cube = dashboard_cube(*read_sales(spark, data_dir), read_input(spark, data_dir, "addresses"))
     return save_table(cube, scratch_folder(spark, "sales-cube")).read()
 
 
 def order_lines_rung_twice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order lines that were probably entered more than once, and the sales they add."""
+    """Order lines that were probably entered more than once, and the sales they add.
+
+    One row per group of lines that differ in nothing but their ``row_id``. The other reports count them
+    all.
+    """
     return sales.lines_rung_twice(*read_sales(spark, data_dir))
 
 
 def basket_item_pairs(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
-    """Menu items that are ordered together, with support, confidence and lift."""
+    """Menu items that are ordered together, with support, confidence and lift.
+
+    Each pair appears once, if at least ``min_orders`` orders hold both. Voids, refunds and unknown
+    items are no part of a basket. A lift above 1 means more often together than by chance.
+    """
     return baskets.item_pairs(*read_sales(spark, data_dir), min_orders)
 
 
 def ingredient_quantity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every ordered menu item, its ingredients and the number of units ordered."""
+    """For every ordered menu item, its ingredients and the number of units ordered.
+
+    An item that is unknown or has no recipe gives one row without an ingredient. A recipe row that is
+    listed twice doubles its ``order_quantity``.
+    """
     return ingredients.quantity_report(_lines(spark, data_dir), read_kitchen(spark, data_dir))
 
 
 def ingredient_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored weight and cost of every ingredient used by every ordered menu item."""
+    """The stored weight and cost of every ingredient used by every ordered menu item.
+
+    One row per item, ingredient and recipe quantity. The unit cost is the price of a pack over its
+    size, and null for a size of 0. The stock reports start from this table.
+    """
     costs = ingredients.cost_report(_lines(spark, data_dir), read_kitchen(spark, data_dir))
     return save_table(costs, scratch_folder(spark, "ingredient-costs")).read()
 
 
 def ingredient_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total quantity and total cost of each ingredient over all orders."""
+    """Total quantity and total cost of each ingredient over all orders.
+
+    Ingredients are told apart by id, since two can share a name. Those of no ordered item are absent.
+    """
     return ingredients.totals_by_ingredient(_lines(spark, data_dir), read_kitchen(spark, data_dir))
 
 
 def menu_item_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ingredient cost of each menu item, its margin, and the margin earned over all orders."""
+    """The ingredient cost of each menu item, its margin, and the margin earned over all orders.
+
+    ``uncosted_rows`` counts the recipe rows with an unknown ingredient or an empty pack; where there
+    are any, the cost is too low.
+    """
     return ingredients.item_margins(_lines(spark, data_dir), read_kitchen(spark, data_dir))
 
 
 def stock_remaining_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weight and percentage left of each ingredient, from the stored cost report."""
+    """The weight and percentage left of each ingredient, from the stored cost report.
+
+    One row per inventory lot of an ordered ingredient, or one without a lot. Each lot is set against
+    the ingredient's whole use, so what remains can be negative.
+    """
     return stock.remaining_report(ingredient_cost_report(spark, data_dir), read_input(spark, data_dir, "inventory"))
 
 
 def stock_table_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored stock table after every row has been given its total and remaining weight."""
+    """The stored stock table after every row has been given its total and remaining weight.
+
+    It has a row for each row of the cost report and each lot of its ingredient. The table is saved with
+    both weights empty and then updated in one commit.
+    """
     rows = stock.stock_rows(
         ingredients.cost_report(_lines(spark, data_dir), read_kitchen(spark, data_dir)),
         read_input(spark, data_dir, "inventory"),
@@ -148,64 +229,110 @@ def stock_table_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stock_run_out_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The moment at which each ingredient's opening stock ran out."""
+    """The moment at which each ingredient's opening stock ran out.
+
+    That is the first time at which the use so far exceeded all its lots together, even if a refund
+    brought it back later. It is null for an ingredient that has lasted.
+    """
     inventory = read_input(spark, data_dir, "inventory")
     return stock.run_out_times(_lines(spark, data_dir), read_kitchen(spark, data_dir), inventory)
 
 
 def staff_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hours and wage of every rota entry, with shifts past midnight counted in full."""
+    """Hours and wage of every rota entry, with shifts past midnight counted in full.
+
+    A row that was sent again counts once. An unknown person or shift, or an invalid time, keeps the
+    entry and leaves its cost null.
+    """
     return staff.cost_report(*_rota(spark, data_dir))
 
 
 def staff_cost_same_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hours and wage of every rota entry with both times on one day, so that night shifts are negative."""
+    """Hours and wage of every rota entry with both times on one day, so that night shifts are negative.
+
+    This is the plain difference of the two times. Wages should come from ``staff_cost_report``.
+    """
     return staff.cost_report(*_rota(spark, data_dir), overnight=False)
 
 
 def staff_weekly_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly hours, wages and hours beyond forty for each employee."""
+    """Weekly hours, wages and hours beyond forty for each employee.
+
+    Weeks begin on Monday, and a shift belongs wholly to the week it starts in. Overtime earns no
+    premium.
+    """
     return staff.weekly_hours(*_rota(spark, data_dir))
 
 
 def rota_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """People booked on two shifts at once, night shifts included."""
+    """People booked on two shifts at once, night shifts included.
+
+    One row per pair of a known employee's entries, with the start and length of the overlap. Shifts
+    that only touch do not overlap.
+    """
     return staff.double_bookings(*_rota(spark, data_dir))
 
 
 def labour_and_sales_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staffed hours and wages against orders and sales for every clock hour."""
+    """Staffed hours and wages against orders and sales for every clock hour.
+
+    A shift counts towards each hour by the part that it covers. An hour with only staff or only orders
+    has zeros on the other side, which is what shows over- and understaffing.
+    """
     return trading.labour_against_sales(*read_sales(spark, data_dir), *_rota(spark, data_dir))
 
 
 def restaurant_daily_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily sales less ingredient and staff cost."""
+    """Daily sales less ingredient and staff cost.
+
+    One row per day with an order line or a rota entry. A night shift is charged to the day it starts,
+    and what cannot be priced or costed counts as 0.
+    """
     return trading.daily_profit(_lines(spark, data_dir), read_kitchen(spark, data_dir), *_rota(spark, data_dir))
 
 
 def approx_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct orders and customers per day, month and overall, estimated from stored daily sketches."""
+    """Distinct orders and customers per day, month and overall, estimated from stored daily sketches.
+
+    Sketches can be merged where distinct counts cannot, so longer periods never read the lines again.
+    Estimates are typically within 1%; ``line_count`` is exact.
+    """
     sketches = save_table(estimates.daily_sketches(_lines(spark, data_dir)), scratch_folder(spark, "daily-sketches"))
     return estimates.counts_by_period(sketches.read())
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median, 90th and 99th percentile of order values, per month and overall."""
+    """The estimated median, 90th and 99th percentile of order values, per month and overall.
+
+    An order belongs to the month of its first line. Each figure is the value of a real order whose rank
+    is off by at most one in 2,000.
+    """
     return estimates.order_value_quantiles(*read_sales(spark, data_dir))
 
 
 def approx_busiest_addresses(spark: SparkSession, data_dir: str, min_share: float = 0.0002) -> DataFrame:
-    """The few addresses that account for a notable share of all order lines."""
+    """The few addresses that account for a notable share of all order lines.
+
+    Every address on at least ``min_share`` of the lines is listed, and none on less than half of that.
+    """
     return estimates.busiest_addresses(_lines(spark, data_dir), min_share)
 
 
 def item_demand_forecast(spark: SparkSession, data_dir: str, days: int = 14) -> DataFrame:
-    """Each menu item's demand on the last ``days``, forecast from the days before and set against the truth."""
+    """Each menu item's demand on the last ``days``, forecast from the days before and set against the truth.
+
+    ``baseline_units`` simply repeats the last known week; the forecast is worth using as long as it
+    beats that.
+    """
     return backtest_forecast(*read_sales(spark, data_dir), days)
 
 
 def ingredient_purchase_plan(spark: SparkSession, data_dir: str, days: int = 14) -> DataFrame:
-    """The packs of each ingredient to buy, so that the stock lasts for the demand forecast for ``days``."""
+    """The packs of each ingredient to buy, so that the stock lasts for the demand forecast for ``days``.
+
+    One row per ingredient. Stock that is already overdrawn counts as none, and a pack size of 0 leaves
+    the packs null.
+    """
     lines, kitchen = _lines(spark, data_dir), read_kitchen(spark, data_dir)
     used = ingredients.ordered_weights(lines, kitchen)
     levels = stock.stock_levels(used, kitchen.ingredients, read_input(spark, data_dir, "inventory"))

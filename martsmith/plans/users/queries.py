@@ -10,7 +10,10 @@ from martsmith.sources.inputs import read_input
 
 
 def app_users_seed(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """The user table after seeding it with as many made-up users as there are customers."""
+    """The user table after seeding it with as many made-up users as there are customers.
+
+    Ids run from 1. Logins and names are random letters that depend only on the id and the ``seed``.
+    """
     table = user_table(spark, scratch_folder(spark, "users"))
     seed_users(table, read_input(spark, data_dir, "customer").count(), seed)
     return table.read()

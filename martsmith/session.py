@@ -68,9 +68,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     also gives later joins the true size of the rows and lets later scans skip columns.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, label)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder, "append")
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

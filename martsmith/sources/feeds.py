@@ -14,6 +14,9 @@ HTTP_OK = 200
 RECORD_ORDER = ("fetched_at", "response_id", "record_no")
 
 _END_MARKER = "martsmith: end of body"
+_LARGE_EXPONENT = r"[eE]\+?[1-3][0-9]"
+_LARGE_NUMBER = rf"^-?[1-9][0-9]*(\.[0-9]{{1,20}})?{_LARGE_EXPONENT}\z"
+_STRING_NUMBER_OR_CHARACTER = r'(?s)"(?:[^"\\]++|\\.)*+"|[-+.0-9eE]++|.'
 
 
 def read_json_files(spark: SparkSession, path: str) -> DataFrame:
@@ -36,6 +39,16 @@ def without_copies(responses: DataFrame) -> DataFrame:
     return responses.select("response_id", "fetched_at", "http_status", "body").distinct()
 
 
+def large_numbers_spelled_out(body: Column) -> Column:
+    """JSON text with numbers like 2e23 in plain digits. Spark reads exponents as doubles, too coarse at that size."""
+
+    def spelled_out(token: Column) -> Column:
+        return F.coalesce(F.when(token.rlike(_LARGE_NUMBER), token.try_cast("decimal(38,10)").cast("string")), token)
+
+    tokens = F.regexp_extract_all(body, F.lit(_STRING_NUMBER_OR_CHARACTER), 0)
+    return F.when(body.rlike(_LARGE_EXPONENT), F.array_join(F.transform(tokens, spelled_out), "")).otherwise(body)
+
+
 def with_elements(responses: DataFrame) -> DataFrame:
     """Replace ``body`` by ``is_json`` and by ``elements``, which is null unless it is an array.
 

@@ -87,14 +87,14 @@ class Table:
         if commit.exists:
             publish_commit(self.spark, self.path, Commit(commit.version + 1))
 
-    def read(self) -> DataFrame:
-        """The current rows. The partition column comes last, and filters on it skip folders."""
-        return self._scan(_existing_commit(self.spark, self.path).folders)
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows of all or some partitions. The partition column comes last; filters on it skip folders."""
+        chosen, _ = _split(_existing_commit(self.spark, self.path).folders, partitions)
+        return self._scan(chosen)
 
     def read_alongside(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` belong in."""
-        folders = self._latest().folders
-        return self._scan(_split(folders, self.partitions_of(rows))[0] if folders else [])
+        return self.read(self.partitions_of(rows) if self.partitions() else None)
 
     def partitions(self) -> list[str]:
         """The stored partitions, as ISO dates."""
@@ -158,7 +158,7 @@ class Table:
         commit = self._latest()
         if commit.includes(batch):
             return
-        chosen, others = (commit.folders, []) if partitions is None else _split(commit.folders, partitions)
+        chosen, others = _split(commit.folders, partitions)
         written = self._write(change(self._scan(chosen).select(*(column.name for column in self._given))))
         if unread := _partitions_in(written) & _partitions_in(others):
             raise ValueError(f"The change has rows for partitions of {self.path} that it did not read: {unread}")
@@ -265,6 +265,9 @@ def _partitions_in(folders: list[str]) -> set[str]:
     return set(map(_partition_of, folders))
 
 
-def _split(folders: list[str], partitions: Collection[str]) -> tuple[list[str], list[str]]:
+def _split(folders: list[str], partitions: Collection[str] | None) -> tuple[list[str], list[str]]:
+    """The folders inside the partitions and those outside. None stands for all partitions."""
+    if partitions is None:
+        return folders, []
     inside = [folder for folder in folders if _partition_of(folder) in partitions]
     return inside, [folder for folder in folders if _partition_of(folder) not in partitions]

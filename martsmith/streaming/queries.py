@@ -22,7 +22,10 @@ from martsmith.streaming.countries import follow_countries
 
 
 def stream_market_rates_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rate fact after the market responses have been validated and upserted as they arrived."""
+    """The rate fact after the market responses have been validated and upserted as they arrived.
+
+    The fact starts empty. The newest valid record of each coin and minute wins, whenever it arrives.
+    """
     fact = MarketTables.at(spark, scratch_folder(spark, "stream")).fact
     responses = stream_input(spark, data_dir, "market_responses")
     market.follow_rates(responses, fact, Progress.beside(fact)).awaitTermination()
@@ -30,7 +33,10 @@ def stream_market_rates_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_market_sliding_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every coin's price statistics over the 24 hours from each full hour."""
+    """Every coin's price statistics over the 24 hours from each full hour.
+
+    A rate lies in 24 windows, each of which excludes its end. Late rates are added to theirs.
+    """
     windows = market.window_table(spark, scratch_folder(spark, "stream"))
     rates = stream_input(spark, data_dir, "coin_rates")
     market.follow_sliding_stats(rates, windows, Progress.beside(windows)).awaitTermination()
@@ -40,7 +46,11 @@ def stream_market_sliding_stats(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_market_price_alerts(
     spark: SparkSession, data_dir: str, threshold_pct: Decimal = market.ALERT_THRESHOLD_PCT
 ) -> DataFrame:
-    """The alerts raised whenever a coin had moved by the threshold since its previous alert."""
+    """The alerts raised whenever a coin had moved by the threshold since its previous alert.
+
+    A coin's first positive price is its anchor, and each alert becomes the next anchor, so a slow drift
+    is reported as surely as a jump.
+    """
     tables = market.AlertTables.at(spark, scratch_folder(spark, "stream"))
     rates = stream_input(spark, data_dir, "coin_rates")
     market.follow_price_alerts(rates, tables, Progress.beside(tables.alerts), threshold_pct).awaitTermination()
@@ -48,7 +58,10 @@ def stream_market_price_alerts(
 
 
 def stream_countries_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat country table after every response has been appended once as it landed."""
+    """The flat country table after every response has been appended once as it landed.
+
+    Each row names its response and its place there, by which a response that lands again is recognized.
+    """
     loads = CountryTables.at(spark, scratch_folder(spark, "stream")).loads
     responses = stream_input(spark, data_dir, "country_responses")
     follow_countries(responses, loads, Progress.beside(loads)).awaitTermination()
@@ -57,7 +70,10 @@ def stream_countries_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales per clock hour and menu category, late lines included."""
+    """Sales per clock hour and menu category, late lines included.
+
+    A line counts in the hour in which it was rung, not the one in which it arrived.
+    """
     totals = restaurant.hourly_sales_table(spark, scratch_folder(spark, "stream"))
     lines, menu = stream_input(spark, data_dir, "order_lines"), read_input(spark, data_dir, "menu_items")
     restaurant.follow_hourly_sales(lines, menu, totals, Progress.beside(totals)).awaitTermination()
@@ -65,7 +81,11 @@ def stream_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_stock_levels(spark: SparkSession, data_dir: str, low_pct: Decimal = restaurant.LOW_STOCK_PCT) -> DataFrame:
-    """Each ingredient's remaining stock after all orders, with a flag on what is running low."""
+    """Each ingredient's remaining stock after all orders, with a flag on what is running low.
+
+    The ``status`` is 'out' when nothing remains, 'low' below ``low_pct`` of the opening weight, and
+    else 'ok'.
+    """
     levels = restaurant.stock_table(spark, scratch_folder(spark, "stream"))
     lines, inventory = stream_input(spark, data_dir, "order_lines"), read_input(spark, data_dir, "inventory")
     kitchen = read_kitchen(spark, data_dir)
@@ -74,7 +94,11 @@ def stream_stock_levels(spark: SparkSession, data_dir: str, low_pct: Decimal = r
 
 
 def stream_customer_visits(spark: SparkSession, data_dir: str, gap: timedelta = restaurant.VISIT_GAP) -> DataFrame:
-    """Each customer's order lines grouped into visits, with add-on orders and late lines in the right one."""
+    """Each customer's order lines grouped into visits, with add-on orders and late lines in the right one.
+
+    A pause longer than ``gap`` ends a visit, so a late line can merge two. Visits still open are
+    included.
+    """
     visits = restaurant.visit_table(spark, scratch_folder(spark, "stream"))
     lines, menu = stream_input(spark, data_dir, "order_lines"), read_input(spark, data_dir, "menu_items")
     restaurant.follow_visits(lines, menu, visits, Progress.beside(visits), gap).awaitTermination()
@@ -82,7 +106,11 @@ def stream_customer_visits(spark: SparkSession, data_dir: str, gap: timedelta =
 
 
 def stream_daily_staff_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily staff hours and cost from a rota feed that sends rows again."""
+    """Daily staff hours and cost from a rota feed that sends rows again.
+
+    Each row counts once, however much later its copy comes. ``uncosted_entries`` lack a known person or
+    a valid shift.
+    """
     tables = restaurant.WageTables.at(spark, scratch_folder(spark, "stream"))
     rota, workforce = stream_input(spark, data_dir, "rota"), read_workforce(spark, data_dir)
     restaurant.follow_staff_cost(rota, workforce, tables, Progress.beside(tables.days)).awaitTermination()

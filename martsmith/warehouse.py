@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martsmith.catalog import QUERIES
 from martsmith.plans.market.statistics import STATS_VIEW, publish_stats_24h
-from martsmith.sources import tables
+from martsmith.sources import files, tables
 from martsmith.sources.schemas import COIN_RATES
 from martsmith.sources.views import publish_view
 
@@ -35,6 +35,6 @@ def sql(spark: SparkSession, warehouse: str, statement: str) -> DataFrame:
 
 
 def unused_folders(spark: SparkSession, warehouse: str) -> list[str]:
-    """Name the folders of earlier table versions and stopped jobs, which a retention job may remove."""
-    names = tables.table_names(spark, warehouse)
+    """Name the folders of earlier versions, dropped tables and stopped jobs, which a retention job may remove."""
+    names = files.matching_names(spark, f"{warehouse}/*")
     return [folder for name in names for folder in tables.unused_folders(spark, f"{warehouse}/{name}")]

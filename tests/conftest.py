@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from martsmith.session import build_session
 from tests.odd_rows import ODD_TABLES
+from tests.random_rows import random_tables
 from tests.rows import write_tables
 
 
@@ -42,6 +43,12 @@ def odd_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **ODD_TABLES)
 
 
+@pytest.fixture(scope="session")
+def random_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder of random rows that are full of ties and repeats."""
+    return write_tables(tmp_path_factory.mktemp("random"), **random_tables(seed=0))
+
+
 @pytest.fixture(scope="session")
 def empty_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A data folder in which no table has a row."""

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import io
 import json
 from collections.abc import Callable, Iterable, Sequence
-from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 from typing import NamedTuple
@@ -88,9 +86,7 @@ def evaluated(spark: SparkSession, expression: Callable[..., Column], columns: s
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as text:
-        result.explain()
-    return text.getvalue()
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def coin(coin_id: object, price: object = 1, **fields: object) -> dict:
