@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from martsmith.functions.times import HOUR, floor_div, period_number
 from martsmith.operators.joins import lookup
+from martsmith.operators.skew import crowd_parts
 from martsmith.session import materialize, ship_with_tasks
 
 ROWS_PER_BLOCK = 100_000
@@ -32,13 +33,22 @@ def anchor_moves(ticks: DataFrame, anchors: DataFrame, share: Decimal, block_row
     Ticks have a ``series``, a ``time`` and a positive decimal ``value``, and anchors also their
     ``move_no``. The result holds every anchor, numbered on from there or from 0, with the
     ``from_time`` and ``from_value`` of the one before; these are null on the first of a series.
+    A tick that is not later than its anchor would change the past, and raises ``ValueError``.
     """
     rows = ticks.unionByName(anchors, allowMissingColumns=True)
-    long_series = ticks.groupBy("series").count().where(F.col("count") > block_rows).select("series")
-    if long_series.isEmpty():
-        rows = rows.withColumn("block", F.lit(0).cast("long"))
+    is_tick, time = F.col("move_no").isNull(), F.col("time")
+    series = rows.groupBy("series").agg(
+        (F.count("*") > block_rows).alias("is_long"),
+        (F.min(F.when(is_tick, time)) <= F.max(F.when(~is_tick, time))).alias("is_late"),
+    )
+    long, late = series.agg(F.count_if("is_long"), F.count_if("is_late")).first()
+    if late:
+        raise ValueError(f"{late} series have ticks that are not later than their anchor")
+    if long:
+        long_series = materialize(series.where("is_long").select("series"), "long-series")
+        rows = _in_seeded_blocks(rows, long_series, share, block_rows)
     else:
-        rows = _in_seeded_blocks(rows, materialize(long_series, "long-series"), share, block_rows)
+        rows = rows.withColumn("block", F.lit(0).cast("long"))
 
     in_block = Window.partitionBy("series", "block").orderBy("time")
     numbered = _walk(rows, ["series", "block"], ("time", "value"), share).withColumns(
@@ -52,21 +62,28 @@ def anchor_moves(ticks: DataFrame, anchors: DataFrame, share: Decimal, block_row
 
 
 def _in_seeded_blocks(rows: DataFrame, long_series: DataFrame, share: Decimal, block_rows: int) -> DataFrame:
-    """The rows with a ``block`` of whole hours, and for each block after the first the anchor before it."""
+    """The rows with a ``block``, and for each block after the first one more row: the anchor before it.
+
+    A block is made of whole slots, which are hours or the parts of a crowded hour.
+    """
+    slot = ["series", "hour", "part"]
     rows = rows.withColumn("hour", period_number(F.col("time"), HOUR))
-    rows_before = F.sum("count").over(Window.partitionBy("series").orderBy("hour")) - F.col("count")
-    hours = lookup(rows, long_series, "series", "left_semi").groupBy("series", "hour").count()
-    hours = materialize(hours.select("series", "hour", floor_div(rows_before, block_rows).alias("block")), "blocks")
-    blocked = lookup(rows, hours, ["series", "hour"]).drop("hour")
-
-    value_type = rows.schema["value"].dataType.simpleString()
-    shortcuts = (
-        blocked.where(F.col("block").isNotNull())
-        .groupBy("series", "block")
-        .applyInArrow(
-            lambda block: _shortcuts(block, share),
-            f"{blocked.schema.toNullable().toDDL()}, last_time timestamp, last_value {value_type}, moves int",
-        )
+    part = crowd_parts(rows, ["series", "hour"], F.unix_micros("time"))
+    rows = rows.withColumn("part", F.lit(0) if part is None else part)
+    rows_before = F.sum("count").over(Window.partitionBy("series").orderBy("hour", "part")) - F.col("count")
+    slots = lookup(rows, long_series, "series", "left_semi").groupBy(*slot).count()
+    slots = materialize(slots.select(*slot, floor_div(rows_before, block_rows).alias("block")), "blocks")
+    blocked = lookup(rows, slots, slot).drop("hour", "part")
+    seeds = _seeds(blocked.where(F.col("block").isNotNull()), slots.select("series", "block").distinct(), share)
+    return blocked.fillna({"block": 0}).unionByName(seeds)
+
+
+def _seeds(blocked: DataFrame, blocks: DataFrame, share: Decimal) -> DataFrame:
+    """The anchor from which each block after a series' first starts."""
+    value_type = blocked.schema["value"].dataType.simpleString()
+    shortcuts = blocked.groupBy("series", "block").applyInArrow(
+        lambda block: _shortcuts(block, share),
+        f"{blocked.schema.toNullable().toDDL()}, last_time timestamp, last_value {value_type}, moves int",
     )
     so_far = Window.partitionBy("series").orderBy("block")
     last_move_no = F.zeroifnull(F.first("move_no").over(so_far)) + F.sum("moves").over(so_far) - 1
@@ -74,15 +91,12 @@ def _in_seeded_blocks(rows: DataFrame, long_series: DataFrame, share: Decimal, b
         F.col("last_time").alias("time"), F.col("last_value").alias("value"), last_move_no.cast("int").alias("move_no")
     )
     taken = _walk(shortcuts, ["series"], ("last_time", "last_value"), share)
-    seeds = (
-        hours.select("series", "block")
-        .distinct()
-        .join(taken.select("series", "block", last_move.alias("anchor")), ["series", "block"], "left")
+    return (
+        blocks.join(taken.select("series", "block", last_move.alias("anchor")), ["series", "block"], "left")
         .withColumn("anchor", F.last("anchor", True).over(so_far.rowsBetween(Window.unboundedPreceding, -1)))
         .where(F.col("block") > 0)
         .select("series", "block", "anchor.*")
     )
-    return blocked.fillna({"block": 0}).unionByName(seeds)
 
 
 def _walk(rows: DataFrame, group: list[str], next_anchor: tuple[str, str], share: Decimal) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.functions.times import floor_div
-from martsmith.operators.joins import lookup, shuffle_partitions
+from martsmith.operators.joins import lookup
+from martsmith.operators.skew import shuffle_partitions
 from martsmith.session import materialize
 
 _ROWS_PER_TILE = 500

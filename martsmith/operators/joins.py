@@ -4,27 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MIN_SALTS = 64
-# A key that is just hot still has some thousand rows in a sample of this many bytes for each salt.
-_SAMPLE_BYTES_PER_SALT = 16 * 1024
-_MIN_SAMPLE_FRACTION = 0.001
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the size of ``rows``, from file sizes and without running a job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def _settings(rows: DataFrame):
-    return rows.sparkSession._jsparkSession.sessionState().conf()
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of tasks that the session gives a shuffle."""
-    return _settings(rows).numShufflePartitions()
+from martsmith.operators.skew import has_hot_key, is_small, piece_count
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -40,46 +23,16 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str | Sequence[str], how
     if any(facts.schema[name].dataType != dimension.schema[name].dataType for name in key):
         raise TypeError(f"The key {key} has other types in the facts than in the dimension")
 
-    limit = _settings(facts).autoBroadcastJoinThreshold()
-    if estimated_bytes(dimension) <= limit:
+    if is_small(dimension):
         return facts.join(F.broadcast(dimension), key, how)
-    if facts.isStreaming or estimated_bytes(facts) <= limit:
-        return facts.join(dimension, key, how)
-    salts = max(_MIN_SALTS, shuffle_partitions(facts))
-    return _salted_join(facts, dimension, key, how, _hot_key_hashes(facts, key, salts), salts)
-
+    is_hot = None if facts.isStreaming else has_hot_key(facts, key)
+    return facts.join(dimension, key, how) if is_hot is None else _salted_join(facts, dimension, key, how, is_hot)
 
-def _hot_key_hashes(facts: DataFrame, key: list[str], salts: int) -> list[int]:
-    """The hashes of the keys that hold more than one in ``salts`` rows, so fewer than ``salts``.
 
-    They are found on a sample. That only steers the layout: the join is exact for any choice.
-    """
-    hashes = facts.select(F.xxhash64(*key).alias("hash"))
-    wanted = salts * _SAMPLE_BYTES_PER_SALT / max(1, estimated_bytes(hashes))
-    fraction = min(1.0, max(_MIN_SAMPLE_FRACTION, wanted))
-    counts = hashes.sample(fraction, seed=0).groupBy("hash").count()
-    hot = counts.where(F.col("count") * salts > counts.agg(F.sum("count")).scalar())
-    return [row.hash for row in hot.collect()]
-
-
-def _salted_join(
-    facts: DataFrame, dimension: DataFrame, key: list[str], how: str, hot_hashes: list[int], salts: int
-) -> DataFrame:
-    if not hot_hashes:
-        return facts.join(dimension, key, how)
-    is_hot = F.xxhash64(*key).isin(hot_hashes)
+def _salted_join(facts: DataFrame, dimension: DataFrame, key: list[str], how: str, is_hot: Column) -> DataFrame:
+    salts = piece_count(facts)
     # A retried task deals its rows the same way again. Its number parts even exact copies.
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), F.lit(salts)).cast("int")
     dealt = facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return dealt.join(dimension.withColumn("_salt", F.explode(copies)), [*key, "_salt"], how).drop("_salt")
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out an input that would leave cores without a split, ahead of costly work per row.
-
-    An input with enough files or bytes to fill the cluster is left where it is.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = estimated_bytes(rows) < cores * _settings(rows).filesMaxPartitionBytes()
-    return rows.repartition(cores) if is_small and len(rows.inputFiles()) < cores else rows

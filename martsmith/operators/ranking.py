@@ -45,6 +45,6 @@ def with_descending_rank(rows: DataFrame, group: Sequence[str], value: str, band
     value and cuts those into blocks. ``rows`` is read several times and should be cheap to read.
     """
     ties = rows.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count("*").alias("_ties"))
-    counted = running(ties.withColumn("_so_far", F.col("_ties")), group, [F.desc(value)], -band, {"_so_far": F.sum})
+    counted = running(ties, group, [F.desc(value)], -band, {"_so_far": (F.sum, F.col("_ties"))})
     ranks = counted.select(*group, value, (F.col("_so_far") - F.col("_ties") + 1).cast("int").alias(rank))
     return lookup(rows, ranks, [*group, value]).select(*rows.columns, rank)

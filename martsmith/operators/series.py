@@ -2,7 +2,8 @@
 
 A window partitioned by a key alone sends all rows of a hot key to one task. These operators cut each
 series into blocks, such as days, work inside the blocks in parallel, and pass only a row or a few per
-block along the series. A ``block`` is a column that never decreases in the order of the series.
+block along the series. A ``block`` is a column that never decreases in the order of the series,
+or None if no series is too long for a task.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from martsmith.functions.times import micros, period_number
+from martsmith.functions.times import DAY, micros, period_number
+from martsmith.operators.skew import crowd_parts
 from martsmith.session import materialize
 
 
@@ -25,31 +27,43 @@ def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def day_blocks(rows: DataFrame, key: Sequence[str], time: str) -> Column:
+    """The blocks of a series of instants: its UTC days, or parts of a day where that is still too many rows."""
+    day = period_number(F.col(time), DAY)
+    part = crowd_parts(rows, [*key, day], F.unix_micros(time))
+    return day if part is None else F.struct(day.alias("day"), part.alias("part"))
+
+
 def running(
     rows: DataFrame,
     key: Sequence[str],
     order_by: Sequence[Column | str],
-    block: Column,
-    aggregates: Mapping[str, Callable[[str], Column]],
+    block: Column | None,
+    aggregates: Mapping[str, tuple[Callable[..., Column], Column]],
 ) -> DataFrame:
-    """Replace each named column by its ``F.sum``, ``F.min`` or ``F.max`` over the series so far."""
-    blocked = rows.withColumns({"_block": block, "_is_seed": F.lit(False)})
-    totals = blocked.groupBy(*key, "_block").agg(*(fold(name).alias(name) for name, fold in aggregates.items()))
+    """Set each named column to the ``F.sum``, ``F.min`` or ``F.max`` of a value over the series so far."""
+    if block is None:
+        so_far = _so_far(Window.partitionBy(*key).orderBy(*order_by))
+        return rows.withColumns({name: fold(value).over(so_far) for name, (fold, value) in aggregates.items()})
+
+    folded = {name: fold(name) for name, (fold, _) in aggregates.items()}
+    values = {name: value for name, (_, value) in aggregates.items()}
+    blocked = rows.withColumns({"_block": block, "_is_seed": F.lit(False)} | values)
+    totals = blocked.groupBy(*key, "_block").agg(*(total.alias(name) for name, total in folded.items()))
+    # Each block starts from one extra row, its seed, which stands for all blocks before it.
     earlier_blocks = _before(Window.partitionBy(*key).orderBy("_block"))
-    seeds = totals.withColumns(
-        {"_is_seed": F.lit(True)} | {name: fold(name).over(earlier_blocks) for name, fold in aggregates.items()}
-    )
+    seeds = totals.withColumns({name: total.over(earlier_blocks) for name, total in folded.items()})
     in_block = _so_far(Window.partitionBy(*key, "_block").orderBy(F.desc("_is_seed"), *order_by))
     return (
-        blocked.unionByName(seeds, allowMissingColumns=True)
-        .withColumns({name: fold(name).over(in_block) for name, fold in aggregates.items()})
+        blocked.unionByName(seeds.withColumn("_is_seed", F.lit(True)), allowMissingColumns=True)
+        .withColumns({name: total.over(in_block).cast(totals.schema[name].dataType) for name, total in folded.items()})
         .where(~F.col("_is_seed"))
         .drop("_block", "_is_seed")
     )
 
 
 def with_neighbours(
-    rows: DataFrame, key: Sequence[str], time: str, block: Column, value: str, offsets: Mapping[str, int]
+    rows: DataFrame, key: Sequence[str], time: str, block: Column | None, value: str, offsets: Mapping[str, int]
 ) -> DataFrame:
     """Add, under each name in ``offsets``, the ``value`` that many rows later (or earlier, if negative).
 
@@ -65,6 +79,8 @@ def with_neighbours(
     def near_rim(distance: int) -> Column:
         return F.lag(time, distance).over(in_block).isNull() | F.lead(time, distance).over(in_block).isNull()
 
+    if block is None:
+        return rows.withColumns(neighbours(in_series))
     marked = rows.withColumn("_block", block).withColumns(
         {"_is_open": near_rim(reach), "_is_needed": near_rim(2 * reach)} | neighbours(in_block)
     )
@@ -78,23 +94,41 @@ def versions(rows: DataFrame, key: Sequence[str], time: str, block: Column, attr
     Gives the key, ``version_no`` from 1, the attributes, ``valid_from``, ``valid_to`` (the start of
     the next version, or null) and ``row_count``.
     """
+    states = rows.select(*key, time, block.alias("_block"), F.struct(*attributes).alias("_state"))
+    runs = materialize(_runs_within_blocks(states, key, time), "runs")
+    return (
+        runs.join(_links_between_blocks(runs, key, time), [*key, "_block"])
+        .groupBy(*key, (F.col("_first_version") + F.col("_run")).cast("int").alias("version_no"), "_state")
+        .agg(
+            F.min(time).alias("valid_from"),
+            F.max_by(F.coalesce("_next_run", "_next_block"), time).alias("valid_to"),
+            F.sum("row_count").alias("row_count"),
+        )
+        .select(*key, "version_no", "_state.*", "valid_from", "valid_to", "row_count")
+    )
+
+
+def _runs_within_blocks(states: DataFrame, key: Sequence[str], time: str) -> DataFrame:
+    """Each block's runs of one ``_state``, numbered from 0, with their start and that of the ``_next_run``."""
     in_block = Window.partitionBy(*key, "_block").orderBy(time)
-    state = F.col("_state")
-    runs = (
-        rows.select(*key, time, block.alias("_block"), F.struct(*attributes).alias("_state"))
-        .withColumn("_changes", F.coalesce(state != F.lag(state).over(in_block), F.lit(False)))
+    return (
+        states.withColumn("_changes", F.col("_state") != F.lag("_state").over(in_block))
         .withColumn("_run", F.count_if("_changes").over(_so_far(in_block)))
         .groupBy(*key, "_block", "_run", "_state")
         .agg(F.min(time).alias(time), F.count("*").alias("row_count"))
+        .withColumn("_next_run", F.lead(time).over(in_block))
     )
-    runs = materialize(runs.withColumn("_next_run", F.lead(time).over(in_block)), "runs")
+
+
+def _links_between_blocks(runs: DataFrame, key: Sequence[str], time: str) -> DataFrame:
+    """For each block, the version that its first run belongs to, and the start of the ``_next_block``."""
     in_series = Window.partitionBy(*key).orderBy("_block")
     continues = F.col("_first").eqNullSafe(F.lag("_last").over(in_series))
-    blocks = (
+    return (
         runs.groupBy(*key, "_block")
         .agg(
-            F.min_by(state, "_run").alias("_first"),
-            F.max_by(state, "_run").alias("_last"),
+            F.min_by("_state", "_run").alias("_first"),
+            F.max_by("_state", "_run").alias("_last"),
             F.max("_run").alias("_changes"),
             F.min(time).alias("_start"),
         )
@@ -106,16 +140,6 @@ def versions(rows: DataFrame, key: Sequence[str], time: str, block: Column, attr
             F.lead("_start").over(in_series).alias("_next_block"),
         )
     )
-    return (
-        runs.join(blocks, [*key, "_block"])
-        .groupBy(*key, (F.col("_first_version") + F.col("_run")).cast("int").alias("version_no"), "_state")
-        .agg(
-            F.min(time).alias("valid_from"),
-            F.max_by(F.coalesce("_next_run", "_next_block"), time).alias("valid_to"),
-            F.sum("row_count").alias("row_count"),
-        )
-        .select(*key, "version_no", "_state.*", "valid_from", "valid_to", "row_count")
-    )
 
 
 def with_trailing_stats(rows: DataFrame, key: Sequence[str], time: str, value: str, span: timedelta) -> DataFrame:
@@ -125,22 +149,34 @@ def with_trailing_stats(rows: DataFrame, key: Sequence[str], time: str, value: s
     sliding frame afresh for every row. With blocks as long as the span, each frame is instead the
     head of the row's own block plus the tail of the one before, and both grow row by row.
     """
-    both_blocks = rows.select(*key, time, value, F.explode(F.array(F.lit(0), F.lit(1))).alias("_ahead"))
-    placed = both_blocks.withColumns(
+    both_spans = rows.select(*key, time, value, F.explode(F.array(F.lit(0), F.lit(1))).alias("_ahead"))
+    placed = both_spans.withColumns(
         {
-            "_block": period_number(F.col(time), span) + F.col("_ahead"),
+            "_span": period_number(F.col(time), span) + F.col("_ahead"),
             "_offset": F.pmod(F.unix_micros(time), F.lit(micros(span))),
         }
     )
-    in_block = Window.partitionBy(*key, "_block")
-    head = _so_far(in_block.orderBy("_offset"))
-    tail = _so_far(in_block.orderBy(F.desc("_offset"), F.desc("_ahead")))
-    own, earlier = (F.when(F.col("_ahead") == ahead, F.col(value)) for ahead in (0, 1))
-    head_sum, tail_sum = F.sum(own).over(head), F.sum(earlier).over(tail)
-    stats = {
-        "trailing_count": F.count(own).over(head) + F.count(earlier).over(tail),
-        "trailing_sum": F.coalesce(head_sum + tail_sum, head_sum, tail_sum),
-        "trailing_min": F.least(F.min(own).over(head), F.min(earlier).over(tail)),
-        "trailing_max": F.greatest(F.max(own).over(head), F.max(earlier).over(tail)),
-    }
-    return placed.withColumns(stats).where(F.col("_ahead") == 0).select(*key, time, value, *stats)
+
+    def figures(side: str, ahead: int) -> dict[str, tuple[Callable[..., Column], Column]]:
+        counted = F.when(F.col("_ahead") == ahead, F.col(value))
+        return {
+            f"{side}_count": (F.sum, counted.isNotNull().cast("int")),
+            f"{side}_sum": (F.sum, counted),
+            f"{side}_min": (F.min, counted),
+            f"{side}_max": (F.max, counted),
+        }
+
+    group = [*key, "_span"]
+    part = crowd_parts(placed, group, F.col("_offset"))
+    heads = running(placed, group, ["_offset"], part, figures("head", ahead=0))
+    backwards = [F.desc("_offset"), F.desc("_ahead")]
+    both = running(heads, group, backwards, None if part is None else -part, figures("tail", ahead=1))
+    return both.where(F.col("_ahead") == 0).select(
+        *key,
+        time,
+        value,
+        (F.col("head_count") + F.col("tail_count")).alias("trailing_count"),
+        F.coalesce(F.col("head_sum") + F.col("tail_sum"), "head_sum", "tail_sum").alias("trailing_sum"),
+        F.least("head_min", "tail_min").alias("trailing_min"),
+        F.greatest("head_max", "tail_max").alias("trailing_max"),
+    )

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martsmith.functions.times import micros, period_number
+from martsmith.operators.series import running, with_neighbours
+from martsmith.operators.skew import crowd_parts
 
 # 0.5 to this power is below the smallest double, so older values weigh exactly nothing.
 _HALF_LIVES_TO_ZERO = 1100
@@ -29,13 +31,13 @@ def with_smoothed(rows: DataFrame, key: Sequence[str], time: str, value: str, ha
         value,
         F.unix_micros(time).alias("_micros"),
         F.col(value).cast("double").alias("_number"),
-        period_number(F.col(time), half_life * _HALF_LIVES_PER_BLOCK).alias("_block"),
+        period_number(F.col(time), half_life * _HALF_LIVES_PER_BLOCK).alias("_period"),
     )
     local = _within_blocks(blocked, key, half_life)
     average = (F.col("_carried") + F.col("_terms")) * F.pow(0.5, _age(F.col("_micros"), half_life))
     # An average lies within the values so far; this keeps float error from pushing it outside.
     bounded = F.least(F.greatest(average, F.least("_low", "_earlier_low")), F.greatest("_high", "_earlier_high"))
-    joined = local.join(_across_blocks(local, key, half_life), [*key, "_block"])
+    joined = local.join(_across_blocks(local, key, half_life), [*key, "_period"])
     return joined.select(*key, time, value, bounded.alias("smoothed"))
 
 
@@ -52,27 +54,26 @@ def _term(number: Column, instant: Column, previous: Column, half_life: timedelt
 
 def _within_blocks(blocked: DataFrame, key: Sequence[str], half_life: timedelta) -> DataFrame:
     """Add the block's extremes so far, and the sum of its ``_terms`` so far but for the opening one."""
-    in_block = Window.partitionBy(*key, "_block").orderBy("_micros")
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    previous = F.col("_previous")
-    term = F.when(previous.isNull(), 0.0).otherwise(_term(F.col("_number"), F.col("_micros"), previous, half_life))
-    running = {"_terms": F.sum(term), "_low": F.min("_number"), "_high": F.max("_number")}
-    with_previous = blocked.withColumn("_previous", F.lag("_micros").over(in_block))
-    return with_previous.withColumns({name: aggregate.over(so_far) for name, aggregate in running.items()})
+    group, number, instant, previous = [*key, "_period"], F.col("_number"), F.col("_micros"), F.col("_previous")
+    part = crowd_parts(blocked, group, instant)
+    term = F.when(previous.isNull(), 0.0).otherwise(_term(number, instant, previous, half_life))
+    with_previous = with_neighbours(blocked, group, "_micros", part, "_micros", {"_previous": -1})
+    so_far = {"_terms": (F.sum, term), "_low": (F.min, number), "_high": (F.max, number)}
+    return running(with_previous, group, ["_micros"], part, so_far)
 
 
 def _across_blocks(local: DataFrame, key: Sequence[str], half_life: timedelta) -> DataFrame:
     """For each block, the extremes before it, and as ``_carried`` its opening term plus all earlier ones."""
-    in_series = Window.partitionBy(*key).orderBy("_block")
+    in_series = Window.partitionBy(*key).orderBy("_period")
     before = in_series.rowsBetween(Window.unboundedPreceding, -1)
     within_reach = in_series.rangeBetween(-_HALF_LIVES_TO_ZERO // _HALF_LIVES_PER_BLOCK, -1)
-    earlier = F.collect_list(F.struct("_block", (F.col("_opening") + F.col("_total")).alias("total")))
+    earlier = F.collect_list(F.struct("_period", (F.col("_opening") + F.col("_total")).alias("total")))
 
     def plus_decayed(carried: Column, block: Column) -> Column:
-        return carried + block["total"] * F.pow(0.5, (F.col("_block") - block["_block"]) * _HALF_LIVES_PER_BLOCK)
+        return carried + block["total"] * F.pow(0.5, (F.col("_period") - block["_period"]) * _HALF_LIVES_PER_BLOCK)
 
     return (
-        local.groupBy(*key, "_block")
+        local.groupBy(*key, "_period")
         .agg(
             F.min_by("_number", "_micros").alias("_first"),
             F.min("_micros").alias("_start"),
@@ -84,7 +85,7 @@ def _across_blocks(local: DataFrame, key: Sequence[str], half_life: timedelta) -
         .withColumn("_opening", _term(F.col("_first"), F.col("_start"), F.lag("_end").over(in_series), half_life))
         .select(
             *key,
-            "_block",
+            "_period",
             F.aggregate(earlier.over(within_reach), F.col("_opening"), plus_decayed).alias("_carried"),
             F.min("_low").over(before).alias("_earlier_low"),
             F.max("_high").over(before).alias("_earlier_high"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.functions.times import month_of, utc_date
-from martsmith.operators.joins import spread
+from martsmith.operators.skew import spread
 from martsmith.operators.upsert import upsert
 from martsmith.plans.countries.records import country_records
 from martsmith.session import persisted

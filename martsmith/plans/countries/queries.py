@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martsmith.operators.joins import spread
+from martsmith.operators.skew import spread
 from martsmith.plans.countries import load, reports
 from martsmith.plans.countries.records import ATTRIBUTES, COUNTRY_COLUMNS, country_records
 from martsmith.session import scratch_folder

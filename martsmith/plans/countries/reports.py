@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martsmith.functions.decimals import ratio
-from martsmith.functions.times import DAY, period_number
-from martsmith.operators.series import versions
+from martsmith.operators.series import day_blocks, versions
 from martsmith.operators.subtotals import rollup_level, with_grand_total
 from martsmith.operators.upsert import latest_per_key
 from martsmith.plans.countries.records import ATTRIBUTES
+from martsmith.session import materialize
 from martsmith.sources.feeds import RECORD_ORDER
 
 
 def change_history(records: DataFrame) -> DataFrame:
     """One row for each period in which a code's name, region and population stayed the same."""
-    observations = latest_per_key(records.where(F.col("cca3").isNotNull()), ["cca3", "fetched_at"], RECORD_ORDER)
-    day = period_number(F.col("fetched_at"), DAY)
-    return versions(observations, ["cca3"], "fetched_at", day, ATTRIBUTES).drop("row_count")
+    coded = records.where(F.col("cca3").isNotNull())
+    observations = materialize(latest_per_key(coded, ["cca3", "fetched_at"], RECORD_ORDER), "country-observations")
+    block = day_blocks(observations, ["cca3"], "fetched_at")
+    return versions(observations, ["cca3"], "fetched_at", block, ATTRIBUTES).drop("row_count")
 
 
 def population_rollup(records: DataFrame) -> DataFrame:

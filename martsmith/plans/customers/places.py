@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from martsmith.functions.text import folded, one_edit_patterns
 from martsmith.operators.graph import connected_components
-from martsmith.operators.joins import lookup, spread
+from martsmith.operators.joins import lookup
+from martsmith.operators.skew import spread
 from martsmith.plans.restaurant.sales import ADDRESS_COLUMNS, order_count
 from martsmith.session import materialize
 

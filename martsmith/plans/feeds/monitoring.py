@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martsmith.functions.times import utc_date
-from martsmith.operators.joins import spread
+from martsmith.operators.skew import spread
 from martsmith.sources import feeds
 
 

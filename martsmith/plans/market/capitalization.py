@@ -33,13 +33,8 @@ def cap_shares(rates: DataFrame) -> DataFrame:
     largest_first = [F.desc("market_cap"), "coin_id"]
     caps = in_ranges(closing, ["snapshot_date", *largest_first], "range")
     day_totals = caps.groupBy("snapshot_date").agg(F.sum("market_cap").alias("day_total"))
-    cumulated = running(
-        caps.withColumns({"cap_rank": F.lit(1), "cumulative": F.col("market_cap")}),
-        ["snapshot_date"],
-        largest_first,
-        F.col("range"),
-        {"cap_rank": F.sum, "cumulative": F.sum},
-    )
+    so_far = {"cap_rank": (F.sum, F.lit(1)), "cumulative": (F.sum, F.col("market_cap"))}
+    cumulated = running(caps, ["snapshot_date"], largest_first, F.col("range"), so_far)
     return lookup(cumulated, day_totals, "snapshot_date", "inner").select(
         "snapshot_date",
         "coin_id",

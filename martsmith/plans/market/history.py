@@ -1,7 +1,7 @@
 """Each coin's series of snapshots: on an hourly grid, and its gaps, bad ticks and names.
 
 Where a window runs over a whole coin, it runs over one row per hour or longer, which the calendar
-bounds. The snapshots themselves are only ever aggregated or cut into days.
+bounds. The snapshots themselves are only ever aggregated or cut into days or less.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from datetime import timedelta
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martsmith.functions.times import (
@@ -23,12 +23,7 @@ from martsmith.functions.times import (
     shifted,
     whole_minutes,
 )
-from martsmith.operators.series import versions, with_neighbours
-
-
-def snapshot_day() -> Column:
-    """The number of a snapshot's UTC day: the block by which a coin's series is cut."""
-    return period_number(F.col("snapshot_ts"), DAY)
+from martsmith.operators.series import day_blocks, versions, with_neighbours
 
 
 def hourly_candles(rates: DataFrame) -> DataFrame:
@@ -92,8 +87,9 @@ def price_spikes(rates: DataFrame, threshold_pct: Decimal) -> DataFrame:
     offsets = {"two_before": -2, "one_before": -1, "one_after": 1, "two_after": 2}
     prices = rates.select("coin_id", "snapshot_ts", "price")
     price, median = F.col("price"), F.col("local_median")
+    block = day_blocks(prices, ["coin_id"], "snapshot_ts")
     return (
-        with_neighbours(prices, ["coin_id"], "snapshot_ts", snapshot_day(), "price", offsets)
+        with_neighbours(prices, ["coin_id"], "snapshot_ts", block, "price", offsets)
         .where(F.col("two_before").isNotNull() & F.col("two_after").isNotNull())
         .select(*prices.columns, F.sort_array(F.array("price", *offsets))[2].alias("local_median"))
         .where((median > 0) & (F.abs(price - median) * 100 > median * F.lit(threshold_pct)))
@@ -103,5 +99,6 @@ def price_spikes(rates: DataFrame, threshold_pct: Decimal) -> DataFrame:
 
 def name_history(rates: DataFrame) -> DataFrame:
     """A coin dimension: one row for each period in which a coin kept its symbol and name."""
-    history = versions(rates, ["coin_id"], "snapshot_ts", snapshot_day(), ["symbol", "name"])
+    block = day_blocks(rates, ["coin_id"], "snapshot_ts")
+    history = versions(rates, ["coin_id"], "snapshot_ts", block, ["symbol", "name"])
     return history.withColumnRenamed("row_count", "snapshots")

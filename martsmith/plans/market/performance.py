@@ -9,8 +9,8 @@ from martsmith.functions.decimals import percent_of
 from martsmith.functions.times import HOUR, period_number, utc_date
 from martsmith.operators.joins import lookup
 from martsmith.operators.ranking import with_descending_rank
-from martsmith.operators.series import running
-from martsmith.plans.market.history import snapshot_day
+from martsmith.operators.series import day_blocks, running, with_neighbours
+from martsmith.operators.skew import crowd_parts
 from martsmith.session import materialize
 
 _UNITS_PER_PRICE = 10**8
@@ -27,15 +27,16 @@ def _log_return(price: Column, earlier: Column) -> Column:
 
 def daily_performance(rates: DataFrame) -> DataFrame:
     """Each coin's close, return, realized volatility and rank among the gainers, per UTC day."""
-    in_day = Window.partitionBy("coin_id", "snapshot_date").orderBy("snapshot_ts")
+    coin_day = ["coin_id", "snapshot_date"]
+    prices = _positive_prices(rates).withColumn("snapshot_date", utc_date(F.col("snapshot_ts")))
+    part = crowd_parts(prices, coin_day, F.unix_micros("snapshot_ts"))
     by_day = Window.partitionBy("coin_id").orderBy("snapshot_date")
     follows_a_close = F.date_diff("snapshot_date", F.lag("snapshot_date").over(by_day)) == 1
     previous_close = F.col("previous_close")
     days = (
-        _positive_prices(rates)
-        .withColumn("snapshot_date", utc_date(F.col("snapshot_ts")))
-        .withColumn("step", _log_return(F.col("price"), F.lag("price").over(in_day)))
-        .groupBy("coin_id", "snapshot_date")
+        with_neighbours(prices, coin_day, "snapshot_ts", part, "price", {"previous_price": -1})
+        .withColumn("step", _log_return(F.col("price"), F.col("previous_price")))
+        .groupBy(*coin_day)
         .agg(F.max_by("price", "snapshot_ts").alias("close_price"), F.sqrt(F.sum(F.pow("step", 2))).alias("volatility"))
         .withColumn("previous_close", F.when(follows_a_close, F.lag("close_price").over(by_day)))
         .withColumn("return_pct", percent_of(F.col("close_price") - previous_close, previous_close))
@@ -52,9 +53,8 @@ def max_drawdowns(rates: DataFrame) -> DataFrame:
     """Each coin's deepest fall from an earlier peak, and when the price regained that peak."""
     prices = _positive_prices(rates)
     price, peak, time = F.col("price"), F.col("peak_price"), F.col("snapshot_ts")
-    with_peaks = running(
-        prices.withColumn("peak_price", price), ["coin_id"], ["snapshot_ts"], snapshot_day(), {"peak_price": F.max}
-    )
+    block = day_blocks(prices, ["coin_id"], "snapshot_ts")
+    with_peaks = running(prices, ["coin_id"], ["snapshot_ts"], block, {"peak_price": (F.max, price)})
     fall = F.struct(
         percent_of(peak - price, peak).cast("decimal(10,4)").alias("drawdown_pct"),
         (-F.unix_micros(time)).alias("earliness"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martsmith.functions.decimals import is_number, is_positive_number, parse_decimal
 from martsmith.functions.times import MINUTE, floor_instant
-from martsmith.operators.joins import spread
+from martsmith.operators.skew import spread
 from martsmith.sources import feeds
 from martsmith.sources.schemas import COIN_RATES
 

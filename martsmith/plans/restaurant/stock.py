@@ -89,7 +89,7 @@ def run_out_times(lines: DataFrame, kitchen: Kitchen, inventory: DataFrame) -> D
     )
     minute = wall_clock_period(F.col("created_at"), MINUTE)
     run_outs = (
-        running(moments, ["ing_id", "day"], ["created_at"], minute, {"used": F.sum})
+        running(moments, ["ing_id", "day"], ["created_at"], minute, {"used": (F.sum, F.col("used"))})
         .where(F.col("used") > F.col("morning_weight"))
         .groupBy("ing_id")
         .agg(F.min("created_at").alias("run_out_at"))

@@ -105,6 +105,10 @@ class Table:
         dates = rows.select(self.partitioning.date.alias("date")).distinct()
         return {row[0] or NULL_PARTITION for row in dates.select(F.col("date").cast("string")).collect()}
 
+    def has_taken(self, batch: Batch | None) -> bool:
+        """Whether ``batch`` is already part of the table."""
+        return self._latest().includes(batch)
+
     def replace(self, rows: DataFrame) -> Table:
         """Make ``rows`` the whole table."""
         self._publish(self._blank(), self._write(rows))
@@ -141,8 +145,7 @@ class Table:
         def combined(stored: DataFrame) -> DataFrame:
             return combine(stored, updates)
 
-        commit = self._latest()
-        if partitions is None and self.partitioning and commit.folders and not commit.includes(batch):
+        if partitions is None and self.partitioning and self.partitions() and not self.has_taken(batch):
             with persisted(updates):
                 self.rewrite(combined, self.partitions_of(updates), batch)
         else:

@@ -114,10 +114,14 @@ def follow_price_alerts(
 ) -> StreamingQuery:
     """Append an alert whenever a coin has moved by the threshold since its last alert or first price.
 
-    Batches must follow the order of the snapshots; within a batch, rows may come in any order.
+    Batches must follow the order of the snapshots; within a batch, rows may come in any order. A rate
+    from before its coin's anchor stops the stream, since alerts that were raised cannot be taken back.
     """
 
     def alert_batch(ticks: DataFrame, batch: Batch) -> None:
+        # The anchors move last, so a batch repeated after a stop is either done or starts from the same ones.
+        if tables.anchors.has_taken(batch):
+            return
         anchors = tables.anchors.read().toDF("series", "time", "value", "move_no")
         moves = anchor_moves(ticks.toDF("series", "time", "value"), anchors, Decimal(threshold_pct) / 100).select(
             F.col("series").alias("coin_id"),
@@ -128,7 +132,6 @@ def follow_price_alerts(
             F.col("from_value").alias("anchor_price"),
             F.when(F.col("value") > F.col("from_value"), "up").otherwise("down").alias("direction"),
         )
-        # The anchors move last, so that a batch repeated after a stop starts from the same ones.
         with persisted(moves):
             tables.alerts.append(moves.where(F.col("anchor_ts").isNotNull()), batch)
             tables.anchors.merge(moves, partial(upsert, key=["coin_id"], order_by=["alert_no"]), batch=batch)

@@ -14,11 +14,11 @@ TICK_COLUMNS = "series string, time timestamp, value decimal(20,8)"
 START = utc("2025-07-01")
 
 
-def wandering(name: str, length: int, steps: list[int]) -> list[tuple]:
+def wandering(name: str, length: int, steps: list[int], pause: timedelta = timedelta(minutes=11)) -> list[tuple]:
     draw, value, ticks = random.Random(name), 100, []
     for place in range(1, length + 1):
         value = max(1, value + draw.choice(steps))
-        ticks.append((name, START + timedelta(minutes=11 * place), Decimal(value)))
+        ticks.append((name, START + pause * place, Decimal(value)))
     return ticks
 
 
@@ -31,9 +31,12 @@ def moves_of(ticks: list[tuple], anchor: tuple | None) -> list[tuple]:
     return moves
 
 
-@pytest.mark.parametrize("block_rows", [3, 40, 10_000])
-def test_moves_do_not_depend_on_how_a_series_is_cut(spark, block_rows):
+@pytest.mark.parametrize(("block_rows", "is_large"), [(3, False), (40, False), (40, True), (10_000, False)])
+def test_moves_do_not_depend_on_how_a_series_is_cut(request, spark, block_rows, is_large):
+    if is_large:
+        request.getfixturevalue("without_broadcast")
     series = {
+        "burst": wandering("burst", 300, [-2, 0, 2], timedelta(microseconds=1)),
         "lively": wandering("lively", 500, [-5, -2, 0, 2, 5]),
         "calm": wandering("calm", 500, [-1, 0, 0, 0, 1]),
         "rising": wandering("rising", 200, [1]),
@@ -49,3 +52,9 @@ def test_moves_do_not_depend_on_how_a_series_is_cut(spark, block_rows):
     )
     expected = [move for name, ticks in series.items() for move in moves_of(ticks, anchors.get(name))]
     assert values(moves, "series", "time", "value", "move_no", "from_time", "from_value") == in_order(expected)
+
+
+def test_a_tick_from_before_the_anchor_is_refused(spark):
+    anchors = frame(spark, f"{TICK_COLUMNS}, move_no int", [("a", START, Decimal(100), 3)])
+    with pytest.raises(ValueError, match="not later than their anchor"):
+        anchor_moves(frame(spark, TICK_COLUMNS, [("a", START - timedelta(days=1), Decimal(1))]), anchors, SHARE)

@@ -8,7 +8,7 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from martsmith.functions.times import DAY, HOUR, period_number
+from martsmith.functions.times import DAY, HOUR
 from martsmith.operators import series
 from martsmith.operators.smoothing import with_smoothed
 from tests.rows import frame, in_order, utc, values
@@ -23,47 +23,62 @@ def random_series(length: int) -> list[tuple]:
 
 
 SERIES = {f"of {length}": random_series(length) for length in (1, 2, 5, 40, 400)}
+SERIES["in bursts"] = [
+    (utc("2025-07-05") + timedelta(days=place // 100, microseconds=place % 100), value)
+    for place, (_, value) in enumerate(random_series(300))
+]
 
 
-@pytest.fixture(scope="module")
-def ticks(spark):
+@pytest.fixture(params=["small", "too large for one task"])
+def ticks(request, spark):
+    if request.param != "small":
+        request.getfixturevalue("without_broadcast")
     rows = [(key, *tick) for key, own in SERIES.items() for tick in own]
     random.Random(0).shuffle(rows)
     return frame(spark, "key string, time timestamp, value decimal(20,8)", rows)
 
 
-def day():
-    return period_number(F.col("time"), DAY)
+@pytest.fixture
+def block(ticks):
+    return series.day_blocks(ticks, ["key"], "time")
 
 
-def test_running_aggregates_carry_over_from_block_to_block(ticks):
-    both = ticks.withColumn("high", F.col("value"))
+def test_a_crowded_day_is_cut_into_even_parts_and_other_days_stay_whole(spark, without_broadcast):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 500)
+    rows = spark.range(30_000).select(key.alias("key"), F.timestamp_micros(F.col("id") * F.col("id")).alias("time"))
+    sizes = values(rows.groupBy("key", series.day_blocks(rows, ["key"], "time")).count(), "key", "count")
+    assert max(size for _, size in sizes) < 30_000 / 64
+    assert [key for key, _ in sizes if key >= 0] == list(range(500))
+
+
+def test_running_aggregates_carry_over_from_block_to_block(ticks, block):
+    both = {"value": (F.sum, F.col("value")), "high": (F.max, F.col("value"))}
     expected = [
         (key, time, sum(value for _, value in own[:count]), max(value for _, value in own[:count]))
         for key, own in SERIES.items()
         for count, (time, _) in enumerate(own, start=1)
     ]
-    assert values(series.running(both, ["key"], ["time"], day(), {"value": F.sum, "high": F.max})) == in_order(expected)
+    assert values(series.running(ticks, ["key"], ["time"], block, both)) == in_order(expected)
 
 
-def test_neighbours_are_found_across_blocks(ticks):
+def test_neighbours_are_found_across_blocks(ticks, block):
     offsets = {"two_before": -2, "one_before": -1, "two_after": 2}
     expected = [
         (key, *tick, *(own[place + step][1] if 0 <= place + step < len(own) else None for step in offsets.values()))
         for key, own in SERIES.items()
         for place, tick in enumerate(own)
     ]
-    assert values(series.with_neighbours(ticks, ["key"], "time", day(), "value", offsets)) == in_order(expected)
+    assert values(series.with_neighbours(ticks, ["key"], "time", block, "value", offsets)) == in_order(expected)
 
 
-def test_a_version_runs_on_across_blocks_and_null_equals_null(ticks):
+def test_a_version_runs_on_across_blocks_and_null_equals_null(ticks, block):
     expected = []
     for key, own in SERIES.items():
         runs = [(value, list(run)) for value, run in groupby(own, lambda tick: None if tick[1] == 1 else tick[1])]
         starts = [run[0][0] for _, run in runs] + [None]
         expected += [(key, n + 1, value, starts[n], starts[n + 1], len(run)) for n, (value, run) in enumerate(runs)]
     with_nulls = ticks.withColumn("value", F.nullif("value", F.lit(1)))
-    assert values(series.versions(with_nulls, ["key"], "time", day(), ["value"])) == in_order(expected)
+    assert values(series.versions(with_nulls, ["key"], "time", block, ["value"])) == in_order(expected)
 
 
 def test_trailing_statistics_include_both_ends_of_the_span(ticks):

@@ -10,7 +10,7 @@ import pytest
 
 from martsmith.plans.restaurant import queries
 from tests.odd_rows import ORDER_LINES
-from tests.rows import Line, values, wall, write_tables
+from tests.rows import Line, values, wall, write_file
 
 PRICE = Decimal("1.37")
 
@@ -32,8 +32,12 @@ def lines():
 
 @pytest.fixture(scope="module")
 def data(tmp_path_factory, lines):
-    menu = [("a", "A", "Dish", "Pizza", "one", PRICE)]
-    return write_tables(tmp_path_factory.mktemp("estimates"), order_lines=lines, menu_items=menu)
+    """The lines in several files, so that the sketches of several tasks must be merged."""
+    folder = tmp_path_factory.mktemp("estimates")
+    write_file(folder / "menu_items.parquet", "menu_items", [("a", "A", "Dish", "Pizza", "one", PRICE)])
+    for part in range(4):
+        write_file(folder / "order_lines.parquet" / f"{part}.parquet", "order_lines", lines[part::4])
+    return str(folder)
 
 
 def test_distinct_counts_are_within_five_percent_for_every_period(spark, data, lines):

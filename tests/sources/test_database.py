@@ -3,6 +3,8 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from martsmith.sources.database import DatabaseTable, configured_database, in_process_database, required_database
@@ -43,6 +45,19 @@ def test_the_database_refuses_a_key_twice(spark, table):
     assert values(table.read()) == []
 
 
+def test_rows_that_were_committed_before_a_failure_are_not_sent_again(spark, table, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def commit_some_and_fail(_, *destination):
+        monkeypatch.undo()
+        write(frame(spark, "id bigint", [ROWS[0][:1]]).write, *destination)
+        raise PySparkException("lost on purpose")
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", commit_some_and_fail)
+    table.append_missing(frame(spark, COLUMNS, ROWS))
+    assert values(table.read()) == ROWS
+
+
 def test_address_and_credentials_come_from_the_settings_and_are_never_shown(spark, settings):
     with pytest.raises(RuntimeError, match="spark.martsmith.database.url"):
         required_database(spark)

@@ -7,6 +7,7 @@ import pytest
 from martsmith.catalog import QUERIES
 from martsmith.cli import main
 from martsmith.sources.database import in_process_database
+from tests.odd_rows import COIN_RATES
 from tests.rows import coin, response, wall, write_file, write_tables
 
 
@@ -42,6 +43,14 @@ def test_rates_are_loaded_repaired_and_queried(run, tmp_path, warehouse):
     assert "coin_rates/data/write_id=" in run("unused-folders", warehouse=warehouse)
 
 
+def test_rates_are_imported_countries_merged_and_users_seeded(run, odd_folder, warehouse):
+    run("import-rates", landing=f"{odd_folder}/coin_rates.parquet", warehouse=warehouse)
+    run("upsert-countries", landing=f"{odd_folder}/country_responses.parquet", warehouse=warehouse)
+    run("seed-users", warehouse=warehouse)
+    counts = ", ".join(f"(SELECT count(*) FROM {name})" for name in ("coin_rates", "countries", "app_users"))
+    assert f"{len(COIN_RATES)} 4 100" in run("sql", warehouse=warehouse, statement=f"SELECT concat_ws(' ', {counts})")
+
+
 def test_orders_are_built_refreshed_and_exported(spark, run, tmp_path, warehouse, settings):
     data = write_tables(tmp_path / "data", orders=[(1, 1, "O", 5.0, wall("1999-01-01"))], lineitem=[(1, 1, 1, 1, 5, 0)])
     assert "fact_date_valid" in run("build-order-marts", data=data, warehouse=warehouse)
