@@ -1,5 +1,6 @@
 """Loads and running figures that follow a landing folder with Structured Streaming.
 
-No row may be dropped as late, so no watermark could ever clear Spark's state store. The state is
-kept in stored tables instead, where a batch reads and rewrites only the dates that it touches.
+No row may be dropped as late, so no watermark could ever clear Spark's state store. It therefore holds
+only the hourly sales, which the menu and the calendar bound. All other state is kept in stored tables,
+where a batch reads and rewrites only the dates that it touches.
 """

@@ -27,12 +27,14 @@ class Progress(NamedTuple):
         return cls(f"{table.path}/progress", interval)
 
 
-def for_each_batch(rows: DataFrame, apply: Callable[[DataFrame, Batch], None], progress: Progress) -> StreamingQuery:
+def for_each_batch(
+    rows: DataFrame, apply: Callable[[DataFrame, Batch], None], progress: Progress, output_mode: str = "append"
+) -> StreamingQuery:
     """Start a stream that calls ``apply`` with each micro-batch and its identity.
 
-    After a stop Spark repeats the last batch under the same identity. A table commits the identity
-    with the rows and skips the repeat, so every row counts exactly once. A stream that has lost its
-    progress gets a new identity, which such a table refuses rather than count all rows again.
+    After a stop Spark repeats the last batch under the same identity. A table that adds batches up
+    commits the identity with the rows and skips the repeat, so every row counts exactly once. A stream
+    that has lost its progress gets a new identity, which such a table refuses rather than count again.
     """
 
     def apply_with_identity(batch_rows: DataFrame, number: int) -> None:
@@ -42,6 +44,7 @@ def for_each_batch(rows: DataFrame, apply: Callable[[DataFrame, Batch], None], p
     trigger = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}
     return (
         rows.writeStream.foreachBatch(apply_with_identity)
+        .outputMode(output_mode)
         .option("checkpointLocation", progress.folder)
         .trigger(**trigger)
         .start()

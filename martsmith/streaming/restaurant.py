@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martsmith.functions.times import hour_of, month_of, wall_clock_period, week_of
-from martsmith.operators.upsert import add_up
+from martsmith.operators.upsert import add_up, upsert
 from martsmith.plans.restaurant.ingredients import Kitchen, ordered_weights
 from martsmith.plans.restaurant.sales import total_items, total_sales, with_prices
 from martsmith.plans.restaurant.staff import Workforce, daily_totals, entries, per_hour
@@ -42,16 +42,17 @@ def hourly_sales_table(spark: SparkSession, folder: str) -> Table:
 
 def follow_hourly_sales(lines: DataFrame, menu: DataFrame, totals: Table, progress: Progress) -> StreamingQuery:
     """Add arriving lines to the hour in which they were rung, however late they come."""
-    key = ["hour_start", "item_cat"]
+    per_hour_and_category = (
+        with_prices(lines, menu, "item_cat")
+        .groupBy(hour_of(F.col("created_at")).alias("hour_start"), "item_cat")
+        .agg(F.count("*").alias("line_count"), total_items(), total_sales())
+    )
 
-    def add_batch(priced: DataFrame, batch: Batch) -> None:
-        added = priced.groupBy(*key).agg(F.count("*").alias("line_count"), total_items(), total_sales())
-        totals.merge(added, partial(add_up, key=key), batch=batch)
+    def store(changed: DataFrame, _: Batch) -> None:
+        totals.merge(changed, partial(upsert, key=["hour_start", "item_cat"]))
 
     totals.create_if_missing()
-    hour_start = hour_of(F.col("created_at")).alias("hour_start")
-    priced_lines = with_prices(lines, menu, "item_cat").select(hour_start, "item_cat", "quantity", "item_price")
-    return for_each_batch(priced_lines, add_batch, progress)
+    return for_each_batch(per_hour_and_category, store, progress, "update")
 
 
 def stock_table(spark: SparkSession, folder: str) -> Table:

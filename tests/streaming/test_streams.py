@@ -81,7 +81,7 @@ def test_a_late_line_joins_two_visits_across_the_end_of_a_week(spark, tmp_path):
     assert visits == [(wall("2025-01-12 23:40"), wall("2025-01-13 00:40"), 3)]
 
 
-def test_a_running_stream_keeps_up_and_one_without_its_progress_is_refused(spark, tmp_path, warehouse):
+def test_a_running_stream_keeps_up_and_starts_over_without_doubles(spark, tmp_path, warehouse):
     landing, totals = tmp_path / "landing", restaurant.hourly_sales_table(spark, warehouse)
     landing.mkdir()
     lines, menu = stream_landing(spark, str(landing), "order_lines"), frame(spark, "menu_items", [])
@@ -93,6 +93,15 @@ def test_a_running_stream_keeps_up_and_one_without_its_progress_is_refused(spark
         assert values(totals.read(), "line_count") == [(count,)]
     running.stop()
 
-    with pytest.raises(Exception, match="empty it before"):
-        restaurant.follow_hourly_sales(lines, menu, totals, Progress(str(tmp_path / "other"))).awaitTermination()
+    restaurant.follow_hourly_sales(lines, menu, totals, Progress(str(tmp_path / "other"))).awaitTermination()
     assert values(totals.read(), "line_count") == [(2,)]
+
+
+def test_a_table_that_adds_batches_up_refuses_a_stream_without_its_progress(spark, tmp_path, warehouse):
+    landing, visits = tmp_path / "landing", restaurant.visit_table(spark, warehouse)
+    land(landing, "order_lines", 0, [Line(1, "o", wall("2025-01-06"), cust_id=1)])
+    lines, menu = stream_landing(spark, str(landing), "order_lines"), frame(spark, "menu_items", [])
+    restaurant.follow_visits(lines, menu, visits, Progress.beside(visits)).awaitTermination()
+    with pytest.raises(Exception, match="empty it before"):
+        restaurant.follow_visits(lines, menu, visits, Progress(str(tmp_path / "other"))).awaitTermination()
+    assert values(visits.read(), "line_count") == [(1,)]
