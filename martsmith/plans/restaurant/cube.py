@@ -1,12 +1,14 @@
 """Exact sales figures for every filter of the dashboard.
 
-A cube of distinct counts would shuffle each order sixteen times. But nearly every order is uniform:
-it has one month, city and delivery mode, so that it can simply be added up along those. Only the ids
-of the other orders go through the cube.
+A cube of distinct counts would shuffle each order sixteen times. But nearly every order lies in only
+a few cells. Each of those can tell, from the ones before it, in which of the sixteen groupings it is
+the order's first, and such marks simply add up. Only the ids of wider orders go through the cube.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,47 +17,56 @@ from martsmith.operators.joins import lookup
 from martsmith.operators.subtotals import with_grand_total
 from martsmith.plans.restaurant.sales import MONEY, total_items, total_sales, with_prices
 
-DIMENSIONS = ("sales_month", "item_cat", "delivery_city", "delivery")
+# The dimensions, and the bit that each sets in the number of a grouping that rolls it up.
+DIMENSIONS = {"sales_month": 8, "item_cat": 4, "delivery_city": 2, "delivery": 1}
+
+_GROUPINGS = range(2 ** len(DIMENSIONS))
+_FEW_CELLS = 6
 
 
 def dashboard_cube(lines: DataFrame, menu: DataFrame, addresses: DataFrame) -> DataFrame:
     """Orders, sales and items for every subset of the dimensions; the bits of ``rolled_up`` mark the others."""
-    is_uniform = F.col("is_uniform")
-    mixed_order = F.when(~is_uniform, F.col("order_id")).alias("mixed_order")
-    uniform_orders = F.when(F.grouping("item_cat") == 1, F.sum("first_cells")).otherwise(F.sum("cells"))
-    order_count = (uniform_orders + F.count_distinct("mixed_order")).alias("order_count")
+    is_first = F.col("wide_order").isNull() & (F.bit_get("repeats", F.grouping_id().cast("int")) == 0)
+    order_count = F.sum(F.when(is_first, F.col("cells")).otherwise(0)) + F.count_distinct("wide_order")
+    sums = F.sum("total_sales").cast(MONEY).alias("total_sales"), F.sum("total_items").alias("total_items")
     cube = (
-        _order_cells(lines, menu, addresses)
-        .groupBy(*DIMENSIONS, mixed_order)
-        .agg(
-            F.count_if(is_uniform).alias("cells"),
-            F.count_if(is_uniform & F.col("is_first")).alias("first_cells"),
-            *_sums(),
-        )
+        _marked(_order_cells(lines, menu, addresses))
+        .groupBy(*DIMENSIONS, "repeats", "wide_order")
+        .agg(F.count("*").alias("cells"), *sums)
         .cube(*DIMENSIONS)
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), order_count, *_sums())
+        .agg(F.grouping_id().cast("int").alias("rolled_up"), order_count.alias("order_count"), *sums)
         .select("rolled_up", *DIMENSIONS, "order_count", "total_sales", "total_items")
     )
-    return with_grand_total(cube, ["rolled_up", *DIMENSIONS], {"rolled_up": 2 ** len(DIMENSIONS) - 1, "order_count": 0})
+    return with_grand_total(cube, ["rolled_up", *DIMENSIONS], {"rolled_up": _GROUPINGS[-1], "order_count": 0})
 
 
 def _order_cells(lines: DataFrame, menu: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Each order's figures in each finest cell, whether the order ``is_uniform``, and which cell ``is_first``."""
-    cities = addresses.select("add_id", "delivery_city")
-    located = lookup(lines.drop("row_id", "cust_id"), cities, "add_id")
-    setting = ("sales_month", "delivery_city", "delivery")
-    # However many lines an order has, this window holds no more rows than the cube has cells.
-    in_order = Window.partitionBy("order_id").orderBy(*setting, "item_cat")
-    whole_order = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    is_uniform = F.first(F.struct(*setting)).over(whole_order) == F.last(F.struct(*setting)).over(whole_order)
+    """Each order's figures for each combination of all four dimensions."""
+    located = lookup(lines.drop("row_id", "cust_id"), addresses.select("add_id", "delivery_city"), "add_id")
     return (
         with_prices(located, menu, "item_cat")
         .withColumn("sales_month", month_of(F.col("created_at")))
         .groupBy("order_id", *DIMENSIONS)
         .agg(total_sales(), total_items())
-        .withColumns({"is_uniform": is_uniform, "is_first": F.row_number().over(in_order) == 1})
     )
 
 
-def _sums() -> list[Column]:
-    return [F.sum("total_sales").cast(MONEY).alias("total_sales"), F.sum("total_items").alias("total_items")]
+def _marked(cells: DataFrame) -> DataFrame:
+    """Add the id of a ``wide_order``, and for the cells of the others ``repeats``.
+
+    That has one bit for each grouping, which is set if an earlier cell of the order falls into the same row.
+    """
+    # However many lines an order has, this window holds no more rows than the cube has cells.
+    in_order = Window.partitionBy("order_id").orderBy(*DIMENSIONS)
+    cell_count = F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    earlier = {f"earlier_{back}": F.lag(F.struct(*DIMENSIONS), back).over(in_order) for back in range(1, _FEW_CELLS)}
+    repeats = reduce(lambda one, other: one.bitwiseOR(other), (_shared_groupings(F.col(name)) for name in earlier))
+    wide_order = F.when(cell_count > _FEW_CELLS, F.col("order_id"))
+    return cells.withColumns(earlier | {"wide_order": wide_order}).withColumn("repeats", repeats)
+
+
+def _shared_groupings(other: Column) -> Column:
+    """One bit for each grouping that rolls up every dimension in which a row differs from another cell."""
+    differing = sum(F.when(F.col(name).eqNullSafe(other[name]), 0).otherwise(bit) for name, bit in DIMENSIONS.items())
+    hiding = [sum(1 << grouping for grouping in _GROUPINGS if bits & grouping == bits) for bits in _GROUPINGS]
+    return F.when(other.isNull(), 0).otherwise(F.get(F.lit(hiding), differing))

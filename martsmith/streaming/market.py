@@ -54,29 +54,35 @@ def follow_sliding_stats(rates: DataFrame, windows: Table, progress: Progress) -
     """Keep each coin's statistics over the 24 hours from every full hour. Late rows join their windows."""
 
     def add_batch(prices: DataFrame, batch: Batch) -> None:
-        price, time = F.col("price"), F.col("snapshot_ts")
-        single_rows = prices.select(
-            "coin_id",
-            floor_instant(time, HOUR).alias("window_start"),
-            F.lit(1).alias("snapshots"),
-            time.alias("last_ts"),
-            *(price.alias(name) for name in ("min_price", "max_price", "last_price", "price_sum")),
-        )
-        # An hour is summed once and then copied to its 24 windows, rather than each of its rows. With a
-        # coin's week in one task, most of the copies are added up again before the next shuffle.
-        hour = period_number(F.col("window_start"), HOUR)
-        in_windows = (
-            _window_totals(single_rows)
-            .repartition("coin_id", period_number(F.col("window_start"), 7 * DAY))
-            .withColumn("first_hour", F.explode(F.sequence(hour - (WINDOW_HOURS - 1), hour)))
-            .withColumn("window_start", period_start(F.col("first_hour"), HOUR))
-        )
-        windows.merge(_window_totals(in_windows), _add_windows, batch=batch)
+        time = F.col("snapshot_ts")
+        outer_windows = F.explode(F.array(shifted(time, -(WINDOW_HOURS - 1) * HOUR), time))
+        days = windows.partitions_of(prices.select(outer_windows.alias("window_start")))
+        windows.merge(_hours_in_windows(prices), _add_windows, days, batch)
 
     windows.create_if_missing()
     return for_each_batch(rates.select("coin_id", "snapshot_ts", "price"), add_batch, progress)
 
 
+def _hours_in_windows(prices: DataFrame) -> DataFrame:
+    """The totals of each coin and hour, once for every window that holds the hour."""
+    single_rows = prices.select(
+        "coin_id",
+        floor_instant(F.col("snapshot_ts"), HOUR).alias("window_start"),
+        F.lit(1).alias("snapshots"),
+        F.col("snapshot_ts").alias("last_ts"),
+        *(F.col("price").alias(name) for name in ("min_price", "max_price", "last_price", "price_sum")),
+    )
+    hour = period_number(F.col("window_start"), HOUR)
+    # With a coin's week in one task, most of the copies are added up again before the next shuffle.
+    return (
+        _window_totals(single_rows)
+        .repartition("coin_id", period_number(F.col("window_start"), 7 * DAY))
+        .withColumn("first_hour", F.explode(F.sequence(hour - (WINDOW_HOURS - 1), hour)))
+        .withColumn("window_start", period_start(F.col("first_hour"), HOUR))
+        .drop("first_hour")
+    )
+
+
 def _add_windows(stored: DataFrame, added: DataFrame) -> DataFrame:
     return _window_totals(stored.unionByName(added))
 

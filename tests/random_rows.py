@@ -41,7 +41,8 @@ def _wholesale(draw: Random) -> dict[str, list]:
 
 def _restaurant(draw: Random) -> dict[str, list]:
     lines = []
-    for order in range(500):
+    # A few order ids are used again and again, at other times and addresses.
+    for order in [*range(440), *draw.choices(range(12), k=60)]:
         time = _later(draw, wall(draw.choice(["2024-12-29", "2025-01-30", "2025-03-08"])), 15, 250)
         setting = [draw.choice([None, 0, 0, draw.randrange(120), draw.randrange(120)]), True, draw.randrange(90)]
         for _ in range(draw.randint(1, 4)):
