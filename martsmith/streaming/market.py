@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martsmith.functions.decimals import ratio
-from martsmith.functions.times import DAY, HOUR, floor_instant, month_of, period_number, period_start, utc_date
+from martsmith.functions.times import DAY, HOUR, floor_instant, month_of, period_number, period_start, shifted, utc_date
 from martsmith.operators.anchors import anchor_moves
 from martsmith.operators.upsert import upsert
 from martsmith.plans.market.load import upsert_rates
