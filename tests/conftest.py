@@ -20,8 +20,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A session that retries a failed task, in a zone with daylight saving and a half-hour offset."""
     for_tests = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.default.parallelism": "3",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # Without checksum files, the many tiny writes make half as many files.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.log.level": "OFF",
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.session.timeZone": "America/St_Johns",
