@@ -12,11 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.operators.joins import lookup
-from martsmith.session import materialize
+from martsmith.session import materialize, materialize_result
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges of two columns: each ``node`` linked to another, and one member that names its ``component``."""
+    return materialize_result(edges.sparkSession, lambda: _contracted(edges), "components")
+
+
+def _contracted(edges: DataFrame) -> DataFrame:
     edges = _simple(edges.toDF("one", "other"))
     steps = []
     while not edges.isEmpty():
@@ -26,9 +30,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = _simple(_renamed(_renamed(edges, "one", groups), "other", groups))
 
     components = steps.pop() if steps else edges.toDF("node", "component")
-    for groups in reversed(steps):
+    for groups in reversed(steps[1:]):
         components = materialize(_renamed(groups, "component", components), "components")
-    return components
+    return _renamed(steps[0], "component", components) if steps else components
 
 
 def _simple(edges: DataFrame) -> DataFrame:

@@ -7,7 +7,10 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
+from functools import cache
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -19,7 +22,11 @@ from martsmith.sources import files
 
 Result = TypeVar("Result")
 
+# Of a key that a JSON object has twice, the last value counts. Otherwise Spark takes the body for malformed.
+FEED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 SETTINGS = {
+    **FEED_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -31,34 +38,50 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. No result depends on them, only speed."""
+    """A session with the recommended settings. All but the ``FEED_SETTINGS`` affect only speed."""
     builder = SparkSession.builder.appName("martsmith").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def is_single_process(spark: SparkSession) -> bool:
-    """Whether Spark runs in local mode, with all tasks in one process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+def prepared(spark: SparkSession) -> SparkSession:
+    """Give a session that was built elsewhere the settings that the JSON feeds need."""
+    for key, value in FEED_SETTINGS.items():
+        spark.conf.set(key, value)
+    return spark
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    """Make a new folder under ``spark.checkpoint.dir`` that lasts until its scope, or else the application, ends."""
     folder = f"{_shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
+    remove = files.make_temporary_folder(spark, folder)
+    if scope := _scope.get():
+        scope.callback(remove)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that are made inside the block when it ends."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not context.master.startswith("local"):
+    if not root and not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="martsmith-"))
-    return context.getCheckpointDir()
+    return root or _root_on_this_machine()
+
+
+@cache
+def _root_on_this_machine() -> str:
+    return Path(tempfile.mkdtemp(prefix="martsmith-")).as_uri()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -67,10 +90,19 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint, it
     also gives later joins the true size of the rows and lets later scans skip columns.
     """
-    spark = rows.sparkSession
+    return _stored_in(scratch_folder(rows.sparkSession, label), rows)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materialize what ``compute`` returns, and release the scratch space that it needed on the way."""
     folder = scratch_folder(spark, label)
+    with scratch_scope():
+        return _stored_in(folder, compute())
+
+
+def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder, "append")
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
@@ -94,7 +126,7 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark jobs at once, so that a small one need not wait for a large one."""
     with ThreadPoolExecutor() as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in started]
 
 

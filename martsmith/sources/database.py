@@ -6,7 +6,6 @@ import logging
 from collections.abc import Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
-from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
-from martsmith.session import is_single_process, no_rows, scratch_folder
+from martsmith.session import no_rows
 
 SETTINGS_PREFIX = "spark.martsmith.database"
 
@@ -55,18 +54,6 @@ def required_database(spark: SparkSession) -> Database:
     raise RuntimeError(f"Set {SETTINGS_PREFIX}.url to the JDBC address of the database.")
 
 
-def in_process_database(spark: SparkSession) -> Database:
-    """A new, empty Derby database in scratch space, for trying an export where there is no real one.
-
-    It runs inside Spark's own process and opens no port, so the executors of a cluster cannot see it.
-    """
-    if not is_single_process(spark):
-        raise RuntimeError(f"On a cluster, set {SETTINGS_PREFIX}.url to a database that all executors can reach.")
-    folder = urlparse(scratch_folder(spark, "database")).path
-    spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
-    return Database(f"jdbc:derby:{folder}/tables;create=true", max_connections=4)
-
-
 class DatabaseTable:
     """A database table with a whole-number primary key, by which reads and writes are divided.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -19,6 +20,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The last path component of everything that matches a glob pattern, in order."""
     file_system, location = _locate(spark, pattern)
@@ -49,10 +56,16 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Make a new folder that is removed again when the application ends."""
+def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Make a new folder that is removed again when the application ends, or earlier by the function returned."""
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+
+    def remove() -> None:
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+    return remove

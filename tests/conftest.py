@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from martsmith.session import build_session
 from tests.odd_rows import ODD_TABLES
-from tests.random_rows import random_tables
+from tests.random_rows import random_tables, skewed_tables
 from tests.rows import write_tables
 
 
@@ -29,6 +29,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session("local[*,2]", for_tests)
@@ -52,6 +53,12 @@ def random_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("random"), **random_tables(seed=0))
 
 
+@pytest.fixture(scope="session")
+def skewed_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder of random rows, a third of which share one key."""
+    return write_tables(tmp_path_factory.mktemp("skewed"), **skewed_tables(seed=1))
+
+
 @pytest.fixture(scope="session")
 def empty_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A data folder in which no table has a row."""
@@ -66,16 +73,19 @@ def warehouse(tmp_path: Path) -> str:
 
 @pytest.fixture
 def settings(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
-    """Changes a session setting from its default until the test ends."""
-    changed = []
+    """Changes a session setting until the test ends."""
+    earlier = {}
 
     def change(key: str, value: str) -> None:
-        changed.append(key)
+        earlier.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, value)
 
     yield change
-    for key in changed:
-        spark.conf.unset(key)
+    for key, value in earlier.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture

@@ -6,7 +6,7 @@ from collections import Counter
 
 from martsmith.plans.users import seed
 from martsmith.plans.users.queries import app_users_seed
-from martsmith.sources.database import in_process_database
+from tests.databases import in_process_database
 from tests.rows import values, write_tables
 
 

@@ -85,3 +85,23 @@ def _feeds(draw: Random) -> dict[str, list]:
         return _with_copies(draw, [response(n, time.isoformat(), bodies[n]) for n, time in enumerate(times)])
 
     return {"market_responses": responses(a_coin, 20), "country_responses": responses(a_country, 20_000)}
+
+
+def skewed_tables(seed: int) -> dict[str, list]:
+    """Random tables in which every third row has the same order, item, customer, address, employee or response."""
+    tables = random_tables(seed)
+
+    def crowded(table: str, values: dict[int, object]) -> list:
+        hot = [tuple(values.get(place, value) for place, value in enumerate(row)) for row in tables[table]]
+        return [hot[number] if number % 3 == 0 else row for number, row in enumerate(tables[table])]
+
+    def flooded(table: str) -> list:
+        return tables[table] + tables[table][:1] * (len(tables[table]) // 2)
+
+    rates = {rate[:2]: rate for rate in crowded("coin_rates", {0: "c0"})}
+    return tables | {
+        "lineitem": crowded("lineitem", {0: 7}),
+        "order_lines": crowded("order_lines", {3: ODD_TABLES["menu_items"][0][0], 5: 0, 7: 1}),
+        "coin_rates": list(rates.values()),
+        **{table: flooded(table) for table in ("rota", "market_responses", "country_responses")},
+    }

@@ -7,7 +7,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from martsmith.sources.database import DatabaseTable, configured_database, in_process_database, required_database
+from martsmith.sources.database import DatabaseTable, configured_database, required_database
+from tests.databases import in_process_database
 from tests.odd_rows import SKIPPED_TIME
 from tests.rows import frame, plan_of, values, wall
 

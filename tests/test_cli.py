@@ -6,7 +6,7 @@ import pytest
 
 from martsmith.catalog import QUERIES
 from martsmith.cli import main
-from martsmith.sources.database import in_process_database
+from tests.databases import in_process_database
 from tests.odd_rows import COIN_RATES
 from tests.rows import coin, response, wall, write_file, write_tables
 

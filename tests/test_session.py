@@ -1,10 +1,13 @@
 """Scratch space is shared, and a cluster never falls back to one machine's disk."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from martsmith.session import materialize, scratch_folder, side_by_side
+from martsmith.session import FEED_SETTINGS, materialize, materialize_result, prepared, scratch_folder, side_by_side
+from martsmith.sources.feeds import with_elements
+from tests.rows import frame
 
 
 def test_materialized_rows_are_read_from_the_shared_folder(spark):
@@ -23,3 +26,21 @@ def test_jobs_side_by_side_keep_their_order_and_their_errors(spark):
     assert side_by_side(spark, [spark.range(100_000).count, spark.range(1).count]) == [100_000, 1]
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, [spark.range(1).count, lambda: 1 / 0])
+
+
+def test_a_scope_releases_what_was_made_inside_it_and_nothing_else(spark):
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = materialize(spark.range(3), "earlier")
+
+    def compute():
+        return side_by_side(spark, [lambda: materialize(earlier, "on-the-way")])[0]
+
+    result = materialize_result(spark, compute, "result")
+    assert (earlier.count(), result.count()) == (3, 3) and not list(root.glob("on-the-way-*"))
+
+
+def test_parsing_leaves_the_session_alone(spark, settings):
+    [setting] = FEED_SETTINGS
+    settings(setting, "false")
+    with_elements(frame(spark, "market_responses", []))
+    assert spark.conf.get(setting) == "false" and prepared(spark).conf.get(setting) == "true"
