@@ -15,21 +15,18 @@ from martsmith.session import materialize, side_by_side
 
 FEATURES = ("recency_days", "order_count", "total_sales")
 
-_CELLS_PER_DEVIATION = 10
-_MIN_CELLS = 1000
 _STARTS = 3
 
 
 def segment_customers(lines: DataFrame, menu: DataFrame, segments: int) -> DataFrame:
     """Each customer's three features and ``segment``, numbered from the best spenders down.
 
-    The features are compared as standardized logarithms. Customers are first summed into the cells
-    of a fine grid, so the many passes of k-means read some thousand weighted cells, and only the
-    last pass, which assigns the nearest centre, reads every customer.
+    The features are compared as standardized logarithms. K-means is fitted to all customers;
+    those with the very same point are one weighted row.
     """
     profiles = _profiles(lines, menu)
     point = _standardized(profiles)
-    centres = _centres(_weighted_cells(profiles, point), segments)
+    centres = _centres(_distinct_points(profiles, point), segments)
     distances = F.array(*(sum((x - float(c)) * (x - float(c)) for x, c in zip(point, centre)) for centre in centres))
     return profiles.withColumn("segment", F.array_position(distances, F.array_min(distances)).cast("int"))
 
@@ -53,24 +50,17 @@ def _standardized(profiles: DataFrame) -> list[Column]:
     return [(x - mean) / deviation if varies else F.lit(0.0) for x, (mean, deviation, varies) in zip(logs, moments)]
 
 
-def _weighted_cells(profiles: DataFrame, point: list[Column]) -> DataFrame:
-    def summed_by(cell: list[Column]) -> DataFrame:
-        grouped = profiles.select(F.array(*point).alias("point"), F.struct(*cell).alias("cell")).groupBy("cell")
-        centre = F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(point))))
-        return materialize(grouped.agg(centre.alias("point"), F.count("*").alias("weight")).drop("cell"), "cells")
+def _distinct_points(profiles: DataFrame, point: list[Column]) -> DataFrame:
+    return materialize(profiles.groupBy(F.array(*point).alias("point")).agg(F.count("*").alias("weight")), "points")
 
-    cells = summed_by([F.floor(x * _CELLS_PER_DEVIATION) for x in point])
-    # With few cells, one of them may hold several segments, so the distinct points are used instead.
-    return cells if cells.count() >= _MIN_CELLS else summed_by(point)
 
-
-def _centres(cells: DataFrame, segments: int) -> list[list[float]]:
+def _centres(points: DataFrame, segments: int) -> list[list[float]]:
     """The centres of the best of several runs, since one run can waste a centre on an outlier."""
-    centres = [row.point for row in cells.take(segments + 1)] or [[0.0] * len(FEATURES)]
+    centres = [row.point for row in points.take(segments + 1)] or [[0.0] * len(FEATURES)]
     if len(centres) > segments:
-        vectors = cells.select(array_to_vector(F.col("point")).alias("features"), "weight")
+        vectors = points.select(array_to_vector(F.col("point")).alias("features"), "weight")
         means = KMeans(k=segments, weightCol="weight", initSteps=3, maxIter=100, tol=0.003)
         fits = [partial(means.fit, vectors, {means.seed: seed}) for seed in range(_STARTS)]
-        best = min(side_by_side(cells.sparkSession, fits), key=lambda model: model.summary.trainingCost)
+        best = min(side_by_side(points.sparkSession, fits), key=lambda model: model.summary.trainingCost)
         centres = [list(centre) for centre in best.clusterCenters()]
     return sorted(centres, key=lambda centre: centre[::-1], reverse=True)

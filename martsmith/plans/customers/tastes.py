@@ -1,101 +1,89 @@
 """Suggests untried menu items, from a model in which every customer has one of a few tastes.
 
 A taste is a probability for each menu item (a mixture of multinomials), learned by expectation
-maximization. Each pass reads the customers' sets of items in parallel and shuffles only a table of
-tastes by items, so the cost grows in step with the customers and items are never paired.
+maximization. The model is a table with a row per item, and each pass joins it to the purchases and sums
+them up again. Only a total per taste is collected. A customer is then offered the head of their
+likeliest taste's ranking, so the cost follows the purchases and the menu, and never their product.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.operators.joins import lookup
+from martsmith.operators.ranking import in_ranges, top_n_per_group
+from martsmith.operators.series import running
 from martsmith.plans.restaurant.baskets import purchases
-from martsmith.session import materialize, ship_with_tasks
+from martsmith.session import materialize
 
 TASTES = 16
 PASSES = 8
-# The model goes to every task. This keeps it below 13 MB.
-MAX_MENU_ITEMS = 100_000
 
 # Every taste starts with this many purchases spread like those of all customers, which steadies small ones.
 _PRIOR_PURCHASES = 200
-_SCORES_AT_ONCE = 2_000_000
-
-ship_with_tasks(__name__)
 
 
 def recommend(lines: DataFrame, menu: DataFrame, n: int) -> DataFrame:
     """For each customer with a purchase, the ``n`` likeliest items that they have not bought, best first."""
-    item_ids = sorted(row.item_id for row in menu.select("item_id").take(MAX_MENU_ITEMS + 1))
-    if len(item_ids) > MAX_MENU_ITEMS:
-        raise ValueError(f"A menu of more than {MAX_MENU_ITEMS} items is too large for the taste model")
-    numbers = pa.table({"item_id": pa.array(item_ids, pa.string()), "item": pa.array(range(len(item_ids)), pa.int32())})
-    numbers = lines.sparkSession.createDataFrame(numbers)
-    bought = lookup(purchases(lines.where(F.col("cust_id").isNotNull()), menu), numbers, "item_id", "inner")
-    customers = materialize(bought.groupBy("cust_id").agg(F.collect_set("item").alias("items")), "items-bought")
-
-    best = partial(_best_untried, model=_learn(customers, len(item_ids)), item_ids=item_ids, n=n)
-    return customers.mapInArrow(best, "cust_id bigint, rec_rank int, item_id string")
-
-
-def _learn(customers: DataFrame, items: int) -> np.ndarray:
-    """One row per taste: the probability of each item, and last the share of customers with that taste."""
-    taste = F.pmod(F.xxhash64("cust_id"), F.lit(TASTES))
-    dealt_at_random = customers.select(taste.alias("taste"), F.explode(F.array_append("items", items)).alias("item"))
-    cell = F.col("taste") * (items + 1) + F.col("item")
-    model = _estimate(dealt_at_random.select(cell.alias("cell"), F.lit(1.0).alias("tally")), items)
+    bought = purchases(lines.where(F.col("cust_id").isNotNull()), menu).select("cust_id", "item_id")
+    bought = materialize(bought.distinct(), "items-bought")
+
+    dealt_at_random = F.expr(_per_taste(f"double(pmod(xxhash64(cust_id), {TASTES}) = {{taste}})"))
+    customers = bought.groupBy("cust_id").agg(F.collect_list("item_id").alias("items"))
+    customers = customers.withColumn("chances", dealt_at_random)
     for _ in range(PASSES):
-        tallies = customers.mapInArrow(partial(_expected_tallies, model=model), "cell bigint, tally double")
-        model = _estimate(tallies, items)
-    return model
-
-
-def _estimate(tallies: DataFrame, items: int) -> np.ndarray:
-    summed = tallies.groupBy("cell").agg(F.sum("tally").alias("tally")).toArrow()
-    table = np.full(TASTES * (items + 1), 1e-6)
-    table[summed["cell"].to_numpy()] += summed["tally"].to_numpy()
-    bought, members = np.hsplit(table.reshape(TASTES, items + 1), [items])
-    bought = bought + _PRIOR_PURCHASES * bought.sum(axis=0) / bought.sum()
-    return np.hstack([bought / bought.sum(axis=1, keepdims=True), members / members.sum()])
-
-
-def _memberships(batch: pa.RecordBatch, model: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row and item of each purchase, and the probability of each taste (rows) for each customer (columns)."""
-    buyers = np.repeat(np.arange(len(batch)), batch["items"].value_lengths().to_numpy())
-    items = batch["items"].flatten().to_numpy()
-    evidence = np.array([taste[-1] + np.bincount(buyers, taste[items], len(batch)) for taste in np.log(model)])
-    odds = np.exp(evidence - evidence.max(axis=0))
-    return buyers, items, odds / odds.sum(axis=0)
-
-
-def _expected_tallies(batches: Iterator[pa.RecordBatch], model: np.ndarray) -> Iterator[pa.RecordBatch]:
-    tallies = np.zeros_like(model)
-    for batch in batches:
-        buyers, items, memberships = _memberships(batch, model)
-        tallies += [np.bincount(items, members[buyers], model.shape[1]) for members in memberships]
-        tallies[:, -1] += memberships.sum(axis=1)
-    yield pa.record_batch({"cell": np.arange(tallies.size), "tally": tallies.ravel()})
-
-
-def _best_untried(
-    batches: Iterator[pa.RecordBatch], model: np.ndarray, item_ids: list[str], n: int
-) -> Iterator[pa.RecordBatch]:
-    names, step = pa.array(item_ids, pa.string()), _SCORES_AT_ONCE // model.shape[1]
-    for batch in (whole.slice(start, step) for whole in batches for start in range(0, len(whole), step)):
-        buyers, items, memberships = _memberships(batch, model)
-        scores = memberships.T @ model[:, :-1]
-        scores[buyers, items] = -1
-        everyone = np.arange(len(batch))
-        for rank in range(1, n + 1):
-            best = scores.argmax(axis=1)
-            ranks = np.full(len(batch), rank, np.int32)
-            suggestions = {"cust_id": batch["cust_id"], "rec_rank": ranks, "item_id": names.take(best)}
-            yield pa.record_batch(suggestions).filter(scores[everyone, best] >= 0)
-            scores[everyone, best] = -1
+        items, shares = _estimate(customers)
+        customers = _with_chances(bought, items, shares)
+
+    # However many of the first items a customer has tried, n others are among the first n more.
+    places = F.sequence(F.lit(1).cast("long"), F.size("items") + n)
+    likeliest = (F.array_position("chances", F.array_max("chances")) - 1).cast("int")
+    wanted = customers.select("cust_id", likeliest.alias("taste"), places.alias("places"))
+    wanted = materialize(wanted, "tastes").select("cust_id", "taste", F.explode("places").alias("place"))
+    offered = lookup(wanted, _rankings(items, menu), ["taste", "place"], "inner")
+    untried = offered.join(bought, ["cust_id", "item_id"], "left_anti")
+    return top_n_per_group(untried, ["cust_id"], ["place"], n, "rec_rank").select("cust_id", "rec_rank", "item_id")
+
+
+def _per_taste(template: str) -> str:
+    """SQL for an array with one value for each taste."""
+    return f"array({', '.join(template.format(taste=taste) for taste in range(TASTES))})"
+
+
+def _estimate(customers: DataFrame) -> tuple[DataFrame, list[float]]:
+    """Each item's log probability in every taste, and the expected number of customers with each taste."""
+    summed = F.expr(_per_taste("sum(chances[{taste}])")).alias("chances")
+    # The row without an item tallies the customers themselves.
+    with_members = customers.select(F.explode(F.array_append("items", None)).alias("item_id"), "chances")
+    tallies = materialize(with_members.groupBy("item_id").agg(summed), "taste-tallies")
+    totals = dict(tallies.groupBy(F.col("item_id").isNull()).agg(summed).collect())
+    sold, members = (totals.get(is_member, [1.0] * TASTES) for is_member in (False, True))
+
+    prior = F.aggregate("chances", F.lit(0.0), lambda total, tally: total + tally) * (_PRIOR_PURCHASES / sum(sold))
+    logs = F.zip_with("chances", F.lit(sold), lambda tally, total: F.ln((tally + prior) / (total + _PRIOR_PURCHASES)))
+    return tallies.where(F.col("item_id").isNotNull()).select("item_id", logs.alias("logs")), members
+
+
+def _with_chances(bought: DataFrame, items: DataFrame, shares: list[float]) -> DataFrame:
+    """Each customer's items, and how probable each taste is in their light."""
+    evidence = F.zip_with("logs", F.lit(shares), lambda log, share: log + F.ln(share + 1e-6))
+    return (
+        lookup(bought, items, "item_id", "inner")
+        .groupBy("cust_id")
+        .agg(F.collect_list("item_id").alias("items"), F.expr(_per_taste("sum(logs[{taste}])")).alias("logs"))
+        .withColumn("logs", evidence)
+        .withColumn("odds", F.expr("transform(logs, log -> exp(log - array_max(logs)))"))
+        .withColumn("total", F.expr("aggregate(odds, 0D, (total, odd) -> total + odd)"))
+        .select("cust_id", "items", F.expr(_per_taste("odds[{taste}] / total")).alias("chances"))
+    )
+
+
+def _rankings(items: DataFrame, menu: DataFrame) -> DataFrame:
+    """The ``place`` of every menu item in each taste. Items that nobody has bought come last."""
+    logs = F.coalesce("logs", F.array_repeat(F.lit(float("-inf")), TASTES))
+    scores = menu.select("item_id").join(items, "item_id", "left").select("item_id", F.posexplode(logs))
+    order = [F.desc("log"), "item_id"]
+    ranges = in_ranges(scores.toDF("item_id", "taste", "log"), ["taste", *order], "range")
+    ranked = running(ranges, ["taste"], order, F.col("range"), {"place": (F.sum, F.lit(1))})
+    return materialize(ranked.select("taste", "place", "item_id"), "rankings")

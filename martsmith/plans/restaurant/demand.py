@@ -7,20 +7,18 @@ latest weeks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martsmith.functions.decimals import ratio
 from martsmith.functions.times import day_of
+from martsmith.operators.joins import lookup
 from martsmith.plans.restaurant.ingredients import Kitchen
 from martsmith.plans.restaurant.sales import MONEY
 from martsmith.session import materialize
 
 HALF_LIFE_WEEKS = 3
 
-# Weights are whole numbers, so that sums do not depend on the order in which tasks finish.
-_LATEST_WEEK_WEIGHT = 10_000
-
 
 def backtest_forecast(lines: DataFrame, menu: DataFrame, days: int) -> DataFrame:
     """Forecast the last ``days`` from the days before, beside the truth and the last known same weekday."""
@@ -73,18 +71,23 @@ def _daily_demand(lines: DataFrame, menu: DataFrame) -> tuple[DataFrame, Column]
 
 
 def _forecast(demand: DataFrame, menu: DataFrame, first_day: Column, days: int) -> DataFrame:
-    weeks_back = F.floor((F.date_diff(first_day, "day") - 1) / 7)
-    weight = F.round(_LATEST_WEEK_WEIGHT * F.pow(0.5, weeks_back / HALF_LIFE_WEEKS)).cast("long")
-    history = demand.where(F.col("day") < first_day).withColumn("weight", weight)
-    weighted = F.sum(F.col("units") * F.col("weight"))
-    shares = history.groupBy("item_id").agg(weighted.alias("weighted"))
-    weekdays = (
-        history.groupBy("day", "weight")
+    history = demand.where(F.col("day") < first_day)
+    # The calendar bounds this window. Only days of trade count as age, so neither a pause nor a misdated line
+    # makes the history fade.
+    weeks_back = F.floor((F.row_number().over(Window.orderBy(F.desc("day"))) - 1) / 7)
+    trading_days = history.groupBy("day").agg(F.sum("units").alias("units")).withColumn("weeks_back", weeks_back)
+    trading_days = materialize(trading_days, "trading-days")
+
+    weekdays = trading_days.groupBy(F.weekday("day").alias("weekday"))
+    weekdays = weekdays.agg(ratio(_faded_sum(F.col("units")), _faded_sum(F.lit(1))).alias("level"))
+    shares = (
+        lookup(history, trading_days.drop("units"), "day", "inner")
+        .groupBy("item_id", "weeks_back")
         .agg(F.sum("units").alias("units"))
-        .groupBy(F.weekday("day").alias("weekday"))
-        .agg(ratio(weighted, F.sum("weight")).alias("level"))
+        .groupBy("item_id")
+        .agg(_faded_sum(F.col("units")).alias("weighted"))
     )
-    units = F.col("level") * ratio(F.col("weighted"), history.agg(weighted).scalar())
+    units = F.col("level") * ratio(F.col("weighted"), trading_days.agg(_faded_sum(F.col("units"))).scalar())
     return (
         menu.select("item_id", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("ahead"))
         .withColumn("forecast_date", F.date_add(first_day, F.col("ahead")))
@@ -94,3 +97,9 @@ def _forecast(demand: DataFrame, menu: DataFrame, first_day: Column, days: int)
         .join(weekdays, "weekday", "left")
         .select("item_id", "forecast_date", F.zeroifnull(units).alias("forecast_units"))
     )
+
+
+def _faded_sum(value: Column) -> Column:
+    """The sum of a value that halves with age. Its few terms are sorted, so it is the same in every run."""
+    terms = F.sort_array(F.collect_list(value * F.pow(0.5, F.col("weeks_back") / HALF_LIFE_WEEKS)))
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)

@@ -100,3 +100,10 @@ def test_fewer_items_are_suggested_when_fewer_are_untried(spark):
     lines = frame(spark, "order_lines", [Line(0, "o", None, item, units, who) for who, item, units in bought])
     menu = frame(spark, "menu_items", zip("abc"))
     assert values(recommend(lines, menu, 5)) == [(1, 1, "c"), (2, 1, "b"), (2, 2, "c")]
+
+
+def test_a_menu_of_any_size_is_ranked(spark):
+    menu = spark.range(100_001).selectExpr("format_string('%06d', id) AS item_id")
+    lines = [Line(0, "o", None, item, 1, who) for who, item in [(1, "100000"), (2, "100000"), (2, "099999")]]
+    suggested = values(recommend(frame(spark, "order_lines", lines), menu, 2))
+    assert suggested == [(1, 1, "099999"), (1, 2, "000000"), (2, 1, "000000"), (2, 2, "000001")]

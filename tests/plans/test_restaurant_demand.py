@@ -6,7 +6,7 @@ from math import dist
 
 import pytest
 
-from martsmith.plans.restaurant.demand import backtest_forecast
+from martsmith.plans.restaurant.demand import backtest_forecast, forecast_ahead
 from martsmith.plans.restaurant.queries import ingredient_purchase_plan, item_demand_forecast
 from tests.rows import Line, frame, values, wall, write_tables
 
@@ -39,6 +39,15 @@ def test_a_weekly_pattern_is_learned_without_a_look_at_the_days_judged(spark):
     assert forecasts(spark, steady_weeks(6, last_two_times=3)) == expected
 
 
+@pytest.mark.parametrize("weeks", [44, 5000])
+def test_a_pause_in_trade_does_not_make_the_history_fade(spark, weeks):
+    days = [*range(28), 28 + 7 * weeks]
+    lines = frame(spark, "order_lines", [Line(0, "o", MONDAY + timedelta(days=day), "a", 10) for day in days])
+    for forecast in (backtest_forecast, forecast_ahead):
+        units = values(forecast(lines, frame(spark, "menu_items", MENU[:1]), 14), "forecast_units")
+        assert units == [(pytest.approx(10),)] * 14
+
+
 def test_without_any_history_the_forecast_is_zero(spark):
     assert {row[-1] for row in forecasts(spark, steady_weeks(1))} == {0}
 
