@@ -2,16 +2,18 @@
 
 Rows match if they agree in postal code, house number and flat, and if street and city are equal but
 for case, accents, spacing, punctuation, abbreviations and typos. Numbers are never taken for typos,
-since number 12 and number 13 are neighbours and not one place.
+since number 12 and number 13 are neighbours and not one place. The city, the street's name and its
+kind are corrected one by one, each towards a spelling that the same neighbourhood uses more often.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martsmith.functions.text import folded, one_edit_patterns
-from martsmith.operators.graph import connected_components
 from martsmith.operators.joins import lookup
 from martsmith.operators.skew import spread
 from martsmith.plans.restaurant.sales import ADDRESS_COLUMNS, order_count
@@ -34,19 +36,25 @@ ABBREVIATIONS = {
     "st": "street",
     "ter": "terrace",
 }
+STREET_KINDS = sorted(set(ABBREVIATIONS.values()))
 
 # In a name shorter than this, one letter tells streets apart, as with Oak Road and Oat Road.
 MIN_LETTERS_FOR_TYPO = 5
+# A spelling that several rows use is a typo only beside one that is so many times commoner.
+_TIMES_COMMONER = 3
 
 _FLAT = r"(?:\b(?:flat|apartment|apt|unit|suite|room)\.?|#)(?:\s+|(?=\d))(\p{L}?\d+\p{L}?|\p{L})\b"
 _BARE_FLAT = r"^\s*(\p{L}?\d+\p{L}?)\s*$"
-_DOOR = ("zipcode", "street_id", "house", "flat")
+# Up to two letters belong to their number, as in 12a and 5th.
+_NUMBER_AT_WORD = r"(?<=\d)(?=\p{L}{3})|(?<=\p{L}{3})(?=\d)"
+_STREET = ("zipcode", "city", "name", "kind")
+_DOOR = ("street", "house", "flat")
 
 
 def match_addresses(addresses: DataFrame) -> DataFrame:
     """Each ``add_id`` with its ``place_id``: the first of the place's rows with the commonest street spelling."""
     parsed = materialize(_parsed(spread(addresses)), "parsed-addresses")
-    doors = materialize(lookup(parsed, _streets(parsed), ["zipcode", "street"], "inner"), "doors")
+    doors = materialize(lookup(parsed, _streets(parsed), _STREET, "inner"), "doors")
     commonest_first = F.struct(-F.col("spelling_rows"), "add_id")
     places = doors.groupBy(*_DOOR).agg(F.min_by("add_id", commonest_first).alias("place_id"))
     return lookup(doors, places, _DOOR, "inner").select("add_id", "place_id")
@@ -82,16 +90,20 @@ def _parsed(addresses: DataFrame) -> DataFrame:
         F.regexp_extract(second_line, _BARE_FLAT, 1),
         F.regexp_extract(first_line, _FLAT, 1),
     ]
-    name_letters = F.length(F.array_join("words", "")) - F.length(F.try_element_at("words", F.lit(-1)))
+    letters = F.array_join("words", "")
+    last_word = F.when(F.size("words") > 1, F.try_element_at("words", F.lit(-1))).otherwise("")
+    kind = F.coalesce(F.regexp_substr(letters, F.lit(f"({'|'.join(STREET_KINDS)})$")), last_word)
     return (
         addresses.withColumns({"first_line": folded("delivery_address1"), "second_line": folded("delivery_address2")})
-        .withColumn("street_line", F.regexp_replace(first_line, _FLAT, " "))
+        .withColumn("street_line", F.regexp_replace(F.regexp_replace(first_line, _FLAT, " "), _NUMBER_AT_WORD, " "))
         .withColumn("words", words)
+        .withColumn("kind", kind)
         .select(
             "add_id",
             _squeezed(folded("delivery_zipcode")).alias("zipcode"),
-            F.concat_ws(",", F.array_join("words", ""), _squeezed(folded("delivery_city"))).alias("street"),
-            F.coalesce(name_letters >= MIN_LETTERS_FOR_TYPO - 1, F.lit(False)).alias("may_be_typo"),
+            _squeezed(folded("delivery_city")).alias("city"),
+            F.left(letters, F.length(letters) - F.length("kind")).alias("name"),
+            "kind",
             F.array_join(F.regexp_extract_all("street_line", F.lit(r"\p{L}*\d[\p{L}\d]*"), 0), " ").alias("house"),
             F.coalesce(*(F.nullif(flat, F.lit("")) for flat in flats), F.lit("")).alias("flat"),
         )
@@ -103,20 +115,36 @@ def _squeezed(text: Column) -> Column:
 
 
 def _streets(parsed: DataFrame) -> DataFrame:
-    """Each spelling in a postal code with its number of rows and the ``street_id`` it shares with its typos."""
-    spellings = parsed.groupBy("zipcode", "street").agg(
-        F.min("add_id").alias("node"),
-        F.count("*").alias("spelling_rows"),
-        F.bool_or("may_be_typo").alias("may_be_typo"),
-    )
-    spellings = materialize(spellings, "street-spellings")
-    # The spellings that share a pattern differ in one character, so the alphabet bounds this window.
-    alike = Window.partitionBy("zipcode", "pattern")
-    links = (
-        spread(spellings.where("may_be_typo"))
-        .withColumn("pattern", F.explode(one_edit_patterns(F.col("street"))))
-        .select("node", F.min("node").over(alike).alias("first_alike"))
+    """Each spelling of a street with its number of rows, and the ``street`` that it stands for."""
+    counted = parsed.groupBy(*_STREET).agg(F.count("*").alias("spelling_rows"))
+    spellings = materialize(counted.withColumn("spelling", F.struct(*_STREET)), "street-spellings")
+    spellings = _corrected(spellings, "city", ["zipcode"])
+    spellings = _corrected(spellings, "kind", ["zipcode", "city", "name"], known=STREET_KINDS)
+    spellings = _corrected(spellings, "name", ["zipcode", "city", "kind"])
+    return spellings.select("spelling.*", "spelling_rows", F.concat_ws(",", *_STREET).alias("street"))
+
+
+def _corrected(spellings: DataFrame, part: str, context: list[str], known: Sequence[str] = ()) -> DataFrame:
+    """Replace each rare value of a ``part`` by the commonest value in its context that is one typo away.
+
+    ``known`` values are always right. A value that is itself replaced attracts no others, so typos never chain.
+    """
+    is_known, rows = F.col(part).isin(*known), F.col("rows")
+    standing = F.struct(is_known.alias("is_known"), rows, F.length(part).alias("letters"), F.col(part).alias("value"))
+    may_attract = is_known | (F.length(part) >= MIN_LETTERS_FOR_TYPO)
+    is_rare = F.col("best.is_known") | (rows == 1) | (rows * _TIMES_COMMONER <= F.col("best.rows"))
+    typos = (
+        spellings.groupBy(*context, part)
+        .agg(F.sum("spelling_rows").alias("rows"))
+        .withColumn("pattern", F.explode(one_edit_patterns(F.col(part))))
+        # The values that share a pattern differ in one character, so the alphabet bounds this window.
+        .withColumn("best", F.max(F.when(may_attract, standing)).over(Window.partitionBy(*context, "pattern")))
+        .groupBy(*context, part, "rows")
+        .agg(F.max("best").alias("best"))
+        .where(~is_known & is_rare & (F.col("best.value") != F.col(part)))
+        .select(*context, part, F.col("best.value").alias("meant"))
     )
-    streets = spellings.join(connected_components(links), "node", "left")
-    street_id = F.coalesce("component", "node").alias("street_id")
-    return materialize(streets.select("zipcode", "street", "spelling_rows", street_id), "streets")
+    typos = materialize(typos, "typos")
+    direct = lookup(typos, typos.select(*context, F.col(part).alias("meant")), [*context, "meant"], "left_anti")
+    corrected = lookup(spellings, direct, [*context, part]).withColumn(part, F.coalesce("meant", part))
+    return materialize(corrected.drop("meant"), "street-spellings")

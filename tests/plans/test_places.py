@@ -1,6 +1,9 @@
 """Address matching on made-up addresses whose places are known."""
 
+import random
 from collections import defaultdict
+from itertools import combinations
+from string import ascii_lowercase
 
 from martsmith.plans.customers.places import match_addresses, place_report
 from tests.rows import Line, frame, values
@@ -11,6 +14,8 @@ PLACES = [
         ("12 Harbour Street", "", "Ashby", "00100"),
         (" 12  HARBOUR st. ", None, "ASHBY ", "00100"),
         ("12 Harbor Street", None, "Ashby", "00100"),
+        ("12Harbour Street", None, "Ashby", "00100"),
+        ("12 HarbourStreet", None, "Ashby", "00100"),
         ("12 Habrour St", None, "Ashby", "00100"),
         ("12 Hárbour Street", 'Gate "North", ring twice', "Ashbey", " 00100"),
     ],
@@ -26,6 +31,13 @@ PLACES = [
     [("12 Harbour Street", None, "Bexley", "00200")],
     [("1 Oak Road", None, "Ashby", "00100"), ("1 Oak Rd", None, "Ashby", "00100")],
     [("1 Oat Road", None, "Ashby", "00100")],
+    [("3 Oak Road", None, "Ashby", "00100"), ("3 Oak Raod", None, "Ashby", "00100")],
+    [("4 Elm Street", None, "Ashby", "00100"), ("4 Elm Stret", None, "Ashby", "00100")],
+    *([(f"5 {name} Road", None, "Ashby", "00100")] for name in ("Mill", "Hill", "Hall")),
+    # Each name is one letter from the next: the common ones stay apart, and the typo does not link the last.
+    [*[("6 Baker Lane", None, "Ashby", "00100")] * 2],
+    [*[("6 Maker Lane", None, "Ashby", "00100")] * 3, ("6 Mayer Lane", None, "Ashby", "00100")],
+    [("6 Layer Lane", None, "Ashby", "00100")],
     [("", None, "", "")],
 ]
 
@@ -49,3 +61,29 @@ def test_a_place_takes_the_commonest_spelling_and_counts_each_order_once(spark):
         (1, "5 Harbour Street", 2, 2),
         (2, "6 Harbour Street", 1, 0),
     ]
+
+
+def test_planted_variants_are_found_with_high_precision_and_recall(spark):
+    draw = random.Random(0)
+
+    def with_typo(word):
+        at, letter = draw.randrange(1, len(word) - 1), draw.choice(ascii_lowercase)
+        changes = [word[at + 1], letter + word[at + 1], letter + word[at : at + 2], word[at + 1] + word[at]]
+        return word[:at] + draw.choice(changes) + word[at + 2 :]
+
+    rows, true_places = [], []
+    for street in range(60):
+        name = "".join(draw.choices(["ba", "mor", "len", "to", "ri", "gal", "ven", "sku"], k=4)).title()
+        kind, short = draw.choice([("Street", "St."), ("Road", "Rd"), ("Avenue", "Ave")])
+        for house in range(1, 11):
+            variants = [f"{house}{name.upper()}  {short}", f"{house} {with_typo(name)} {kind}"]
+            variants.append(f"{house} {name} {with_typo(kind)}")
+            for line in [f"{house} {name} {kind}", *draw.sample(variants, draw.randrange(3))]:
+                true_places.append((len(rows), (street, house)))
+                rows.append((len(rows), line, None, "Ashby", str(street % 3)))
+
+    def pairs(places):
+        return {(one[0], other[0]) for one, other in combinations(places, 2) if one[1] == other[1]}
+
+    found, planted = pairs(values(match_addresses(frame(spark, "addresses", rows)))), pairs(true_places)
+    assert len(found & planted) >= 0.99 * len(found) and len(found & planted) >= 0.97 * len(planted)
