@@ -1,33 +1,39 @@
 """Finds the rows at which a series has moved by a set share since the last such row, its anchor.
 
-Each anchor depends on the one before, which no window can express, so sorted rows stream through a
-short Python loop that remembers only the current anchor. A series too long for one task is cut into
-blocks. Each block first works out, for every row that could be its first move, where that leads;
-a walk over these few shortcuts then tells every block the anchor that it starts from.
+Each anchor depends on the one before, which no window can express. So a task finds the next move from
+every one of its sorted rows at once, and follows these links by repeated doubling; Python never loops over
+rows. A series too long for one task is cut into blocks. Each block first works out, for every row that
+could be its first move, where that leads, and a walk over these shortcuts tells every block the anchor
+that it starts from. They are usually few. Where they are many, as in a steady rise, the walk goes in legs
+of a bounded size and skips the blocks in which its band cannot be left.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections.abc import Iterator
-from decimal import Context, Decimal
+from decimal import Decimal
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martsmith.functions.times import HOUR, floor_div, period_number
 from martsmith.operators.joins import lookup
 from martsmith.operators.skew import crowd_parts
-from martsmith.session import materialize, ship_with_tasks
+from martsmith.operators.upsert import latest_per_key
+from martsmith.session import materialize, materialize_result, ship_with_tasks
 
-ROWS_PER_BLOCK = 100_000
+ROWS_PER_TASK = 100_000
 
 ship_with_tasks(__name__)
 
 
-def anchor_moves(ticks: DataFrame, anchors: DataFrame, share: Decimal, block_rows: int = ROWS_PER_BLOCK) -> DataFrame:
+def anchor_moves(
+    ticks: DataFrame, anchors: DataFrame, share: Decimal, block_rows: int = ROWS_PER_TASK, leg_rows: int = ROWS_PER_TASK
+) -> DataFrame:
     """Continue each ``series`` from its anchor, or else start it at its first tick.
 
     Ticks have a ``series``, a ``time`` and a positive decimal ``value``, and anchors also their
@@ -46,12 +52,12 @@ def anchor_moves(ticks: DataFrame, anchors: DataFrame, share: Decimal, block_row
         raise ValueError(f"{late} series have ticks that are not later than their anchor")
     if long:
         long_series = materialize(series.where("is_long").select("series"), "long-series")
-        rows = _in_seeded_blocks(rows, long_series, share, block_rows)
+        rows = _in_seeded_blocks(rows, long_series, share, block_rows, leg_rows)
     else:
         rows = rows.withColumn("block", F.lit(0).cast("long"))
 
     in_block = Window.partitionBy("series", "block").orderBy("time")
-    numbered = _walk(rows, ["series", "block"], ("time", "value"), share).withColumns(
+    numbered = _walk(rows, ["series", "block"], "time", "value", share).withColumns(
         {
             "move_no": F.zeroifnull(F.first("move_no").over(in_block)) + F.row_number().over(in_block) - 1,
             "from_time": F.lag("time").over(in_block),
@@ -61,7 +67,9 @@ def anchor_moves(ticks: DataFrame, anchors: DataFrame, share: Decimal, block_row
     return numbered.where((F.col("block") == 0) | F.col("from_time").isNotNull()).drop("block")
 
 
-def _in_seeded_blocks(rows: DataFrame, long_series: DataFrame, share: Decimal, block_rows: int) -> DataFrame:
+def _in_seeded_blocks(
+    rows: DataFrame, long_series: DataFrame, share: Decimal, block_rows: int, leg_rows: int
+) -> DataFrame:
     """The rows with a ``block``, and for each block after the first one more row: the anchor before it.
 
     A block is made of whole slots, which are hours or the parts of a crowded hour.
@@ -74,11 +82,12 @@ def _in_seeded_blocks(rows: DataFrame, long_series: DataFrame, share: Decimal, b
     slots = lookup(rows, long_series, "series", "left_semi").groupBy(*slot).count()
     slots = materialize(slots.select(*slot, floor_div(rows_before, block_rows).alias("block")), "blocks")
     blocked = lookup(rows, slots, slot).drop("hour", "part")
-    seeds = _seeds(blocked.where(F.col("block").isNotNull()), slots.select("series", "block").distinct(), share)
+    blocks = slots.select("series", "block").distinct()
+    seeds = _seeds(blocked.where(F.col("block").isNotNull()), blocks, share, leg_rows)
     return blocked.fillna({"block": 0}).unionByName(seeds)
 
 
-def _seeds(blocked: DataFrame, blocks: DataFrame, share: Decimal) -> DataFrame:
+def _seeds(blocked: DataFrame, blocks: DataFrame, share: Decimal, leg_rows: int) -> DataFrame:
     """The anchor from which each block after a series' first starts."""
     value_type = blocked.schema["value"].dataType.simpleString()
     shortcuts = blocked.groupBy("series", "block").applyInArrow(
@@ -90,7 +99,7 @@ def _seeds(blocked: DataFrame, blocks: DataFrame, share: Decimal) -> DataFrame:
     last_move = F.struct(
         F.col("last_time").alias("time"), F.col("last_value").alias("value"), last_move_no.cast("int").alias("move_no")
     )
-    taken = _walk(shortcuts, ["series"], ("last_time", "last_value"), share)
+    taken = materialize_result(blocked.sparkSession, lambda: _taken(shortcuts, share, leg_rows), "taken-shortcuts")
     return (
         blocks.join(taken.select("series", "block", last_move.alias("anchor")), ["series", "block"], "left")
         .withColumn("anchor", F.last("anchor", True).over(so_far.rowsBetween(Window.unboundedPreceding, -1)))
@@ -99,68 +108,106 @@ def _seeds(blocked: DataFrame, blocks: DataFrame, share: Decimal) -> DataFrame:
     )
 
 
-def _walk(rows: DataFrame, group: list[str], next_anchor: tuple[str, str], share: Decimal) -> DataFrame:
-    """The first row of each group, and the rows after the anchor that leave the band around it.
-
-    ``next_anchor`` names the columns with the time and value of the anchor that such a row sets.
+def _taken(shortcuts: DataFrame, share: Decimal, leg_rows: int) -> DataFrame:
+    """The shortcuts that each series really takes, which are at most one to a block."""
+    shortcuts = materialize(shortcuts, "shortcuts")
+    extremes = F.min("value").cast("double").alias("low"), F.max("value").cast("double").alias("high")
+    ahead = materialize(shortcuts.groupBy("series", "block").agg(F.count("*").alias("rows"), *extremes), "blocks-ahead")
+    so_far = Window.partitionBy("series").orderBy("block")
+    anchor = F.col("last_value").cast("double")
+    # Doubles may let a block pass that holds no move, but never hold back one that does.
+    may_move = F.greatest(F.col("high") - anchor, anchor - F.col("low")) >= anchor * (float(share) - 1e-9)
+
+    taken = shortcuts.limit(0)
+    while not ahead.isEmpty():
+        ahead = ahead.withColumn("is_due", F.sum("rows").over(so_far) - F.col("rows") < leg_rows)
+        leg = lookup(shortcuts, ahead.where("is_due").select("series", "block"), ["series", "block"], "left_semi")
+        from_anchors = leg.unionByName(latest_per_key(taken, ["series"], ["block"]))
+        walked = _walk(from_anchors, ["series"], "block", "last_value", share)
+        taken = materialize(taken.unionByName(walked).distinct(), "taken-shortcuts")
+        anchors = taken.groupBy("series").agg(F.max_by("last_value", "block").alias("last_value"))
+        later = ahead.where(~F.col("is_due")).join(anchors, "series")
+        in_reach = later.withColumn("in_reach", F.bool_or(may_move).over(so_far)).where("in_reach")
+        ahead = materialize(in_reach.select("series", "block", "rows", "low", "high"), "blocks-ahead")
+    return taken
+
+
+def _walk(rows: DataFrame, group: list[str], step: str, anchor: str, share: Decimal) -> DataFrame:
+    """The first row of each group, and then always the next row whose value leaves the band.
+
+    Such a row moves the band to its ``anchor`` column, and passes over the other rows of its ``step``.
     """
     in_order = rows.repartition(*group).sortWithinPartitions(*group, "time")
-    return in_order.mapInArrow(partial(_keep_moves, group=group, next_anchor=next_anchor, share=share), rows.schema)
-
-
-def _band(anchor: Decimal, share: Decimal, exact: Context) -> tuple[Decimal, Decimal]:
-    return exact.fma(anchor, -share, anchor), exact.fma(anchor, share, anchor)
+    return in_order.mapInArrow(partial(_keep_moves, group=group, step=step, anchor=anchor, share=share), rows.schema)
 
 
 def _keep_moves(
-    batches: Iterator[pa.RecordBatch], group: list[str], next_anchor: tuple[str, str], share: Decimal
+    batches: Iterator[pa.RecordBatch], group: list[str], step: str, anchor: str, share: Decimal
 ) -> Iterator[pa.RecordBatch]:
-    exact = Context(prec=80)
-    current = since = low = high = None
+    latest_move = []
     for batch in batches:
-        groups = zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in group))
-        times, anchor_times = (batch[name].cast(pa.int64()).to_numpy() for name in ("time", next_anchor[0]))
-        moves = []
-        for place, (own_group, value) in enumerate(zip(groups, batch["value"].to_pylist())):
-            if own_group != current or (not low < value < high and times[place] > since):
-                current, since = own_group, anchor_times[place]
-                low, high = _band(batch[next_anchor[1]][place].as_py(), share, exact)
-                moves.append(place)
-        yield batch.take(pa.array(moves, pa.int64()))
+        rows = pa.concat_batches([*latest_move, batch])
+        group_ends = _run_ends(rows, group)
+        exits = _exits(rows["value"], rows[anchor], _run_ends(rows, [*group, step]), group_ends, share)
+        # Where a group has no further move, the link leads to the first row of the next.
+        links, is_move = np.append(exits, len(rows)), np.arange(len(rows) + 1) == 0
+        for _ in range(len(rows).bit_length()):
+            is_move[links[is_move]] = True
+            links = links[links]
+        moves = rows.filter(is_move[:-1])
+        yield moves[len(latest_move) :]
+        latest_move = [moves[-1:]]
+
+
+def _run_ends(rows: pa.RecordBatch, names: list[str]) -> np.ndarray:
+    """For each row, the first later row that differs in one of the columns, or else the number of rows."""
+    differs = [pc.not_equal(rows[name][1:], rows[name][:-1]).to_numpy(zero_copy_only=False) for name in names]
+    ends = np.append(np.flatnonzero(np.any(differs, axis=0)) + 1, len(rows))
+    return np.repeat(ends, np.diff(ends, prepend=0))
+
+
+def _exits(values: pa.Array, anchors: pa.Array, firsts: np.ndarray, ends: np.ndarray, share: Decimal) -> np.ndarray:
+    """For each anchor, the first row of its range whose value leaves its band, or else the end of the range."""
+    wide = anchors.cast(pa.decimal256(anchors.type.precision, anchors.type.scale))
+    margins = pc.multiply(wide, pa.scalar(share))
+    lows, highs = pc.subtract(wide, margins), pc.add(wide, margins)
+    # Ranks compare exactly as the decimals do.
+    ranks = pc.rank(pa.concat_arrays([values.cast(lows.type), lows, highs]), tiebreaker="dense")
+    values, lows, highs = ranks.to_numpy().astype(np.int32).reshape(3, -1)
+
+    extremes = [(1, values, values)]
+    while 2 * extremes[-1][0] <= len(values):
+        width, least, greatest = extremes[-1]
+        least, greatest = np.minimum(least[:-width], least[width:]), np.maximum(greatest[:-width], greatest[width:])
+        extremes.append((2 * width, least, greatest))
+    places = firsts
+    for width, least, greatest in reversed(extremes):
+        stays_inside = (least.take(places, mode="clip") > lows) & (greatest.take(places, mode="clip") < highs)
+        places = places + width * (stays_inside & (places + width <= ends))
+    return places
 
 
 def _shortcuts(block: pa.Table, share: Decimal) -> pa.Table:
     """The rows that could be a block's first move, each with the last move and the ``moves`` it leads to.
 
-    Only a row that sets a new high or low can be the first to leave a band. Going backwards, two
-    stacks hold those rows as seen from the current one, and a bisection finds its next move.
+    Only a row that sets a new high or low can be the first to leave a band.
     """
-    exact = Context(prec=80)
     # Spark hands instants over in the session's zone, but takes them back only in UTC.
     in_utc = block["time"].cast(pa.timestamp("us", "UTC"))
     block = block.set_column(block.column_names.index("time"), "time", in_utc).sort_by("time")
-    values = block["value"].to_pylist()
-    last, moves = list(range(len(values))), [1] * len(values)
-    highs, lows = [], []
-    for place in reversed(range(len(values))):
-        low, high = _band(values[place], share, exact)
-        above = bisect_right(highs, False, key=lambda row: values[row] < high)
-        below = bisect_right(lows, False, key=lambda row: values[row] > low)
-        exits = highs[above - 1 : above] + lows[below - 1 : below]
-        if exits:
-            last[place], moves[place] = last[min(exits)], moves[min(exits)] + 1
-        while highs and values[highs[-1]] <= values[place]:
-            highs.pop()
-        while lows and values[lows[-1]] >= values[place]:
-            lows.pop()
-        highs.append(place)
-        lows.append(place)
-
-    firsts = sorted({*highs, *lows})
-    lasts = block.take([last[place] for place in firsts])
+    values, places = block["value"].combine_chunks(), np.arange(len(block))
+    exits = _exits(values, values, places + 1, np.full(len(block), len(block)), share)
+    last = np.where(exits < len(block), exits, places)
+    further_moves = (last != places).astype(np.int32)
+    for _ in range(len(block).bit_length()):
+        further_moves, last = further_moves + further_moves[last], last[last]
+
+    ranks = pc.rank(values, tiebreaker="dense").to_numpy().astype(np.int32)
+    spans = np.maximum.accumulate(ranks) - np.minimum.accumulate(ranks)
+    firsts = np.flatnonzero(np.diff(spans, prepend=-1))
     return (
         block.take(firsts)
-        .append_column("last_time", lasts["time"])
-        .append_column("last_value", lasts["value"])
-        .append_column("moves", pa.array([moves[place] for place in firsts], pa.int32()))
+        .append_column("last_time", block["time"].take(last[firsts]))
+        .append_column("last_value", values.take(last[firsts]))
+        .append_column("moves", pa.array(further_moves[firsts] + 1))
     )

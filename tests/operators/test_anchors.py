@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from martsmith.operators import anchors as anchors_module
 from martsmith.operators.anchors import anchor_moves
 from tests.rows import frame, in_order, utc, values
 
@@ -58,3 +59,29 @@ def test_a_tick_from_before_the_anchor_is_refused(spark):
     anchors = frame(spark, f"{TICK_COLUMNS}, move_no int", [("a", START, Decimal(100), 3)])
     with pytest.raises(ValueError, match="not later than their anchor"):
         anchor_moves(frame(spark, TICK_COLUMNS, [("a", START - timedelta(days=1), Decimal(1))]), anchors, SHARE)
+
+
+def test_a_long_steady_rise_is_walked_in_legs_that_each_hold_a_small_part(spark, monkeypatch):
+    # It rises for two fifths of the ticks, stays level for two more, and falls.
+    prices = [min(1000 + place, 13_000, 37_000 - place) for place in range(30_000)]
+    ticks = [("hill", START + timedelta(minutes=place), Decimal(price)) for place, price in enumerate(prices)]
+    legs, walk = [], anchors_module._walk
+
+    def measured_walk(rows, group, *others):
+        legs.extend(values(rows.groupBy(*group).count().agg({"count": "max"}))[0])
+        return walk(rows, group, *others)
+
+    monkeypatch.setattr(anchors_module, "_walk", measured_walk)
+    no_anchors = frame(spark, f"{TICK_COLUMNS}, move_no int", [])
+    moves = anchor_moves(frame(spark, TICK_COLUMNS, ticks), no_anchors, SHARE, block_rows=1200, leg_rows=4000)
+    assert values(moves, "series", "time", "value", "move_no", "from_time", "from_value") == moves_of(ticks, None)
+    assert max(legs) < 5300
+
+
+def test_a_walk_carries_on_from_batch_to_batch(spark, settings):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    series = [wandering(name, 60, [-5, -2, 0, 2, 5]) for name in "abcde"]
+    ticks = frame(spark, TICK_COLUMNS, [tick for own in series for tick in own])
+    moves = anchor_moves(ticks, frame(spark, f"{TICK_COLUMNS}, move_no int", []), SHARE)
+    expected = [move for own in series for move in moves_of(own, None)]
+    assert values(moves, "series", "time", "value", "move_no", "from_time", "from_value") == expected
