@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from martsmith.operators.skew import has_hot_key, is_small, piece_count
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: str | Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, key: str | Sequence[str], how: str = "left", base: DataFrame | None = None
+) -> DataFrame:
     """Join ``facts`` with a dimension that has one row, or a few, for each key.
 
     The dimension is broadcast only if it fits ``spark.sql.autoBroadcastJoinThreshold``. Beyond
     that both sides are shuffled, and the rows of every hot key, null included, are dealt out over
-    many tasks, each with its own copy of that key's dimension rows.
+    many tasks, each with its own copy of that key's dimension rows. If the facts are costly to compute,
+    name the ``base`` table that they come from, and the hot keys are sought there.
     """
     key = [key] if isinstance(key, str) else list(key)
     if how not in ("left", "inner", "left_semi", "left_anti"):
@@ -25,7 +28,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str | Sequence[str], how
 
     if is_small(dimension):
         return facts.join(F.broadcast(dimension), key, how)
-    is_hot = None if facts.isStreaming else has_hot_key(facts, key)
+    is_hot = None if facts.isStreaming else has_hot_key(facts if base is None else base, key)
     return facts.join(dimension, key, how) if is_hot is None else _salted_join(facts, dimension, key, how, is_hot)
 
 

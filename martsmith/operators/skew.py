@@ -51,7 +51,7 @@ def has_hot_key(rows: DataFrame, key: Sequence[Column | str]) -> Column | None:
     if is_small(rows):
         return None
     shares = max(_MIN_SHARES, shuffle_partitions(rows))
-    counts = _sampled(rows.select(F.xxhash64(*key).alias("hash")), shares).groupBy("hash").count()
+    counts = sampled(rows.select(F.xxhash64(*key).alias("hash")), shares).groupBy("hash").count()
     hot = counts.where(F.col("count") * shares > counts.agg(F.sum("count")).scalar()).collect()
     return F.xxhash64(*key).isin([row.hash for row in hot]) if hot else None
 
@@ -65,12 +65,34 @@ def crowd_parts(rows: DataFrame, group: Sequence[Column | str], position: Column
     if is_hot is None:
         return None
     pieces = piece_count(rows)
-    positions = _sampled(rows.where(is_hot).select(position.alias("position")), pieces)
+    positions = sampled(rows.where(is_hot).select(position.alias("position")), pieces)
     cuts = positions.approxQuantile("position", [piece / pieces for piece in range(1, pieces)], 0.25 / pieces)
     return F.when(is_hot, _cuts_passed(sorted(set(cuts)), position)).otherwise(0) if cuts else None
 
 
-def _sampled(values: DataFrame, shares: int) -> DataFrame:
+def in_ranges_like(rows: DataFrame, model: DataFrame, position: Column, *tie_breakers: str) -> DataFrame:
+    """Deal the rows into ascending ranges of a whole-number ``position``, cut at its quantiles in ``model``.
+
+    Spark's own range partitioning computes its input twice, once to sample it. ``model`` stands in for that:
+    rows that are cheap to read and spread about like ``rows``. A hot position is shared by several ranges,
+    among which the ``tie_breakers`` choose.
+    """
+    tasks_by_size = _estimated_bytes(model) // _settings(rows).filesOpenCostInBytes()
+    ranges = min(shuffle_partitions(rows), max(rows.sparkSession.sparkContext.defaultParallelism, tasks_by_size))
+    quantiles = [number / ranges for number in range(1, ranges)]
+    cuts = model.select(position.alias("position")).approxQuantile("position", quantiles, 0.1 / ranges)
+    if not cuts:
+        return rows.repartitionByRange(position, F.spark_partition_id())
+    first, last = _cuts_passed(cuts, F.col("_position") - 1), _cuts_passed(cuts, F.col("_position"))
+    bounded = rows.withColumn("_position", position).withColumns({"_first": first, "_last": last})
+    # A retried task deals its rows the same way again. Its number parts even exact copies.
+    lot = F.hash(F.spark_partition_id(), *tie_breakers)
+    number = F.col("_first") + F.pmod(lot, F.col("_last") - F.col("_first") + 1)
+    return bounded.select(*rows.columns, number.alias("_range")).repartitionById(ranges, "_range").drop("_range")
+
+
+def sampled(values: DataFrame, shares: int) -> DataFrame:
+    """Enough of the rows to tell how they fall into so many shares."""
     wanted = shares * _SAMPLE_BYTES_PER_SHARE / max(1, _estimated_bytes(values))
     return values.sample(min(1.0, max(_MIN_SAMPLE_FRACTION, wanted)), seed=0)
 

@@ -6,6 +6,7 @@ commit file, renamed into place, then names the folders that make up the table::
 
     <table>/data/write_id=<id>/[<partition>=<date>/]part-*.parquet
     <table>/commits/<version>.json
+    <table>/views/<database>.<name>.view    (a catalog view that follows the commits)
 
 Nothing is ever deleted: readers keep the version they started with, and ``unused_folders`` tells a
 retention job what it may remove. A table has one writer at a time.
@@ -13,6 +14,7 @@ retention job what it may remove. A table has one writer at a time.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
@@ -25,9 +27,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from martsmith.session import no_rows, persisted
 from martsmith.sources import files
 from martsmith.sources.commits import Batch, Commit, latest_commit, publish_commit
-
-# Spark's folder name for a null partition value. It sorts after every date.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+from martsmith.sources.views import NULL_PARTITION, point_catalog_view
 
 
 class Partitioning(NamedTuple):
@@ -71,9 +71,11 @@ class Table:
         return self._latest().exists
 
     def create_if_missing(self) -> Table:
-        """Create the table without rows, unless it is there."""
+        """Create the table without rows. If it is there, only catch up on the views of a job that stopped."""
         commit = self._latest()
-        if not commit.exists:
+        if commit.exists:
+            _refresh_views(self.spark, self.path, commit)
+        else:
             self._publish(commit, [])
         return self
 
@@ -86,6 +88,7 @@ class Table:
         commit = self._latest()
         if commit.exists:
             publish_commit(self.spark, self.path, Commit(commit.version + 1))
+            _refresh_views(self.spark, self.path, Commit())
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of all or some partitions. The partition column comes last; filters on it skip folders."""
@@ -109,9 +112,9 @@ class Table:
         """Whether ``batch`` is already part of the table."""
         return self._latest().includes(batch)
 
-    def replace(self, rows: DataFrame) -> Table:
-        """Make ``rows`` the whole table."""
-        self._publish(self._blank(), self._write(rows))
+    def replace(self, rows: DataFrame, in_ranges: bool = False) -> Table:
+        """Make ``rows`` the whole table. If they come ``in_ranges`` of its order, they are not shuffled again."""
+        self._publish(self._blank(), self._write(rows, in_ranges))
         return self
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -167,29 +170,71 @@ class Table:
             raise ValueError(f"The change has rows for partitions of {self.path} that it did not read: {unread}")
         self._publish(commit, others + written, batch)
 
-    def compact(self, max_folders: int = 64) -> None:
-        """Write anew each partition that appends have scattered over more than ``max_folders``."""
+    def revise(
+        self,
+        change: Callable[[DataFrame], DataFrame],
+        wanted: DataFrame,
+        on: list[str] | Column,
+        within: Column,
+        partitions: Collection[str] | None = None,
+        batch: Batch | None = None,
+    ) -> DataFrame:
+        """Replace the rows that join with ``wanted`` by ``change`` of them, which may add rows; return it as stored.
+
+        The search reads only the joined columns, and only in ``partitions`` and where ``within`` can hold.
+        Folders without a match stay as they are, so without any this is an append. In the others, the rows
+        that do not match are copied without a shuffle. ``wanted`` is read several times.
+        """
+        commit = self._latest()
+        if commit.includes(batch):
+            return self._scan([])
+        holders = []
+        if searched := _split(commit.folders, partitions)[0]:
+            candidates = _scan_with_write_id(self.spark, self.path, self._read_schema, searched).where(within)
+            found = candidates.join(wanted, on, "left_semi").select(self._folder_name()).distinct()
+            holders = [row[0] for row in found.collect()]
+
+        stored = self._scan(holders)
+        matched = stored.join(wanted, on, "left_semi") if holders else stored
+        revised = self._write(change(matched.select(*(column.name for column in self._given))))
+        copied = self._store(stored.join(wanted, on, "left_anti")) if holders else []
+        self._publish(commit, [folder for folder in commit.folders if folder not in holders] + copied + revised, batch)
+        return self._scan(revised)
+
+    def compact(self, max_folders: int = 64, max_latest_folders: int | None = None) -> None:
+        """Write anew each partition that is scattered over more than ``max_folders``.
+
+        The latest partition is still being added to, and may be allowed more.
+        """
         folders = Counter(map(_partition_of, self._latest().folders))
-        if scattered := [partition for partition, count in folders.items() if count > max_folders]:
+        allowed = {max(folders, default=None): max_latest_folders or max_folders}
+        if scattered := [name for name, count in folders.items() if count > allowed.get(name, max_folders)]:
             self.rewrite(lambda stored: stored, scattered)
 
     def _scan(self, folders: list[str]) -> DataFrame:
         return _scan(self.spark, self.path, self._read_schema, folders)
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _folder_name(self) -> Column:
+        values = {name: F.col(name).cast("string") for name in ("write_id", *self._divided_by)}
+        levels = [F.concat(F.lit(f"{name}="), F.coalesce(text, F.lit(NULL_PARTITION))) for name, text in values.items()]
+        return F.concat_ws("/", *levels)
+
+    def _write(self, rows: DataFrame, in_ranges: bool = False) -> list[str]:
         rows = rows.selectExpr(*map(_conformed, self._given))
         if self.partitioning:
             rows = rows.withColumn(*self.partitioning)
         if self._order_by:
-            # The source task breaks ties, so that a flood of equal rows is cut into several ranges.
             order = self._divided_by + self._order_by
-            rows = rows.repartitionByRange(*order, F.spark_partition_id()).sortWithinPartitions(*order)
+            # The source task breaks ties, so that a flood of equal rows is cut into several ranges.
+            rows = rows if in_ranges else rows.repartitionByRange(*order, F.spark_partition_id())
+            rows = rows.sortWithinPartitions(*order)
         elif self.partitioning:
             rows = rows.hint("rebalance", *self._divided_by)
-        rows = rows.withColumns(self._derived).select(*self._read_schema.names)
+        return self._store(rows.withColumns(self._derived))
 
+    def _store(self, rows: DataFrame) -> list[str]:
         write = f"write_id=w{uuid.uuid4().hex}"
-        rows.write.partitionBy(*self._divided_by).parquet(f"{self.path}/data/{write}")
+        rows.select(*self._read_schema.names).write.partitionBy(*self._divided_by).parquet(f"{self.path}/data/{write}")
         return _partition_folders(self.spark, self.path, write) if self.partitioning else [write]
 
     def _latest(self) -> Commit:
@@ -205,6 +250,7 @@ class Table:
     def _publish(self, base: Commit, folders: list[str], batch: Batch | None = None) -> None:
         commit = Commit(base.version + 1, self._read_schema.jsonValue(), folders, batch or base.last_batch)
         publish_commit(self.spark, self.path, commit)
+        _refresh_views(self.spark, self.path, commit)
 
 
 def save_table(rows: DataFrame, path: str) -> Table:
@@ -218,6 +264,18 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return _scan(spark, path, StructType.fromJson(commit.schema), commit.folders)
 
 
+def serve_table(spark: SparkSession, path: str, database: str) -> str:
+    """Give a stored table a catalog view of its name in ``database``, which every later commit keeps current."""
+    view = f"{database}.{path.rstrip('/').rpartition('/')[2]}"
+    if not re.fullmatch(r"\w+\.\w+", view, re.ASCII):
+        raise ValueError(f"{view} cannot name a view")
+    commit = _existing_commit(spark, path)
+    if not files.matching_names(spark, f"{path}/views/{view}.view"):
+        files.publish_text(spark, f"{path}/views/{view}.view", "")
+    _refresh_views(spark, path, commit)
+    return view
+
+
 def table_names(spark: SparkSession, warehouse: str) -> list[str]:
     """The stored tables in a warehouse folder."""
     names = files.matching_names(spark, f"{warehouse}/*")
@@ -234,6 +292,15 @@ def unused_folders(spark: SparkSession, path: str) -> list[str]:
     return [f"{path}/data/{folder}" for folder in sorted(unused)]
 
 
+def _refresh_views(spark: SparkSession, path: str, commit: Commit) -> None:
+    for name in files.matching_names(spark, f"{path}/views/*.view"):
+        view = name.removesuffix(".view")
+        if commit.exists:
+            point_catalog_view(spark, view, f"{path}/data", StructType.fromJson(commit.schema), commit.folders)
+        else:
+            spark.sql(f"DROP VIEW IF EXISTS {view}")
+
+
 def _existing_commit(spark: SparkSession, path: str) -> Commit:
     commit = latest_commit(spark, path)
     if not commit.exists:
@@ -242,10 +309,12 @@ def _existing_commit(spark: SparkSession, path: str) -> Commit:
 
 
 def _scan(spark: SparkSession, path: str, schema: StructType, folders: list[str]) -> DataFrame:
-    if not folders:
-        return no_rows(spark, schema)
+    return _scan_with_write_id(spark, path, schema, folders).drop("write_id") if folders else no_rows(spark, schema)
+
+
+def _scan_with_write_id(spark: SparkSession, path: str, schema: StructType, folders: list[str]) -> DataFrame:
     reader = spark.read.schema(schema).option("basePath", f"{path}/data")
-    return reader.parquet(*(f"{path}/data/{folder}" for folder in folders)).drop("write_id")
+    return reader.parquet(*(f"{path}/data/{folder}" for folder in folders))
 
 
 def _conformed(column: StructField) -> str:

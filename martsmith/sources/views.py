@@ -1,11 +1,70 @@
-"""Named views, through which SQL users and dashboards reach a result."""
+"""Named views, through which SQL users and dashboards reach a result.
+
+A view of the session ends with it. A view in the catalog lasts as long as the catalog, which with a
+metastore is for good, and any session can read it without this package.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import zlib
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from martsmith.session import scratch_folder
+from martsmith.sources import files
+
+# Spark's folder name for a null partition value. It sorts after every date.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
     """Create or replace a view of the session, and read through it."""
     rows.createOrReplaceTempView(name)
     return rows.sparkSession.table(name)
+
+
+def sql_text(text: str) -> str:
+    """Text as a literal of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def scratch_database(spark: SparkSession) -> str:
+    """Create a database of a new name in the catalog, with its folder in scratch space."""
+    folder = scratch_folder(spark, "scratch")
+    name = folder.rpartition("/")[2].replace("-", "_")
+    spark.sql(f"CREATE DATABASE {name} LOCATION {sql_text(files.qualified(spark, folder))}")
+    return name
+
+
+def point_catalog_view(spark: SparkSession, view: str, root: str, schema: StructType, folders: Sequence[str]) -> None:
+    """Make the view ``database.name`` show exactly the rows of some folders under ``root``, in one step.
+
+    The folders are named ``write_id=<id>[/<column>=<date>]``. They become partitions of an external
+    table, from which the view selects them, so filters on the date still skip folders.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {view.partition('.')[0]}")
+    if not folders:
+        nulls = ", ".join(f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema)
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {nulls} WHERE false")
+        return
+
+    root = files.qualified(spark, root)
+    specs = [dict(level.split("=") for level in folder.split("/")) for folder in folders]
+    columns = schema.toNullable().add("write_id", "string").toDDL()
+    layout = f"({columns}) USING parquet PARTITIONED BY ({', '.join(specs[0])}) LOCATION {sql_text(root)}"
+    versions = f"{view}_versions_{zlib.crc32(layout.encode()):08x}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {versions} {layout}")
+    spark.sql(f"ALTER TABLE {versions} ADD IF NOT EXISTS {' '.join(map(_partition_clause, specs))}")
+
+    names = ", ".join(f"`{name}`" for name in schema.names)
+    levels = ", ".join(f"coalesce(string({name}), '{NULL_PARTITION}')" for name in specs[0])
+    live = ", ".join(sql_text("/".join(spec.values())) for spec in specs)
+    current = f"SELECT {names} FROM {versions} WHERE concat_ws('/', {levels}) IN ({live})"
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {current}")
+
+
+def _partition_clause(spec: dict[str, str]) -> str:
+    values = (f"{name} = {'NULL' if value == NULL_PARTITION else sql_text(value)}" for name, value in spec.items())
+    return f"PARTITION ({', '.join(values)})"
