@@ -47,6 +47,8 @@ _OPTIONS = {
     "warehouse": {"help": "folder of stored tables"},
     "json_files": {"action": "store_true", "help": "each file is one JSON body, not Parquet rows of responses"},
     "crlf": {"action": "store_true", "help": "CSV lines end in CR LF"},
+    "unique_sku": {"action": "store_true", "help": "refuse a menu item whose sku another item has"},
+    "database": {"help": "database of Spark's catalog in which the views are published"},
     "run_date": {"type": date.fromisoformat, "help": "the latest valid order date; by default today"},
     "run_time": {"type": instant, "help": "the insert time of new rates; by default now"},
     "snapshot": {"type": instant, "help": "the minute of the snapshot"},

@@ -5,16 +5,21 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from martsmith.plans.countries import load
-from martsmith.sources.inputs import read_responses
+from martsmith.sources.inputs import stream_responses
+from martsmith.streaming.batches import Progress, load_new_files
 
 
 def append_countries(spark: SparkSession, landing: str, warehouse: str, json_files: bool = False) -> int:
-    """Append the landed country responses that have not been loaded yet, and count the rows added."""
-    responses = read_responses(spark, landing, "country_responses", json_files)
-    return load.append_countries(responses, load.CountryTables.at(spark, warehouse).loads).count()
+    """Append the newly landed country responses that have not been loaded yet, and count the rows added."""
+    loads = load.CountryTables.at(spark, warehouse).loads.create_if_missing()
+    responses = stream_responses(spark, landing, "country_responses", json_files)
+    progress = Progress.through(landing, loads)
+    return sum(load_new_files(responses, lambda landed: load.append_countries(landed, loads).count(), progress))
 
 
 def upsert_countries(spark: SparkSession, landing: str, warehouse: str, json_files: bool = False) -> None:
-    """Merge landed country responses into one current row per country code."""
-    responses = read_responses(spark, landing, "country_responses", json_files)
-    load.upsert_countries(responses, load.CountryTables.at(spark, warehouse))
+    """Merge newly landed country responses into one current row per country code."""
+    tables = load.CountryTables.at(spark, warehouse)
+    responses = stream_responses(spark, landing, "country_responses", json_files)
+    progress = Progress.through(landing, tables.current.create_if_missing())
+    load_new_files(responses, lambda landed: load.upsert_countries(landed, tables), progress)

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.functions.times import month_of, utc_date
+from martsmith.operators.joins import lookup
 from martsmith.operators.skew import spread
 from martsmith.operators.upsert import upsert
 from martsmith.plans.countries.records import country_records
-from martsmith.session import persisted
+from martsmith.session import materialize, persisted
 from martsmith.sources import feeds
 from martsmith.sources.tables import Partitioning, Table
 
@@ -46,10 +47,10 @@ def append_countries(responses: DataFrame, loads: Table) -> DataFrame:
     The table has no key, so a country is repeated with every response. It does remember each row's
     response, which is how a retry or a response that lands again is recognized.
     """
-    answered = feeds.answered(responses)
-    loaded = loads.create_if_missing().read_alongside(answered).where(F.col("record_no") == 1)
-    fresh = feeds.without_copies(answered).join(loaded.select("response_id"), "response_id", "left_anti")
-    added = loads.append(country_records(spread(fresh)))
+    fresh = feeds.answered(responses)
+    if loads.create_if_missing().partitions():
+        fresh = lookup(fresh, _loaded_before(fresh, loads), "response_id", "left_anti")
+    added = loads.append(country_records(spread(feeds.without_copies(fresh))))
     loads.compact()
     return added
 
@@ -62,3 +63,11 @@ def upsert_countries(responses: DataFrame, tables: CountryTables) -> None:
         coded = records.where(has_code).withColumn("first_seen", F.col("fetched_at"))
         tables.current.create_if_missing().merge(coded, latest_wins)
         tables.quarantine.merge(records.where(~has_code), partial(upsert, key=["response_id", "record_no"]))
+
+
+def _loaded_before(responses: DataFrame, loads: Table) -> DataFrame:
+    """The ids among ``responses`` that the table holds. Ids that rise with time let the scan skip older files."""
+    ids = responses.select("response_id").distinct()
+    least, greatest = responses.agg(F.min("response_id"), F.max("response_id")).first()
+    first_records = loads.read().where((F.col("record_no") == 1) & F.col("response_id").between(least, greatest))
+    return materialize(first_records.select("response_id").join(ids, "response_id", "left_semi"), "loaded-ids")

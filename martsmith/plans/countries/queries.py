@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from martsmith.operators.skew import spread
 from martsmith.plans.countries import load, reports
 from martsmith.plans.countries.records import ATTRIBUTES, COUNTRY_COLUMNS, country_records
-from martsmith.session import scratch_folder
+from martsmith.session import prepared, scratch_folder
 from martsmith.sources.inputs import read_input
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "country_responses")
+    return read_input(prepared(spark), data_dir, "country_responses")
 
 
 def _new_tables(spark: SparkSession) -> load.CountryTables:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.functions.times import utc_date
+from martsmith.operators.joins import lookup
 from martsmith.operators.skew import spread
+from martsmith.session import materialize
 from martsmith.sources import feeds
 
 
@@ -56,10 +58,9 @@ def field_profile(responses: DataFrame) -> DataFrame:
     )
     # Every record has exactly one first entry, even one without fields, so these add up to the records.
     is_first = F.coalesce("place", F.lit(0)) == 0
-    return (
-        fields.groupBy("fetch_date", "field", feeds.json_type(F.col("value")).alias("json_type"))
-        .agg(F.count("*").alias("records"), F.count_if(is_first).alias("firsts"))
-        .withColumn("share", F.col("records") / F.sum("firsts").over(Window.partitionBy("fetch_date")))
-        .where(F.col("field").isNotNull())
-        .drop("firsts")
+    typed = fields.groupBy("fetch_date", "field", feeds.json_type(F.col("value")).alias("json_type"))
+    counts = materialize(typed.agg(F.count("*").alias("records"), F.count_if(is_first).alias("firsts")), "fields")
+    days = counts.groupBy("fetch_date").agg(F.sum("firsts").alias("day_records"))
+    return lookup(counts.where(F.col("field").isNotNull()), days, "fetch_date").select(
+        "fetch_date", "field", "json_type", "records", (F.col("records") / F.col("day_records")).alias("share")
     )

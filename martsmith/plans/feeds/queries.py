@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from martsmith.plans.countries.records import NAME_PATH
 from martsmith.plans.feeds.monitoring import audit, daily_health, field_profile
 from martsmith.plans.market.records import ID_PATH
+from martsmith.session import prepared
 from martsmith.sources.inputs import read_input
 
 
+def _responses(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return read_input(prepared(spark), data_dir, table)
+
+
 def feed_response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed response of both feeds: whether it can be loaded, and if not, why.
 
@@ -19,7 +24,7 @@ def feed_response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def audited(feed: str, table: str, required_path: str) -> DataFrame:
-        return audit(read_input(spark, data_dir, table), required_path).select(F.lit(feed).alias("feed"), "*")
+        return audit(_responses(spark, data_dir, table), required_path).select(F.lit(feed).alias("feed"), "*")
 
     return audited("market", "market_responses", ID_PATH).union(audited("countries", "country_responses", NAME_PATH))
 
@@ -35,9 +40,9 @@ def market_payload_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     No list of fields is assumed, so a new field, a vanished one or a number sent in quotes shows up
     here first. ``share`` is out of all records of that UTC day.
     """
-    return field_profile(read_input(spark, data_dir, "market_responses"))
+    return field_profile(_responses(spark, data_dir, "market_responses"))
 
 
 def countries_payload_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift in the country feed: which fields its records carry each day, and with which JSON types."""
-    return field_profile(read_input(spark, data_dir, "country_responses"))
+    return field_profile(_responses(spark, data_dir, "country_responses"))

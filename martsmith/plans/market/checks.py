@@ -51,3 +51,14 @@ def staging_against_fact(staged: DataFrame, rates: DataFrame) -> DataFrame:
             F.max("snapshot_ts").alias("last_ts"),
         )
     )
+
+
+def trace_keys(staged: DataFrame, fact: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Each staged key with its raw record, the response and price in the fact, and its quarantined records."""
+    key = list(KEY)
+    return (
+        staged.select(*key, F.col("response_id").alias("staged_response_id"), "raw")
+        .join(fact.select(*key, F.col("response_id").alias("fact_response_id"), "price"), key, "left")
+        .join(quarantine.groupBy(*key).agg(F.count("*").alias("quarantined")), key, "left")
+        .fillna({"quarantined": 0})
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -10,15 +11,18 @@ from pyspark.sql import functions as F
 from martsmith.operators.quality import require_passing
 from martsmith.plans.market import checks, load, tables
 from martsmith.plans.market.tables import MarketTables
-from martsmith.sources.inputs import read_input, read_landing, read_responses
+from martsmith.sources.inputs import read_input, read_landing, stream_responses
+from martsmith.streaming.batches import Progress, load_new_files
 
 
 def load_market(
     spark: SparkSession, landing: str, warehouse: str, json_files: bool = False, run_time: datetime | None = None
 ) -> int:
-    """Load landed market responses through staging into the rate fact, and count the rates upserted."""
-    responses = read_responses(spark, landing, "market_responses", json_files)
-    return load.load_market(responses, MarketTables.at(spark, warehouse), run_time or datetime.now(UTC))
+    """Load newly landed market responses through staging into the rate fact, and count the rates upserted."""
+    stored = MarketTables.at(spark, warehouse).create_if_missing()
+    responses = stream_responses(spark, landing, "market_responses", json_files)
+    load_batch = partial(load.load_market, tables=stored, run_time=run_time or datetime.now(UTC))
+    return sum(load_new_files(responses, load_batch, Progress.through(landing, stored.staging)))
 
 
 def replay_market(spark: SparkSession, warehouse: str, snapshot: datetime, run_time: datetime | None = None) -> int:

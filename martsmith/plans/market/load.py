@@ -1,13 +1,14 @@
 """The market load, and the two ways to repair the fact from staging.
 
-Every step is an upsert that rewrites only the days it touches and commits them together. Running
+Every step is an upsert that commits all its days together. It looks up the keys of its batch in the batch's
+own span of time, appends the new ones, and rewrites only the earlier writes that hold a known one. Running
 a step again, or running batches out of order, gives the same tables.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -16,14 +17,18 @@ from pyspark.sql import functions as F
 
 from martsmith.operators.upsert import upsert
 from martsmith.plans.market.records import feed_records, rejects, staged_records, valid_rates
-from martsmith.plans.market.tables import KEY, MarketTables, between
-from martsmith.session import materialize, persisted, side_by_side
+from martsmith.plans.market.tables import KEY, MarketTables, Span, between
+from martsmith.session import materialize, scratch_scope, side_by_side
 from martsmith.sources.feeds import RECORD_ORDER
 from martsmith.sources.tables import Table
 
 # The value of the fact's source column for rows that come from the feed.
 FEED_SOURCE = "coingecko"
 
+# A day is compacted once the next has begun, and before that only if it has had very many batches.
+_FOLDERS_OF_A_CLOSED_DAY = 16
+_FOLDERS_OF_THE_OPEN_DAY = 500
+
 log = logging.getLogger(__name__)
 
 
@@ -33,42 +38,43 @@ def load_market(responses: DataFrame, tables: MarketTables, run_time: datetime)
     ``run_time`` becomes the ``inserted_at`` of new fact rows. After a stop at any point, the same
     call completes the load.
     """
-    for table in (tables.staging, tables.fact, tables.quarantine):
-        table.create_if_missing()
-    records = materialize(feed_records(responses), "market-records")
-    days = tables.staging.partitions_of(records)
-    stage_records(records, tables.staging, days)
-    promote = partial(_promote, records, tables.fact, run_time)
-    quarantine = partial(quarantine_records, records, tables.quarantine, days)
-    upserted, _ = side_by_side(responses.sparkSession, [promote, quarantine])
+    tables.create_if_missing()
+    with scratch_scope():
+        records = materialize(feed_records(responses), "market-records")
+        span = Span.of(records)
+        if not span.days:
+            return 0
+        stage_records(records, tables.staging, span)
+        promote = partial(_promote, records, tables.fact, run_time, span)
+        quarantine = partial(quarantine_records, records, tables.quarantine, span)
+        upserted, _ = side_by_side(responses.sparkSession, [promote, quarantine])
     log.info("Upserted %d rates into %s", upserted, tables.fact.path)
     return upserted
 
 
-def stage_records(records: DataFrame, staging: Table, days: Collection[str] | None = None) -> None:
+def stage_records(records: DataFrame, staging: Table, span: Span | None = None) -> None:
     """Keep the last record of each coin and minute, valid or not, and the time it was first fetched."""
     updates = records.withColumn("inserted_at", F.col("fetched_at")).select(*staging.schema.names)
-    staging.merge(updates, partial(upsert, key=KEY, order_by=RECORD_ORDER, least=["inserted_at"]), days)
+    _upsert(staging, updates, span, KEY, order_by=RECORD_ORDER, least=["inserted_at"])
 
 
-def upsert_rates(rates: DataFrame, fact: Table, run_time: datetime, days: Collection[str] | None = None) -> None:
-    """Let the newest valid rate of each coin and minute replace all but ``source`` and ``inserted_at``."""
-    newest_wins = partial(
-        upsert, key=KEY, order_by=["fetched_at", "response_id"], insert_only=["source", "inserted_at"]
-    )
-    fact.merge(_with_defaults(rates, run_time), newest_wins, days)
+def upsert_rates(rates: DataFrame, fact: Table, span: Span | None = None) -> DataFrame:
+    """Let the newest rate of each coin and minute replace all but ``source`` and ``inserted_at``; return those rows."""
+    newest = ["fetched_at", "response_id"]
+    return _upsert(fact, rates, span, KEY, order_by=newest, insert_only=["source", "inserted_at"])
 
 
-def quarantine_records(records: DataFrame, quarantine: Table, days: Collection[str] | None = None) -> None:
+def quarantine_records(records: DataFrame, quarantine: Table, span: Span | None = None) -> None:
     """Keep each invalid record once, with the rule it broke."""
-    quarantine.merge(rejects(records), partial(upsert, key=["response_id", "record_no"]), days)
+    _upsert(quarantine, rejects(records), span, ["response_id", "record_no"])
 
 
 def replay_snapshot(tables: MarketTables, snapshot: Column, run_time: datetime) -> int:
     """Promote one snapshot from staging to the fact again. Returns the rates upserted."""
     staged = between(tables.staging.read(), snapshot, snapshot)
-    with persisted(staged_records(staged)) as records:
-        return _promote(records, tables.fact, run_time)
+    with scratch_scope():
+        records = materialize(staged_records(staged), "market-records")
+        return _promote(records, tables.fact, run_time, Span.of(records))
 
 
 def catch_up(tables: MarketTables, run_time: datetime) -> DataFrame:
@@ -77,17 +83,28 @@ def catch_up(tables: MarketTables, run_time: datetime) -> DataFrame:
     # Keys are compared first, so that only the few missing rows have their JSON parsed.
     present = fact.read(tables.staging.partitions())
     missing = tables.staging.read().join(present, list(KEY), "left_anti")
-    return fact.append(_with_defaults(valid_rates(staged_records(missing)), run_time))
+    return fact.append(fact_rows(staged_records(missing), run_time))
+
+
+def fact_rows(records: DataFrame, run_time: datetime) -> DataFrame:
+    """The valid records with the values that a new row of the fact gets by default."""
+    return valid_rates(records).withColumns({"source": F.lit(FEED_SOURCE), "inserted_at": F.lit(run_time)})
 
 
-def _promote(records: DataFrame, fact: Table, run_time: datetime) -> int:
-    rates = valid_rates(records)
-    day = fact.partitioning.date.cast("string")
-    keys_per_day = dict(rates.select(*KEY).distinct().groupBy(day).count().collect())
-    if keys_per_day:
-        upsert_rates(rates, fact, run_time, keys_per_day.keys())
-    return sum(keys_per_day.values())
+def _promote(records: DataFrame, fact: Table, run_time: datetime, span: Span) -> int:
+    return upsert_rates(fact_rows(records, run_time), fact, span).count()
 
 
-def _with_defaults(rates: DataFrame, run_time: datetime) -> DataFrame:
-    return rates.withColumns({"source": F.lit(FEED_SOURCE), "inserted_at": F.lit(run_time)})
+def _upsert(
+    table: Table, updates: DataFrame, span: Span | None, key: Sequence[str], **rules: Sequence[str]
+) -> DataFrame:
+    """With a ``span``, the updates lie in it and are cheap to read. Without, they are computed only once."""
+    with scratch_scope():
+        if span is None and table.partitions():
+            updates = materialize(updates, "updates")
+            span = Span.of(updates)
+        days, within = span or (None, F.lit(True))
+        keys = updates.select(*key).distinct()
+        stored = table.revise(lambda known: upsert(known, updates, key, **rules), keys, list(key), within, days)
+    table.compact(_FOLDERS_OF_A_CLOSED_DAY, _FOLDERS_OF_THE_OPEN_DAY)
+    return stored

@@ -4,23 +4,26 @@ from __future__ import annotations
 
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martsmith.plans.market import capitalization, checks, history, load, performance, statistics
+from martsmith.plans.market import capitalization, checks, history, load, performance, quotes, statistics
 from martsmith.plans.market.records import VALUE_COLUMNS, feed_records
 from martsmith.plans.market.tables import (
     RATE_COLUMNS,
     MarketTables,
+    Span,
+    as_imported,
     between,
     day_summary,
     import_rates,
     latest_snapshot,
 )
-from martsmith.session import scratch_folder, side_by_side
+from martsmith.session import no_rows, prepared, scratch_folder, side_by_side
 from martsmith.sources.inputs import read_input
+from martsmith.sources.views import scratch_database
 
 # Fixed, so that these results can be reproduced. A scheduled load passes the current time instead.
 RUN_TIME = datetime(2025, 7, 8, tzinfo=UTC)
@@ -31,7 +34,7 @@ def _rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "market_responses")
+    return read_input(prepared(spark), data_dir, "market_responses")
 
 
 def _new_tables(spark: SparkSession) -> MarketTables:
@@ -149,6 +152,39 @@ def market_stats_24h(spark: SparkSession, data_dir: str, now: datetime | None =
     return statistics.publish_stats_24h(rates, F.lit(now) if now else latest_snapshot(rates))
 
 
+def market_view_serving(
+    spark: SparkSession, data_dir: str, now: datetime | None = None, first_load_age: timedelta = timedelta(hours=6)
+) -> DataFrame:
+    """What another session reads from the 24-hour view and the fact, by name, after each of two loads.
+
+    The views are defined once, before the first load, as of ``now``, by default the latest snapshot. Load 1
+    upserts the rates that were inserted more than ``first_load_age`` before, and load 2 all of them.
+    """
+    rates = as_imported(_rates(spark, data_dir))
+    now = now or rates.agg(F.max("snapshot_ts")).toArrow()[0][0].as_py() or RUN_TIME
+    fact = _new_tables(spark).fact.create_if_missing()
+    fact_view, stats_view = statistics.serve_rates(fact, scratch_database(spark), now)
+
+    reader, readings = spark.newSession(), []
+    for load_no, batch in enumerate([rates.where(F.col("inserted_at") < now - first_load_age), rates], start=1):
+        load.upsert_rates(batch, fact, Span.of(batch))
+        # A query keeps to the version that it was opened on, so these can be evaluated at the end.
+        sizes = reader.table(fact_view).groupBy("coin_id").agg(F.count("*").alias("fact_rows"))
+        stats = reader.table(stats_view).drop("symbol", "name", "deviation_pct_from_avg_24h")
+        readings.append(stats.join(sizes, "coin_id").select(F.lit(load_no).alias("load_no"), "*"))
+    return reduce(DataFrame.union, readings, no_rows(spark, readings[0].schema))
+
+
+def market_cross_rates(spark: SparkSession, data_dir: str, quote_coin: str | None = None) -> DataFrame:
+    """The whole rate history quoted in one coin, by default the largest, at the rate known at each snapshot.
+
+    The quote is that coin's latest positive price at or before the snapshot, however old. Without one, the
+    quote and the ``cross_rate`` are null; a later price is never used.
+    """
+    rates = _rates(spark, data_dir)
+    return quotes.cross_rates(rates, quotes.largest_coin(rates) if quote_coin is None else quote_coin)
+
+
 def market_latest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest known row of every coin, and how stale it is.
 

@@ -37,11 +37,11 @@ def feed_records(responses: DataFrame) -> DataFrame:
     numbered = _numbered(F.col("elements"), F.col("by_id"))
     records = (
         spread(feeds.answered(responses))
-        .withColumn("body", feeds.large_numbers_spelled_out(F.col("body")))
+        .withColumn("body", feeds.with_numbers_guarded(F.col("body")))
         .transform(feeds.with_elements)
         .withColumn("by_id", _places_by_id(F.col("elements")))
         .select("fetched_at", "response_id", F.inline(F.when(is_loadable, numbered)))
-        .withColumns({"snapshot_ts": floor_instant(F.col("fetched_at"), MINUTE), "raw": F.to_json("record")})
+        .withColumns({"snapshot_ts": floor_instant(F.col("fetched_at"), MINUTE), "raw": feeds.exact_json("record")})
     )
     return _interpreted(records)
 
@@ -50,7 +50,8 @@ def staged_records(staged: DataFrame) -> DataFrame:
     """Rows of the staging table, interpreted afresh from their raw JSON."""
     kept = staged.select("snapshot_ts", *feeds.RECORD_ORDER, F.lit(False).alias("is_superseded"), "raw")
     # Spark would repeat a plain column's parsing in every condition of a later filter, but not a generator's.
-    return _interpreted(kept.withColumn("record", F.explode(F.array(F.parse_json("raw")))))
+    record = F.explode(F.array(F.parse_json(feeds.with_numbers_guarded(F.col("raw")))))
+    return _interpreted(kept.withColumn("record", record))
 
 
 def valid_rates(records: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def _places_by_id(elements: Column) -> Column:
     """The ``id`` and ``place`` of each element, sorted, so that the repeats of an id are neighbours."""
 
     def entry(element: Column, place: Column) -> Column:
-        return F.struct(feeds.text_at(element, ID_PATH).alias("id"), place.alias("place"))
+        return F.struct(feeds.exact_text_at(element, ID_PATH).alias("id"), place.alias("place"))
 
     return F.sort_array(F.transform(elements, entry))
 
@@ -95,7 +96,7 @@ def _interpreted(records: DataFrame) -> DataFrame:
     types = COIN_RATES.stored_schema
     numbers = {name: parse_decimal(F.col(name), types[name].dataType) for name in NUMBER_FIELDS}
     return (
-        records.withColumns({name: feeds.text_at("record", f"$.{field}") for name, field in fields.items()})
+        records.withColumns({name: feeds.exact_text_at("record", f"$.{field}") for name, field in fields.items()})
         .withColumns({"price_text": F.col("price")} | numbers)
         .withColumn("reject_reason", _reject_reason(F.col("price_text")))
         .drop("record", "price_text")

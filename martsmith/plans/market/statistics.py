@@ -2,22 +2,40 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.functions.decimals import deviation_from_mean, ratio
-from martsmith.functions.times import DAY, shifted, whole_minutes
+from martsmith.functions.times import DAY, micros, shifted, whole_minutes
 from martsmith.operators.joins import lookup
 from martsmith.operators.series import with_trailing_stats
 from martsmith.operators.smoothing import with_smoothed
 from martsmith.plans.market.tables import since
 from martsmith.session import materialize
+from martsmith.sources.tables import Table, serve_table
 from martsmith.sources.views import publish_view
 
 STATS_VIEW = "coin_stats_24h"
 
+# A catalog keeps a view as SQL text. This says what ``stats_24h`` does, over the stored fact.
+_STATS_SQL = """
+    SELECT coin_id, symbol, name, current_ts, current_price, double(total) / snapshots AS avg_price_24h,
+           min_price_24h, max_price_24h,
+           CAST(100 * try_divide(CAST(current_price * CAST(snapshots AS decimal(16, 0)) - total AS decimal(38, 8)),
+                                 CAST(total AS decimal(38, 8))) AS decimal(28, 4)) AS deviation_pct_from_avg_24h
+    FROM (
+        SELECT coin_id, max_by(symbol, snapshot_ts) AS symbol, max_by(name, snapshot_ts) AS name,
+               max(snapshot_ts) AS current_ts, max_by(price, snapshot_ts) AS current_price, count(*) AS snapshots,
+               CAST(sum(price) AS decimal(36, 8)) AS total, min(price) AS min_price_24h, max(price) AS max_price_24h
+        FROM {fact}
+        WHERE snapshot_ts >= timestamp_micros({start})
+          AND snapshot_date >= date_from_unix_date(floor(({start}) / {day}))
+        GROUP BY coin_id
+    )
+    ORDER BY coin_id"""
+
 
 def at_latest(*columns: str, time: str = "snapshot_ts") -> list[Column]:
     """Aggregates that take these columns from a group's latest row. A coin has one row per instant."""
@@ -55,6 +73,19 @@ def publish_stats_24h(rates: DataFrame, now: Column | None = None, view: str = S
     return publish_view(stats_24h(rates, F.current_timestamp() if now is None else now), view)
 
 
+def serve_rates(fact: Table, database: str, now: datetime | None = None) -> tuple[str, str]:
+    """Publish the fact and its 24-hour statistics, in order of coin, as catalog views that follow every load.
+
+    Without ``now`` the statistics also follow the clock. Returns the names of the two views.
+    """
+    fact_view, stats_view = serve_table(fact.spark, fact.path, database), f"{database}.{STATS_VIEW}"
+    instant = f"timestamp '{now.astimezone(UTC).isoformat()}'" if now else "current_timestamp()"
+    start = f"unix_micros({instant}) - {micros(DAY)}"
+    statement = _STATS_SQL.format(fact=fact_view, start=start, day=micros(DAY))
+    fact.spark.sql(f"CREATE OR REPLACE VIEW {stats_view} AS {statement}")
+    return fact_view, stats_view
+
+
 def latest_rates(rates: DataFrame) -> DataFrame:
     """Each coin's latest row, and how many minutes it lags the latest row of all."""
     numbers = ("price", "market_cap", "total_volume")

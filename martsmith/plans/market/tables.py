@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,10 +49,37 @@ class MarketTables:
             quarantine=Table(spark, f"{folder}/rate_quarantine", _QUARANTINE_COLUMNS, by_day),
         )
 
+    def create_if_missing(self) -> MarketTables:
+        """Create those of the tables that are not there."""
+        for table in (self.staging, self.fact, self.quarantine):
+            table.create_if_missing()
+        return self
+
+
+class Span(NamedTuple):
+    """The UTC days of some snapshots, and a condition that holds from the first to the last of them."""
+
+    days: list[str]
+    within: Column
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Span:
+        """The span of the rows' ``snapshot_ts``. Its bounds are constants, by which scans skip files."""
+        time = F.col("snapshot_ts")
+        days, *bounds = rows.agg(
+            F.collect_set(utc_date(time).cast("string")), F.unix_micros(F.min(time)), F.unix_micros(F.max(time))
+        ).first()
+        return cls(days, time.between(*(F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds)))
+
+
+def as_imported(rates: DataFrame) -> DataFrame:
+    """Rates that were loaded elsewhere as rows of the fact, with no response behind them."""
+    return rates.withColumns({"fetched_at": F.lit(None).cast("timestamp"), "response_id": F.lit(None).cast("long")})
+
 
 def import_rates(fact: Table, rates: DataFrame) -> None:
     """Store rates that were loaded elsewhere, replacing the days they cover and no others."""
-    fact.replace_partitions(rates.withColumns({"fetched_at": F.lit(None), "response_id": F.lit(None)}))
+    fact.replace_partitions(as_imported(rates))
 
 
 def since(rows: DataFrame, first: Column) -> DataFrame:

@@ -1,28 +1,41 @@
 """Landed answers of JSON feeds.
 
 A response has ``response_id``, ``fetched_at``, ``http_status`` and ``body``, and a good body is an
-array of records. Bodies are parsed once into Spark's variant type, which keeps unknown fields, JSON
-types and the exact digits of numbers.
+array of records. Bodies are parsed once into Spark's variant type, which keeps unknown fields and JSON
+types. The session needs ``session.FEED_SETTINGS``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martsmith.operators.joins import lookup
+from martsmith.session import materialize
+
 HTTP_OK = 200
 RECORD_ORDER = ("fetched_at", "response_id", "record_no")
 
 _END_MARKER = "martsmith: end of body"
-_LARGE_EXPONENT = r"[eE]\+?[1-3][0-9]"
-_LARGE_NUMBER = rf"^-?[1-9][0-9]*(\.[0-9]{{1,20}})?{_LARGE_EXPONENT}\z"
-_STRING_NUMBER_OR_CHARACTER = r'(?s)"(?:[^"\\]++|\\.)*+"|[-+.0-9eE]++|.'
+# Spark reads a number as a double if it has an exponent or more digits than a decimal holds. Such a number
+# passes through the parser as a string that begins with this mark, which no feed can know.
+_NUMBER_MARK = uuid.uuid4().hex
+_INEXACT = r"[0-9][eE]|[0-9.]{38}"
+_INEXACT_NUMBER = r"(?=-?[0-9.]++[eE]|-?[0-9.]{38})-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?(?=\s*[,\]}])"
+_OTHER_TOKEN = rf'[^-+."0-9]++|"(?:[^"\\]++|\\.)*+"|(?!{_INEXACT_NUMBER})[-+.0-9eE]++'
 
 
-def read_json_files(spark: SparkSession, path: str) -> DataFrame:
-    """Saved bodies, one to a file, as responses that were fetched when the file was written."""
-    return spark.read.text(path, wholetext=True).select(
-        F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("response_id"),
+def as_responses(bodies: DataFrame, depth: int) -> DataFrame:
+    """Whole text files as responses that were fetched when the file was written.
+
+    The id follows from the content and from the path below the first ``depth`` folders, so a file that is
+    touched, restored or delivered again is still the same response.
+    """
+    folders = F.array_remove(F.split("_metadata.file_path", "/"), "")
+    return bodies.select(
+        F.xxhash64(F.slice(folders, depth + 1, F.size(folders)), "value").alias("response_id"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
         F.lit(HTTP_OK).alias("http_status"),
         F.col("value").alias("body"),
@@ -35,26 +48,30 @@ def answered(responses: DataFrame) -> DataFrame:
 
 
 def without_copies(responses: DataFrame) -> DataFrame:
-    """Each response once, however often it landed."""
-    return responses.select("response_id", "fetched_at", "http_status", "body").distinct()
+    """Each response once, however often it landed. Only the bodies of repeated ids are shuffled."""
+    repeated = materialize(responses.groupBy("response_id").count().where("count > 1").drop("count"), "repeated-ids")
+    copied = lookup(responses, repeated, "response_id", "left_semi").dropDuplicates(["response_id"])
+    return lookup(responses, repeated, "response_id", "left_anti").unionByName(copied)
 
 
-def large_numbers_spelled_out(body: Column) -> Column:
-    """JSON text with numbers like 2e23 in plain digits. Spark reads exponents as doubles, too coarse at that size."""
+def with_numbers_guarded(json_text: Column) -> Column:
+    """JSON text from which the parser loses no digit. Read its values with ``exact_text_at`` and ``exact_json``."""
+    quoted = F.regexp_replace(json_text, rf"\G((?:{_OTHER_TOKEN})*+)({_INEXACT_NUMBER})", f'$1"{_NUMBER_MARK}$2"')
+    return F.when(json_text.rlike(_INEXACT), quoted).otherwise(json_text)
 
-    def spelled_out(token: Column) -> Column:
-        return F.coalesce(F.when(token.rlike(_LARGE_NUMBER), token.try_cast("decimal(38,10)").cast("string")), token)
 
-    tokens = F.regexp_extract_all(body, F.lit(_STRING_NUMBER_OR_CHARACTER), 0)
-    return F.when(body.rlike(_LARGE_EXPONENT), F.array_join(F.transform(tokens, spelled_out), "")).otherwise(body)
+def exact_text_at(record: Column | str, path: str) -> Column:
+    """``text_at`` for a record with guarded numbers, which come back as the feed spelled them."""
+    return F.replace(text_at(record, path), F.lit(_NUMBER_MARK))
 
 
-def with_elements(responses: DataFrame) -> DataFrame:
-    """Replace ``body`` by ``is_json`` and by ``elements``, which is null unless it is an array.
+def exact_json(record: Column | str) -> Column:
+    """A record with guarded numbers as JSON text, in which they stand as the feed spelled them."""
+    return F.regexp_replace(F.to_json(record), f'"{_NUMBER_MARK}([^"]*)"', "$1")
 
-    Of a key that an object has twice the last value counts, which the session is set to allow.
-    """
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+def with_elements(responses: DataFrame) -> DataFrame:
+    """Replace ``body`` by ``is_json`` and by ``elements``, which is null unless it is an array."""
     # Spark stops reading after the first JSON value. A marker behind the body shows up any leftovers.
     marked = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f',"{_END_MARKER}"]')))
     is_json = F.try_variant_get("_marked", "$[1]", "string").eqNullSafe(_END_MARKER)

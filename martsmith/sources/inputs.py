@@ -6,10 +6,14 @@ so every report also runs over the tables that the loads have stored.
 
 from __future__ import annotations
 
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
+from martsmith.sources import files
 from martsmith.sources.commits import latest_commit
-from martsmith.sources.feeds import read_json_files
+from martsmith.sources.feeds import as_responses
 from martsmith.sources.schemas import DECLARATIONS
 from martsmith.sources.tables import read_table
 
@@ -19,11 +23,6 @@ def read_landing(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(DECLARATIONS[name].input_schema).parquet(path)
 
 
-def read_responses(spark: SparkSession, path: str, name: str, json_files: bool) -> DataFrame:
-    """The landed responses of a feed: rows of the table ``name``, or else saved bodies, one to a file."""
-    return read_json_files(spark, path) if json_files else read_landing(spark, path, name)
-
-
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table: the stored table of that name if the folder has one, or else its Parquet files."""
     path = f"{data_dir}/{name}"
@@ -39,13 +38,35 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def stream_landing(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
     """The Parquet files landing in ``path`` as a stream of the table ``name``, oldest first."""
-    reader = spark.readStream.schema(DECLARATIONS[name].input_schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+    return _file_stream(spark, max_files).schema(DECLARATIONS[name].input_schema).parquet(_as_pattern(spark, path))
+
+
+def stream_responses(
+    spark: SparkSession, path: str, name: str, json_files: bool, max_files: int | None = None
+) -> DataFrame:
+    """The landing responses of a feed: rows of the table ``name``, or else saved bodies, one to a file."""
+    if not json_files:
+        return stream_landing(spark, path, name, max_files)
+    levels = [level for level in files.qualified(spark, path).split("/") if level]
+    fixed_levels = list(takewhile(lambda level: not set(level) & set("*?[{"), levels))
+    depth = len(levels) if files.is_folder(spark, path) else min(len(fixed_levels), len(levels) - 1)
+    return as_responses(_file_stream(spark, max_files).text(_as_pattern(spark, path), wholetext=True), depth)
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table as a stream."""
-    # A file source takes a folder or a pattern; the braces let it take a single file as well.
-    return stream_landing(spark, f"{data_dir}/{{{name}.parquet}}", name)
+    return stream_landing(spark, f"{data_dir}/{name}.parquet", name)
+
+
+def _file_stream(spark: SparkSession, max_files: int | None) -> DataStreamReader:
+    # By default a new file is skipped if it is a week older than the latest one.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+
+
+def _as_pattern(spark: SparkSession, path: str) -> str:
+    """A file source takes a folder or a pattern; braces let it take a single file as well."""
+    if files.is_folder(spark, path) or not files.last_matching_name(spark, path):
+        return path
+    folder, _, name = files.qualified(spark, path).rpartition("/")
+    return f"{folder}/{{{name}}}"

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from martsmith.session import scratch_scope
+from martsmith.sources import files
 from martsmith.sources.commits import Batch
 from martsmith.sources.tables import Table
 
+Result = TypeVar("Result")
+
 
 class Progress(NamedTuple):
     """The shared folder in which a stream keeps its progress, and how often it looks for input.
@@ -26,6 +31,12 @@ class Progress(NamedTuple):
         """Progress in the folder of the table that the stream fills, so that the two stay together."""
         return cls(f"{table.path}/progress", interval)
 
+    @classmethod
+    def through(cls, landing: str, table: Table, interval: str | None = None) -> Progress:
+        """Progress of a table through one of its landings, each of which has its own."""
+        name = uuid.uuid5(uuid.NAMESPACE_URL, files.qualified(table.spark, landing)).hex
+        return cls(f"{table.path}/landings/{name}", interval)
+
 
 def for_each_batch(
     rows: DataFrame, apply: Callable[[DataFrame, Batch], None], progress: Progress, output_mode: str = "append"
@@ -39,7 +50,8 @@ def for_each_batch(
 
     def apply_with_identity(batch_rows: DataFrame, number: int) -> None:
         stream_id = batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply(batch_rows, Batch(f"stream {stream_id or progress.folder}", number))
+        with scratch_scope():
+            apply(batch_rows, Batch(f"stream {stream_id or progress.folder}", number))
 
     trigger = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}
     return (
@@ -49,3 +61,10 @@ def for_each_batch(
         .trigger(**trigger)
         .start()
     )
+
+
+def load_new_files(rows: DataFrame, load: Callable[[DataFrame], Result], progress: Progress) -> list[Result]:
+    """Call a repeatable ``load`` on what has landed since the last run, which may be nothing; gather its results."""
+    results = []
+    for_each_batch(rows, lambda landed, _: results.append(load(landed)), progress).awaitTermination()
+    return results

@@ -20,7 +20,16 @@ from martsmith.streaming.batches import Progress
 def follow_market(
     spark: SparkSession, landing: str, warehouse: str, interval: str | None = None, max_files: int | None = None
 ) -> None:
-    """Upsert landing market responses into the rate fact."""
+    """Load landing market responses through staging into the rate fact and the quarantine."""
+    responses = stream_landing(spark, landing, "market_responses", max_files)
+    tables = MarketTables.at(spark, warehouse)
+    market.follow_market(responses, tables, Progress.through(landing, tables.staging, interval)).awaitTermination()
+
+
+def follow_rates(
+    spark: SparkSession, landing: str, warehouse: str, interval: str | None = None, max_files: int | None = None
+) -> None:
+    """Upsert landing market responses straight into the rate fact, without staging or quarantine."""
     responses = stream_landing(spark, landing, "market_responses", max_files)
     fact = MarketTables.at(spark, warehouse).fact
     market.follow_rates(responses, fact, Progress.beside(fact, interval)).awaitTermination()
@@ -50,7 +59,7 @@ def follow_countries(
     """Append each landing country response once."""
     responses = stream_landing(spark, landing, "country_responses", max_files)
     loads = CountryTables.at(spark, warehouse).loads
-    countries.follow_countries(responses, loads, Progress.beside(loads, interval)).awaitTermination()
+    countries.follow_countries(responses, loads, Progress.through(landing, loads, interval)).awaitTermination()
 
 
 def follow_hourly_sales(

@@ -15,8 +15,9 @@ from martsmith.functions.decimals import ratio
 from martsmith.functions.times import DAY, HOUR, floor_instant, month_of, period_number, period_start, shifted, utc_date
 from martsmith.operators.anchors import anchor_moves
 from martsmith.operators.upsert import upsert
-from martsmith.plans.market.load import upsert_rates
-from martsmith.plans.market.records import feed_records, valid_rates
+from martsmith.plans.market.load import fact_rows, load_market, upsert_rates
+from martsmith.plans.market.records import feed_records
+from martsmith.plans.market.tables import MarketTables
 from martsmith.session import persisted
 from martsmith.sources.commits import Batch
 from martsmith.sources.tables import Partitioning, Table
@@ -34,11 +35,20 @@ _ALERT_COLUMNS = """
 _ANCHOR_COLUMNS = "coin_id string, snapshot_ts timestamp, price decimal(20,8), alert_no int"
 
 
+def follow_market(responses: DataFrame, tables: MarketTables, progress: Progress) -> StreamingQuery:
+    """Stage every arriving record, quarantine the invalid ones and upsert the valid ones.
+
+    All three steps are upserts, so a batch that is repeated after a stop between them completes the load.
+    """
+    tables.create_if_missing()
+    return for_each_batch(responses, lambda landed, _: load_market(landed, tables, datetime.now(UTC)), progress)
+
+
 def follow_rates(responses: DataFrame, fact: Table, progress: Progress) -> StreamingQuery:
-    """Upsert the valid records of arriving responses into the rate fact. Order and repeats do not matter."""
+    """Upsert the valid records of arriving responses straight into the rate fact, and keep no others."""
 
     def upsert_batch(landed: DataFrame, _: Batch) -> None:
-        upsert_rates(valid_rates(feed_records(landed)), fact, datetime.now(UTC))
+        upsert_rates(fact_rows(feed_records(landed), datetime.now(UTC)), fact)
 
     fact.create_if_missing()
     return for_each_batch(responses, upsert_batch, progress)

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from martsmith.functions.times import utc_date
 from martsmith.plans.countries.load import CountryTables
 from martsmith.plans.countries.records import COUNTRY_COLUMNS
+from martsmith.plans.market.checks import trace_keys
 from martsmith.plans.market.records import VALUE_COLUMNS
 from martsmith.plans.market.tables import MarketTables
 from martsmith.plans.restaurant.inputs import read_kitchen, read_workforce
-from martsmith.session import scratch_folder
+from martsmith.session import prepared, scratch_folder
 from martsmith.sources.inputs import read_input, stream_input
 from martsmith.streaming import market, restaurant
 from martsmith.streaming.batches import Progress
@@ -27,11 +28,23 @@ def stream_market_rates_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     The fact starts empty. The newest valid record of each coin and minute wins, whenever it arrives.
     """
     fact = MarketTables.at(spark, scratch_folder(spark, "stream")).fact
-    responses = stream_input(spark, data_dir, "market_responses")
+    responses = stream_input(prepared(spark), data_dir, "market_responses")
     market.follow_rates(responses, fact, Progress.beside(fact)).awaitTermination()
     return fact.read().select(*VALUE_COLUMNS, "response_id")
 
 
+def stream_market_staged_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every staged coin and minute traced through the fact and the quarantine, after the continuous load.
+
+    ``raw`` and ``staged_response_id`` are those of the key's newest record, valid or not. The price and
+    ``fact_response_id`` are those of its newest valid one, and ``quarantined`` counts its invalid records.
+    """
+    tables = MarketTables.at(spark, scratch_folder(spark, "stream"))
+    responses = stream_input(prepared(spark), data_dir, "market_responses")
+    market.follow_market(responses, tables, Progress.beside(tables.staging)).awaitTermination()
+    return trace_keys(tables.staging.read(), tables.fact.read(), tables.quarantine.read())
+
+
 def stream_market_sliding_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every coin's price statistics over the 24 hours from each full hour.
 
@@ -63,7 +76,7 @@ def stream_countries_append(spark: SparkSession, data_dir: str) -> DataFrame:
     Each row names its response and its place there, by which a response that lands again is recognized.
     """
     loads = CountryTables.at(spark, scratch_folder(spark, "stream")).loads
-    responses = stream_input(spark, data_dir, "country_responses")
+    responses = stream_input(prepared(spark), data_dir, "country_responses")
     follow_countries(responses, loads, Progress.beside(loads)).awaitTermination()
     load_date = utc_date(F.col("fetched_at")).alias("load_date")
     return loads.read().select("response_id", "record_no", load_date, *COUNTRY_COLUMNS)

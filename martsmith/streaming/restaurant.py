@@ -17,7 +17,7 @@ from martsmith.plans.restaurant.ingredients import Kitchen, ordered_weights
 from martsmith.plans.restaurant.sales import total_items, total_sales, with_prices
 from martsmith.plans.restaurant.staff import Workforce, daily_totals, entries, per_hour
 from martsmith.plans.restaurant.stock import stock_levels
-from martsmith.session import persisted
+from martsmith.session import materialize, persisted
 from martsmith.sources.commits import Batch
 from martsmith.sources.tables import Partitioning, Table
 from martsmith.streaming.batches import Progress, for_each_batch
@@ -99,8 +99,8 @@ def follow_visits(
 ) -> StreamingQuery:
     """Group each customer's lines into visits, which a pause longer than ``gap`` ends.
 
-    A late line extends or joins the stored visits around it. It cannot reach a visit that ended more
-    than the gap before it, so the weeks before that are left alone.
+    A late line extends or joins the stored visits around it. Only the folders that hold a visit
+    within the gap of a new line are rewritten.
     """
 
     def add_batch(priced: DataFrame, batch: Batch) -> None:
@@ -111,11 +111,24 @@ def follow_visits(
             F.count("*").alias("line_count"),
             total_sales(),
         )
-        with persisted(slots.drop("slot")) as pieces:
-            first_week = pieces.agg(week_of(F.min("visit_start") - F.lit(gap)).cast("string")).first()[0]
-            if first_week:
-                in_reach = [week for week in visits.partitions() if week >= first_week]
-                visits.rewrite(lambda stored: _joined_up(stored.unionByName(pieces), gap), in_reach, batch)
+        pieces = materialize(slots.drop("slot"), "visit-pieces")
+        start, end = F.col("visit_start"), F.col("visit_end")
+        reaches = pieces.select("cust_id", start - F.lit(gap), end + F.lit(gap)).toDF("customer", "earliest", "latest")
+        first_week, *bounds = reaches.agg(
+            *(value.cast("string") for value in (week_of(F.min("earliest")), F.min("earliest"), F.max("latest")))
+        ).first()
+        if not first_week:
+            return
+        earliest, latest = (F.lit(bound).cast("timestamp_ntz") for bound in bounds)
+        visits.revise(
+            lambda reached: _joined_up(reached.unionByName(pieces), gap),
+            wanted=reaches,
+            on=(F.col("cust_id") == F.col("customer")) & (end >= F.col("earliest")) & (start <= F.col("latest")),
+            within=(end >= earliest) & (start <= latest),
+            partitions=[week for week in visits.partitions() if week >= first_week],
+            batch=batch,
+        )
+        visits.compact()
 
     visits.create_if_missing()
     known = with_prices(lines.where(F.col("cust_id").isNotNull()), menu)

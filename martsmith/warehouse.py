@@ -2,36 +2,49 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martsmith.catalog import QUERIES
-from martsmith.plans.market.statistics import STATS_VIEW, publish_stats_24h
+from martsmith.plans.market.statistics import STATS_VIEW, serve_rates, stats_24h
+from martsmith.plans.market.tables import MarketTables
 from martsmith.sources import files, tables
 from martsmith.sources.schemas import COIN_RATES
 from martsmith.sources.views import publish_view
 
 
 def query(spark: SparkSession, name: str, data: str, warehouse: str | None = None) -> DataFrame:
-    """Run a named query. With a warehouse, its result replaces the table of that name there."""
+    """Run a named query. With a warehouse, its result replaces the table of that name there.
+
+    The rows come in the order of their columns, which begin with the key.
+    """
     result = QUERIES[name](spark, data)
-    return tables.save_table(result, f"{warehouse}/{name}").read() if warehouse else result
+    return (tables.save_table(result, f"{warehouse}/{name}").read() if warehouse else result).orderBy(*result.columns)
 
 
-def views(spark: SparkSession, warehouse: str) -> list[str]:
-    """Publish every stored table as it is now, and the 24-hour statistics, as views; and name them."""
+def views(spark: SparkSession, warehouse: str, database: str = "default") -> list[str]:
+    """Publish every stored table, and the 24-hour statistics, as catalog views that follow all later loads."""
     names = tables.table_names(spark, warehouse)
     for name in names:
-        publish_view(tables.read_table(spark, f"{warehouse}/{name}"), name)
+        tables.serve_table(spark, f"{warehouse}/{name}", database)
     if COIN_RATES.name in names:
-        publish_stats_24h(spark.table(COIN_RATES.name))
+        serve_rates(MarketTables.at(spark, warehouse).fact, database)
         names.append(STATS_VIEW)
     return names
 
 
 def sql(spark: SparkSession, warehouse: str, statement: str) -> DataFrame:
-    """Run a Spark SQL query over the views of a warehouse."""
-    views(spark, warehouse)
-    return spark.sql(statement)
+    """Run a Spark SQL query over the tables of a warehouse as they are now, without publishing them."""
+    current = {name: tables.read_table(spark, f"{warehouse}/{name}") for name in tables.table_names(spark, warehouse)}
+    if COIN_RATES.name in current:
+        current[STATS_VIEW] = stats_24h(current[COIN_RATES.name], F.current_timestamp()).orderBy("coin_id")
+    with ExitStack() as stack:
+        for name, rows in current.items():
+            publish_view(rows, name)
+            stack.callback(spark.catalog.dropTempView, name)
+        return spark.sql(statement)
 
 
 def unused_folders(spark: SparkSession, warehouse: str) -> list[str]:

@@ -1,10 +1,13 @@
 """The two country loads over several runs."""
 
 import json
+import os
+import re
 
 from martsmith.plans.countries import jobs, load
+from martsmith.sources.feeds import without_copies
 from tests.faults import stopping_before_commit
-from tests.rows import country, frame, response, utc, values
+from tests.rows import country, frame, plan_of, response, utc, values
 
 JANUARY = response(1, "2025-01-31", [country("Alba", "ALB", population=1, region="North"), country("Nowhere", None)])
 FEBRUARY = response(2, "2025-02-01", [country("New Alba", "ALB", population=2)])
@@ -38,3 +41,19 @@ def test_saved_json_bodies_load_like_responses(spark, tmp_path, warehouse):
     (landing / "tuesday.json").write_text(body[:-5], encoding="utf-8")
     assert [jobs.append_countries(spark, str(landing), warehouse, json_files=True) for _ in range(2)] == [2, 0]
     assert values(load.CountryTables.at(spark, warehouse).loads.read(), "name") == [("Bry",), ("Älba",)]
+
+
+def test_a_file_that_is_restored_months_later_and_elsewhere_adds_nothing(spark, tmp_path, warehouse):
+    counts = []
+    for name, seconds in [("landing", 1_740_000_000), ("restored", 1_760_000_000)]:
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "monday.json").write_text(json.dumps([country("Alba", "ALB")]))
+        os.utime(tmp_path / name / "monday.json", (seconds, seconds))
+        counts.append(jobs.append_countries(spark, str(tmp_path / name), warehouse, json_files=True))
+    assert counts == [1, 0]
+
+
+def test_copies_are_found_by_their_id_alone(spark):
+    once = without_copies(frame(spark, "country_responses", [JANUARY, FEBRUARY, FEBRUARY]))
+    assert values(once) == [JANUARY, FEBRUARY]
+    assert not re.search(r"partitioning\([^)]*body", plan_of(once))

@@ -5,16 +5,20 @@ import re
 from decimal import ROUND_HALF_UP, Context, Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from martsmith.plans.market import load
 from martsmith.plans.market.records import NUMBER_FIELDS, feed_records
+from martsmith.plans.market.tables import MarketTables
 from martsmith.sources.inputs import read_input
 from martsmith.sources.schemas import COIN_RATES
-from tests.rows import frame, response, values
+from tests.rows import frame, response, utc, values
 
 # Made up for the test.
 NUMBERS = [
     *("123456789012.123456785", "999999999999.999999995", "0.000000005", "-0.00005", "12345678901234567890123456"),
     *("5e-9", "1.5E+3", "1.00000000500e0", "1.234567850e-1", "1e25", "2e23", "8.41e21", "2.82879384806159E17"),
+    *("1.23456789012345678e9", "4.9999999999999999999e-9", "0.00000000" + "4" + "9" * 40, "1e400", "1e-400", "-0e400"),
 ]
 
 
@@ -51,3 +55,30 @@ def test_every_number_is_rounded_from_its_exact_value_and_kept_in_the_raw_record
         record = sent[response_id][record_no - 1]
         assert numbers == [as_stored(record.get(field), column) for column, field in NUMBER_FIELDS.items()]
         assert parsed(raw) == record
+
+
+@pytest.mark.parametrize("route", ["load", "replay", "catch up"])
+def test_prices_that_no_double_holds_are_judged_by_their_digits(spark, warehouse, route):
+    prices = ["1.23456789012345678e9", "4.9999999999999999999e-9", "1e-400", "1e400", "-1e-400"]
+    records = [f'{{"id": "{n}", "symbol": "s", "name": "n", "current_price": {text}}}' for n, text in enumerate(prices)]
+    landed = frame(spark, "market_responses", [response(1, "2025-07-05", f"[{', '.join(records)}]")])
+    tables, time = MarketTables.at(spark, warehouse), utc("2025-07-05")
+    if route == "load":
+        load.load_market(landed, tables, time)
+        reasons = values(tables.quarantine.read(), "coin_id", "reject_reason")
+        assert reasons == [("3", "price_overflow"), ("4", "price_not_positive")]
+    else:
+        load.stage_records(feed_records(landed), tables.staging)
+    if route == "replay":
+        load.replay_snapshot(tables, F.lit(time), time)
+    if route == "catch up":
+        load.catch_up(tables, time)
+    assert values(tables.fact.read(), "coin_id", "price") == [("0", Decimal("1234567890.12345678")), ("1", 0), ("2", 0)]
+    assert [parsed(raw) for _, raw in values(tables.staging.read(), "coin_id", "raw")] == list(map(parsed, records))
+
+
+def test_guarding_the_numbers_makes_no_malformed_body_valid(spark):
+    # Malformed on purpose.
+    fields = ['"a": 01e5', '"a": 1.e5', '"a": +1e5', '"a": 1e', "1e5: 1", '"a": 1e5 1e5', '"a": 1e5, "b": "1e5']
+    rows = [response(n, "2025-07-05", f'[{{"id": "x", {text}}}]') for n, text in enumerate(fields)]
+    assert values(feed_records(frame(spark, "market_responses", rows)), "response_id") == []

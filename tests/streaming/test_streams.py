@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from martsmith.expected import expected_sql
 from martsmith.functions.times import utc_date
+from martsmith.plans.market.checks import trace_keys
 from martsmith.sources.inputs import stream_landing
 from martsmith.sources.tables import read_table
 from martsmith.streaming import jobs, queries, restaurant
@@ -29,6 +30,7 @@ class Stream(NamedTuple):
 
 STREAMS = [
     Stream(jobs.follow_market, queries.stream_market_rates_upsert, "market_responses", ("coin_rates",)),
+    Stream(jobs.follow_rates, queries.stream_market_rates_upsert, "market_responses", ("coin_rates",)),
     Stream(jobs.follow_sliding_stats, queries.stream_market_sliding_stats, "coin_rates", ("sliding_stats",)),
     Stream(
         jobs.follow_price_alerts, queries.stream_market_price_alerts, "coin_rates", ("price_alerts", "price_anchors")
@@ -105,3 +107,27 @@ def test_a_table_that_adds_batches_up_refuses_a_stream_without_its_progress(spar
     with pytest.raises(Exception, match="empty it before"):
         restaurant.follow_visits(lines, menu, visits, Progress(str(tmp_path / "other"))).awaitTermination()
     assert values(visits.read(), "line_count") == [(1,)]
+
+
+def test_one_late_line_leaves_the_other_weeks_alone(spark, tmp_path):
+    warehouse, landing = write_tables(tmp_path / "warehouse"), tmp_path / "landing"
+    visits = restaurant.visit_table(spark, warehouse)
+    land(landing, "order_lines", 0, [Line(day, "o", wall(f"2025-01-{day:02} 12:00"), cust_id=1) for day in (7, 14, 21)])
+    jobs.follow_visits(spark, str(landing), warehouse)
+    later_weeks = {path for path in visits.read().inputFiles() if "2025-01-06" not in path}
+    land(landing, "order_lines", 1, [Line(1, "o", wall("2025-01-07 11:30"), cust_id=1)])
+    jobs.follow_visits(spark, str(landing), warehouse)
+    assert len(later_weeks) == 2 and later_weeks < set(visits.read().inputFiles())
+    assert [count for _, count in values(visits.read(), "visit_start", "line_count")] == [2, 1, 1]
+
+
+@pytest.mark.parametrize("table", ["rate_staging", "rate_quarantine"])
+def test_the_staged_load_resumes_after_a_stop_between_its_tables(spark, tmp_path, table):
+    warehouse, landing = write_tables(tmp_path / "warehouse", **ODD_TABLES), tmp_path / "landing"
+    for number in (0, 1):
+        land(landing, "market_responses", number, ODD_TABLES["market_responses"][number::2])
+    with stopping_after_commit(table):
+        jobs.follow_market(spark, str(landing), warehouse, max_files=1)
+    jobs.follow_market(spark, str(landing), warehouse, max_files=1)
+    stored = [read_table(spark, f"{warehouse}/{name}") for name in ("rate_staging", "coin_rates", "rate_quarantine")]
+    assert_same_rows(trace_keys(*stored).toArrow(), run_sql(expected_sql(queries.stream_market_staged_load), warehouse))
