@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.functions.times import day_of
-from martsmith.plans.orders.marts import AMOUNT_COLUMNS, ORDER_COLUMNS, order_fact_from_sources
+from martsmith.plans.orders.marts import AMOUNT_COLUMNS, ORDER_COLUMNS, item_summary, order_fact, with_discount
+from martsmith.plans.orders.staging import stage_line_items, stage_orders
+from martsmith.session import materialize, scratch_scope
 from martsmith.sources.commits import Batch
 from martsmith.sources.tables import Partitioning, Table
 
@@ -24,26 +26,32 @@ def running_fact_table(spark: SparkSession, folder: str, period: str = "month")
 
 
 def apply_line_batch(fact: Table, orders: DataFrame, new_lines: DataFrame, number: int) -> None:
-    """Add a batch of source lines to their orders. Only the periods of those orders are rewritten.
+    """Add a batch of source lines to their orders; only orders that the fact lacks are looked up in ``orders``.
 
-    Batches come in ascending order. The number is committed with the rows, so a batch that is
-    applied again changes nothing.
+    Only the folders that hold a touched order are rewritten, and their other rows are not shuffled. Batches
+    come in ascending order. The number is committed with the rows, so a batch that is applied again changes nothing.
     """
-    touched = order_fact_from_sources(orders, new_lines).withColumn("last_batch", F.lit(number))
-    fact.merge(touched, _add_amounts, batch=Batch(_WRITER, number))
-
-
-def _add_amounts(stored: DataFrame, touched: DataFrame) -> DataFrame:
-    """Amounts add up, skipping nulls; all else comes from the batch. Both sides have one row per order."""
-
-    def merged(name: str) -> Column:
-        old, new = F.col(f"old.{name}"), F.col(f"new.{name}")
-        if name in _AMOUNTS:
-            return F.coalesce(old + new, old, new)
-        return F.when(F.col("new.order_key").isNull(), old).otherwise(new)
-
-    pairs = stored.alias("old").join(touched.alias("new"), F.col("old.order_key") == F.col("new.order_key"), "full")
-    return pairs.select(*(merged(name).alias(name) for name in stored.columns))
+    batch = Batch(_WRITER, number)
+    if fact.has_taken(batch):
+        return
+    with scratch_scope():
+        added = materialize(item_summary(with_discount(stage_line_items(new_lines))), "added-amounts")
+        in_key_range = F.col("order_key").between(*added.agg(F.min("order_key"), F.max("order_key")).first())
+
+        def add_amounts(known: DataFrame) -> DataFrame:
+            first_seen = added.join(known, "order_key", "left_anti")
+            new = order_fact(stage_orders(orders).where(in_key_range), first_seen)
+            return _summed(known.drop("last_batch"), added).unionByName(new).withColumn("last_batch", F.lit(number))
+
+        fact.revise(add_amounts, added.select("order_key"), ["order_key"], in_key_range, batch=batch)
+    fact.compact()
+
+
+def _summed(known: DataFrame, added: DataFrame) -> DataFrame:
+    """Amounts add up, skipping nulls. Both sides have one row per order."""
+    pairs = known.join(added.select("order_key", F.struct(*_AMOUNTS).alias("added")), "order_key")
+    sums = {name: F.coalesce(F.col(name) + F.col("added")[name], name, F.col("added")[name]) for name in _AMOUNTS}
+    return pairs.withColumns(sums).drop("added")
 
 
 def refresh_by_ship_year(fact: Table, orders: DataFrame, lineitem: DataFrame, first_year: int) -> None:

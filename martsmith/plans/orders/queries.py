@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.plans.orders import checks, incremental, marts, reports, staging
 from martsmith.plans.orders.export import export_orders
-from martsmith.session import scratch_folder
-from martsmith.sources.database import Database, configured_database, in_process_database
+from martsmith.session import no_rows, scratch_folder
+from martsmith.sources.database import Database, required_database
 from martsmith.sources.inputs import read_input, read_inputs
-from martsmith.sources.views import publish_view
+from martsmith.sources.views import publish_view, scratch_database
 
 # Fixed, so that these reports can be reproduced. The daily run passes the current date instead.
 RUN_DATE = date(2001, 6, 30)
 FIRST_INCREMENTAL_YEAR = 2000
+FIRST_EDITION_END = date(2000, 1, 1)
 
 
 def _sources(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -52,7 +54,7 @@ def order_items_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     exact product. Date order lets a report on one period skip most files.
     """
     table = marts.OrderMarts.at(spark, scratch_folder(spark, "order-items")).items
-    return table.replace(marts.order_items(*_staged(spark, data_dir))).read()
+    return marts.replace_items(*_staged(spark, data_dir), table).read()
 
 
 def order_items_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +78,26 @@ def order_marts_build(spark: SparkSession, data_dir: str, run_date: date = RUN_D
     return tables.fact.read()
 
 
+def order_marts_publish(spark: SparkSession, data_dir: str, first_edition_end: date = FIRST_EDITION_END) -> DataFrame:
+    """The control totals that another session reads from the published marts, after each of two rebuilds.
+
+    Edition 1 has the lines shipped before ``first_edition_end``, or not yet, and edition 2 has all. The
+    marts are catalog views that keep their names, and the reader knows nothing but those names.
+    """
+    orders, lineitem = _sources(spark, data_dir)
+    tables = marts.OrderMarts.at(spark, scratch_folder(spark, "order-marts"))
+    views = dict(zip(("order_items", "order_summary", "order_fact"), tables.serve(scratch_database(spark))))
+    is_later = F.col("l_shipdate") >= F.lit(first_edition_end).cast("timestamp_ntz")
+    reader, readings = spark.newSession(), []
+    for edition, lines in enumerate([lineitem.where(is_later.isNull() | ~is_later), lineitem], start=1):
+        marts.replace_marts(staging.stage_orders(orders), staging.stage_line_items(lines), tables)
+        # A query keeps to the edition that it was opened on, so these can be evaluated at the end.
+        for mart, view in views.items():
+            totals = reports.control_totals(reader.table(view))
+            readings.append(totals.select(F.lit(edition).alias("edition"), F.lit(mart).alias("mart"), "*"))
+    return reduce(DataFrame.union, readings, no_rows(spark, readings[0].schema))
+
+
 def order_marts_test_report(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The outcome of every check on the order sources and the fact, with its severity.
 
@@ -129,7 +151,7 @@ def order_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_database_exchange(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Write the staged orders to a database table and read them back in parallel.
 
-    The database is the argument or the one in the session's settings. A local trial may do without either.
+    The database is the argument or the one in the session's settings; there is no default.
     """
-    database = database or configured_database(spark) or in_process_database(spark)
+    database = database or required_database(spark)
     return export_orders(read_input(spark, data_dir, "orders"), database).read()

@@ -1,18 +1,21 @@
 """The order marts as stored tables: their order, their checks, and runs that stop or repeat."""
 
+import re
 from datetime import date
 from decimal import Decimal
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from martsmith.operators.quality import DataCheckError
-from martsmith.plans.orders import incremental, jobs, marts
+from martsmith.plans.orders import incremental, jobs, marts, queries
 from martsmith.plans.orders.checks import order_check_report
-from martsmith.plans.orders.staging import LINE_ITEMS_VIEW, ORDERS_VIEW
+from martsmith.plans.orders.staging import LINE_ITEMS_VIEW, ORDERS_VIEW, stage_line_items, stage_orders
+from martsmith.sources.views import scratch_database
 from tests.faults import stopping_before_commit
-from tests.rows import frame, values, wall, write_tables
+from tests.rows import frame, plan_of, values, wall, write_tables
 
 ORDERS = [(1, 10, "O", 95.48, wall("1997-03-01")), (2, 11, "F", 30.0, wall("1995-01-31")), (3, 12, "P", 1.0, None)]
 LINES = [(1, 1, 1, 1.0, 100.5, 0.05), (2, 1, 1, 1.0, 10.0, 0.0), (2, 1, 2, 1.0, 20.0, None)]
@@ -81,3 +84,50 @@ def test_a_batch_of_lines_counts_once_and_rewrites_only_its_orders_months(spark,
     assert amounts(fact) == AMOUNTS
     assert values(fact.read(), "order_key", "last_batch") == [(1, 1), (2, 2)]
     assert untouched and set(untouched) < set(fact.read().inputFiles())
+
+
+def test_a_small_batch_shuffles_no_untouched_order_and_needs_only_its_new_orders(spark, warehouse, monkeypatch):
+    fact, orders = incremental.running_fact_table(spark, warehouse), [(key, *ORDERS[0][1:]) for key in range(101)]
+    lines = [(key, *LINES[1][1:]) for key in range(101)]
+    incremental.apply_line_batch(fact, frame(spark, "orders", orders), frame(spark, "lineitem", lines[:100]), 1)
+    writes, write = {}, DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments):
+        writes[writer._df.count()] = plan_of(writer._df)
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    incremental.apply_line_batch(fact, frame(spark, "orders", orders[100:]), frame(spark, "lineitem", lines[99:]), 2)
+    assert set(writes) == {2, 99} and not re.search(r"\bExchange", writes[99])
+    assert values(fact.read().groupBy("last_batch", "gross_item_sales_amount").count()) == [
+        (1, 10, 99),
+        (2, 10, 1),
+        (2, 20, 1),
+    ]
+
+
+def test_an_order_with_most_lines_is_spread_over_the_files_of_the_item_mart(spark, warehouse, without_broadcast):
+    orders = frame(spark, "orders", [(key, 1, "O", 1.0, wall(f"{1900 + key}-01-01")) for key in range(100)])
+    lines = frame(spark, "lineitem", [(50 if n >= 100 else n, n, n) for n in range(3000)]).repartition(6)
+    items = marts.OrderMarts.at(spark, warehouse).items
+    marts.replace_items(stage_orders(orders), stage_line_items(lines), items)
+    files = [pq.read_table(urlparse(path).path) for path in sorted(items.read().inputFiles())]
+    dates = [day for file in files for day in file["order_date"].to_pylist()]
+    assert len(dates) == 3000 and dates == sorted(dates) and max(map(len, files)) < 1500
+
+
+def test_published_marts_stay_whole_when_a_build_stops_and_go_with_their_table(spark, tmp_path, data, warehouse):
+    built, reader = marts.OrderMarts.at(spark, warehouse), spark.newSession()
+    *_, fact_view = built.serve(scratch_database(spark))
+    assert reader.table(fact_view).dtypes == built.fact.read().dtypes and reader.table(fact_view).isEmpty()
+    jobs.build_order_marts(spark, write_tables(tmp_path / "earlier", orders=ORDERS, lineitem=LINES[:1]), warehouse)
+    with stopping_before_commit("order_fact"):
+        jobs.build_order_marts(spark, data, warehouse)
+    assert values(reader.table(fact_view), "order_key") == [(1,)]
+    built.fact.drop()
+    assert not reader.catalog.tableExists(fact_view)
+
+
+def test_the_exchange_has_no_default_database(spark, data):
+    with pytest.raises(RuntimeError, match="spark.martsmith.database.url"):
+        queries.orders_database_exchange(spark, data)
