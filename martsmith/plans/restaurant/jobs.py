@@ -1,23 +1,44 @@
-"""Entry points of the restaurant's load and checks. Its reports are named queries."""
+"""Entry points of the restaurant's loads, stored reports and checks."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martsmith.operators.quality import require_passing
-from martsmith.plans.restaurant import inspection, load
+from martsmith.plans.restaurant import inspection, load, reports
 from martsmith.plans.restaurant.inputs import read_exports
 from martsmith.plans.restaurant.tables import RestaurantTables
+from martsmith.session import scratch_scope
 
 
-def load_restaurant(spark: SparkSession, landing: str, warehouse: str, crlf: bool = False) -> DataFrame:
+def load_restaurant(
+    spark: SparkSession, landing: str, warehouse: str, crlf: bool = False, unique_sku: bool = False
+) -> DataFrame:
     """Replace each table that has landed as CSV, quarantine the rows that break a constraint, and count both."""
     names = load.landed_tables(spark, landing)
     if not names:
         raise FileNotFoundError(f"No restaurant table has landed in {landing}")
-    stored = RestaurantTables(spark, warehouse)
-    load.load_csv(landing, names, stored, "\r\n" if crlf else "\n")
-    return load.load_summary(names, stored)
+    with scratch_scope():
+        landed = load.read_landed(spark, landing, names, _line_end(crlf))
+        return load.load_tables(landed, RestaurantTables(spark, warehouse), unique_sku)
+
+
+def run_restaurant(
+    spark: SparkSession, landing: str, warehouse: str, crlf: bool = False, unique_sku: bool = False
+) -> DataFrame:
+    """Load the landed tables, then rebuild the order, ingredient cost, stock and staff cost reports, and total them."""
+    load_restaurant(spark, landing, warehouse, crlf, unique_sku)
+    reports.build_reports(spark, warehouse)
+    return reports.report_totals(spark, warehouse)
+
+
+def append_menu(
+    spark: SparkSession, landing: str, warehouse: str, crlf: bool = False, unique_sku: bool = False
+) -> DataFrame:
+    """Add the menu items that have landed as CSV to the stored menu, and say why any was refused."""
+    items = load.read_landed(spark, landing, ["menu_items"], _line_end(crlf))["menu_items"]
+    judged = load.append_menu_items(items, RestaurantTables(spark, warehouse), unique_sku)
+    return judged.select("item_id", "sku", "reject_reason")
 
 
 def check_restaurant(spark: SparkSession, data: str) -> None:
@@ -28,3 +49,7 @@ def check_restaurant(spark: SparkSession, data: str) -> None:
 def truncate_restaurant_table(spark: SparkSession, warehouse: str, table: str) -> None:
     """Empty a restaurant table, and with it the tables whose rows refer to it."""
     RestaurantTables(spark, warehouse).truncate(table)
+
+
+def _line_end(crlf: bool) -> str:
+    return "\r\n" if crlf else "\n"

@@ -8,6 +8,7 @@ from martsmith.plans.restaurant import baskets, estimates, ingredients, inspecti
 from martsmith.plans.restaurant.cube import dashboard_cube
 from martsmith.plans.restaurant.demand import backtest_forecast, forecast_ahead, purchase_plan
 from martsmith.plans.restaurant.inputs import EXPORTED_TABLES, read_exports, read_kitchen, read_sales, read_workforce
+from martsmith.plans.restaurant.reports import build_reports, report_totals
 from martsmith.plans.restaurant.tables import RestaurantTables, reload_orders_and_recipes
 from martsmith.session import scratch_folder
 from martsmith.sources.inputs import read_input, read_inputs
@@ -31,8 +32,19 @@ def restaurant_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "restaurant")
     stored = RestaurantTables(spark, f"{folder}/tables")
     load.export_csv(spark, read_exports(spark, data_dir), f"{folder}/csv")
-    load.load_csv(f"{folder}/csv", EXPORTED_TABLES, stored)
-    return load.load_summary(EXPORTED_TABLES, stored)
+    return load.load_tables(load.read_landed(spark, f"{folder}/csv", EXPORTED_TABLES), stored)
+
+
+def restaurant_reports_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the tables under their constraints, store four reports from the loaded rows, and total each.
+
+    The 'orders' report totals sales, 'ingredient_cost' the cost of what was ordered, 'stock' the weight left
+    of each lot, and 'staff_cost' the wages. Quarantined rows are in none of them.
+    """
+    stored = RestaurantTables(spark, scratch_folder(spark, "restaurant"))
+    load.load_tables(read_exports(spark, data_dir), stored)
+    build_reports(spark, stored.folder)
+    return report_totals(spark, stored.folder)
 
 
 def restaurant_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,15 +32,15 @@ class Workforce(NamedTuple):
     staff: DataFrame
     shifts: DataFrame
 
-    def with_shift(self, rows: DataFrame, overnight: bool = True) -> DataFrame:
+    def with_shift(self, rows: DataFrame, overnight: bool = True, base: DataFrame | None = None) -> DataFrame:
         """Add the times of each row's shift, its ``start_second`` in the day and its length in ``seconds``."""
         start, end = F.col("start_time"), F.col("end_time")
         lengths = {"start_second": seconds_of_day(start), "seconds": shift_seconds(start, end, overnight)}
-        return lookup(rows, self.shifts.drop("day_of_week").withColumns(lengths), "shift_id")
+        return lookup(rows, self.shifts.drop("day_of_week").withColumns(lengths), "shift_id", base=base)
 
-    def with_rate(self, rows: DataFrame, *details: str) -> DataFrame:
+    def with_rate(self, rows: DataFrame, *details: str, base: DataFrame | None = None) -> DataFrame:
         """Add the ``hourly_rate`` and other ``details`` of each row's employee."""
-        return lookup(rows, self.staff.select("staff_id", "hourly_rate", *details), "staff_id")
+        return lookup(rows, self.staff.select("staff_id", "hourly_rate", *details), "staff_id", base=base)
 
 
 def entries(rota: DataFrame) -> DataFrame:
@@ -55,8 +55,8 @@ def per_hour(seconds: Column) -> Column:
 
 def cost_report(rota: DataFrame, workforce: Workforce, overnight: bool = True) -> DataFrame:
     """Hours and wage of every entry. Unless ``overnight``, a shift past midnight comes out negative."""
-    booked = workforce.with_rate(entries(rota), "first_name", "last_name")
-    return workforce.with_shift(booked, overnight).select(
+    booked = workforce.with_rate(entries(rota), "first_name", "last_name", base=rota)
+    return workforce.with_shift(booked, overnight, base=rota).select(
         "row_id",
         "rota_date",
         "first_name",

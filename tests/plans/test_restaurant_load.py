@@ -9,6 +9,7 @@ from martsmith.plans.restaurant.inputs import EXPORTED_TABLES
 from martsmith.plans.restaurant.queries import restaurant_kpi_totals, restaurant_table_previews
 from martsmith.plans.restaurant.tables import RestaurantTables
 from martsmith.sources.schemas import DECLARATIONS
+from martsmith.sources.tables import table_names
 from tests.faults import stopping_before_commit
 from tests.odd_rows import ODD_TABLES
 from tests.rows import in_order, values
@@ -81,3 +82,40 @@ def test_previews_hold_the_first_five_rows_with_their_nulls(spark, odd_folder):
         fields = json.loads(text)
         assert list(fields) == DECLARATIONS[name].input_schema.names
         assert all(field == value for field, value in zip(fields.values(), row) if isinstance(value, str | int | None))
+
+
+@pytest.mark.parametrize(("unique_sku", "loaded"), [(False, ["a", "b"]), (True, ["a"])])
+def test_the_sku_is_enforced_only_on_request(spark, tmp_path, warehouse, unique_sku, loaded):
+    items = ["b,A,Calzone,Pizza,small,9.00", "a,A,Margherita,Pizza,small,8.50", "a,A,Margherita,Pizza,small,8.50"]
+    landing = write_csv_files(tmp_path / "landing", {"menu_items": items})
+    counts = jobs.load_restaurant(spark, landing, warehouse, unique_sku=unique_sku)
+    assert values(counts, "rows_read", "rows_loaded") == [(3, len(loaded))]
+    assert values(RestaurantTables(spark, warehouse).table("menu_items").read(), "item_id") == list(zip(loaded))
+
+
+def test_new_items_are_appended_once_and_refused_ones_say_why(spark, tmp_path, landing, warehouse):
+    stored = RestaurantTables(spark, warehouse)
+    jobs.load_restaurant(spark, landing, warehouse)
+    items = [f"{keys},Name,Pizza,small,1.00" for keys in ("a,N", "c,A", "e,E", "d,E", "far too long an id,F")]
+    batch = write_csv_files(tmp_path / "batch", {"menu_items": items})
+    with stopping_before_commit("menu_items"):
+        jobs.append_menu(spark, batch, warehouse, unique_sku=True)
+    jobs.append_menu(spark, batch, warehouse, unique_sku=True)
+    assert values(stored.quarantine("menu_items").read(), "item_id", "reject_reason") == [
+        ("a", "taken:item_id"),
+        ("b", "max_length:item_size"),
+        ("c", "taken:sku"),
+        ("e", "unique:sku"),
+        ("far too long an id", "max_length:item_id"),
+    ]
+    jobs.append_menu(spark, batch, warehouse, unique_sku=True)
+    assert values(stored.table("menu_items").read(), "item_id", "sku") == [("a", "A"), ("d", "E")]
+
+
+def test_a_stopped_run_leaves_no_report_half_written_and_the_next_completes_it(spark, tmp_path, warehouse):
+    landing = write_csv_files(tmp_path / "landing", dict.fromkeys(EXPORTED_TABLES, []) | RECORDS)
+    with stopping_before_commit("stock_report"):
+        jobs.run_restaurant(spark, landing, warehouse)
+    assert "stock_report" not in table_names(spark, warehouse)
+    totals = values(jobs.run_restaurant(spark, landing, warehouse))
+    assert totals == [("ingredient_cost", 1, 0), ("orders", 1, 17), ("staff_cost", 0, 0), ("stock", 1, 0)]
