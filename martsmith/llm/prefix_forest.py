@@ -85,20 +85,21 @@ class PrefixForest:
 
         keys = np.empty((trees, len(vectors)), np.int64)
         for first in range(0, len(vectors), _HASHED_ROWS_AT_ONCE):
-            keys[:, first : first + _HASHED_ROWS_AT_ONCE] = self._keys(vectors[first : first + _HASHED_ROWS_AT_ONCE]).T
+            keys[:, first : first + _HASHED_ROWS_AT_ONCE] = self.keys_of(vectors[first : first + _HASHED_ROWS_AT_ONCE]).T
         self.rows = np.concatenate([np.argsort(tree).astype(np.int32) for tree in keys])
         keys.sort(axis=1)
         # The last key matches nothing. It is the neighbour beyond both ends of the array.
         self.keys = np.append(keys, trees << _HASH_BITS)
 
-    def _keys(self, points: np.ndarray) -> np.ndarray:
+    def keys_of(self, points: np.ndarray) -> np.ndarray:
+        """The key of each point in each tree."""
         sides = (points @ self.normals.T > self.heights).reshape(len(points), -1, _HASH_BITS)
         strings = np.pad(np.packbits(sides, axis=2), [(0, 0), (0, 0), (8 - _HASH_BITS // 8, 0)]).view(">i8")[:, :, 0]
         return np.arange(sides.shape[1]) << _HASH_BITS | strings
 
     def ascend(self, query: np.ndarray) -> Iterator[np.ndarray]:
         """Marks on the rows that share a prefix with the query in some tree, for ever shorter prefixes."""
-        [keys] = self._keys(query[None])
+        [keys] = self.keys_of(query[None])
         low = np.searchsorted(self.keys, keys)
         high = low.copy()
         marks = np.zeros(len(self.vectors), bool)
