@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.sources import files
+from martsmith.sources.views import sql_text
 
 _COLUMNS = "hash binary, doc_id long, batch int"
 
@@ -63,8 +64,7 @@ class LineRuns:
         new = lines.groupBy("hash").agg(F.min("doc_id").alias("doc_id")).repartition(self.buckets, "hash")
         with ExitStack() as stack:
             for run in self.runs:
-                seen = self.spark.table(stack.enter_context(self._as_table(run)))
-                new = new.join(seen.select("hash").hint("merge"), "hash", "left_anti")
+                new = _merge_anti_join(new, self.spark.table(stack.enter_context(self._as_table(run))))
             added = self._write(new.withColumn("batch", F.lit(batch)), level=0, batches=1)
 
         runs = self._compacted([added, *self.runs])
@@ -98,12 +98,18 @@ class LineRuns:
     def _as_table(self, run: Run) -> Iterator[str]:
         """Spark knows of buckets only through the catalog. The table is external, so dropping it keeps the files."""
         table = f"line_{run.name}"
-        location = f"{self.folder}/{run.name}".replace("\\", "\\\\").replace("'", "\\'")
+        location = sql_text(f"{self.folder}/{run.name}")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({_COLUMNS}) USING parquet "
-            f"CLUSTERED BY (hash) SORTED BY (hash) INTO {self.buckets} BUCKETS LOCATION '{location}'"
+            f"CLUSTERED BY (hash) SORTED BY (hash) INTO {self.buckets} BUCKETS LOCATION {location}"
         )
         try:
             yield table
         finally:
             self.spark.sql(f"DROP TABLE {table}")
+
+
+def _merge_anti_join(hashes: DataFrame, run: DataFrame) -> DataFrame:
+    # Spark may move a plain anti join ahead of the aggregation, where all copies of a line would meet in one task.
+    seen = run.select("hash", F.lit(True).alias("is_seen")).hint("merge")
+    return hashes.join(seen, "hash", "left").where(F.col("is_seen").isNull()).drop("is_seen")
