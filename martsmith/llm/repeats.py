@@ -84,7 +84,9 @@ def remove_repeats(
         .sortWithinPartitions("route")
         .mapInArrow(lambda rows: map(steps.find_originals, whole_groups(rows, "route", _SORTED_BYTES)), _ORIGINALS)
     )
-    reports = shared.unionByName(originals.withColumn("block", block).drop("doc_id"), allowMissingColumns=True)
+    # Spark hands a long run of null arrays to Arrow in quadratic time, but not one of empty arrays.
+    originals = originals.withColumns({"block": block, "hashes": F.array(), "is_common": F.array()}).drop("doc_id")
+    reports = shared.unionByName(originals, allowMissingColumns=True)
     with_reports = text_blocks().cogroup(grouped(reports, "block"))
     return with_reports.applyInArrow(lambda rows, notes: steps.remove(rows, notes), _RESULT)
 
