@@ -17,6 +17,7 @@ shuffled once, and steps 1, 2 and 4 read that same shuffle.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -28,9 +29,11 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from martsmith.llm.arrays import binary_array, flat_bytes, list_array, ranges, runs, scrambled, whole_groups
-from martsmith.llm.corpus import texts_of, total_bytes
+from martsmith.llm.corpus import texts_of
 from martsmith.llm.suffix_array import Q, covering_offsets, least_owners, q_grams
+from martsmith.operators.joins import lookup
 from martsmith.operators.skew import shuffle_partitions
+from martsmith.session import materialize
 
 _BLOCKS_PER_TASK = 4
 # How much a task sorts, and how much it hashes, at once.
@@ -41,8 +44,8 @@ _MAX_WINDOWS = 31
 
 _ANCHORS = "bucket long, block long, hashes array<int>, counts array<int>"
 _SHARED = "block long, bucket long, hashes array<int>, is_common array<boolean>"
-_FRAGMENTS = "route int, fragment binary, doc_id long, position int"
-_ORIGINALS = "doc_id long, position int, original_windows int"
+_FRAGMENTS = "route int, fragment binary, doc_id long, block long, position int"
+_ORIGINALS = "block long, position int, original_windows int"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -60,35 +63,47 @@ def remove_repeats(
     """
     if length < 2 * Q:
         raise ValueError(f"Repeats must be at least {2 * Q} bytes long")
-    texts = texts_of(docs).withColumn("text", F.col("text").cast("binary"))
-    blocks = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(total_bytes(texts) / block_bytes))
-    steps = _Steps(length, math.ceil(blocks / _BLOCKS_PER_TASK), common_anchor)
-    tasks = max(shuffle_partitions(docs), steps.buckets)
-    block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks))
+    texts, blocks = _in_blocks(texts_of(docs).withColumn("text", F.col("text").cast("binary")), length, block_bytes)
+    tasks = max(shuffle_partitions(docs), math.ceil(blocks / _BLOCKS_PER_TASK))
+    steps = _Steps(length, tasks, common_anchor)
 
     def grouped(rows: DataFrame, key: str) -> GroupedData:
         return rows.repartition(tasks, key).groupBy(key)
 
-    def text_blocks() -> GroupedData:
-        return grouped(texts.withColumn("block", block), "block")
+    def per_block(step: Callable[[pa.Table, pa.Table], pa.Table], notes: DataFrame, columns: str) -> DataFrame:
+        together = grouped(texts, "block").cogroup(grouped(notes, "block"))
+        return together.applyInArrow(lambda own_texts, own_notes: step(own_texts, own_notes), columns)
 
-    anchors = text_blocks().applyInArrow(lambda rows: steps.count_anchors(rows), _ANCHORS)
+    anchors = grouped(texts, "block").applyInArrow(lambda rows: steps.count_anchors(rows), _ANCHORS)
     shared = grouped(anchors, "bucket").applyInArrow(lambda rows: steps.find_shared(rows), _SHARED)
     originals = (
-        text_blocks()
-        .cogroup(grouped(shared, "block"))
-        .applyInArrow(lambda rows, notes: steps.cut_fragments(rows, notes), _FRAGMENTS)
+        per_block(steps.cut_fragments, shared, _FRAGMENTS)
         .repartition(tasks, "route")
         .groupBy("route", "fragment")
-        .agg(F.min("doc_id").alias("doc_id"), F.min_by("position", "doc_id").alias("position"))
+        .agg(F.min("doc_id").alias("doc_id"), *(F.min_by(name, "doc_id").alias(name) for name in ("block", "position")))
         .sortWithinPartitions("route")
         .mapInArrow(lambda rows: map(steps.find_originals, whole_groups(rows, "route", _SORTED_BYTES)), _ORIGINALS)
+        # Spark hands a long run of null arrays to Arrow in quadratic time, but not one of empty arrays.
+        .withColumns({"hashes": F.array(), "is_common": F.array()})
     )
-    # Spark hands a long run of null arrays to Arrow in quadratic time, but not one of empty arrays.
-    originals = originals.withColumns({"block": block, "hashes": F.array(), "is_common": F.array()}).drop("doc_id")
-    reports = shared.unionByName(originals, allowMissingColumns=True)
-    with_reports = text_blocks().cogroup(grouped(reports, "block"))
-    return with_reports.applyInArrow(lambda rows, notes: steps.remove(rows, notes), _RESULT)
+    return per_block(steps.remove, shared.unionByName(originals, allowMissingColumns=True), _RESULT)
+
+
+def _in_blocks(texts: DataFrame, length: int, block_bytes: int) -> tuple[DataFrame, int]:
+    """The texts with their ``block``, and the number of blocks.
+
+    Texts that open alike share a block, in which their copies then stand in for each other. The rows of a
+    very common opening are dealt by id instead, and so are the rows that share an id, which must stay together.
+    """
+    texts = texts.withColumn("opening", F.xxhash64(F.substring("text", 1, length)))
+    sizes = materialize(texts.select("doc_id", "opening", (F.length("text").cast("long") + 8).alias("size")), "sizes")
+    blocks = max(shuffle_partitions(texts), math.ceil((sizes.agg(F.sum("size")).first()[0] or 0) / block_bytes))
+    crowded = sizes.groupBy("opening").agg((F.sum("size") > block_bytes // 4).alias("is_crowded")).where("is_crowded")
+    repeated = sizes.groupBy("doc_id").agg((F.count("*") > 1).alias("is_repeated")).where("is_repeated")
+    texts = lookup(texts, materialize(crowded, "crowded-openings"), "opening", base=sizes)
+    texts = lookup(texts, materialize(repeated, "repeated-ids"), "doc_id", base=sizes)
+    dealt_by = F.when(F.coalesce("is_crowded", "is_repeated"), F.xxhash64("doc_id")).otherwise(F.col("opening"))
+    return texts.select("doc_id", "text", F.pmod(dealt_by, F.lit(blocks)).alias("block")), blocks
 
 
 class _Fragments(NamedTuple):
@@ -224,6 +239,7 @@ class _Steps:
                 "route": routes,
                 "fragment": block.bytes_of(sent),
                 "doc_id": block.doc_at(sent.starts),
+                "block": np.repeat(rows["block"].to_numpy()[:1], len(routes)),
                 "position": pa.array(sent.starts, pa.int32()),
             }
         )
@@ -234,7 +250,7 @@ class _Steps:
         owners = np.repeat(fragments["doc_id"].to_numpy(), windows)
         is_original = owners == least_owners(data, ranges(offsets[:-1], windows), owners, self.length)
         bits = np.add.reduceat(is_original << ranges(0, windows), np.cumsum(windows) - windows)
-        reports = fragments.select(["doc_id", "position"]).append_column("original_windows", pa.array(bits, pa.int32()))
+        reports = fragments.select(["block", "position"]).append_column("original_windows", pa.array(bits, pa.int32()))
         return reports.filter(bits > 0)
 
     def remove(self, rows: pa.Table, reports: pa.Table) -> pa.Table:
