@@ -48,7 +48,7 @@ def daily_health(audited: DataFrame) -> DataFrame:
     )
 
 
-def field_profile(responses: DataFrame) -> DataFrame:
+def field_counts(responses: DataFrame) -> DataFrame:
     """For each UTC day, how many records carry each top-level field with each JSON type."""
     objects = F.array_compact(F.transform("elements", lambda element: element.try_cast("map<string,variant>")))
     fields = (
@@ -59,7 +59,12 @@ def field_profile(responses: DataFrame) -> DataFrame:
     # Every record has exactly one first entry, even one without fields, so these add up to the records.
     is_first = F.coalesce("place", F.lit(0)) == 0
     typed = fields.groupBy("fetch_date", "field", feeds.json_type(F.col("value")).alias("json_type"))
-    counts = materialize(typed.agg(F.count("*").alias("records"), F.count_if(is_first).alias("firsts")), "fields")
+    return typed.agg(F.count("*").alias("records"), F.count_if(is_first).alias("firsts"))
+
+
+def field_profile(responses: DataFrame) -> DataFrame:
+    """The counts of the fields, each with its share of all records of its day."""
+    counts = materialize(field_counts(responses), "fields")
     days = counts.groupBy("fetch_date").agg(F.sum("firsts").alias("day_records"))
     return lookup(counts.where(F.col("field").isNotNull()), days, "fetch_date").select(
         "fetch_date", "field", "json_type", "records", (F.col("records") / F.col("day_records")).alias("share")

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from martsmith.catalog import QUERIES
+from martsmith.plans.feeds.monitoring import field_counts
 from martsmith.plans.market.records import feed_records, staged_records, valid_rates
 from martsmith.session import materialize
 from martsmith.sources.inputs import read_input
@@ -54,8 +55,9 @@ def test_nothing_is_broadcast_beyond_the_threshold(plan, without_broadcast, name
 
 
 def test_json_is_parsed_once_whatever_is_filtered(spark, odd_folder, plan):
-    records = feed_records(read_input(spark, odd_folder, "market_responses"))
+    responses = read_input(spark, odd_folder, "market_responses")
+    records = feed_records(responses)
     staged = materialize(records, "staged")
     plans = [plan_of(valid_rates(records)), plan_of(valid_rates(staged_records(staged)))]
-    plans += [plan("market_payload_profile"), plan("countries_population_rollup")]
+    plans += [plan_of(field_counts(responses)), plan("countries_population_rollup")]
     assert [text.count("parseJson") for text in plans] == [1, 1, 1, 1]
