@@ -7,12 +7,14 @@ All stages but the last return the columns that they were given. Odd rows fare a
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.llm import language, lines, mixing, queries, simhash
 from martsmith.operators.skew import spread
-from martsmith.session import materialize
+from martsmith.session import materialize_result
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,5 +57,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder."""
     docs = queries.read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir), name)
     return docs

@@ -34,7 +34,7 @@ def total_bytes(texts: DataFrame) -> int:
 
 
 def one_row_per_id(docs: DataFrame, preference: Column) -> DataFrame:
-    """Of the rows that share a ``doc_id``, one with the least ``preference``."""
+    """Each ``doc_id`` with one whole ``row`` as a struct: the one with the least ``preference``."""
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("preference"))
     wrapped = docs.select("doc_id", preference.alias("preference"), F.struct("*").alias("row"))
     return wrapped.withColumn("place", place).where("place = 1").select("doc_id", "row")

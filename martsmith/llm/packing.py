@@ -92,7 +92,7 @@ def place_pieces(sizes: DataFrame, window: int, max_padding: float) -> DataFrame
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its ``input_ids`` padded to the window, and the ``doc_ids`` and ``lengths`` of its pieces."""
+    """A row per sequence: its padded ``input_ids``, and the ``doc_ids`` and ``lengths`` of its pieces."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     sequences = pieces.withColumn("ids", id_list("ids")).groupBy("sequence_id").agg(in_order.alias("pieces"))
     ids = F.flatten("pieces.ids")

@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ from martsmith.llm.vectors import (
 from martsmith.operators.ranking import top_n_per_group
 from martsmith.session import materialize
 
+Numbers = TypeVar("Numbers", Column, np.ndarray)
+
 _NO_SCORE = np.iinfo(np.int64).min
 # Bounds are loosened by this share, which is far more than the rounding of doubles can tighten them.
 _SLACK = 1e-9
@@ -74,7 +77,8 @@ def build_pivot_index(
             points = as_matrix(batch["embedding"], width)
             nearest = _nearest(points, centres)
             distances = np.linalg.norm(points - centres[nearest], axis=1)
-            yield batch.append_column("pivot", pa.array(nearest, pa.int32())).append_column("distance", pa.array(distances))
+            keys = [nearest.astype(np.int32), distances]
+            yield pa.record_batch([*batch.columns, *keys], names=[*batch.column_names, "pivot", "distance"])
 
     keyed = vectors.mapInArrow(key, "vec_id long, embedding array<long>, pivot int, distance double")
     in_ranges = keyed.repartitionByRange(max(1, math.ceil(count / annulus_rows)), "pivot", "distance", "vec_id")
@@ -113,10 +117,12 @@ def top_inner_products(
     def search(floored: DataFrame, at_home: bool) -> DataFrame:
         distance = F.col("to_pivot")
         gap = F.greatest(F.lit(0.0), *_gaps(distance, F.col("inner"), F.col("outer")))
+        # Spark sizes both sides before they are exploded, and might take one for small enough to broadcast.
+        annuli = index.annuli.withColumn("block", each_of(blocks)).hint("merge")
         visits = (
             floored.select("*", F.posexplode("to_pivots").alias("pivot", "to_pivot"))
             .where((F.col("pivot") == F.col("home")) == at_home)
-            .join(index.annuli.withColumn("block", each_of(blocks)), ["block", "pivot"])
+            .join(annuli, ["block", "pivot"])
             .where(_ceiling(F.col("square"), F.col("longest"), gap) >= F.col("floor"))
             .select("block", *_ANNULUS, "query_id", "embedding", "to_pivot", "floor")
         )
@@ -159,12 +165,12 @@ def _k_means(points: np.ndarray, count: int) -> np.ndarray:
     return centres
 
 
-def _gaps(to_pivot: Column | np.ndarray, inner: Column | np.ndarray, outer: Column | np.ndarray) -> tuple:
+def _gaps(to_pivot: Numbers, inner: Numbers, outer: Numbers) -> tuple[Numbers, Numbers]:
     """How far a query lies outside an annulus, and how far inside its hole."""
     return to_pivot * (1 - _SLACK) - outer, inner * (1 - _SLACK) - to_pivot
 
 
-def _ceiling(square: Column | np.ndarray, longest: Column | np.ndarray, gap: Column | np.ndarray) -> Column | np.ndarray:
+def _ceiling(square: Numbers, longest: Numbers, gap: Numbers) -> Numbers:
     """The most that vectors of these squared lengths can score if they are at least ``gap`` apart."""
     return ((square + longest) * (1 + _SLACK) - gap * gap) / 2
 

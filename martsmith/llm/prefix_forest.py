@@ -37,7 +37,7 @@ def nearest_neighbours(
     recall: float = 0.96,
     trees: int = 128,
     grove_rows: int = 32_768,
-    block_rows: int = 4096,
+    block_rows: int = 32_768,
     seed: int = 0,
 ) -> DataFrame:
     """The ``k`` nearest vectors found for each query, or all there are: ``query_id``, ``rank``, ``vec_id``, ``score``.
@@ -85,7 +85,8 @@ class PrefixForest:
 
         keys = np.empty((trees, len(vectors)), np.int64)
         for first in range(0, len(vectors), _HASHED_ROWS_AT_ONCE):
-            keys[:, first : first + _HASHED_ROWS_AT_ONCE] = self.keys_of(vectors[first : first + _HASHED_ROWS_AT_ONCE]).T
+            some = slice(first, first + _HASHED_ROWS_AT_ONCE)
+            keys[:, some] = self.keys_of(vectors[some]).T
         self.rows = np.concatenate([np.argsort(tree).astype(np.int32) for tree in keys])
         keys.sort(axis=1)
         # The last key matches nothing. It is the neighbour beyond both ends of the array.
@@ -94,8 +95,8 @@ class PrefixForest:
     def keys_of(self, points: np.ndarray) -> np.ndarray:
         """The key of each point in each tree."""
         sides = (points @ self.normals.T > self.heights).reshape(len(points), -1, _HASH_BITS)
-        strings = np.pad(np.packbits(sides, axis=2), [(0, 0), (0, 0), (8 - _HASH_BITS // 8, 0)]).view(">i8")[:, :, 0]
-        return np.arange(sides.shape[1]) << _HASH_BITS | strings
+        strings = np.pad(np.packbits(sides, axis=2), [(0, 0), (0, 0), (8 - _HASH_BITS // 8, 0)])
+        return np.arange(sides.shape[1]) << _HASH_BITS | strings.view(">i8")[:, :, 0]
 
     def ascend(self, query: np.ndarray) -> Iterator[np.ndarray]:
         """Marks on the rows that share a prefix with the query in some tree, for ever shorter prefixes."""

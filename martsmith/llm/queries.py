@@ -1,4 +1,4 @@
-"""The corpus operators over a data folder's ``documents`` and ``embeddings``, with digests in place of bulky outputs."""
+"""The corpus operators over a data folder's documents and embeddings, with digests in place of bulky outputs."""
 
 from __future__ import annotations
 
@@ -124,4 +124,5 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses, and keeps, when the lines of earlier documents are removed."""
     kept = F.sha2(F.coalesce("document.text", F.lit("")), 256).alias("kept_sha256")
-    return lines.dedup_lines(read_documents(spark, data_dir), min_length=10).select("doc_id", "n_lines", "n_dropped", kept)
+    cleaned = lines.dedup_lines(read_documents(spark, data_dir), min_length=10)
+    return cleaned.select("doc_id", "n_lines", "n_dropped", kept)

@@ -59,15 +59,9 @@ def write_token_files(
         if (first := next(filled, None)) is None:
             return
         number = TaskContext.get().partitionId()
-        entry = {"file_number": number, "file_name": f"{number:07d}-{uuid.uuid4().hex}.arrows", "sequences": 0, "tokens": 0}
-        file_system, path = _locate(folder)
-        file_system.create_dir(path)
-        with file_system.open_output_stream(f"{path}/{entry['file_name']}") as sink:
-            with pa.ipc.new_stream(sink, first.schema) as writer:
-                for batch in chain([first], filled):
-                    writer.write_batch(batch)
-                    entry["sequences"] += len(batch)
-                    entry["tokens"] += batch["attention_mask"].values.true_count
+        name = f"{number:07d}-{uuid.uuid4().hex}.arrows"
+        sequences, tokens = _write_file(folder, name, first.schema, chain([first], filled))
+        entry = {"file_number": number, "file_name": name, "sequences": sequences, "tokens": tokens}
         yield pa.RecordBatch.from_pylist([entry])
 
     texts = texts_of(docs)
@@ -129,6 +123,19 @@ def _open(uri: str) -> pa.NativeFile:
     return pa.memory_map(path) if isinstance(file_system, fs.LocalFileSystem) else file_system.open_input_stream(path)
 
 
+def _write_file(folder: str, name: str, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> tuple[int, int]:
+    """Write one stream, and count its sequences and tokens."""
+    file_system, path = _locate(folder)
+    file_system.create_dir(path)
+    sequences = tokens = 0
+    with file_system.open_output_stream(f"{path}/{name}") as sink, pa.ipc.new_stream(sink, schema) as writer:
+        for batch in batches:
+            writer.write_batch(batch)
+            sequences += len(batch)
+            tokens += batch["attention_mask"].values.true_count
+    return sequences, tokens
+
+
 def _fixed_size_batches(
     encoded: Iterable[tuple[pa.RecordBatch, np.ndarray, np.ndarray]], sequence_length: int
 ) -> Iterator[pa.RecordBatch]:

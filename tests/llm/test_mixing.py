@@ -92,7 +92,8 @@ def test_blocks_are_dealt_once_in_equal_hands_that_vary_as_those_of_a_shuffle(sp
 
 
 def test_a_budget_beyond_the_repeats_is_left_over(spark):
-    sources = frame(spark, "source string, source_size long, weight double", [("a", 10, 1), ("b", 90, 1), ("c", 5, None)])
+    rows = [("a", 10, 1), ("b", 90, 1), ("c", 5, None)]
+    sources = frame(spark, "source string, source_size long, weight double", rows)
     assert values(mixing.with_targets(sources, 9, 2), "source", "target") == [("a", 20), ("b", 180), ("c", 0)]
 
 

@@ -99,7 +99,8 @@ def test_an_empty_table_has_no_pieces(spark):
 
 
 def test_the_query_packs_the_sample_with_little_padding_and_few_cuts(spark, samples):
-    ids = {doc_id: token_ids(text, 1) for doc_id, text in sample_rows(samples / "sf0.01", "documents", "doc_id", "text")}
+    texts = sample_rows(samples / "sf0.01", "documents", "doc_id", "text")
+    ids = {doc_id: token_ids(text, 1) for doc_id, text in texts}
     pieces, covered = values(packed_pieces(spark, str(samples / "sf0.01"))), Counter()
     for doc_id, start, length, checksum, doc_tokens, *_ in pieces:
         assert (start, doc_tokens) == (covered[doc_id], len(ids[doc_id]))

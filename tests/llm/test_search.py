@@ -29,13 +29,14 @@ def clustered(count, width, clusters):
 
 
 def highest(rows, queries, k):
-    def product(one, other):
-        return sum(a * b for a, b in zip_longest(one, other, fillvalue=0))
+    def best(query_id, query):
+        others = [(vec_id, zip_longest(query, vector, fillvalue=0)) for vec_id, vector in rows if vec_id != query_id]
+        return sorted((-sum(a * b for a, b in pairs), vec_id) for vec_id, pairs in others)[:k]
 
     return [
         (query_id, rank, vec_id, -negated)
         for query_id, query in sorted(queries)
-        for rank, (negated, vec_id) in enumerate(sorted((-product(query, v), n) for n, v in rows if n != query_id)[:k], 1)
+        for rank, (negated, vec_id) in enumerate(best(query_id, query), 1)
     ]
 
 
@@ -111,7 +112,8 @@ def test_neighbours_over_many_groves_with_a_flood_of_one_vector(spark):
 
 
 def test_neighbours_of_odd_vectors(spark):
-    stored = vectors(spark, [(1, [3.0, 4.0]), (2, [3.0]), (2, [3.0]), (3, [3.0, 8.0]), (4, [0.0, 0.0]), (5, []), *UNUSABLE])
+    given = [(1, [3.0, 4.0]), (2, [3.0]), (2, [3.0]), (3, [3.0, 8.0]), (4, [0.0, 0.0]), (5, [])]
+    stored = vectors(spark, [*given, *UNUSABLE])
     found = values(nearest_neighbours(stored, stored.where("vec_id != 3"), k=10))
     assert found == [(1, 1, 2, 4.0), (1, 2, 3, 4.0), (2, 1, 1, 4.0), (2, 2, 3, 8.0)]
 

@@ -12,6 +12,8 @@ from martsmith.llm.sharding import read_slot_map, rebalance, with_places, write_
 from tests.llm.corpora import ODD_TEXTS, documents, sample_rows
 from tests.rows import plan_of, values
 
+ODD_ROWS = [*enumerate([*ODD_TEXTS, "long " * 200_000]), (1, ""), (None, "x"), (None, None)]
+
 
 def records(spark, count):
     return spark.range(count).selectExpr("id", "id DIV 2 AS key", "id % 100 + 1 AS size")
@@ -50,7 +52,7 @@ def test_a_key_with_a_third_of_the_rows_is_scattered_and_the_others_stay_togethe
     assert values(spreads.where("shards > 2")) == [(None, 8)] and spreads.where("shards = 2").count() < 10
 
 
-@pytest.mark.parametrize("rows", [[], [*enumerate([*ODD_TEXTS, "long " * 200_000]), (1, ""), (None, "x"), (None, None)]])
+@pytest.mark.parametrize("rows", [[], ODD_ROWS])
 def test_odd_rows_are_placed_and_written_unchanged(spark, tmp_path, rows):
     docs = documents(spark, rows)
     layout = rebalance(docs, str(tmp_path / "map"), 3, "text", "doc_id", F.octet_length("text"), slots=64)
@@ -68,7 +70,8 @@ def test_the_query_levels_the_sample_without_python(spark, samples):
     result = document_shards(spark, str(samples / "sf0.01"))
     assert not re.search("Python|Arrow|Pandas|RDD", plan_of(result))
     rows = values(result)
-    assert [row[:4] for row in rows] == [(n, len(text.encode()) + 8, zlib.crc32(text.encode()), "bytes") for n, text in texts]
+    described = [(doc_id, len(text.encode()) + 8, zlib.crc32(text.encode()), "bytes") for doc_id, text in texts]
+    assert [row[:4] for row in rows] == described
 
     sizes, positions, shards_of_text = Counter(), defaultdict(list), defaultdict(set)
     for (_, text), (_, size, _, _, shard, position, *_) in zip(texts, rows):
