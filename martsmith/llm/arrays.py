@@ -73,6 +73,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int, max_rows: int
         weights = np.maximum(pc.binary_length(batch["text"]).to_numpy(), max_bytes // max_rows)
         for rows in slices_within(weights, max_bytes):
             yield batch[rows]
+        # A Python worker outlives its task, and would otherwise keep the most memory that it ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, min_bytes: int) -> Iterator[pa.RecordBatch]:
