@@ -32,8 +32,8 @@ ODD_TEXTS = [
     "\n\n",
     "x",
     "12345 67890 ?!",
-    "Ünï̇códe ΣΑΣ İ 🍕 日本語 no break space\x1c\x85end",
-    "nul\0byte <|endoftext|> it's ́ mark",
+    "Ünï\u0307códe ΣΑΣ İ 🍕 日本語 no\u00a0break\u2003space\x1c\x85end",
+    "nul\0byte <|endoftext|> it's \u0301 mark",
     "a" * 3000,
 ]
 

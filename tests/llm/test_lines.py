@@ -16,7 +16,7 @@ from tests.faults import with_failing_tasks
 from tests.llm.corpora import ODD_TEXTS, documents
 from tests.rows import in_order, plan_of, values
 
-LINES = ["", "nine long", "ten long..", " TEN long..\r", "\x0bTen Long..\t", " ten long..", "ÄÖÜ stay apart"]
+LINES = ["", "nine long", "ten long..", " TEN long..\r", "\x0bTen Long..\t", "\u00a0ten long..", "ÄÖÜ stay apart"]
 LINES += ["äöü stay apart", "🍕" * 9, "🍕" * 10, *(f"line number {number}" for number in range(60))]
 
 
