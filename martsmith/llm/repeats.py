@@ -6,7 +6,7 @@ Neighbouring windows mostly share theirs and travel together as one *fragment* o
 
 1. The documents are dealt into blocks of a few megabytes, and the anchors of all blocks are counted.
 2. Fragments whose anchor occurs once cannot repeat and stay at home. The others go to the task of their
-   anchor, each distinct one once. Under a very common anchor, each window goes by its own hash instead.
+   anchor, each distinct one once. Under an anchor with very many, each window goes by its own hash instead.
 3. That task sorts the suffixes and reports the windows that no earlier document holds.
 4. Each block removes the windows that it sent and that were not reported.
 
@@ -42,7 +42,7 @@ _HASHED_BYTES = 1 << 15
 # A fragment has no more windows than the bits of the integer that reports on them.
 _MAX_WINDOWS = 31
 
-_ANCHORS = "bucket long, block long, hashes array<int>, counts array<int>"
+_ANCHORS = "bucket long, block long, hashes array<int>, counts array<int>, is_varied array<boolean>"
 _SHARED = "block long, bucket long, hashes array<int>, is_common array<boolean>"
 _FRAGMENTS = "route int, fragment binary, doc_id long, block long, position int"
 _ORIGINALS = "block long, position int, original_windows int"
@@ -50,7 +50,7 @@ _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>
 
 
 def remove_repeats(
-    docs: DataFrame, length: int = 50, block_bytes: int = 4 << 20, common_anchor: int = 20_000
+    docs: DataFrame, length: int = 50, block_bytes: int = 4 << 20, common_anchor: int = 2048
 ) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that a document with a smaller id holds too.
 
@@ -92,17 +92,18 @@ def remove_repeats(
 def _in_blocks(texts: DataFrame, length: int, block_bytes: int) -> tuple[DataFrame, int]:
     """The texts with their ``block``, and the number of blocks.
 
-    Texts that open alike share a block, in which their copies then stand in for each other. The rows of a
-    very common opening are dealt by id instead, and so are the rows that share an id, which must stay together.
+    Texts that open alike share a block, in which their copies then stand in for each other. A very common
+    opening is dealt over as many blocks as it needs. Rows that share an id must stay together, and go by it.
     """
     texts = texts.withColumn("opening", F.xxhash64(F.substring("text", 1, length)))
     sizes = materialize(texts.select("doc_id", "opening", (F.length("text").cast("long") + 8).alias("size")), "sizes")
     blocks = max(shuffle_partitions(texts), math.ceil((sizes.agg(F.sum("size")).first()[0] or 0) / block_bytes))
-    crowded = sizes.groupBy("opening").agg((F.sum("size") > block_bytes // 4).alias("is_crowded")).where("is_crowded")
+    crowded = sizes.groupBy("opening").agg(F.ceil(F.sum("size") * 4 / block_bytes).alias("parts")).where("parts > 1")
     repeated = sizes.groupBy("doc_id").agg((F.count("*") > 1).alias("is_repeated")).where("is_repeated")
     texts = lookup(texts, materialize(crowded, "crowded-openings"), "opening", base=sizes)
     texts = lookup(texts, materialize(repeated, "repeated-ids"), "doc_id", base=sizes)
-    dealt_by = F.when(F.coalesce("is_crowded", "is_repeated"), F.xxhash64("doc_id")).otherwise(F.col("opening"))
+    by_id = F.xxhash64("doc_id")
+    dealt_by = F.when(F.col("is_repeated"), by_id).otherwise(F.xxhash64("opening", F.pmod(by_id, "parts")))
     return texts.select("doc_id", "text", F.pmod(dealt_by, F.lit(blocks)).alias("block")), blocks
 
 
@@ -162,6 +163,12 @@ class _Block:
         fragments = _Fragments(starts, np.diff(starts, append=count), anchors)
         return fragments.take((fragments.windows > 0) & (starts < limits[self.row_at(starts)]))
 
+    def window_hashes(self, starts: np.ndarray) -> np.ndarray:
+        grams, hashes = q_grams(self.data), np.zeros(starts.shape, np.uint64)
+        for offset in covering_offsets(self.length):
+            hashes = scrambled(hashes + grams[starts + offset])
+        return hashes
+
     def bytes_of(self, fragments: _Fragments) -> pa.Array:
         sizes = fragments.windows + self.length - 1
         widest = _MAX_WINDOWS + self.length - 1
@@ -202,7 +209,13 @@ class _Steps:
     common_anchor: int
 
     def count_anchors(self, rows: pa.Table) -> pa.Table:
-        anchors, counts = np.unique(_Block(rows, self.length, self.buckets).fragments().anchors, return_counts=True)
+        block = _Block(rows, self.length, self.buckets)
+        starts, windows, all_anchors = block.fragments()
+        anchors, counts = np.unique(all_anchors, return_counts=True)
+        # Few contents draw a lot. So an anchor in thousands of contexts is all but sure to be marked as varied,
+        # while one that is common only through copies, which collapse anyway, hardly ever is.
+        first_windows, last_windows = block.window_hashes(np.stack([starts, starts + windows - 1]))
+        draws_a_lot = scrambled(3 * first_windows + last_windows) % math.ceil(self.common_anchor / 4) == 0
         heads, sizes = runs(anchors >> 32)
         return pa.table(
             {
@@ -210,6 +223,7 @@ class _Steps:
                 "block": pa.repeat(rows["block"][0], len(heads)),
                 "hashes": list_array(anchors.astype(np.int32), sizes),
                 "counts": list_array(counts.astype(np.int32), sizes),
+                "is_varied": list_array(_among(anchors, all_anchors[draws_a_lot]), sizes),
             }
         )
 
@@ -217,13 +231,14 @@ class _Steps:
         hashes = pc.list_flatten(counted["hashes"]).combine_chunks()
         kinds = hashes.dictionary_encode().indices.to_numpy()
         totals = np.bincount(kinds, pc.list_flatten(counted["counts"]).to_numpy())[kinds]
+        is_varied = np.bincount(kinds, pc.list_flatten(counted["is_varied"]).to_numpy())[kinds] > 0
         shared = totals > 1
         sizes = np.bincount(pc.list_parent_indices(counted["hashes"]).to_numpy()[shared], minlength=len(counted))
         answers = {
             "block": counted["block"],
             "bucket": counted["bucket"],
             "hashes": list_array(hashes.filter(shared), sizes),
-            "is_common": list_array(totals[shared] > self.common_anchor, sizes),
+            "is_common": list_array((is_varied & (totals > self.common_anchor))[shared], sizes),
         }
         return pa.table(answers).filter(sizes > 0)
 
@@ -232,8 +247,8 @@ class _Steps:
         suspects = _Suspects(block, shared)
         sent = suspects.sent
         routes = sent.anchors.astype(np.int32)
-        if (alone := _among(sent.anchors, suspects.common)).any():
-            routes[alone] = scrambled(_hashes(block.data, self.length)[sent.starts[alone]]).astype(np.int32)
+        alone = _among(sent.anchors, suspects.common)
+        routes[alone] = block.window_hashes(sent.starts[alone]).astype(np.int32)
         return pa.table(
             {
                 "route": routes,
@@ -288,19 +303,13 @@ def _without_windows(block: _Block, positions: np.ndarray) -> pa.Table:
     )
 
 
-def _hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the ``length`` bytes from each position that has as many."""
-    grams = scrambled(q_grams(data))
-    hashes = np.zeros(len(data) - length + 1, np.uint64)
-    for offset in covering_offsets(length):
-        hashes *= 1_000_003
-        hashes += grams[offset : offset + len(hashes)]
-    return hashes
-
-
 def _least_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """For each window, the least hash of its substrings of half its length."""
-    least, covered, substrings = _hashes(data, length // 2), 1, length - length // 2 + 1
+    grams, least = scrambled(q_grams(data)), np.zeros(len(data) - length // 2 + 1, np.uint64)
+    for offset in covering_offsets(length // 2):
+        least *= 1_000_003
+        least += grams[offset : offset + len(least)]
+    covered, substrings = 1, length - length // 2 + 1
     while covered < substrings:
         step = min(covered, substrings - covered)
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
