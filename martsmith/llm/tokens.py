@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, product
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +17,15 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from martsmith.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, ranges, text_slices
+from martsmith.llm.arrays import binary_array, flat_bytes, list_array, text_slices
 from martsmith.llm.corpus import WHITE_SPACE
 
 WIDE_ID = np.dtype("<u4")
 
 _TEXT_BYTES_AT_ONCE = 4 << 20
 _ENCODED_BYTES_AT_ONCE = 1 << 17
+_ENCODED_TEXTS_AT_ONCE = 512
+_WORDS_PER_LINE = 128
 _REMEMBERED_WORD_BYTES = 12 << 20
 
 
@@ -48,7 +50,7 @@ class DocumentEncoder:
         # A Python worker keeps a broadcast value from task to task, and with it the words it has learned.
         state = self._worker_state.value
         if "encoder" not in state:
-            state["encoder"] = _TextEncoder(Tokenizer.from_str(state["definition"]), self.id_type)
+            state["encoder"] = TextEncoder(Tokenizer.from_str(state["definition"]), self.id_type)
         for rows in text_slices(batches, _TEXT_BYTES_AT_ONCE):
             ids, counts = state["encoder"].encode(rows["text"])
             yield rows, np.insert(ids, np.cumsum(counts), self.end_id), counts + 1
@@ -74,57 +76,61 @@ def id_list(ids: Column | str) -> Column:
     return F.arrow_udf(unpack, "array<int>")(ids)
 
 
-class _TextEncoder:
+class TextEncoder:
     """Encodes each distinct word once if the tokenizer ignores what lies between words, and else each text."""
 
     def __init__(self, tokenizer: Tokenizer, id_type: np.dtype):
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = tokenizer
+        self.tokenizer, self.id_type = tokenizer, id_type
         self.by_word = _ignores_white_space(tokenizer)
-        self.words, self.ids, self.counts = pa.array([], pa.string()), np.zeros(0, id_type), np.zeros(0, np.int32)
+        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        vocabulary, mark = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None)
+        self.ends_a_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_a_word[[number for token, number in vocabulary.items() if mark and token.endswith(mark)]] = True
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if not self.by_word:
-            return self._encode_each(texts)
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        places = self._learn(coded.dictionary)
-        kinds = coded.indices.to_numpy()
-        counts = self.counts[places][kinds]
-        ids = self.ids[ranges(offsets_of(self.counts)[places][kinds], counts)]
-        self._forget_latest()
-        return ids, np.diff(offsets_of(counts)[words.offsets.to_numpy()])
-
-    def _learn(self, distinct: pa.Array) -> np.ndarray:
-        """The place of each word among the known ones, to which the new ones are added."""
+        """The ids of all texts, end to end, and how many each text has."""
+        if self.by_word:
+            words = pc.ascii_split_whitespace(texts)
+            coded = words.flatten().dictionary_encode()
+            data, offsets = flat_bytes(self._look_up(coded.dictionary).take(coded.indices))
+            offsets = offsets[words.offsets.to_numpy()]
+        else:
+            data, offsets = flat_bytes(self._encode_each(texts))
+        return data.view(self.id_type), np.diff(offsets) // self.id_type.itemsize
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The ids of distinct words. Frequent words turn up early, so once the memory is full it stays as it is."""
         matches = pc.index_in(self.words, distinct)
-        places = np.full(len(distinct), -1)
-        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self.words) + np.arange(len(new))
-        ids, counts = self._encode_each(distinct.take(new))
-        self.words, self.ids, self.counts = (
-            pa.concat_arrays([self.words, distinct.take(new)]),
-            np.concatenate([self.ids, ids]),
-            np.concatenate([self.counts, counts]),
-        )
-        return places
-
-    def _forget_latest(self) -> None:
-        """Bound the memory. Frequent words turn up early, so the latest ones are the least missed."""
-        while self.words.nbytes > _REMEMBERED_WORD_BYTES:
-            kept = len(self.words) * 7 // 8
-            self.words, self.ids, self.counts = self.words[:kept], self.ids[: self.counts[:kept].sum()], self.counts[:kept]
-
-    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [self.ids[:0]], []
-        for rows in text_slices([pa.record_batch({"text": texts})], _ENCODED_BYTES_AT_ONCE):
-            encodings = self.tokenizer.encode_batch_fast(rows["text"].to_pylist(), add_special_tokens=False)
+        known = matches.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(distinct)), known)
+        is_plain = pc.utf8_is_alpha(distinct.take(unknown)).to_numpy(zero_copy_only=False) & self.ends_a_word.any()
+        plain, others = distinct.take(unknown[is_plain]), distinct.take(unknown[~is_plain])
+        new_words = pa.concat_arrays([plain, others])
+        new_ids = pa.concat_arrays([self._encode_together(plain), self._encode_each(others)])
+        places = np.empty(len(distinct), np.int32)
+        places[np.concatenate([known, unknown[is_plain], unknown[~is_plain]])] = np.arange(len(distinct))
+        ids = pa.concat_arrays([self.ids.filter(matches.is_valid()), new_ids]).take(places)
+        if self.words.nbytes + new_words.nbytes <= _REMEMBERED_WORD_BYTES:
+            self.words, self.ids = pa.concat_arrays([self.words, new_words]), pa.concat_arrays([self.ids, new_ids])
+        return ids
+
+    def _encode_together(self, words: pa.Array) -> pa.Array:
+        """Words of letters take half the time as lines. The marked tokens part them again, if each has just one."""
+        line_lengths = np.diff(np.arange(0, len(words), _WORDS_PER_LINE), append=len(words))
+        ids = flat_bytes(self._encode_each(pc.binary_join(list_array(words, line_lengths), " ")))[0].view(self.id_type)
+        ends = np.flatnonzero(self.ends_a_word[ids]) + 1
+        return binary_array(ids, np.diff(ends, prepend=0)) if len(ends) == len(words) else self._encode_each(words)
+
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        parts = [self.ids[:0]]
+        for rows in text_slices([pa.record_batch({"text": texts})], _ENCODED_BYTES_AT_ONCE, _ENCODED_TEXTS_AT_ONCE):
+            strings = rows["text"].to_numpy(zero_copy_only=False).tolist()
+            encodings = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
             lists = [encoding.ids for encoding in encodings]
-            ids.append(np.fromiter(chain.from_iterable(lists), self.ids.dtype))
-            counts.extend(map(len, lists))
-        return np.concatenate(ids), np.array(counts, np.int32)
+            parts.append(binary_array(np.fromiter(chain.from_iterable(lists), self.id_type), list(map(len, lists))))
+        return pa.concat_arrays(parts)
 
 
 def _ignores_white_space(tokenizer: Tokenizer) -> bool:
@@ -136,5 +142,5 @@ def _ignores_white_space(tokenizer: Tokenizer) -> bool:
     def ids(text: str) -> list[int]:
         return tokenizer.encode(text, add_special_tokens=False).ids
 
-    words = ["", "of", "The", "12", "'s", "?!", "́Σ"]
-    return all(ids(one + gap + other) == ids(one) + ids(other) for one in words for other in words for gap in WHITE_SPACE)
+    words = ["", "of", "The", "12", "'s", "?!", "\u0301Σ"]
+    return all(ids(one + gap + two) == ids(one) + ids(two) for one, gap, two in product(words, WHITE_SPACE, words))
