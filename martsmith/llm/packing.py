@@ -14,13 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martsmith.llm.arrays import binary_array
+from martsmith.llm.arrays import binary_array, ranges
 from martsmith.llm.corpus import random_stretch, texts_of, with_total_before
 from martsmith.llm.pack_plan import Placement, plan_sequences
 from martsmith.llm.tokens import DocumentEncoder, id_list
 from martsmith.operators.skew import spread
 from martsmith.session import materialize
 
+_PIECES = "doc_id long, content long, doc_tokens long, start long, length long, ids binary"
+
 
 def pack_documents(
     docs: DataFrame, tokenizer_path: str, end_id: int, window: int = 2048, max_padding: float = 0.02
@@ -37,32 +39,35 @@ def pack_documents(
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, ids, counts in encoder.encode(batches):
-            tokens = counts.astype(np.int64)
-            yield pa.record_batch({"doc_id": rows["doc_id"], "doc_tokens": tokens, "ids": binary_array(ids, counts)})
-
-    texts = spread(texts_of(docs)).withColumn("text", F.make_valid_utf8("text"))
-    tokenized = texts.mapInArrow(tokenize, "doc_id long, doc_tokens long, ids binary")
-    extras = {"row": F.monotonically_increasing_id(), "content": F.xxhash64("ids")}
-    stored = materialize(tokenized.withColumns(extras), "tokens")
-
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("content", "row")) - 1
-    pieces = place_pieces(stored.select("row", "doc_id", copy.alias("copy"), "doc_tokens"), window, max_padding)
-    width = encoder.id_type.itemsize
-    ids = F.substring("ids", (F.col("start") * width + 1).cast("int"), (F.col("length") * width).cast("int"))
-    return pieces.join(stored.select("row", "ids"), "row").select(
-        "doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "copy", encoder.widened(ids).alias("ids")
+            windows = -(-counts // window)
+            owners, starts = np.repeat(np.arange(len(rows)), windows), ranges(0, windows) * window
+            lengths = np.minimum(counts[owners] - starts, window)
+            document = {name: rows[name].take(owners) for name in ("doc_id", "content")}
+            place = {"doc_tokens": counts[owners], "start": starts, "length": lengths}
+            yield pa.record_batch({**document, **place, "ids": binary_array(ids, lengths)})
+
+    texts = spread(texts_of(docs)).withColumns({"content": F.xxhash64("text"), "text": F.make_valid_utf8("text")})
+    tokenized = texts.mapInArrow(tokenize, _PIECES)
+    stored = materialize(tokenized.withColumn("piece", F.monotonically_increasing_id()), "tokens")
+
+    # With the longest first, the texts of one id have the same numbers at every start that they reach.
+    copies = Window.partitionBy("doc_id", "start").orderBy(F.desc("doc_tokens"), "content", "piece")
+    pieces = place_pieces(stored.drop("ids").withColumn("copy", F.row_number().over(copies) - 1), window, max_padding)
+    first_byte, size = ((F.col(name) * encoder.id_type.itemsize).cast("int") for name in ("skipped", "length"))
+    ids = encoder.widened(F.substring("ids", first_byte + 1, size))
+    return pieces.join(stored.select("piece", "ids"), "piece").select(
+        "doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "copy", ids.alias("ids")
     )
 
 
-def place_pieces(sizes: DataFrame, window: int, max_padding: float) -> DataFrame:
-    """Cut rows of ``doc_id``, ``copy`` and ``doc_tokens`` into pieces, and give each its sequence and offset."""
-    starts = F.sequence(F.lit(0).cast("long"), F.col("doc_tokens") - 1, F.lit(window))
-    pieces = sizes.withColumn("start", F.explode(starts))
-    pieces = pieces.withColumn("length", F.least(F.col("doc_tokens") - F.col("start"), F.lit(window)))
+def place_pieces(pieces: DataFrame, window: int, max_padding: float) -> DataFrame:
+    """Give each piece of ``doc_id``, ``copy``, ``start`` and ``length`` its ``sequence_id`` and ``offset``.
 
+    One that reaches across two sequences becomes two, of which the second has ``skipped`` the tokens of the first.
+    """
     placements = plan_sequences(dict(pieces.groupBy("length").count().collect()), window, max_padding)
     columns = np.array(placements, np.int64).reshape(-1, len(Placement._fields)).T
-    plan = sizes.sparkSession.createDataFrame(pa.table(list(columns), names=Placement._fields))
+    plan = pieces.sparkSession.createDataFrame(pa.table(list(columns), names=Placement._fields))
 
     identity = ["doc_id", "copy", "start"]
     ranked = with_total_before(pieces, "rank", F.lit(1), ["length"], random_stretch(*identity), identity)
@@ -78,17 +83,14 @@ def place_pieces(sizes: DataFrame, window: int, max_padding: float) -> DataFrame
         F.struct(F.lit(0).cast("long").alias("skipped"), head.alias("size")),
         F.struct(head.alias("skipped"), (F.col("length") - head).alias("size")),
     )
-    return (
-        placed.select("*", F.inline(halves))
-        .where("size > 0")
-        .select(
-            *sizes.columns,
-            (F.col("start") + F.col("skipped")).alias("start"),
-            F.col("size").alias("length"),
-            F.expr(f"(position + skipped) DIV {window}").alias("sequence_id"),
-            ((F.col("position") + F.col("skipped")) % window).alias("offset"),
-        )
-    )
+    places = {
+        "start": F.col("start") + F.col("skipped"),
+        "length": F.col("size"),
+        "sequence_id": F.expr(f"(position + skipped) DIV {window}"),
+        "offset": (F.col("position") + F.col("skipped")) % window,
+    }
+    parted = placed.select("*", F.inline(halves)).where("size > 0").withColumns(places)
+    return parted.select(*pieces.columns, "skipped", "sequence_id", "offset")
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:

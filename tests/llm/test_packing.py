@@ -77,7 +77,7 @@ def test_the_plan_for_trillions_of_pieces_is_small():
     ids=["odd", "awkward lengths"],
 )
 def test_sequences_give_back_every_id_and_are_nearly_full(spark, texts):
-    rows = [*enumerate(texts), (0, texts[0]), (0, "another text"), (None, "no id")]
+    rows = [*enumerate(texts), (0, texts[0]), (0, prose("another text", 90)), (None, "no id")]
     docs = with_failing_tasks(documents(spark, rows))
     pieces = pack_documents(docs, tokenizer_file(TOKENIZER), end_id=1, window=64, max_padding=0.05)
     filled = filled_lengths(values(pieces, "sequence_id", "offset", "length"))
@@ -94,6 +94,11 @@ def test_sequences_give_back_every_id_and_are_nearly_full(spark, texts):
     assert sorted((doc_id, ids) for (doc_id, _), ids in restored.items()) == expected
 
 
+def test_a_very_long_document_costs_no_more_than_its_pieces(spark):
+    pieces = pack_documents(documents(spark, [(1, "a b " * 2_000_000)]), tokenizer_file(TOKENIZER), end_id=1)
+    assert values(pieces.selectExpr("sum(length)", "sum(length(ids))")) == [(4_000_001, 16_000_004)]
+
+
 def test_an_empty_table_has_no_pieces(spark):
     assert values(pack_documents(documents(spark, []), tokenizer_file(TOKENIZER), end_id=1)) == []
 
