@@ -7,14 +7,16 @@ All stages but the last return the columns that they were given. Odd rows fare a
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martsmith.llm import language, lines, mixing, queries, simhash
+from martsmith.llm import language, lines, mixing, packing, queries, simhash
 from martsmith.operators.skew import spread
-from martsmith.session import materialize_result
+from martsmith.session import build_session, materialize_result
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row into sequences of 2048 tokens, and return the pieces."""
-    return queries.piece_digests(docs)
+    return queries.piece_digests(queries.pack(docs))
 
 
 STAGES = [
@@ -55,7 +57,25 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder."""
+    return _after(STAGES, spark, sf_dir)
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, path: str) -> None:
+    """Run the pipeline, and write the padded sequences themselves, for a trainer to read, to a new Parquet folder."""
+    pieces = queries.pack(_after(STAGES[:-1], spark, sf_dir))
+    packing.assemble_sequences(pieces, queries.WINDOW).write.parquet(path)
+
+
+def _after(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = queries.read_documents(spark, sf_dir)
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = materialize_result(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=write_sequences.__doc__)
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("sequences", help="new folder for the sequences")
+    options = parser.parse_args()
+    write_sequences(build_session(), options.data, options.sequences)

@@ -13,6 +13,7 @@ from martsmith.operators.skew import spread
 from martsmith.session import materialize, scratch_folder
 
 TOKENIZER = "word_bpe_49k.json"
+WINDOW = 2048
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +37,13 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     return mixing.with_targets(weighted, budget=1.5, max_repeats=2)
 
 
-def piece_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces of the documents in sequences of 2048 tokens, each with a checksum in place of its ids."""
-    pieces = packing.pack_documents(docs, tokenizer_file(TOKENIZER, tokenizer_dir), end_id=1, window=2048)
+def pack(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of the documents, each ended by id 1, in sequences of 2048 tokens."""
+    return packing.pack_documents(docs, tokenizer_file(TOKENIZER, tokenizer_dir), end_id=1, window=WINDOW)
+
+
+def piece_digests(pieces: DataFrame) -> DataFrame:
+    """The pieces, each with a checksum in place of its ids."""
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "copy")
 
@@ -56,7 +61,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every piece of every document lies after packing."""
-    return piece_digests(read_documents(spark, data_dir), tokenizer_dir)
+    return piece_digests(pack(read_documents(spark, data_dir), tokenizer_dir))
 
 
 def token_file_contents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -46,7 +46,11 @@ def test_odd_tables_pass_through_all_stages(spark, texts):
     assert outputs_of_stages(spark, documents(spark, rows))[-1].isEmpty() == (not texts)
 
 
-def test_the_sample_ends_in_full_sequences(spark, samples):
+def test_the_sample_ends_in_full_sequences(spark, samples, warehouse):
     pieces = corpus_pipeline.run(spark, str(samples / "sf0.001"))
     filled = [tokens for _, tokens in values(pieces.groupBy("sequence_id").sum("length"))]
     assert len(filled) > 50 and max(filled) <= 2048 and min(filled[:-1]) >= 0.98 * 2048
+
+    corpus_pipeline.write_sequences(spark, str(samples / "sf0.001"), warehouse)
+    written = values(spark.read.parquet(warehouse), "sequence_id", "input_ids", "lengths")
+    assert [(len(ids), sum(lengths)) for _, ids, lengths in written] == [(2048, tokens) for tokens in filled]
