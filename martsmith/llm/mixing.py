@@ -113,7 +113,8 @@ def draw_mix(
         .withColumn("block", F.expr(f"start DIV {block_words}"))
     )
     quotas = wanted.select("source_key", F.expr(f"(wanted + {block_words - 1}) DIV {block_words}").alias("quota"))
-    return draws.join(deal_blocks(quotas, shards, seed), ["source_key", "block"]).select(
+    # Spark sizes the blocks by the few quotas that they come from, and would take them for small enough to broadcast.
+    return draws.join(deal_blocks(quotas, shards, seed).hint("merge"), ["source_key", "block"]).select(
         "doc_id",
         "epoch",
         "words",
