@@ -83,8 +83,12 @@ def in_ranges_like(rows: DataFrame, model: DataFrame, position: Column, *tie_bre
     cuts = model.select(position.alias("position")).approxQuantile("position", quantiles, 0.1 / ranges)
     if not cuts:
         return rows.repartitionByRange(position, F.spark_partition_id())
-    first, last = _cuts_passed(cuts, F.col("_position") - 1), _cuts_passed(cuts, F.col("_position"))
-    bounded = rows.withColumn("_position", position).withColumns({"_first": first, "_last": last})
+    # Every row is searched here, so each step is a column of its own, which Spark compiles.
+    bounded, ascending = rows.withColumns({"_position": position, "_first": F.lit(0), "_last": F.lit(0)}), F.lit(cuts)
+    for step in _search_steps(cuts):
+        first = _advanced(ascending, F.col("_position") - 1, F.col("_first"), step)
+        last = _advanced(ascending, F.col("_position"), F.col("_last"), step)
+        bounded = bounded.withColumns({"_first": first, "_last": last})
     # A retried task deals its rows the same way again. Its number parts even exact copies.
     lot = F.hash(F.spark_partition_id(), *tie_breakers)
     number = F.col("_first") + F.pmod(lot, F.col("_last") - F.col("_first") + 1)
@@ -99,19 +103,24 @@ def sampled(values: DataFrame, shares: int) -> DataFrame:
 
 def _cuts_passed(cuts: list[float], position: Column) -> Column:
     """How many of the ascending cuts lie at or before ``position``, by binary search."""
-    steps = [2**power for power in reversed(range(len(cuts).bit_length()))]
+    return F.aggregate(
+        F.lit(_search_steps(cuts)), F.lit(0), lambda passed, step: _advanced(F.lit(cuts), position, passed, step)
+    )
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(F.lit(cuts), passed + step) <= position, passed + step).otherwise(passed)
 
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+def _search_steps(cuts: list[float]) -> list[int]:
+    return [2**power for power in reversed(range(len(cuts).bit_length()))]
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def _advanced(cuts: Column, position: Column, passed: Column, step: Column | int) -> Column:
+    return F.when(F.try_element_at(cuts, passed + step) <= position, passed + step).otherwise(passed)
+
+
+def spread(rows: DataFrame, min_bytes: int = 0) -> DataFrame:
     """Deal out an input that would leave cores without a split, ahead of costly work per row.
 
-    An input with enough files or bytes to fill the cluster is left where it is.
+    An input with enough files or bytes to fill the cluster, or with less than ``min_bytes``, is left where it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    has_few_bytes = _estimated_bytes(rows) < cores * _settings(rows).filesMaxPartitionBytes()
+    has_few_bytes = min_bytes <= _estimated_bytes(rows) < cores * _settings(rows).filesMaxPartitionBytes()
     return rows.repartition(cores) if has_few_bytes and len(rows.inputFiles()) < cores else rows

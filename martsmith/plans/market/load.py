@@ -15,6 +15,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martsmith.operators.skew import is_small
 from martsmith.operators.upsert import upsert
 from martsmith.plans.market.records import feed_records, rejects, staged_records, valid_rates
 from martsmith.plans.market.tables import KEY, MarketTables, Span, between
@@ -104,7 +105,8 @@ def _upsert(
             updates = materialize(updates, "updates")
             span = Span.of(updates)
         days, within = span or (None, F.lit(True))
-        keys = updates.select(*key).distinct()
+        keys = updates.select(*key)
+        keys = keys if is_small(keys) else keys.distinct()
         stored = table.revise(lambda known: upsert(known, updates, key, **rules), keys, list(key), within, days)
     table.compact(_FOLDERS_OF_A_CLOSED_DAY, _FOLDERS_OF_THE_OPEN_DAY)
     return stored

@@ -18,13 +18,14 @@ import re
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from martsmith.session import no_rows, persisted
+from martsmith.session import no_rows, persisted, side_by_side
 from martsmith.sources import files
 from martsmith.sources.commits import Batch, Commit, latest_commit, publish_commit
 from martsmith.sources.views import NULL_PARTITION, point_catalog_view
@@ -196,8 +197,9 @@ class Table:
 
         stored = self._scan(holders)
         matched = stored.join(wanted, on, "left_semi") if holders else stored
-        revised = self._write(change(matched.select(*(column.name for column in self._given))))
-        copied = self._store(stored.join(wanted, on, "left_anti")) if holders else []
+        changed = change(matched.select(*(column.name for column in self._given)))
+        copy_others = partial(self._store, stored.join(wanted, on, "left_anti")) if holders else list
+        revised, copied = side_by_side(self.spark, [partial(self._write, changed), copy_others])
         self._publish(commit, [folder for folder in commit.folders if folder not in holders] + copied + revised, batch)
         return self._scan(revised)
 
