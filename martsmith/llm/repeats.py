@@ -41,6 +41,7 @@ _SORTED_BYTES = 1 << 19
 _HASHED_BYTES = 1 << 15
 # A fragment has no more windows than the bits of the integer that reports on them.
 _MAX_WINDOWS = 31
+_MULTIPLIER = 1_000_000_007
 
 _ANCHORS = "bucket long, block long, hashes array<int>, counts array<int>, is_varied array<boolean>"
 _SHARED = "block long, bucket long, hashes array<int>, is_common array<boolean>"
@@ -164,10 +165,11 @@ class _Block:
         return fragments.take((fragments.windows > 0) & (starts < limits[self.row_at(starts)]))
 
     def window_hashes(self, starts: np.ndarray) -> np.ndarray:
-        grams, hashes = q_grams(self.data), np.zeros(starts.shape, np.uint64)
+        hashes = np.zeros(starts.shape, np.uint64)
         for offset in covering_offsets(self.length):
-            hashes = scrambled(hashes + grams[starts + offset])
-        return hashes
+            hashes *= _MULTIPLIER
+            hashes += q_grams(self.data, starts + offset)
+        return scrambled(hashes)
 
     def bytes_of(self, fragments: _Fragments) -> pa.Array:
         sizes = fragments.windows + self.length - 1
@@ -214,8 +216,8 @@ class _Steps:
         anchors, counts = np.unique(all_anchors, return_counts=True)
         # Few contents draw a lot. So an anchor in thousands of contexts is all but sure to be marked as varied,
         # while one that is common only through copies, which collapse anyway, hardly ever is.
-        first_windows, last_windows = block.window_hashes(np.stack([starts, starts + windows - 1]))
-        draws_a_lot = scrambled(3 * first_windows + last_windows) % math.ceil(self.common_anchor / 4) == 0
+        contents = block.window_hashes(starts) + 2 * block.window_hashes(starts + windows - 1)
+        draws_a_lot = contents % math.ceil(self.common_anchor / 4) == 0
         heads, sizes = runs(anchors >> 32)
         return pa.table(
             {
@@ -307,7 +309,7 @@ def _least_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """For each window, the least hash of its substrings of half its length."""
     grams, least = scrambled(q_grams(data)), np.zeros(len(data) - length // 2 + 1, np.uint64)
     for offset in covering_offsets(length // 2):
-        least *= 1_000_003
+        least *= _MULTIPLIER
         least += grams[offset : offset + len(least)]
     covered, substrings = 1, length - length // 2 + 1
     while covered < substrings:

@@ -16,10 +16,10 @@ Q = 8
 _SUFFIXES_AT_ONCE = 1 << 14
 
 
-def q_grams(data: np.ndarray) -> np.ndarray:
+def q_grams(data: np.ndarray, positions: np.ndarray | slice = slice(None)) -> np.ndarray:
     """The ``Q`` bytes from each position as a number that sorts like them; zeros follow the end."""
     padded = np.concatenate([data, np.zeros(Q, np.uint8)])
-    return np.ndarray(len(data), ">u8", padded, strides=(1,)).astype(np.uint64)
+    return np.ndarray(len(data), ">u8", padded, strides=(1,))[positions].astype(np.uint64)
 
 
 def covering_offsets(length: int) -> list[int]:
@@ -27,8 +27,8 @@ def covering_offsets(length: int) -> list[int]:
     return [*range(0, length - Q, Q), length - Q]
 
 
-def suffix_array(grams: np.ndarray, depth: int) -> np.ndarray:
-    """The positions of all suffixes, sorted by at least their first ``depth`` bytes."""
+def suffix_array(grams: np.ndarray, is_wanted: np.ndarray, depth: int) -> np.ndarray:
+    """The positions of the wanted suffixes, sorted by at least their first ``depth`` bytes."""
     order = np.argsort(grams)
     heads, sizes = runs(grams[order])
     # A pointer is the bucket's first place in the order, counted from 1; 0 lies beyond the end.
@@ -46,10 +46,11 @@ def suffix_array(grams: np.ndarray, depth: int) -> np.ndarray:
         pointers[suffixes] = np.repeat(places[part_heads] + 1, part_sizes)
         refine(places[np.repeat(part_sizes > 1, part_sizes)], offset + Q)
 
-    heads, sizes = heads[sizes > 1], sizes[sizes > 1]
+    has_ties = np.add.reduceat(is_wanted[order], heads, dtype=np.int32) > 1
+    heads, sizes = heads[has_ties], sizes[has_ties]
     for buckets in slices_within(sizes, _SUFFIXES_AT_ONCE):
         refine(ranges(heads[buckets], sizes[buckets]), Q)
-    return order
+    return order[is_wanted[order]]
 
 
 def least_owners(data: np.ndarray, starts: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
@@ -57,8 +58,7 @@ def least_owners(data: np.ndarray, starts: np.ndarray, owners: np.ndarray, lengt
     grams = q_grams(data)
     number_at = np.full(len(data), -1, np.int32)
     number_at[starts] = np.arange(len(starts))
-    in_order = number_at[suffix_array(grams, length)]
-    in_order = in_order[in_order >= 0]
+    in_order = number_at[suffix_array(grams, number_at >= 0, length)]
 
     positions = starts[in_order]
     like_previous = np.arange(1, len(positions))

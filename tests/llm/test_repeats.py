@@ -49,7 +49,7 @@ def patchwork(seed, count):
 @given(strategies.lists(strategies.sampled_from([b"a", b"b", b"\xff", b"abababab" * 4]), min_size=1).map(b"".join))
 @settings(deadline=None, database=None)
 def test_refinement_sorts_the_suffixes(text):
-    order = suffix_array(q_grams(np.frombuffer(text, np.uint8)), depth=len(text))
+    order = suffix_array(q_grams(np.frombuffer(text, np.uint8)), np.ones(len(text), bool), depth=len(text))
     assert order.tolist() == sorted(range(len(text)), key=lambda start: text[start:])
 
 
