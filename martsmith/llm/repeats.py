@@ -98,8 +98,10 @@ def _in_blocks(texts: DataFrame, length: int, block_bytes: int) -> tuple[DataFra
     """
     texts = texts.withColumn("opening", F.xxhash64(F.substring("text", 1, length)))
     sizes = materialize(texts.select("doc_id", "opening", (F.length("text").cast("long") + 8).alias("size")), "sizes")
-    blocks = max(shuffle_partitions(texts), math.ceil((sizes.agg(F.sum("size")).first()[0] or 0) / block_bytes))
-    crowded = sizes.groupBy("opening").agg(F.ceil(F.sum("size") * 4 / block_bytes).alias("parts")).where("parts > 1")
+    total = sizes.agg(F.sum("size")).first()[0] or 1
+    blocks = max(shuffle_partitions(texts), math.ceil(total / block_bytes))
+    quarter_blocks = F.ceil(F.sum("size") / (total / blocks / 4))
+    crowded = sizes.groupBy("opening").agg(quarter_blocks.alias("parts")).where("parts > 1")
     repeated = sizes.groupBy("doc_id").agg((F.count("*") > 1).alias("is_repeated")).where("is_repeated")
     texts = lookup(texts, materialize(crowded, "crowded-openings"), "opening", base=sizes)
     texts = lookup(texts, materialize(repeated, "repeated-ids"), "doc_id", base=sizes)
