@@ -70,17 +70,23 @@ def crowd_parts(rows: DataFrame, group: Sequence[Column | str], position: Column
     return F.when(is_hot, _cuts_passed(sorted(set(cuts)), position)).otherwise(0) if cuts else None
 
 
-def in_ranges_like(rows: DataFrame, model: DataFrame, position: Column, *tie_breakers: str) -> DataFrame:
-    """Deal the rows into ascending ranges of a whole-number ``position``, cut at its quantiles in ``model``.
+def range_cuts(model: DataFrame, position: Column) -> list[float]:
+    """The quantiles of a whole-number ``position`` that cut ``model`` into one range for each task.
 
     Spark's own range partitioning computes its input twice, once to sample it. ``model`` stands in for that:
-    rows that are cheap to read and spread about like ``rows``. A hot position is shared by several ranges,
-    among which the ``tie_breakers`` choose.
+    rows that are cheap to read and spread about like those that are to be dealt.
     """
-    tasks_by_size = _estimated_bytes(model) // _settings(rows).filesOpenCostInBytes()
-    ranges = min(shuffle_partitions(rows), max(rows.sparkSession.sparkContext.defaultParallelism, tasks_by_size))
+    tasks_by_size = _estimated_bytes(model) // _settings(model).filesOpenCostInBytes()
+    ranges = min(shuffle_partitions(model), max(model.sparkSession.sparkContext.defaultParallelism, tasks_by_size))
     quantiles = [number / ranges for number in range(1, ranges)]
-    cuts = model.select(position.alias("position")).approxQuantile("position", quantiles, 0.1 / ranges)
+    return model.select(position.alias("position")).approxQuantile("position", quantiles, 0.1 / ranges)
+
+
+def in_ranges_at(rows: DataFrame, cuts: list[float], position: Column, *tie_breakers: str) -> DataFrame:
+    """Deal the rows into the ascending ranges of ``position`` that end at the ``cuts``.
+
+    A hot position is shared by several ranges, among which the ``tie_breakers`` choose.
+    """
     if not cuts:
         return rows.repartitionByRange(position, F.spark_partition_id())
     # Every row is searched here, so each step is a column of its own, which Spark compiles.
@@ -92,7 +98,7 @@ def in_ranges_like(rows: DataFrame, model: DataFrame, position: Column, *tie_bre
     # A retried task deals its rows the same way again. Its number parts even exact copies.
     lot = F.hash(F.spark_partition_id(), *tie_breakers)
     number = F.col("_first") + F.pmod(lot, F.col("_last") - F.col("_first") + 1)
-    return bounded.select(*rows.columns, number.alias("_range")).repartitionById(ranges, "_range").drop("_range")
+    return bounded.select(*rows.columns, number.alias("_range")).repartitionById(len(cuts) + 1, "_range").drop("_range")
 
 
 def sampled(values: DataFrame, shares: int) -> DataFrame:

@@ -29,11 +29,21 @@ def _discount_is_positive() -> Column:
 
 def order_check_report(orders: DataFrame, lineitem: DataFrame, fact: DataFrame, run_date: date) -> DataFrame:
     """One row for each check on the two sources and the fact. ``fact`` should be a stored table."""
+    return source_check_report(orders, lineitem).unionByName(fact_check_report(orders, fact, run_date))
+
+
+def source_check_report(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
+    """One row for each check on the two sources, none of which has to wait for a build."""
     order_checks = [
         unique("o_orderkey", name="source_order_key_unique"),
         not_null("o_orderkey", name="source_order_key_not_null"),
     ]
     line_checks = [references("l_orderkey", orders, "o_orderkey", name="source_line_has_order")]
+    return check_report([("orders", orders, order_checks), ("lineitem", lineitem, line_checks)])
+
+
+def fact_check_report(orders: DataFrame, fact: DataFrame, run_date: date) -> DataFrame:
+    """One row for each check on the fact, which is read several times."""
     fact_checks = [
         unique("order_key", name="fact_order_key_unique"),
         not_null("order_key", name="fact_order_key_not_null"),
@@ -42,9 +52,7 @@ def order_check_report(orders: DataFrame, lineitem: DataFrame, fact: DataFrame,
         RowCheck("fact_date_valid", "order_date", _date_is_out_of_range(run_date)),
         RowCheck("fact_discount_not_positive", "item_discount_amount", _discount_is_positive()),
     ]
-    return check_report(
-        [("orders", orders, order_checks), ("lineitem", lineitem, line_checks), ("order_fact", fact, fact_checks)]
-    )
+    return check_report([("order_fact", fact, fact_checks)])
 
 
 def failing_orders(orders: DataFrame, lineitem: DataFrame, run_date: date) -> DataFrame:

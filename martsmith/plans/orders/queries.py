@@ -54,7 +54,7 @@ def order_items_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     exact product. Date order lets a report on one period skip most files.
     """
     table = marts.OrderMarts.at(spark, scratch_folder(spark, "order-items")).items
-    return marts.replace_items(*_staged(spark, data_dir), table).read()
+    return marts.replace_items(*_sources(spark, data_dir), table).read()
 
 
 def order_items_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def order_marts_publish(spark: SparkSession, data_dir: str, first_edition_end: d
     is_later = F.col("l_shipdate") >= F.lit(first_edition_end).cast("timestamp_ntz")
     reader, readings = spark.newSession(), []
     for edition, lines in enumerate([lineitem.where(is_later.isNull() | ~is_later), lineitem], start=1):
-        marts.replace_marts(staging.stage_orders(orders), staging.stage_line_items(lines), tables)
+        marts.replace_marts(orders, lines, tables)
         # A query keeps to the edition that it was opened on, so these can be evaluated at the end.
         for mart, view in views.items():
             totals = reports.control_totals(reader.table(view))

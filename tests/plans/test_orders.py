@@ -12,7 +12,7 @@ from pyspark.sql import DataFrameWriter
 from martsmith.operators.quality import DataCheckError
 from martsmith.plans.orders import incremental, jobs, marts, queries
 from martsmith.plans.orders.checks import order_check_report
-from martsmith.plans.orders.staging import LINE_ITEMS_VIEW, ORDERS_VIEW, stage_line_items, stage_orders
+from martsmith.plans.orders.staging import LINE_ITEMS_VIEW, ORDERS_VIEW
 from martsmith.sources.views import scratch_database
 from tests.faults import stopping_before_commit
 from tests.rows import frame, plan_of, values, wall, write_tables
@@ -110,7 +110,7 @@ def test_an_order_with_most_lines_is_spread_over_the_files_of_the_item_mart(spar
     orders = frame(spark, "orders", [(key, 1, "O", 1.0, wall(f"{1900 + key}-01-01")) for key in range(100)])
     lines = frame(spark, "lineitem", [(50 if n >= 100 else n, n, n) for n in range(3000)]).repartition(6)
     items = marts.OrderMarts.at(spark, warehouse).items
-    marts.replace_items(stage_orders(orders), stage_line_items(lines), items)
+    marts.replace_items(orders, lines, items)
     files = [pq.read_table(urlparse(path).path) for path in sorted(items.read().inputFiles())]
     dates = [day for file in files for day in file["order_date"].to_pylist()]
     assert len(dates) == 3000 and dates == sorted(dates) and max(map(len, files)) < 1500
