@@ -151,13 +151,20 @@ def words_taken(sizes: DataFrame, targets: DataFrame, draws: DataFrame) -> DataF
     )
 
 
-def mixed_documents(docs: DataFrame, draws: DataFrame) -> DataFrame:
-    """The drawn documents with all their columns, once per draw: one shard after another, each shuffled."""
+def mixed_documents(docs: DataFrame, draws: DataFrame, max_tasks: int = 1 << 17) -> DataFrame:
+    """The drawn documents with all their columns, once per draw: one shard after another, each shuffled.
+
+    Each shard has a task, and so a file, of its own. Beyond ``max_tasks`` shards, neighbours share one evenly.
+    """
+    draws = materialize(draws, "draws")
+    shards = (draws.agg(F.max("shard")).first()[0] or 0) + 1
+    tasks = min(shards, max_tasks)
     drawn = one_row_per_id(identified(docs), _content()).join(draws, "doc_id")
     words = F.col("words").cast("int")
     beginning = F.array_join(F.slice(F.split("row.text", F.lit(_WORD_END), words + 1), 1, words), "")
     row = F.col("row").withField("text", F.when(F.col("is_cut"), beginning).otherwise(F.col("row.text")))
-    in_shards = drawn.select("shard", "order", row.alias("row")).repartition("shard")
+    task = F.expr(f"int(shard * {tasks}L DIV {shards})")
+    in_shards = drawn.select("shard", "order", row.alias("row")).repartitionById(tasks, task)
     return in_shards.sortWithinPartitions("shard", "order").select("row.*")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from martsmith.llm import mixing
 from martsmith.llm.queries import source_mix, source_targets
 from tests.faults import with_failing_tasks
-from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_rows
+from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_rows, tuples
 from tests.rows import frame, values
 
 # By code point the last two swap the order that they have in UTF-16.
@@ -77,6 +77,17 @@ def test_the_mix_holds_the_drawn_words_and_is_the_same_in_every_run(spark, whole
     assert cut == 0 if whole_documents else 0 < cut <= len(set(SOURCES))
 
 
+@pytest.mark.parametrize(("max_tasks", "tasks"), [(100, 20), (5, 5)])
+def test_the_shards_come_in_order_and_evenly_over_the_tasks(spark, max_tasks, tasks):
+    docs = documents(spark, [(n, prose(n, 16), None, SOURCES[n % len(SOURCES)]) for n in range(200)])
+    sizes = mixing.document_sizes(docs)
+    targets = mixing.source_sizes(sizes).withColumn("target", F.col("source_size") * 2)
+    draws = mixing.draw_mix(sizes, targets, shards=20, block_words=16)
+    mixed = tuples(mixing.mixed_documents(docs, draws, max_tasks).select("doc_id", F.spark_partition_id()).toArrow())
+    assert [doc_id for doc_id, _ in mixed] == [doc_id for *_, doc_id in values(draws, "shard", "order", "doc_id")]
+    assert Counter(task for _, task in mixed) == dict.fromkeys(range(tasks), 400 // tasks)
+
+
 def test_blocks_are_dealt_once_in_equal_hands_that_vary_as_those_of_a_shuffle(spark):
     quotas, shards = {"a": 18_000, "b": 11_999, "c": 2, "d": 0}, 300
     dealt = values(mixing.deal_blocks(frame(spark, "source_key string, quota long", quotas.items()), shards, seed=1))
