@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that its predecessor kept and the data folder. Its result is
 written as Parquet to shared scratch space and read again, so a lost executor costs no more than one stage.
-All stages but the last return the columns that they were given. Odd rows fare as the operators say.
+All stages but the last return the columns that they were given, whatever their names. Texts of any length
+are read whole, and an empty table stays empty. Every stage but the first leaves out the rows without an id.
 """
 
 from __future__ import annotations
@@ -20,29 +21,45 @@ from martsmith.session import build_session, materialize_result
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those that have no letter or resemble none."""
+    """Learn the languages from the labelled documents, and drop those that have no letter or resemble none.
+
+    Each row is judged by its text alone, so null and empty texts go and repeated rows fare alike. Where there
+    is no labelled text to learn from, nothing stays.
+    """
     model = language.fit_language_model(docs.where(~queries.is_held_out()))
     return language.keep_identified(spread(docs), model)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that an earlier document holds, and count the characters again."""
+    """Remove the lines that an earlier document holds, and count the characters again.
+
+    A document stays even if it loses every line, and a null text stays null. Repeated rows each stay.
+    """
     return lines.dedup_lines(docs).select("document.*").withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates.
+
+    Texts without words, null ones too, are one group. Of repeated rows one stays.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw whole documents until each source has its target; one that is drawn twice is two rows."""
+    """Draw whole documents until each source has its target; one that is drawn twice is two rows.
+
+    Null is a source like any other, a text without words is never drawn, and repeated rows count once.
+    """
     sizes = mixing.document_sizes(docs)
     return mixing.mixed_documents(docs, mixing.draw_mix(sizes, queries.source_targets(sizes), whole_documents=True))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 2048 tokens, and return the pieces."""
+    """Pack every row into sequences of 2048 tokens, and return the pieces.
+
+    A null or empty text is its end id alone. Repeated rows are each packed, and ``copy`` tells them apart.
+    """
     return queries.piece_digests(queries.pack(docs))
 
 

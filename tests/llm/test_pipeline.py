@@ -46,6 +46,23 @@ def test_odd_tables_pass_through_all_stages(spark, texts):
     assert outputs_of_stages(spark, documents(spark, rows))[-1].isEmpty() == (not texts)
 
 
+@pytest.mark.parametrize(
+    ("name", "doc_ids"),
+    [
+        ("language_id", [1, 1, 4, None]),
+        ("line_dedup", [1, 1, 2, 3, 4]),
+        ("simhash_near_dedup", [1, 2, 4]),
+        ("source_mixing", [1, 1, 4]),
+        ("packing", [1, 1, 2, 3, 4]),
+    ],
+)
+def test_each_stage_takes_nulls_and_repeated_rows_by_itself(spark, name, doc_ids):
+    repeated = (1, prose(1, 80), "xx", "a")
+    rows = [repeated, repeated, (2, None), (3, "", "xx"), (4, prose(4, 80)), (None, prose(5, 80), "xx", "a")]
+    output = dict(corpus_pipeline.STAGES)[name](spark, documents(spark, rows), "unused")
+    assert Counter(doc_id for doc_id, in values(output, "doc_id")) == Counter(doc_ids)
+
+
 def test_the_sample_ends_in_full_sequences(spark, samples, warehouse):
     pieces = corpus_pipeline.run(spark, str(samples / "sf0.001"))
     filled = [tokens for _, tokens in values(pieces.groupBy("sequence_id").sum("length"))]
