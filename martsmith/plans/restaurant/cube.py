@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from martsmith.functions.times import month_of
 from martsmith.operators.joins import lookup
+from martsmith.operators.skew import in_small_tasks, task_count
 from martsmith.operators.subtotals import with_grand_total
 from martsmith.plans.restaurant.sales import MONEY, total_items, total_sales, with_prices
 
@@ -42,13 +43,15 @@ def dashboard_cube(lines: DataFrame, menu: DataFrame, addresses: DataFrame) -> D
 
 def _order_cells(lines: DataFrame, menu: DataFrame, addresses: DataFrame) -> DataFrame:
     """Each order's figures for each combination of all four dimensions."""
-    located = lookup(lines.drop("row_id", "cust_id"), addresses.select("add_id", "delivery_city"), "add_id")
-    return (
+    cities = addresses.select("add_id", "delivery_city")
+    located = lookup(lines.drop("row_id", "cust_id"), cities, "add_id", tasks=task_count(lines))
+    priced = (
         with_prices(located, menu, "item_cat")
         .withColumn("sales_month", month_of(F.col("created_at")))
-        .groupBy("order_id", *DIMENSIONS)
-        .agg(total_sales(), total_items())
+        .select("order_id", *DIMENSIONS, "quantity", "item_price")
     )
+    by_order = in_small_tasks(priced, ["order_id"], lines)
+    return by_order.groupBy("order_id", *DIMENSIONS).agg(total_sales(), total_items())
 
 
 def _marked(cells: DataFrame) -> DataFrame:
