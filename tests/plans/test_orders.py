@@ -1,5 +1,6 @@
 """The order marts as stored tables: their order, their checks, and runs that stop or repeat."""
 
+import os
 import re
 from datetime import date
 from decimal import Decimal
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrameWriter
 from martsmith.operators.quality import DataCheckError
 from martsmith.plans.orders import incremental, jobs, marts, queries
 from martsmith.plans.orders.checks import order_check_report
+from martsmith.plans.orders.reports import control_totals
 from martsmith.plans.orders.staging import LINE_ITEMS_VIEW, ORDERS_VIEW
 from martsmith.sources.views import scratch_database
 from tests.faults import stopping_before_commit
@@ -116,6 +118,21 @@ def test_an_order_with_most_lines_is_spread_over_the_files_of_the_item_mart(spar
     assert len(dates) == 3000 and dates == sorted(dates) and max(map(len, files)) < 1500
 
 
+def test_a_stored_item_takes_less_room_than_the_text_of_its_hashed_key(spark, warehouse):
+    orders = frame(spark, "orders", [(key, *ORDERS[0][1:]) for key in range(2000)])
+    lines = frame(spark, "lineitem", [(n // 10, 1, n % 10, 1.0, 10.0, 0.05) for n in range(20_000)])
+    items = marts.replace_items(orders, lines, marts.OrderMarts.at(spark, warehouse).items).read()
+    assert values(items.groupBy("item_discount_amount").count()) == [(Decimal("-0.50"), 20_000)]
+    assert sum(os.path.getsize(urlparse(path).path) for path in items.inputFiles()) < 20_000 * 24
+
+
+def test_control_totals_shuffle_only_the_keys_of_the_orders(spark):
+    rows = [(1, Decimal(3), Decimal(-1)), (1, Decimal(4), None), (2, None, None), (None, Decimal(5), None)]
+    totals = control_totals(frame(spark, f"order_key bigint, {marts.AMOUNT_COLUMNS}", rows))
+    assert set(re.findall(r"keys=\[order_key.*functions=\[(.*?)\]", plan_of(totals))) == {""}
+    assert values(totals) == [(4, 2, 12, -1)]
+
+
 def test_published_marts_stay_whole_when_a_build_stops_and_go_with_their_table(spark, tmp_path, data, warehouse):
     built, reader = marts.OrderMarts.at(spark, warehouse), spark.newSession()
     *_, fact_view = built.serve(scratch_database(spark))
