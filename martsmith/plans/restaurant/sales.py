@@ -13,6 +13,7 @@ from martsmith.functions.decimals import ratio
 from martsmith.functions.times import day_of
 from martsmith.operators.joins import lookup
 from martsmith.operators.ranking import top_n
+from martsmith.operators.skew import in_small_tasks, task_count
 
 MONEY = "decimal(28,2)"
 ADDRESS_COLUMNS = ("delivery_address1", "delivery_address2", "delivery_city", "delivery_zipcode")
@@ -95,8 +96,10 @@ def by_hour_of_day(lines: DataFrame, menu: DataFrame) -> DataFrame:
 
 def by_address(lines: DataFrame, menu: DataFrame, addresses: DataFrame) -> DataFrame:
     """Orders and sales at each address as it is spelled. Unknown addresses form one row of nulls."""
-    located = lookup(lines.select("order_id", "item_id", "quantity", "add_id"), addresses, "add_id")
-    return with_prices(located, menu).groupBy(*ADDRESS_COLUMNS).agg(order_count(), total_sales())
+    sold = lines.select("order_id", "item_id", "quantity", "add_id")
+    located = lookup(sold, addresses, "add_id", tasks=task_count(lines))
+    priced = with_prices(located, menu).select("order_id", *ADDRESS_COLUMNS, "quantity", "item_price")
+    return in_small_tasks(priced, ["order_id"], lines).groupBy(*ADDRESS_COLUMNS).agg(order_count(), total_sales())
 
 
 def by_delivery_mode(lines: DataFrame, menu: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from martsmith.operators.skew import in_small_tasks, shuffle_partitions, task_count
 from martsmith.plans.restaurant.cube import dashboard_cube
+from martsmith.plans.restaurant.sales import by_address
 from tests.rows import frame, plan_of, values
 
 LINE = (
@@ -40,3 +41,8 @@ def test_rows_of_unknown_size_get_the_tasks_of_any_shuffle(spark):
 def test_the_cube_gives_four_times_the_lines_four_times_the_tasks(spark, without_broadcast):
     assert tasks_of_line_shuffles(spark, dashboard_cube, 2**22) == ([8, 8, 8], False)
     assert tasks_of_line_shuffles(spark, dashboard_cube, 2**24) == ([32, 32, 32], False)
+
+
+def test_the_address_report_gives_four_times_the_lines_four_times_the_tasks(spark, without_broadcast):
+    assert tasks_of_line_shuffles(spark, by_address, 2**22) == ([8, 8, 8], False)
+    assert tasks_of_line_shuffles(spark, by_address, 2**24) == ([32, 32, 32], False)
