@@ -2,7 +2,8 @@
 
 A taste is a probability for each menu item (a mixture of multinomials), learned by expectation
 maximization. The model is a table with a row per item, and each pass joins it to the purchases and sums
-them up again. Only a total per taste is collected. A customer is then offered the head of their
+them up again. The purchases are dealt by customer once, so while the model can be broadcast a pass shuffles
+only its sums per item. Only a total per taste is collected. A customer is then offered the head of their
 likeliest taste's ranking, so the cost follows the purchases and the menu, and never their product.
 """
 
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 from martsmith.operators.joins import lookup
 from martsmith.operators.ranking import in_ranges, top_n_per_group
 from martsmith.operators.series import running
+from martsmith.operators.skew import task_count
 from martsmith.plans.restaurant.baskets import purchases
-from martsmith.session import materialize
+from martsmith.session import materialize, persisted
 
 TASTES = 16
 PASSES = 8
@@ -29,23 +31,33 @@ def recommend(lines: DataFrame, menu: DataFrame, n: int) -> DataFrame:
     bought = purchases(lines.where(F.col("cust_id").isNotNull()), menu).select("cust_id", "item_id")
     bought = materialize(bought.distinct(), "items-bought")
 
-    dealt_at_random = F.expr(_per_taste(f"double(pmod(xxhash64(cust_id), {TASTES}) = {{taste}})"))
-    customers = bought.groupBy("cust_id").agg(F.collect_list("item_id").alias("items"))
-    customers = customers.withColumn("chances", dealt_at_random)
-    for _ in range(PASSES):
-        items, shares = _estimate(customers)
-        customers = _with_chances(bought, items, shares)
-
     # However many of the first items a customer has tried, n others are among the first n more.
     places = F.sequence(F.lit(1).cast("long"), F.size("items") + n)
     likeliest = (F.array_position("chances", F.array_max("chances")) - 1).cast("int")
-    wanted = customers.select("cust_id", likeliest.alias("taste"), places.alias("places"))
-    wanted = materialize(wanted, "tastes").select("cust_id", "taste", F.explode("places").alias("place"))
+    # No customer is hot here, since none has more rows than the menu.
+    with persisted(bought.repartition(task_count(lines), "cust_id").sortWithinPartitions("cust_id")) as by_customer:
+        # Spark plans with the layout of a cache only once it is filled.
+        by_customer.count()
+        items, customers = _learn(by_customer)
+        wanted = materialize(customers.select("cust_id", likeliest.alias("taste"), places.alias("places")), "tastes")
+
+    wanted = wanted.select("cust_id", "taste", F.explode("places").alias("place"))
     offered = lookup(wanted, _rankings(items, menu), ["taste", "place"], "inner")
     untried = offered.join(bought, ["cust_id", "item_id"], "left_anti")
     return top_n_per_group(untried, ["cust_id"], ["place"], n, "rec_rank").select("cust_id", "rec_rank", "item_id")
 
 
+def _learn(bought: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The items with their log probabilities and the customers with their chances, after all passes."""
+    dealt_at_random = F.expr(_per_taste(f"double(pmod(xxhash64(cust_id), {TASTES}) = {{taste}})"))
+    customers = bought.groupBy("cust_id").agg(F.collect_list("item_id").alias("items"))
+    customers = customers.withColumn("chances", dealt_at_random)
+    for _ in range(PASSES):
+        items, shares = _estimate(customers)
+        customers = _with_chances(bought, items, shares)
+    return items, customers
+
+
 def _per_taste(template: str) -> str:
     """SQL for an array with one value for each taste."""
     return f"array({', '.join(template.format(taste=taste) for taste in range(TASTES))})"

@@ -1,16 +1,18 @@
 """Segments, return chances and suggestions: exact where they can be, and else by held-out accuracy."""
 
+import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from martsmith.plans.customers import queries
 from martsmith.plans.customers.returning import backtest_returns
-from martsmith.plans.customers.tastes import recommend
+from martsmith.plans.customers.tastes import PASSES, recommend
 from tests.comparison import run_sql
-from tests.rows import Line, frame, in_order, values, wall
+from tests.rows import Line, frame, in_order, plan_of, values, wall
 
 HELD_OUT = "created_at::date > (SELECT max(created_at)::date - 28 FROM order_lines)"
 PROFILES = """
@@ -107,3 +109,18 @@ def test_a_menu_of_any_size_is_ranked(spark):
     lines = [Line(0, "o", None, item, 1, who) for who, item in [(1, "100000"), (2, "100000"), (2, "099999")]]
     suggested = values(recommend(frame(spark, "order_lines", lines), menu, 2))
     assert suggested == [(1, 1, "099999"), (1, 2, "000000"), (2, 1, "000000"), (2, 2, "000001")]
+
+
+def test_no_pass_of_the_taste_model_shuffles_sums_per_customer(spark, monkeypatch):
+    passes, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, folder, *arguments):
+        if "taste-tallies" in folder:
+            passes.append(plan_of(writer._df))
+        write(writer, folder, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    lines = frame(spark, "order_lines", [Line(0, "o", None, item, 1, who) for who, item in [(1, "a"), (2, "b")]])
+    assert values(recommend(lines, frame(spark, "menu_items", zip("ab")), 1)) == [(1, 1, "b"), (2, 1, "a")]
+    assert len(passes) == PASSES
+    assert not re.search(r"Exchange hashpartitioning\(cust_id.*ENSURE_REQUIREMENTS", "\n".join(passes))
